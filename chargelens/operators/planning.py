@@ -17,6 +17,7 @@ from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 
 CELLS_PER_DEGREE = 20
 
+_CELL = ["cell_row", "cell_col"]
 _AXES = "xyz"
 _CUBE = [f"cube_{axis}" for axis in _AXES]
 
@@ -65,7 +66,7 @@ def charging_hops(
     """
     fast = connectors.where("is_fast_charge_capable").select("station_id").distinct()
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    centre = [(F.col(index) + 0.5) / CELLS_PER_DEGREE for index in ("cell_row", "cell_col")]
+    centre = [(F.col(index) + 0.5) / CELLS_PER_DEGREE for index in _CELL]
     from_origin = geo.great_circle_km(F.lit(origin.latitude), F.lit(origin.longitude), *centre)
     reach = geo.chord_km(leg_km)
     cells = (
@@ -86,10 +87,14 @@ def charging_hops(
             cells, frontier=F.count_if(is_frontier), reached=F.count("hops")
         )
         if not found["frontier"] or found["reached"] == found["rows"]:
-            return cells.select("cell_row", "cell_col", "fast_stations", "hops")
+            return cells.select(*_CELL, "fast_stations", "hops")
         frontier = _in_cubes_around(cells.where(is_frontier).select(*_AXES, *_CUBE))
-        in_range = frontier.where(_is_within(reach, outer=True)).exists()
-        cells = cells.withColumn("hops", F.coalesce("hops", F.when(in_range, hops + 1)))
+        in_range = cells.where(F.isnull("hops")).join(frontier, _is_within(reach), "left_semi")
+        cells = (
+            cells.join(in_range.select(*_CELL, F.lit(hops + 1).alias("next")), _CELL, "left")
+            .withColumn("hops", F.coalesce("hops", "next"))
+            .drop("next")
+        )
 
 
 def expansion_sites(
@@ -192,13 +197,8 @@ def _in_cubes_around(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({name: f"other_{name}" for name in (*_AXES, *_CUBE)})
 
 
-def _is_within(reach: float, outer: bool = False) -> Column:
+def _is_within(reach: float) -> list[Column]:
     """An equi-join on the cube, narrowed to rows at most ``reach`` apart in a straight line."""
-
-    def own(name: str) -> Column:
-        return F.col(name).outer() if outer else F.col(name)
-
-    near = geo.squared_length([own(axis) - F.col(f"other_{axis}") for axis in _AXES]) <= reach**2
-    for cube in _CUBE:
-        near &= own(cube) == F.col(f"other_{cube}")
-    return near
+    same_cube = [F.col(cube) == F.col(f"other_{cube}") for cube in _CUBE]
+    offsets = [F.col(axis) - F.col(f"other_{axis}") for axis in _AXES]
+    return [*same_cube, geo.squared_length(offsets) <= reach**2]
