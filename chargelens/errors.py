@@ -1,5 +1,12 @@
 """Failures that a caller can act on."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class ChargelensError(Exception):
     """Base class of every error this library raises on purpose."""
@@ -19,3 +26,14 @@ class ConfigurationError(ChargelensError):
 
 class WriteError(ChargelensError):
     """An output could not be stored; what was published before is untouched."""
+
+
+@contextmanager
+def expecting_input(path: str) -> Iterator[None]:
+    """Turn Spark's complaint about an absent or empty location into ``MissingInputError``."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise MissingInputError(f"No input found at {path}") from None
+        raise

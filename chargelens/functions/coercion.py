@@ -12,9 +12,8 @@ _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"^ *+{_DIGITS} *+\z"
 _NUMBER = rf"^ *+{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 
-# Outside these magnitudes no decimal type tells values apart, and expanding an extreme exponent
-# into digits could exhaust memory.
-_NEGLIGIBLE, _UNREPRESENTABLE = 1e-39, 1e38
+# Anything smaller rounds to zero in every decimal type.
+_NEGLIGIBLE = 1e-39
 
 
 def nan_to_null(value: Column) -> Column:
@@ -24,18 +23,18 @@ def nan_to_null(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Finite decimal text, with optional sign, exponent and outer spaces, as a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    value = _as_double(text)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def parse_decimal(text: Column, data_type: T.DecimalType) -> Column:
     """The number rounded from its written digits, halves away from zero; null if it overflows.
 
-    Going through a double would turn ``1.00499999999999999999`` into a half and round it up.
+    Going through a double would turn ``1.00499999999999999999`` into a half and round it up. The
+    double only screens out extreme exponents, whose expansion into digits could exhaust memory.
     """
-    size = F.abs(text.try_cast("double"))
-    digits = F.when(size < _NEGLIGIBLE, "0").when(size < _UNREPRESENTABLE, text)
-    return F.when(text.rlike(_NUMBER), digits.try_cast(data_type))
+    size, limit = F.abs(_as_double(text)), 10.0 ** (data_type.precision - data_type.scale)
+    return F.when(size < _NEGLIGIBLE, "0").when(size <= limit, text).try_cast(data_type)
 
 
 def parse_whole(text: Column, data_type: T.DataType, allow_exponent: bool = True) -> Column:
@@ -43,14 +42,18 @@ def parse_whole(text: Column, data_type: T.DataType, allow_exponent: bool = True
     rounded = parse_decimal(text, T.DecimalType(19, 0))
     # Rounding lost nothing exactly if it kept the significant digits.
     is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
-    return F.when(
-        text.rlike(_NUMBER if allow_exponent else _PLAIN_NUMBER),
-        F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("long").try_cast(data_type)).when(
-            is_whole, rounded.try_cast(data_type)
-        ),
+    is_number = text.rlike(_NUMBER if allow_exponent else _PLAIN_NUMBER)
+    is_just_digits = text.rlike(r"^[0-9]++\z")
+    return F.when(is_just_digits, text.try_cast(data_type)).when(
+        is_number & is_whole, rounded.try_cast(data_type)
     )
 
 
+def _as_double(text: Column) -> Column:
+    # A cast that fails throws inside the JVM, which costs many times more than testing first.
+    return F.when(text.rlike(_NUMBER), text).try_cast("double")
+
+
 def _significant_digits(number: Column) -> Column:
     return F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))
 

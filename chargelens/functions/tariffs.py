@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargelens.functions.text import WHITE_SPACE, contains_any
+from chargelens.functions.text import contains_any
 
 # Keywords, matched as substrings.
 FREE_WORDS = ("free", "ingyenes")
@@ -32,7 +32,7 @@ SCHEME_NOTES = {
 # Price patterns. Look-behinds and possessive quantifiers make each stretch of text be tried once,
 # so a long tariff costs time in proportion to its length.
 _AMOUNT = r"(?<![0-9])([0-9]++(?:[,.][0-9]++)?+)"
-_GAP = rf"{WHITE_SPACE}*+"
+_GAP = r"\p{IsWhite_Space}*+"
 _CURRENCY = r"(?:ft|huf)"
 _PER_MINUTE = rf"{_AMOUNT}{_GAP}{_CURRENCY}/(?:min|perc)"
 _PER_KWH = rf"{_AMOUNT}{_GAP}[,-]*+{_GAP}{_CURRENCY}/kwh"
@@ -85,5 +85,5 @@ def scheme_note(text: Column) -> Column:
 
 
 def _first_amount(text: Column, pattern: str) -> Column:
-    amount = F.translate(F.regexp_extract(text, pattern, 1), ",", ".")
-    return F.when(text.rlike(pattern), amount.try_cast("double"))
+    amount = F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    return F.replace(amount, F.lit(","), F.lit(".")).cast("double")

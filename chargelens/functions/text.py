@@ -9,8 +9,12 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unlike Java's plain \s, this covers no-break and other Unicode spaces.
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# Unicode's white space characters, no-break spaces included.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # The field values that pandas reads as missing in a CSV file.
 MISSING_MARKS = (
@@ -58,5 +62,4 @@ def missing_to_null(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """The text without outer Unicode white space."""
-    # The look-behind tries each inner run of spaces once, which keeps long texts linear.
-    return F.regexp_replace(text, rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))

@@ -1 +1,5 @@
-"""Steps and reports that take DataFrames and return DataFrames, wherever those come from."""
+"""Steps and reports that take and return DataFrames.
+
+Wide sets of expressions are built once and cached: each ``Column`` costs several calls into the
+JVM, and a stream would otherwise pay for thousands of them in every batch.
+"""

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.errors import SchemaError
 from chargelens.functions import tariffs
 from chargelens.functions.coercion import parse_date, parse_whole, whole_count
 from chargelens.functions.names import named
 from chargelens.functions.operator_names import operator_name, tesla_type
 from chargelens.functions.text import empty_to_null
-from chargelens.operators.columns import absent_columns, null_empty_values
+from chargelens.operators.columns import null_empty_values, require_columns
 from chargelens.operators.geocoding import Geocoder
 from chargelens.operators.geography import drop_unresolved, fill_geography
-from chargelens.schemas import CORE_FIELDS, INT, PRICE_COLUMNS
+from chargelens.schemas import CORE_FIELDS, INT, PRICE_COLUMNS, CoreField
 
 log = logging.getLogger(__name__)
 
@@ -28,21 +28,15 @@ def core_table(raw: DataFrame, keep: Sequence[str] = ("row_no",)) -> DataFrame:
     The input may use the raw table's names, dotted document paths or the core names. Absent core
     columns are logged and left null. Empty text and NaN become null.
     """
-    if missing := absent_columns(raw, keep):
-        raise SchemaError(f"The raw table lacks {', '.join(missing)}")
-    present = set(raw.columns)
+    require_columns(raw, keep, "The raw table")
+    present = dict(raw.dtypes)
     columns, absent = [], []
     for field in CORE_FIELDS:
         spellings = (field.raw_column, field.document_path, field.name)
         source = next((name for name in spellings if name in present), None)
         if source is None:
             absent.append(field.raw_column)
-            value = F.lit(None).cast(field.data_type)
-        elif field.name == "connections":
-            value = named(source)
-        else:
-            value = named(source).try_cast(field.data_type)
-        columns.append(value.alias(field.name))
+        columns.append(_core_column(field, source, is_text=present.get(source) == "string"))
     if absent:
         log.warning("Core columns absent from the input: %s", ", ".join(absent))
     return null_empty_values(raw.select(*keep, *columns))
@@ -50,14 +44,7 @@ def core_table(raw: DataFrame, keep: Sequence[str] = ("row_no",)) -> DataFrame:
 
 def convert_types(core: DataFrame) -> DataFrame:
     """Make postcodes and point counts integers, and timestamps dates; junk becomes null."""
-    return core.withColumns(
-        {
-            "postal_code": parse_whole(F.col("postal_code"), INT, allow_exponent=False),
-            "num_charging_points": whole_count(F.col("num_charging_points")),
-            "creation_date": parse_date(F.col("creation_date")),
-            "last_verified_date": parse_date(F.col("last_verified_date")),
-        }
-    )
+    return core.withColumns(_typed_columns())
 
 
 def parse_tariffs(df: DataFrame, column: str = "usage_cost", strict: bool = False) -> DataFrame:
@@ -65,35 +52,9 @@ def parse_tariffs(df: DataFrame, column: str = "usage_cost", strict: bool = Fals
 
     ``strict`` stops prices that merely end in zero from being read as free charging.
     """
-    text, kind = F.col("_tariff"), F.col("_tariff_class")
-
-    def if_priced(value: Column) -> Column:
-        return F.when(kind.isNull(), value)
-
-    read = (
-        df.withColumn("original_text", empty_to_null(named(column)))
-        .withColumn("_tariff", F.lower("original_text"))
-        .withColumn("_tariff_class", tariffs.tariff_class(text, strict))
-        .withColumns(
-            {
-                "_ac": if_priced(tariffs.labelled_price(text, "ac")),
-                "_dc": if_priced(tariffs.labelled_price(text, "dc")),
-            }
-        )
-    )
-    ac_price = tariffs.ac_price_or_fallback(text, F.col("_ac"), F.col("_dc"))
-    return read.withColumns(
-        {
-            "is_free": kind.eqNullSafe(tariffs.FREE_NOTE),
-            "is_paid_unspecified": kind.eqNullSafe(tariffs.UNSPECIFIED_NOTE),
-            "is_inaccessible": kind.eqNullSafe(tariffs.RESTRICTED_NOTE),
-            "ac_price_huf_kwh": if_priced(ac_price),
-            "dc_price_huf_kwh": F.col("_dc"),
-            "time_based_price_huf_min": if_priced(tariffs.minute_price(text)),
-            "additional_fees": if_priced(tariffs.fee_note(text)),
-            "notes": F.coalesce(kind, tariffs.scheme_note(text)),
-        }
-    ).drop("_tariff", "_tariff_class", "_ac", "_dc")
+    for step in _tariff_steps(column, strict):
+        df = df.withColumns(step)
+    return df.drop("_tariff", "_tariff_class", "_ac", "_dc")
 
 
 def false_free_tariffs(core: DataFrame) -> DataFrame:
@@ -108,25 +69,81 @@ def false_free_tariffs(core: DataFrame) -> DataFrame:
 
 def normalize_operators(df: DataFrame, strict: bool = False) -> DataFrame:
     """Standardise ``operator`` and derive ``tesla_type`` from the title it had before."""
-    title = F.col("operator")
-    return df.withColumns(
-        {"operator": operator_name(title, strict=strict), "tesla_type": tesla_type(title)}
-    )
+    return df.withColumns(_operator_columns(strict))
 
 
 def price_stations(filled: DataFrame, strict: bool = False) -> DataFrame:
-    """The priced table: rows with their geography filled, given types and tariff columns."""
-    return parse_tariffs(convert_types(filled.drop("county_source")), strict=strict)
+    """The priced table: rows with their geography filled, given types and tariff columns.
+
+    The connector lists, which are most of a raw row, go to a table of their own instead.
+    """
+    return parse_tariffs(convert_types(filled.drop("county_source", "connections")), strict=strict)
 
 
-def finish_stations(priced: DataFrame, strict: bool = False) -> DataFrame:
-    """The final station table: standard operator names, and no connector lists."""
-    return normalize_operators(priced, strict).drop("connections")
+def finish_stations(filled: DataFrame, strict: bool = False) -> DataFrame:
+    """All that follows geography: types, tariffs and standard operator names."""
+    return normalize_operators(price_stations(filled, strict), strict)
 
 
 def clean_stations(
     raw: DataFrame, aliases: DataFrame, geocoder: Geocoder, strict: bool = False
 ) -> DataFrame:
     """The whole chain. With a small gazetteer and alias table it shuffles nothing."""
-    resolved = drop_unresolved(fill_geography(core_table(raw), aliases, geocoder))
-    return finish_stations(price_stations(resolved, strict), strict)
+    filled = fill_geography(core_table(raw), aliases, geocoder)
+    return finish_stations(drop_unresolved(filled), strict)
+
+
+@cache
+def _core_column(field: CoreField, source: str | None, is_text: bool) -> Column:
+    if source is None:
+        value = F.lit(None).cast(field.data_type)
+    elif field.name == "connections":
+        value = named(source)
+    elif field.name == "station_id" and is_text:
+        value = parse_whole(named(source), field.data_type)
+    else:
+        value = named(source).try_cast(field.data_type)
+    return value.alias(field.name)
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {
+        "postal_code": parse_whole(F.col("postal_code"), INT, allow_exponent=False),
+        "num_charging_points": whole_count(F.col("num_charging_points")),
+        "creation_date": parse_date(F.col("creation_date")),
+        "last_verified_date": parse_date(F.col("last_verified_date")),
+    }
+
+
+@cache
+def _tariff_steps(column: str, strict: bool) -> list[dict[str, Column]]:
+    """Successive projections, so that what several columns need is computed once per row."""
+    text, kind = F.col("_tariff"), F.col("_tariff_class")
+
+    def if_priced(value: Column) -> Column:
+        return F.when(kind.isNull(), value)
+
+    ac_price = tariffs.ac_price_or_fallback(text, F.col("_ac"), F.col("_dc"))
+    original = empty_to_null(named(column))
+    return [
+        {"original_text": original, "_tariff": F.lower(original)},
+        {"_tariff_class": tariffs.tariff_class(text, strict)},
+        {f"_{label}": if_priced(tariffs.labelled_price(text, label)) for label in ("ac", "dc")},
+        {
+            "is_free": kind.eqNullSafe(tariffs.FREE_NOTE),
+            "is_paid_unspecified": kind.eqNullSafe(tariffs.UNSPECIFIED_NOTE),
+            "is_inaccessible": kind.eqNullSafe(tariffs.RESTRICTED_NOTE),
+            "ac_price_huf_kwh": if_priced(ac_price),
+            "dc_price_huf_kwh": F.col("_dc"),
+            "time_based_price_huf_min": if_priced(tariffs.minute_price(text)),
+            "additional_fees": if_priced(tariffs.fee_note(text)),
+            "notes": F.coalesce(kind, tariffs.scheme_note(text)),
+        },
+    ]
+
+
+@cache
+def _operator_columns(strict: bool) -> dict[str, Column]:
+    title = F.col("operator")
+    return {"operator": operator_name(title, strict=strict), "tesla_type": tesla_type(title)}

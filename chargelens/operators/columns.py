@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
@@ -37,6 +38,12 @@ def absent_columns(df: DataFrame, expected: Iterable[str]) -> list[str]:
     return [name for name in expected if name not in present]
 
 
+def require_columns(df: DataFrame, expected: Iterable[str], table: str) -> None:
+    """Raise ``SchemaError`` unless the table has all these columns."""
+    if absent := absent_columns(df, expected):
+        raise SchemaError(f"{table} lacks {', '.join(absent)}")
+
+
 def select_core(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Keep and rename those of the listed columns that exist, and log the others."""
     absent = absent_columns(df, renames)
@@ -57,6 +64,7 @@ def require_schema(df: DataFrame, expected: Iterable[T.StructField], table: str)
         raise SchemaError(f"{table}: {'; '.join(problems)}")
 
 
+@cache
 def present_value(field: T.StructField) -> Column:
     """The column with empty text and NaN, the in-band forms of "missing", made null."""
     if isinstance(field.dataType, T.StringType):

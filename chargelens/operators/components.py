@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.sources.scratch import checkpoint, checkpoint_measuring
+from chargelens.sources.scratch import materialize, materialize_measuring
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings: list[DataFrame] = []
     edges = links.select("a", "b")
     while True:
-        names = checkpoint(_new_names(edges, seed=len(renamings)))
+        names = materialize(_new_names(edges, seed=len(renamings)), "component-names")
         renamings.append(names)
-        edges, measured = checkpoint_measuring(_contract(edges, names))
+        edges, measured = materialize_measuring(_contract(edges, names), "component-edges")
         if not measured["rows"]:
             break
 

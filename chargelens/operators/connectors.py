@@ -10,14 +10,15 @@ from pyspark.sql import types as T
 
 from chargelens.functions.decoding import json_objects, literal_as_json, regular_literal_objects
 from chargelens.operators.sequences import with_running_total
-from chargelens.schemas import CONNECTOR_DOCUMENT, CONNECTOR_PATHS
+from chargelens.schemas import CONNECTOR_DOCUMENT, CONNECTOR_PATHS, record
 
 
-def decode_connections(df: DataFrame) -> DataFrame:
+def decode_connections(df: DataFrame, fields: T.StructType = CONNECTOR_DOCUMENT) -> DataFrame:
     """Add the typed list ``connectors`` and its ``decode_status``: decoded, missing or malformed.
 
-    ``connections`` may be a list already, or a list of dictionaries written as a Python literal.
-    Only the few literals that the JVM shortcut declines are handed to Python.
+    ``connections`` may be a list already, or a list of dictionaries written as a Python literal,
+    of which ``fields`` are read. Only the few literals that the JVM shortcut declines are handed
+    to Python.
     """
     source = F.col("connections")
     if isinstance(df.schema["connections"].dataType, T.ArrayType):
@@ -26,18 +27,14 @@ def decode_connections(df: DataFrame) -> DataFrame:
         regular = F.col("_regular")
         irregular = F.when(regular.isNull() & source.contains("]"), source)
         decoded = (
-            df.withColumn("_regular", regular_literal_objects(source, CONNECTOR_DOCUMENT))
+            df.withColumn("_regular", regular_literal_objects(source, fields))
             .withColumn("_json", literal_as_json(irregular))
-            .withColumn(
-                "connectors", F.coalesce(regular, json_objects(F.col("_json"), CONNECTOR_DOCUMENT))
-            )
+            .withColumn("connectors", F.coalesce(regular, json_objects(F.col("_json"), fields)))
             .drop("_regular", "_json")
         )
         is_present = source != ""
-    status = (
-        F.when(F.isnotnull("connectors"), "decoded").when(is_present, "malformed").otherwise("missing")
-    )
-    return decoded.withColumn("decode_status", status)
+    status = F.when(F.isnotnull("connectors"), "decoded").when(is_present, "malformed")
+    return decoded.withColumn("decode_status", status.otherwise("missing"))
 
 
 def explode_connections(decoded: DataFrame, row_key: Sequence[str] = ("row_no",)) -> DataFrame:
@@ -57,9 +54,9 @@ def malformed_connections(decoded: DataFrame) -> DataFrame:
     )
 
 
-def station_ordinal(decoded: DataFrame) -> DataFrame:
-    """Number the decoded rows from 0 in ``row_no`` order, beside their real station ids."""
-    audit = decoded.select(
+def station_ordinal(core: DataFrame) -> DataFrame:
+    """Number the decodable rows from 0 in ``row_no`` order, beside their real station ids."""
+    audit = decode_connections(core, fields=record()).select(
         "row_no",
         "station_id",
         "decode_status",

@@ -32,9 +32,8 @@ def _accessibility() -> Column:
 
 
 def _mean_position() -> list[Column]:
-    return [
-        F.avg(F.col(axis).cast("double")).alias(f"mean_{axis}") for axis in ("latitude", "longitude")
-    ]
+    axes = ("latitude", "longitude")
+    return [F.avg(F.col(axis).cast("double")).alias(f"mean_{axis}") for axis in axes]
 
 
 @dataclass(frozen=True)

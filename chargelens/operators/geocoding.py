@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,40 +15,35 @@ from chargelens.functions.geo import is_valid_position
 from chargelens.operators import point_search
 from chargelens.operators.neighbours import nearest_neighbours
 from chargelens.operators.point_search import Points
-from chargelens.schemas import DOUBLE, LONG, record
+from chargelens.schemas import DOUBLE, LONG, TEXT, record
 
 ADDRESS_RADIUS_KM = 5.0
 
 # A gazetteer up to this size is sent to every executor, and geocoding then shuffles nothing.
 MAX_BROADCAST_PLACES = 250_000
 
+_PLACE = record(county=TEXT, city=TEXT, postal_code=TEXT)
+
 
 def extract_addresses(gazetteer: DataFrame) -> DataFrame:
     """Reduce each place's address to ``county``, ``city`` and ``postal_code``."""
-    address = F.col("address")
-    return gazetteer.select(
-        "place_id",
-        address_county(address).alias("county"),
-        address_city(address).alias("city"),
-        address_postcode(address).alias("postal_code"),
-    )
+    return gazetteer.select("place_id", *_address_parts())
 
 
 class Geocoder:
-    """Finds the nearest gazetteer place. Build it once and use it for any number of tables."""
+    """Finds the nearest gazetteer place. Build it once and use it for any number of tables.
+
+    A small gazetteer is searched inside each task; a larger one goes through a spatial join.
+    """
 
     def __init__(self, gazetteer: DataFrame, max_broadcast_places: int = MAX_BROADCAST_PLACES):
-        places = gazetteer.where(is_valid_position(F.col("latitude"), F.col("longitude")))
-        self._positions = places.select("place_id", "latitude", "longitude")
-        self._addresses = extract_addresses(places).select(
-            "place_id", F.struct("county", "city", "postal_code").alias("place")
-        )
+        self._places = gazetteer.where(
+            is_valid_position(F.col("latitude"), F.col("longitude"))
+        ).select("place_id", F.struct(*_address_parts()).alias("place"), "latitude", "longitude")
         self._shared = None
-        known = self._positions.limit(max_broadcast_places + 1).toArrow()
-        if len(known) <= max_broadcast_places:
-            place_id, latitude, longitude = known.sort_by("place_id")
-            index = (np.asarray(place_id), tuple(Points.at(latitude, longitude)))
-            self._shared = gazetteer.sparkSession.sparkContext.broadcast(index)
+        places = self._places.limit(max_broadcast_places + 1).toArrow()
+        if len(places) <= max_broadcast_places:
+            self._shared = gazetteer.sparkSession.sparkContext.broadcast(places.sort_by("place_id"))
 
     def locate(
         self,
@@ -65,27 +63,38 @@ class Geocoder:
         if self._shared is not None:
             return self._locate_in_place(rows, searchable, max_km)
         origins = rows.where(searchable).select(key, "latitude", "longitude")
-        places = self._positions.join(self._addresses, "place_id")
-        matches = nearest_neighbours(origins, places, key, "place_id", max_km=max_km)
-        return rows.join(matches.select(key, "place_id", "distance_km", "place"), key, "left")
+        matches = nearest_neighbours(origins.distinct(), self._places, key, "place_id", 1, max_km)
+        return rows.join(matches.drop("nearness_rank"), key, "left")
 
     def _locate_in_place(self, rows: DataFrame, searchable: Column, max_km: float) -> DataFrame:
         shared = self._shared
 
-        @F.arrow_udf(record(place_id=LONG, distance_km=DOUBLE))
-        def nearest_place(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-            place_ids, places = shared.value
-            asked = np.flatnonzero(np.asarray(latitude.is_valid()))
-            origins = Points.at(latitude.take(asked), longitude.take(asked))
-            matches = point_search.nearest(origins, Points(*places), 1, max_km)
-            answers = pa.StructArray.from_arrays(
-                [place_ids[matches.target], matches.distance_km], ["place_id", "distance_km"]
-            )
-            answer_no = np.full(len(latitude), -1)
-            answer_no[asked[matches.origin]] = np.arange(len(answers))
-            return answers.take(pa.array(answer_no, mask=answer_no < 0))
+        @F.arrow_udf(record(place_id=LONG, place=_PLACE, distance_km=DOUBLE))
+        def nearest_place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            places = Points.at(shared.value["latitude"], shared.value["longitude"])
+            details = [shared.value[name].combine_chunks() for name in ("place_id", "place")]
+            for latitude, longitude in batches:
+                asked = np.flatnonzero(np.asarray(latitude.is_valid()))
+                origins = Points.at(latitude.take(asked), longitude.take(asked))
+                matches = point_search.nearest(origins, places, 1, max_km)
+                answers = pa.StructArray.from_arrays(
+                    [*(column.take(matches.target) for column in details), matches.distance_km],
+                    ["place_id", "place", "distance_km"],
+                )
+                answer_no = np.full(len(latitude), -1)
+                answer_no[asked[matches.origin]] = np.arange(len(answers))
+                yield answers.take(pa.array(answer_no, mask=answer_no < 0))
 
         latitude = F.when(searchable, F.col("latitude").cast("double"))
         match = nearest_place(latitude, F.col("longitude").cast("double"))
-        located = rows.withColumn("_match", match).select("*", "_match.*").drop("_match")
-        return located.join(F.broadcast(self._addresses), "place_id", "left")
+        return rows.withColumn("_match", match).select("*", "_match.*").drop("_match")
+
+
+@cache
+def _address_parts() -> list[Column]:
+    address = F.col("address")
+    return [
+        address_county(address).alias("county"),
+        address_city(address).alias("city"),
+        address_postcode(address).alias("postal_code"),
+    ]

@@ -70,7 +70,8 @@ def county_density(stations: DataFrame) -> DataFrame:
     ``planning.underserved_counties`` gives the true density.
     """
     counts = count_stations(stations, "county")
-    per_mille = rounded_ratio(F.col("station_count") * 1000, grand_total(counts, "station_count"), 0)
+    total = grand_total(counts, "station_count")
+    per_mille = rounded_ratio(F.col("station_count") * 1000, total, 0)
     return counts.withColumn("stations_per_1000_km2", per_mille.cast("long")).orderBy(
         F.desc("station_count"), F.asc_nulls_last("county")
     )
@@ -92,7 +93,7 @@ def data_issues(stations: DataFrame) -> DataFrame:
 
 def county_market_share(stations: DataFrame) -> DataFrame:
     """Each county's leading operator and its Herfindahl-Hirschman concentration index."""
-    market = stations.where(F.col("is_operational") & F.isnotnull("county") & F.isnotnull("operator"))
+    market = stations.where("is_operational").where(F.isnotnull("county") & F.isnotnull("operator"))
     sizes = market.groupBy("county", "operator").agg(F.count("*").alias("size"))
     totals = sizes.groupBy("county").agg(
         F.sum("size").alias("station_count"),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.operators.loading import with_point
+from chargelens.operators.loading import as_loaded, with_point
 from chargelens.schemas import LOADED_STATIONS, REFRESHED_COLUMNS, STATIONS
 
 KEPT_COLUMNS = (
@@ -20,43 +20,41 @@ KEPT_COLUMNS = (
 )
 
 
-def collapse_revisions(rows: DataFrame, order: str = "export_no") -> DataFrame:
+def collapse_revisions(rows: DataFrame) -> DataFrame:
     """One row per station with the effect of merging its rows one after another."""
     return (
         rows.groupBy("station_id")
         .agg(
-            F.min_by(F.struct(*KEPT_COLUMNS), order).alias("first"),
-            F.max_by(F.struct(*REFRESHED_COLUMNS), order).alias("last"),
+            F.min_by(F.struct(*KEPT_COLUMNS), "export_no").alias("first"),
+            F.max_by(F.struct(*REFRESHED_COLUMNS), "export_no").alias("last"),
         )
         .select("station_id", "first.*", "last.*")
     )
 
 
-def pair_rows(stations: DataFrame, updates: DataFrame, how: str = "right") -> DataFrame:
-    """Each update as struct ``new`` beside the station's stored row ``old``, null if it has none."""
-    old = stations.select("station_id", F.struct(*stations.drop("station_id").columns).alias("old"))
-    new = updates.select("station_id", F.struct(*updates.drop("station_id").columns).alias("new"))
-    return old.join(new, "station_id", how)
+def with_stored(updates: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``stored``: the struct of each updated station's present row, null if it has none."""
+    stored = stations.select("station_id", F.struct(*stations.columns).alias("stored"))
+    return updates.join(stored, "station_id", "left")
 
 
-def merge_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """The station rows that ``pair_rows`` resolves to, followed by the ``extra`` columns."""
-
-    def prefer(first: str, second: str, name: str) -> Column:
-        value = F.when(F.isnotnull(first), F.col(first)[name]).otherwise(F.col(second)[name])
-        return value.alias(name)
-
-    merged = pairs.select(
-        "*",
-        *(prefer("new", "old", name) for name in REFRESHED_COLUMNS),
-        *(prefer("old", "new", name) for name in KEPT_COLUMNS),
-    )
+def merged_rows(paired: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """The station rows that ``with_stored`` resolves to, followed by the ``extra`` columns."""
+    earlier = F.struct(*(f"stored.{name}" for name in KEPT_COLUMNS))
+    kept = F.when(F.isnotnull("stored"), earlier).otherwise(F.struct(*KEPT_COLUMNS))
+    merged = paired.withColumn("kept", kept).drop(*KEPT_COLUMNS).select("*", "kept.*")
     return with_point(merged).select(*LOADED_STATIONS.names, *extra)
 
 
-def upsert_stations(stations: DataFrame, updates: DataFrame) -> DataFrame:
-    """The whole table after merging ``updates``, which must name each station at most once."""
-    return merge_pairs(pair_rows(stations, updates, "full"))
+def upsert_stations(stations: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The whole table after merging sound rows in the order of their ``export_no``.
+
+    While the revised ids are few enough to broadcast, the other stations are not shuffled.
+    """
+    ids = revisions.select("station_id")
+    revised = stations.join(ids, "station_id", "left_semi")
+    untouched = as_loaded(stations.join(ids, "station_id", "left_anti"))
+    return untouched.unionByName(merged_rows(with_stored(collapse_revisions(revisions), revised)))
 
 
 def known_keys(stations: DataFrame, rows: DataFrame) -> DataFrame:

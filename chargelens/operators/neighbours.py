@@ -29,18 +29,17 @@ from chargelens.functions.geo import earth_centred, is_valid_position
 from chargelens.operators import point_search
 from chargelens.operators.point_search import Points
 from chargelens.schemas import DOUBLE, LONG
-from chargelens.sources.scratch import checkpoint
+from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 
 # The search code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(point_search)
 
 TARGETS_PER_TILE = 4096
-TARGETS_PER_LANDMARK = 32
-ORIGINS_PER_TASK = 100_000
+LANDMARKS_PER_TILE = 64
+ORIGINS_PER_TASK = 25_000
 
-# These bound all that is collected and broadcast; beyond them the tiles grow instead.
-MAX_TILES = 1 << 16
-MAX_LANDMARKS = 1 << 22
+# This bounds all that is collected and broadcast; beyond it the tiles grow instead.
+MAX_TILES = 1 << 15
 
 _SEARCH_COLUMNS = ("_latitude", "_longitude", "_group")
 
@@ -64,14 +63,12 @@ def nearest_neighbours(
     origins, targets = _searchable(origins, differing_in), _searchable(targets, differing_in)
     search_columns = [name for name in _SEARCH_COLUMNS if name in targets.columns]
 
-    target_count = max(targets.count(), 1)
-    tiles = min(1 << ((target_count - 1) // TARGETS_PER_TILE).bit_length(), MAX_TILES)
-    landmarks = _landmarks(targets, target_count, target_id, k, search_columns)
-    tile = _tile_column(landmarks, tiles)
+    targets, measured = checkpoint_measuring(_contenders(targets, target_id, k))
+    tiles = min(1 << (measured["rows"] // TARGETS_PER_TILE).bit_length(), MAX_TILES)
+    landmarks = _landmarks(targets.select(search_columns), measured["rows"], tiles)
+    tiled = targets.withColumn("_tile", _tile_column(landmarks, tiles))
 
-    visits = checkpoint(
-        _route(origins, targets.withColumn("_tile", tile), landmarks, tiles, k, max_km)
-    )
+    visits = checkpoint(_route(origins, tiled, landmarks, tiles, k, max_km))
     demand = F.broadcast(
         visits.groupBy("_tile").agg(F.ceil(F.count("*") / ORIGINS_PER_TASK).alias("_copies"))
     )
@@ -81,9 +78,7 @@ def nearest_neighbours(
         .drop("_copies")
     )
     residents = (
-        _contenders(targets, target_id, k)
-        .withColumn("_tile", tile)
-        .join(demand, "_tile")
+        tiled.join(demand, "_tile")
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
         .drop("_copies")
     )
@@ -145,13 +140,10 @@ def _contenders(targets: DataFrame, target_id: str, k: int) -> DataFrame:
     return lowest_ids(lowest_ids(targets, k, "_group"), 2 * k)
 
 
-def _landmarks(
-    targets: DataFrame, target_count: int, target_id: str, k: int, search_columns: list[str]
-) -> Points:
-    one_in = max(TARGETS_PER_LANDMARK, math.ceil(2 * target_count / MAX_LANDMARKS))
-    chosen = targets.where(F.pmod(F.xxhash64("_latitude", "_longitude"), F.lit(one_in)) == 0)
-    rows = _contenders(chosen, target_id, k).select(search_columns).limit(MAX_LANDMARKS)
-    return Points.at(*rows.toArrow())
+def _landmarks(positions: DataFrame, rows: int, tiles: int) -> Points:
+    wanted = tiles * LANDMARKS_PER_TILE
+    chosen = positions.sample(wanted / max(rows, wanted), seed=1).limit(2 * wanted)
+    return Points.at(*chosen.toArrow())
 
 
 def _tile_column(landmarks: Points, tiles: int) -> Column:

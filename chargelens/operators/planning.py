@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate, count
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -13,13 +16,16 @@ from chargelens.functions.categories import plausible_power
 from chargelens.functions.geo import Position
 from chargelens.operators.neighbours import nearest_neighbours
 from chargelens.operators.proximity import working_positions
-from chargelens.sources.scratch import checkpoint, checkpoint_measuring
+from chargelens.schemas import INT, LONG, record
+from chargelens.sources.scratch import checkpoint, materialize_measuring
+from chargelens.sources.tables import small_table
 
 CELLS_PER_DEGREE = 20
 
 _CELL = ["cell_row", "cell_col"]
 _AXES = "xyz"
 _CUBE = [f"cube_{axis}" for axis in _AXES]
+_PICKS = record(pick_no=INT, place_id=LONG, newly_served=LONG, still_unserved=LONG)
 
 
 def underserved_counties(
@@ -81,20 +87,16 @@ def charging_hops(
         .withColumn("hops", F.when(from_origin <= leg_km, 1))
         .transform(_in_own_cube, *centre, reach)
     )
-    for hops in count(1):
-        is_frontier = F.col("hops") == hops
-        cells, found = checkpoint_measuring(
-            cells, frontier=F.count_if(is_frontier), reached=F.count("hops")
-        )
-        if not found["frontier"] or found["reached"] == found["rows"]:
-            return cells.select(*_CELL, "fast_stations", "hops")
-        frontier = _in_cubes_around(cells.where(is_frontier).select(*_AXES, *_CUBE))
-        in_range = cells.where(F.isnull("hops")).join(frontier, _is_within(reach), "left_semi")
-        cells = (
-            cells.join(in_range.select(*_CELL, F.lit(hops + 1).alias("next")), _CELL, "left")
-            .withColumn("hops", F.coalesce("hops", "next"))
-            .drop("next")
-        )
+    is_leg = _is_within(reach, lambda name: F.col(f"waiting.{name}").outer())
+    reached = []
+    for hops in count(2):
+        cells, found = materialize_measuring(cells, "hops", reached=F.count("hops"))
+        if found["reached"] in (0, found["rows"]):
+            return reduce(DataFrame.union, reached, cells).select(*_CELL, "fast_stations", "hops")
+        reached.append(cells.where(F.isnotnull("hops")))
+        frontier = _in_cubes_around(reached[-1].select(*_AXES, *_CUBE))
+        waiting = cells.where(F.isnull("hops")).alias("waiting")
+        cells = waiting.withColumn("hops", F.when(frontier.where(is_leg).exists(), hops))
 
 
 def expansion_sites(
@@ -114,23 +116,21 @@ def expansion_sites(
     served = nearest_neighbours(
         spots.drop("users"), working_positions(stations), "spot_id", "station_id", max_km=radius_km
     )
-    places = gazetteer.where(valid).groupBy("latitude", "longitude").agg(F.min("place_id"))
-    demand, measured = checkpoint_measuring(
-        _demand(
-            spots.join(served, "spot_id", "left_anti"),
-            places.toDF("latitude", "longitude", "place_id"),
-            geo.chord_km(radius_km),
-        ),
+    places = (
+        gazetteer.where(valid)
+        .groupBy("latitude", "longitude")
+        .agg(F.min("place_id").alias("place_id"))
+    )
+    demand, measured = materialize_measuring(
+        _demand(spots.join(served, "spot_id", "left_anti"), places, geo.chord_km(radius_km)),
+        "demand",
         unserved=F.sum("users"),
     )
-    picks = _greedy_picks(demand, sites)
-    served_so_far = accumulate(pick.users for pick in picks)
-    rows = [
-        (number, pick.place_id, pick.users, measured["unserved"] - total)
-        for number, (pick, total) in enumerate(zip(picks, served_so_far), start=1)
-    ]
-    schema = "pick_no int, place_id long, newly_served long, still_unserved long"
-    return locations.sparkSession.createDataFrame(rows, schema)
+    rows, unserved = [], measured["unserved"]
+    for number, pick in enumerate(_greedy_picks(demand, sites), start=1):
+        unserved -= pick.users
+        rows.append(dict(zip(_PICKS.names, (number, pick.place_id, pick.users, unserved))))
+    return small_table(locations.sparkSession, rows, _PICKS)
 
 
 def _demand(spots: DataFrame, places: DataFrame, reach: float) -> DataFrame:
@@ -197,8 +197,8 @@ def _in_cubes_around(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({name: f"other_{name}" for name in (*_AXES, *_CUBE)})
 
 
-def _is_within(reach: float) -> list[Column]:
+def _is_within(reach: float, own: Callable[[str], Column] = F.col) -> Column:
     """An equi-join on the cube, narrowed to rows at most ``reach`` apart in a straight line."""
-    same_cube = [F.col(cube) == F.col(f"other_{cube}") for cube in _CUBE]
-    offsets = [F.col(axis) - F.col(f"other_{axis}") for axis in _AXES]
-    return [*same_cube, geo.squared_length(offsets) <= reach**2]
+    same_cube = (own(cube) == F.col(f"other_{cube}") for cube in _CUBE)
+    offsets = [own(axis) - F.col(f"other_{axis}") for axis in _AXES]
+    return reduce(and_, same_cube) & (geo.squared_length(offsets) <= reach**2)

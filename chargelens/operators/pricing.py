@@ -40,12 +40,11 @@ def pricing_model_mix(stations: DataFrame) -> DataFrame:
     """Size, prices and market share of the working stations by pricing model and kind of place."""
     ac_price, minute_price = F.col(AC_PRICE), F.col(MINUTE_PRICE)
     points, count = F.col("num_charging_points"), F.col("station_count")
+    model = categories.pricing_model(ac_price, minute_price, F.col("is_free"))
+    place = categories.location_type(F.col("city"))
     mix = (
         stations.where("is_operational")
-        .groupBy(
-            categories.pricing_model(ac_price, minute_price, F.col("is_free")).alias("pricing_model"),
-            categories.location_type(F.col("city")).alias("location_type"),
-        )
+        .groupBy(model.alias("pricing_model"), place.alias("location_type"))
         .agg(
             F.count("*").alias("station_count"),
             rounded_ratio(F.sum(points), F.count(points), 1).alias("avg_charging_points"),
@@ -217,7 +216,7 @@ def priced_sample(stations: DataFrame, size: int = 10) -> DataFrame:
 def price_by_power_band(stations: DataFrame, connectors: DataFrame) -> DataFrame:
     """Operators' mean prices among working, paid stations whose fastest connector is alike."""
     speeds = (
-        connectors.select("station_id", categories.power_band_no(F.col("power_kw")).alias("band_no"))
+        connectors.withColumn("band_no", categories.power_band_no(F.col("power_kw")))
         .where(F.isnotnull("band_no"))
         .groupBy("station_id")
         .agg(F.max("band_no").alias("band_no"))
@@ -244,13 +243,14 @@ def ac_price_histogram(stations: DataFrame, width: float = categories.PRICE_BIN_
     )
     # Stored prices stay below 10,000, so the window sees a few hundred bins at most.
     last_before_next = F.lead("occupied_no").over(Window.orderBy("occupied_no")) - 1
+    count = F.when(bin_no == F.col("occupied_no"), F.col("count")).otherwise(0)
     return (
         occupied.withColumn("until", F.coalesce(last_before_next, "occupied_no"))
         .withColumn("bin_no", F.explode(F.sequence("occupied_no", "until")))
         .select(
             bin_no,
             (bin_no.cast("long") * round(width * 100) / 100).alias("bin_start"),
-            F.when(bin_no == F.col("occupied_no"), F.col("count")).otherwise(0).alias("station_count"),
+            count.alias("station_count"),
         )
     )
 

@@ -74,7 +74,8 @@ def approx_distinct_profile(df: DataFrame, fields: Mapping[str, Column], time: C
         .agg(F.array(*(summary(name, value) for name, value in fields.items())).alias("fields"))
         .select("month", F.inline("fields"))
     )
-    return monthly.groupingSets([["field_name", "month"], ["field_name"]], "field_name", "month").agg(
+    levels = [["field_name", "month"], ["field_name"]]
+    return monthly.groupingSets(levels, "field_name", "month").agg(
         F.sum("values").alias("value_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )

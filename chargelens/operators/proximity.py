@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from itertools import starmap
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +15,12 @@ from chargelens.functions import geo
 from chargelens.functions.arithmetic import sum_or_zero
 from chargelens.functions.geo import Position
 from chargelens.operators.neighbours import nearest_neighbours
-from chargelens.schemas import COORDINATE
 
 # The centres of Budapest and Hódmezővásárhely.
 DEFAULT_ORIGINS = (geo.CAPITAL, Position(20.3188, 46.4303))
 
+Metric = Literal["degrees", "haversine"]
+
 
 class Grid(NamedTuple):
     """Square cells of ``step`` degrees, counted from the centre of the south-western one."""
@@ -53,7 +56,7 @@ def nearest_stations(
     stations: DataFrame,
     origins: Sequence[Position] = DEFAULT_ORIGINS,
     k: int = 10,
-    metric: Literal["degrees", "haversine"] = "degrees",
+    metric: Metric = "degrees",
 ) -> DataFrame:
     """The ``k`` working stations with a tariff that are nearest to each of a few given points.
 
@@ -61,43 +64,30 @@ def nearest_stations(
     measured on the Web Mercator plane, so it need not rise with the rank. ``haversine`` uses the
     ground distance for both. For a table of origins see ``nearest_stations_per_user``.
     """
-    points = [
-        F.struct(
-            F.lit(number).alias("origin_no"),
-            F.lit(Decimal(str(latitude))).cast(COORDINATE).alias("origin_lat"),
-            F.lit(Decimal(str(longitude))).cast(COORDINATE).alias("origin_lon"),
-        )
-        for number, (longitude, latitude) in enumerate(origins, start=1)
-    ]
-    origin_lat, origin_lon = F.col("origin_lat"), F.col("origin_lon")
-    lat, lon = F.col("latitude"), F.col("longitude")
-    if metric == "degrees":
-        nearness = geo.squared_length([lat - origin_lat, lon - origin_lon])
-        distance = geo.mercator_km(origin_lat, origin_lon, lat, lon)
-    elif metric == "haversine":
-        stations = stations.where(geo.is_valid_position(lat, lon))
-        nearness = distance = geo.great_circle_km(origin_lat, origin_lon, lat, lon)
-    else:
+    if metric not in ("degrees", "haversine"):
         raise ValueError(f"Unknown metric: {metric}")
-
-    # Spark turns the rank filter into a top-k per task, so only k rows per origin are shuffled.
-    rank = F.row_number().over(Window.partitionBy("origin_no").orderBy(nearness, "station_id"))
-    return (
-        _with_tariff(stations)
-        .select("*", F.inline(F.array(*points)))
-        .withColumn("nearness_rank", rank)
-        .where(F.col("nearness_rank") <= k)
-        .select(
-            "origin_no",
-            "nearness_rank",
-            "station_id",
-            "city",
-            "operator",
-            "num_charging_points",
-            "usage_cost",
+    candidates, there = _with_tariff(stations), (F.col("latitude"), F.col("longitude"))
+    shown = ("station_id", "city", "operator", "num_charging_points", "usage_cost")
+    order = ("nearness", "station_id")
+
+    def nearest_to(origin_no: int, origin: Position) -> DataFrame:
+        here = [F.lit(Decimal(str(degrees))) for degrees in (origin.latitude, origin.longitude)]
+        if metric == "degrees":
+            nearness = geo.squared_length([ours - theirs for ours, theirs in zip(here, there)])
+            searched, distance = candidates, geo.mercator_km(*here, *there)
+        else:
+            searched = candidates.where(geo.is_valid_position(*there))
+            nearness = distance = geo.great_circle_km(*here, *there)
+        # Each task keeps only its own k best rows, so nothing is sorted or shuffled in full.
+        best = searched.withColumn("nearness", nearness).orderBy(*order).limit(k)
+        return best.select(
+            F.lit(origin_no).alias("origin_no"),
+            F.row_number().over(Window.orderBy(*order)).alias("nearness_rank"),
+            *shown,
             F.round(distance, 2).alias("distance_km"),
         )
-    )
+
+    return reduce(DataFrame.union, starmap(nearest_to, enumerate(origins, start=1)))
 
 
 def nearest_stations_per_user(

@@ -17,8 +17,10 @@ from chargelens.sources.scratch import checkpoint_measuring
 SOUTH_WEST, NORTH_EAST = Position(16.1, 45.7), Position(22.9, 48.6)
 KM_PER_DEGREE = Position(longitude=75.6, latitude=111.2)
 
-CELL_KM = 2.0
-TOLERANCE_KM = 0.5
+CELL_KM = 1.0
+
+# How far a centre may lie from the mean position of its stations.
+TOLERANCE_KM = 0.9
 
 # The clustering samples per partition, so a fixed layout is what makes it repeatable.
 _CELL_PARTITIONS = 4
@@ -55,8 +57,8 @@ def service_regions(stations: DataFrame, regions: int = 20) -> DataFrame:
 
 
 def _means(points: DataFrame, *keys: str) -> DataFrame:
-    """Count and mean position per group, added up in decimals so that row order cannot matter."""
-    means = (F.avg(F.col(axis).cast("decimal(18,6)")).cast("double").alias(axis) for axis in "xy")
+    """Count and mean position per group, added up in whole metres so that order cannot matter."""
+    means = ((F.avg(F.rint(F.col(axis) * 1000)) / 1000).alias(axis) for axis in "xy")
     return points.groupBy(*keys).agg(F.count("*").alias("stations"), *means)
 
 
@@ -69,7 +71,7 @@ def _cluster_cells(points: DataFrame, regions: int) -> list[Centre]:
     )
     if not measured["rows"]:
         return [(0.0, 0.0)]
-    k_means = KMeans(k=regions, weightCol="stations", seed=1, tol=TOLERANCE_KM / 2, maxIter=100)
+    k_means = KMeans(k=regions, weightCol="stations", seed=1, tol=TOLERANCE_KM / 3, maxIter=100)
     model = k_means.fit(cells.withColumn("features", array_to_vector(F.array("x", "y"))))
     return sorted((round(float(x), 6), round(float(y), 6)) for x, y in model.clusterCenters())
 

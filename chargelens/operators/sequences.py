@@ -1,9 +1,9 @@
 """Ordered windows that stay parallel when one key holds much of the table, or there is no key.
 
-A plain window sorts each key in a single task. Here a small random choice of rows cuts the whole
-sort order into slices, much as range partitioning does. A heavy key is cut many times and a light
-one hardly ever. Windows run per key and slice, and the little that must cross a cut is passed on
-separately. Where the cuts fall affects speed only, never the result.
+A plain window sorts each key in a single task. Here a small random sample shows which keys are
+heavy and where to cut them into even slices, much as range partitioning does. Windows run per key
+and slice, and the little that must cross a cut is passed on separately. Every row is processed;
+where the cuts fall affects speed only, never the result.
 
 ``keys`` and ``order`` together must identify a row: rows that agree in them are copies.
 """
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargelens.schemas import record
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 
 MIN_SLICE_ROWS = 500
 SLICES_PER_SHUFFLE_PARTITION = 4
-MAX_CUTS = 20_000
+MAX_SLICES = 16_000
+SAMPLES_PER_SLICE = 8
 
 _SLICE = "_slice"
 _EXACT_JSON = {
@@ -83,25 +85,28 @@ def with_running_total(
     stored, measured = checkpoint_measuring(df)
     slicing = _Slicing(stored, keys, order, measured["rows"])
     sliced = stored.withColumn(_SLICE, slicing.slice_no())
-    slices = sliced.groupBy(*keys, _SLICE).agg(F.sum(weight).alias("_weight"))
-    in_key = Window.partitionBy(*keys)
-    offsets = slices.where(slicing.key_is_cut).select(
-        *keys,
-        _SLICE,
-        (F.sum("_weight").over(in_key.orderBy(_SLICE)) - F.col("_weight")).alias("_offset"),
-        F.sum("_weight").over(in_key).alias("_total"),
-    )
-    within_slice = sliced.withColumns(
+    totals = sliced.withColumns(
         {
             "total_before": F.sum(weight).over(slicing.window.orderBy(*order)) - weight,
             "key_total": F.sum(weight).over(slicing.window),
         }
     )
-    return slicing.attach(within_slice, offsets).select(
-        *df.columns,
-        (F.col("total_before") + F.zeroifnull("_offset")).alias("total_before"),
-        F.coalesce("_total", "key_total").alias("key_total"),
-    )
+    if slicing.cut_count:
+        in_key, slice_weight = Window.partitionBy(*keys), F.col("_weight")
+        offsets = (
+            sliced.where(slicing.key_is_cut)
+            .groupBy(*keys, _SLICE)
+            .agg(F.sum(weight).alias("_weight"))
+            .withColumn("_offset", F.sum(slice_weight).over(in_key.orderBy(_SLICE)) - slice_weight)
+            .withColumn("_total", F.sum(slice_weight).over(in_key))
+        )
+        totals = slicing.attach(totals, offsets).withColumns(
+            {
+                "total_before": F.col("total_before") + F.zeroifnull("_offset"),
+                "key_total": F.coalesce("_total", "key_total"),
+            }
+        )
+    return totals.select(*df.columns, "total_before", "key_total")
 
 
 def _join_pieces(pieces: DataFrame, slicing: _Slicing) -> DataFrame:
@@ -140,7 +145,7 @@ def _join_pieces(pieces: DataFrame, slicing: _Slicing) -> DataFrame:
 
 
 class _Slicing:
-    """At most ``MAX_CUTS`` rows of a table, each being the last row of its slice."""
+    """The cuts of a table's heavy keys. Each cut is a row of the table, the last of its slice."""
 
     def __init__(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
@@ -148,26 +153,35 @@ class _Slicing:
         self.df, self.keys, self.order = df, list(keys), list(order)
         self.window = Window.partitionBy(*keys, _SLICE)
         self._position = F.struct(*keys, *order)
-        key_hash = F.xxhash64(F.lit(0), *keys)
-
-        rows = df.count() if rows is None else rows
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(rows // MIN_SLICE_ROWS, partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_CUTS)
-        cuts_json, self.cut_count, cut_keys = "[]", 0, []
-        if wanted:
-            # Leading with the position makes the cut rows sort in slice order.
-            cut = F.struct(self._position.alias("position"), F.struct(*df.columns).alias("row"))
-            cuts_json, self.cut_count, cut_keys = (
-                df.sample(wanted / rows, seed=1)
-                .limit(MAX_CUTS)
-                .agg(F.sort_array(F.collect_set(cut)).alias("cuts"), F.collect_set(key_hash))
-                .toDF("cuts", "keys")
-                .select(F.to_json(F.col("cuts.row"), _EXACT_JSON), F.array_size("cuts"), "keys")
-                .first()
-            )
-        row_type = T.StructType([T.StructField(field.name, field.dataType) for field in df.schema])
-        self._cuts = F.from_json(F.lit(cuts_json), T.ArrayType(row_type), _EXACT_JSON)
-        self.key_is_cut = key_hash.isin(cut_keys)
+        self._key_hash = F.xxhash64(F.lit(0), *keys)
+        cuts, self.cut_count, cut_keys = self._choose_cuts(df.count() if rows is None else rows)
+        self.key_is_cut = self._key_hash.isin(cut_keys)
+
+        def constant(columns: Sequence[str]) -> Column:
+            row = record(**{name: df.schema[name].dataType for name in columns})
+            return F.from_json(F.lit(cuts), T.ArrayType(row), _EXACT_JSON)
+
+        self._cut_rows, self._cut_positions = constant(df.columns), constant([*keys, *order])
+
+    def _choose_cuts(self, rows: int) -> tuple[str, int, list[int]]:
+        """The cut rows in order (as JSON, to be embedded in a plan), their number and keys."""
+        partitions = int(self.df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(rows // MIN_SLICE_ROWS, partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES)
+        if slices < 2:
+            return "[]", 0, []
+        samples = slices * SAMPLES_PER_SLICE
+        sample_no = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        # Leading with the position makes the cuts sort in slice order.
+        cut = F.struct(self._position.alias("position"), F.struct(*self.df.columns).alias("row"))
+        cuts = F.sort_array(F.collect_set(cut))["row"]
+        return (
+            self.df.sample(samples / rows, seed=1)
+            .limit(2 * samples)
+            .withColumn("_sample_no", sample_no)
+            .where(F.col("_sample_no") % SAMPLES_PER_SLICE == 0)
+            .agg(F.to_json(cuts, _EXACT_JSON), F.array_size(cuts), F.collect_set(self._key_hash))
+            .first()
+        )
 
     def slice_no(self) -> Column:
         """The number of cuts before the row, by binary search; 0 for a key that is never cut."""
@@ -175,7 +189,7 @@ class _Slicing:
             return F.lit(0)
 
         def advance(passed: Column, step: Column) -> Column:
-            is_behind = self._cut_position(passed + step - 1) < self._position
+            is_behind = F.get(self._cut_positions, passed + step - 1) < self._position
             return F.when(is_behind, passed + step).otherwise(passed)
 
         steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
@@ -190,10 +204,10 @@ class _Slicing:
         """
         sliced = self.df.withColumns({_SLICE: self.slice_no(), "_lent": F.lit(False)})
         if self.cut_count:
-            is_cut = self.key_is_cut & self._position.eqNullSafe(self._cut_position(F.col(_SLICE)))
+            is_cut = self.key_is_cut & self._position.eqNullSafe(F.get(self._cut_positions, _SLICE))
             cut_rows = (
                 self.df.sparkSession.range(1, numPartitions=1)
-                .select(F.posexplode(self._cuts).alias("cut_no", "row"))
+                .select(F.posexplode(self._cut_rows).alias("cut_no", "row"))
                 .withColumn("_lent", F.explode(F.lit([False, True])))
                 .select("row.*", "_lent", F.expr("cut_no + int(_lent)").alias(_SLICE))
             )
@@ -215,8 +229,3 @@ class _Slicing:
         return rows.withColumn("_owner", F.struct(*owner)).join(
             F.broadcast(figures), "_owner", "left"
         )
-
-    def _cut_position(self, index: Column) -> Column:
-        cut = F.get(self._cuts, index)
-        fields = [cut[name].alias(name) for name in self.keys + self.order]
-        return F.when(index < self.cut_count, F.struct(*fields))

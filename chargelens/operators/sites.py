@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.geo import chord_km, earth_centred, is_valid_position, squared_length
 from chargelens.operators.components import connected_components
-from chargelens.sources.scratch import checkpoint, checkpoint_measuring
+from chargelens.sources.scratch import materialize, materialize_measuring
 
 # Coordinates are measured in cube edges. The link distance just exceeds a cube's diagonal.
 _REACH = math.sqrt(3) * (1 + 1e-6)
@@ -23,8 +23,8 @@ _REACH = math.sqrt(3) * (1 + 1e-6)
 # Neighbouring cubes meet in blocks with this many cubes along an edge.
 _BLOCK = 8
 
-# Each refinement divides an edge in four; the last one reaches the precision of the coordinates.
-_DIVISIONS, _MAX_REFINEMENTS = 4, 18
+# Each level divides an edge in four. At the finest one, a cube holds a single spot.
+_DIVISIONS, _FINEST_LEVEL = 4, 18
 
 _AXES = "xyz"
 
@@ -41,29 +41,25 @@ def duplicate_sites(stations: DataFrame, link_metres: float = 30.0) -> DataFrame
     )
     # The greatest claim wins. A null date is the smallest, and inverting the id favours low ones.
     claim = F.struct("last_verified_date", F.bitwise_not("station_id").alias("inverted_id"))
-    cubes = checkpoint(
+    cubes = materialize(
         points.groupBy(_cube(0).alias("cube")).agg(
-            F.min("station_id").alias("node"),
-            F.count("*").alias("stations"),
-            F.max(claim).alias("claim"),
-            _extent().alias("extent"),
-        )
+            F.min("station_id").alias("node"), F.max(claim).alias("claim"), _extent()
+        ),
+        "cubes",
     )
-    labelled = checkpoint(
-        cubes.drop("extent")
-        .join(connected_components(_links(cubes, points)), "node", "left")
+    labelled = materialize(
+        cubes.join(connected_components(_links(cubes, points)), "node", "left")
+        .where(F.isnotnull("component") | (F.col("extent.points") > 1))
         .withColumn("component", F.coalesce("component", "node"))
+        .select("cube", "component", "node", "claim", "extent.points"),
+        "site-cubes",
     )
-    sites = checkpoint(
-        labelled.groupBy("component")
-        .agg(
-            F.min("node").alias("site_id"),
-            F.sum("stations").alias("site_size"),
-            F.bitwise_not(F.max("claim")["inverted_id"]).alias("keeper_id"),
-        )
-        .where(F.col("site_size") >= 2)
+    sites = labelled.groupBy("component").agg(
+        F.min("node").alias("site_id"),
+        F.sum("points").alias("site_size"),
+        F.bitwise_not(F.max("claim")["inverted_id"]).alias("keeper_id"),
     )
-    site_of_cube = labelled.select("cube", "component").join(sites, "component")
+    site_of_cube = labelled.join(materialize(sites, "sites"), "component")
     return (
         points.select("station_id", _cube(0).alias("cube"))
         .join(site_of_cube, "cube")
@@ -80,18 +76,15 @@ def _links(cubes: DataFrame, points: DataFrame) -> DataFrame:
     judged the same way. Parts that hold a single spot always settle the question.
     """
     pairs, spots, links = _neighbouring(cubes), points.select("operator", *_AXES), []
-    for level in range(_MAX_REFINEMENTS):
-        judged, measured = checkpoint_measuring(
-            _judge(pairs), undecided=F.count_if(~F.col("linked"))
+    for level in range(_FINEST_LEVEL + 1):
+        judged, measured = materialize_measuring(
+            _judge(pairs), "cube-pairs", undecided=F.count_if(~F.col("linked"))
         )
         links.append(judged.where("linked").select("a", "b"))
         if not measured["undecided"]:
             break
-        undecided = judged.join(links[-1], ["a", "b"], "left_anti")
-        involved = undecided.select(F.explode(F.array("cube_a", "cube_b")).alias("parent"))
-        spots = spots.withColumn("parent", _cube(level)).distinct()
-        spots = checkpoint(spots.join(involved.distinct(), "parent"))
-        parts = spots.groupBy("parent", _cube(level + 1)).agg(_extent())
+        undecided = judged.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
+        parts = materialize(_parts(spots, undecided, level), "cube-parts")
         pairs = (
             undecided.withColumnsRenamed({"cube_a": "parent_a", "cube_b": "parent_b"})
             .join(parts.toDF("parent_a", "cube_a", "extent_a"), "parent_a")
@@ -100,17 +93,33 @@ def _links(cubes: DataFrame, points: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, links)
 
 
+def _parts(spots: DataFrame, undecided: DataFrame, level: int) -> DataFrame:
+    """The occupied parts of the undecided cubes. A sparse cube goes straight to its spots."""
+    sides = F.arrays_zip(F.array("cube_a", "cube_b"), F.array("points_a", "points_b"))
+    parents = undecided.select(F.inline(sides)).toDF("parent", "points").distinct()
+    is_sparse = F.col("points") <= _DIVISIONS ** len(_AXES)
+    part = F.when(is_sparse, _cube(_FINEST_LEVEL)).otherwise(_cube(level + 1))
+    return (
+        spots.distinct()
+        .withColumn("parent", _cube(level))
+        .join(parents, "parent")
+        .groupBy("parent", part.alias("cube"))
+        .agg(_extent())
+    )
+
+
 def _cube(level: int) -> Column:
     steps = (F.floor(F.col(axis) * _DIVISIONS**level).alias(axis) for axis in _AXES)
     return F.struct("operator", *steps)
 
 
 def _extent() -> Column:
-    """Aggregate: the points' range on each axis, and one of the points as an example."""
+    """Aggregate: the points' number, their range on each axis, and one of them as an example."""
     ranges = [
         F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in _AXES
     ]
-    return F.struct(*ranges, F.min(F.struct(*_AXES)).alias("example"))
+    example = F.min(F.struct(*_AXES)).alias("example")
+    return F.struct(F.count("*").alias("points"), *ranges, example).alias("extent")
 
 
 def _neighbouring(cubes: DataFrame) -> DataFrame:
@@ -143,5 +152,11 @@ def _judge(pairs: DataFrame) -> DataFrame:
     ]
     offsets = [a["example"][axis] - b["example"][axis] for axis in _AXES]
     return pairs.where(squared_length(gaps) <= _REACH**2).select(
-        "a", "b", "cube_a", "cube_b", (squared_length(offsets) <= _REACH**2).alias("linked")
+        "a",
+        "b",
+        "cube_a",
+        "cube_b",
+        a["points"].alias("points_a"),
+        b["points"].alias("points_b"),
+        (squared_length(offsets) <= _REACH**2).alias("linked"),
     )

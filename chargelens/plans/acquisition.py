@@ -19,14 +19,17 @@ def acquire_stations(
 ) -> DataFrame:
     """Turn landed responses into the flat raw station table, setting broken ones aside.
 
-    Publishes ``raw_stations`` (CSV) and ``quarantine``, and returns the CSV as read back.
+    Publishes ``raw_stations`` and ``bad_responses`` as CSV, and returns the former as read back.
     """
     responses = spread(read_table(spark, data_dir, "poi_responses"))
     parsed = checkpoint(documents.parse_responses(responses))
+    tables = {
+        "raw_stations": documents.response_stations(parsed),
+        "bad_responses": documents.bad_responses(parsed),
+    }
     with Store(spark, output_dir).transaction() as output:
-        stations = output.replace("raw_stations", documents.response_stations(parsed), "csv")
-        broken = output.replace("quarantine", documents.bad_responses(parsed))
-    log.info("Acquired %d station documents; quarantined %d responses", stations, broken)
+        rows = output.replace_all(tables, file_format="csv")
+    log.info("Acquired %(raw_stations)d stations; quarantined %(bad_responses)d responses", rows)
     raw = output.read("raw_stations").drop("fetched_at").withColumnRenamed("id", "station_id")
     return documents.count_connections(raw)
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.operators import cleaning, connectors, geography, spelling
-from chargelens.operators.geocoding import Geocoder, extract_addresses
+from chargelens.operators.geocoding import extract_addresses
+from chargelens.plans.inputs import core_rows, filled_rows, read_geocoder, standardized_rows
 from chargelens.schemas import PRICE_COLUMNS
-from chargelens.sources.county_names import read_county_aliases
+from chargelens.sources.registry_files import RAW_TABLE
 from chargelens.sources.scratch import checkpoint_measuring
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, spread
@@ -21,32 +22,39 @@ _ROW = ("row_no", "station_id")
 
 
 def clean_stations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: str = RAW_TABLE,
+    strict: bool = False,
 ) -> DataFrame:
     """Give raw stations standard geography, types, tariffs and operator names.
 
-    Publishes ``priced_stations`` (before operator cleaning) and ``stations``, both as CSV.
+    Publishes ``priced_stations`` (before operator cleaning) and ``cleaned_stations``, both as CSV.
     """
     priced, counts = checkpoint_measuring(
-        cleaning.price_stations(filled_rows(spark, data_dir), strict), kept=F.count("county")
+        cleaning.price_stations(filled_rows(spark, data_dir, source), strict),
+        kept=F.count("county"),
     )
     log.info("Dropped %d of %d rows for lack of a county", _dropped(counts), counts["rows"])
     priced = geography.drop_unresolved(priced)
-    tables = {"priced_stations": priced, "stations": cleaning.finish_stations(priced, strict)}
+    cleaned = cleaning.normalize_operators(priced, strict)
     with Store(spark, output_dir).transaction() as output:
+        tables = {"priced_stations": priced, "cleaned_stations": cleaned}
         output.replace_all(tables, file_format="csv")
         output.notes["rows_without_county"] = _dropped(counts)
-    return tables["stations"]
+    return cleaned
 
 
 def clean_connections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = RAW_TABLE
 ) -> DataFrame:
     """Decode the cleaned stations' connector lists into one row per connector.
 
     Publishes ``connectors`` and ``malformed_connections``, both as CSV.
     """
-    kept = geography.drop_unresolved(filled_rows(spark, data_dir)).select(*_ROW, "connections")
+    filled = filled_rows(spark, data_dir, source)
+    kept = geography.drop_unresolved(filled).select(*_ROW, "connections")
     undecoded_text = F.when(F.isnull("connectors"), F.col("connections"))
     decoded, counts = checkpoint_measuring(
         connectors.decode_connections(kept).withColumn("connections", undecoded_text),
@@ -88,12 +96,12 @@ def clean_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each raw state or province to its standard county through the alias table."""
-    return _standardized(spark, data_dir).select(*_ROW, "state", "county", "outcome")
+    return standardized_rows(spark, data_dir).select(*_ROW, "state", "county", "outcome")
 
 
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw rows that need geocoding, by the field they lack."""
-    return geography.geocode_backlog(_standardized(spark, data_dir))
+    return geography.geocode_backlog(standardized_rows(spark, data_dir))
 
 
 def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +111,13 @@ def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest address for every raw row that lacks a county, city or postcode."""
-    return geography.reverse_geocode(_standardized(spark, data_dir), read_geocoder(spark, data_dir))
+    geocoder = read_geocoder(spark, data_dir)
+    return geography.reverse_geocode(standardized_rows(spark, data_dir), geocoder)
 
 
 def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give raw postcodes, point counts and timestamps their types without failing on junk."""
-    return cleaning.convert_types(_core(spark, data_dir)).select(
+    return cleaning.convert_types(core_rows(spark, data_dir)).select(
         *_ROW, "postal_code", "num_charging_points", "creation_date", "last_verified_date"
     )
 
@@ -116,23 +125,23 @@ def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag free, restricted and unspecified tariffs, and note fees and special pricing."""
     flags = ("is_free", "is_inaccessible", "is_paid_unspecified")
-    parsed = cleaning.parse_tariffs(_core(spark, data_dir))
+    parsed = cleaning.parse_tariffs(core_rows(spark, data_dir))
     return parsed.select("row_no", "original_text", *flags, "additional_fees", "notes")
 
 
 def parse_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract AC, DC and per-minute prices from the tariff texts."""
-    return cleaning.parse_tariffs(_core(spark, data_dir)).select(*_ROW, *PRICE_COLUMNS.values())
+    return cleaning.parse_tariffs(core_rows(spark, data_dir)).select(*_ROW, *PRICE_COLUMNS.values())
 
 
 def false_free_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tariffs read as free only because a price ends in zero, and recover their prices."""
-    return cleaning.false_free_tariffs(_core(spark, data_dir))
+    return cleaning.false_free_tariffs(core_rows(spark, data_dir))
 
 
 def normalize_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise operator names and derive which cars a Tesla site accepts."""
-    named = cleaning.normalize_operators(_core(spark, data_dir))
+    named = cleaning.normalize_operators(core_rows(spark, data_dir))
     return named.select(*_ROW, "operator", "tesla_type")
 
 
@@ -143,31 +152,8 @@ def operator_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit connector decoding and give each decoded row a running number beside its id."""
-    lists = spread(_core(spark, data_dir).select(*_ROW, "connections"))
-    return connectors.station_ordinal(connectors.decode_connections(lists))
-
-
-def read_geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
-    """A geocoder over the data folder's gazetteer."""
-    return Geocoder(read_table(spark, data_dir, "gazetteer"))
-
-
-def filled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its geography filled; the county is null where that failed."""
-    return geography.fill_geography(
-        spread(_core(spark, data_dir)),
-        read_county_aliases(spark, data_dir),
-        read_geocoder(spark, data_dir),
-    )
-
-
-def _core(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.core_table(read_table(spark, data_dir, "poi_raw"))
-
-
-def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    aliases = read_county_aliases(spark, data_dir)
-    return geography.standardize_county(_core(spark, data_dir), aliases)
+    lists = spread(core_rows(spark, data_dir).select(*_ROW, "connections"))
+    return connectors.station_ordinal(lists)
 
 
 def _dropped(counts: dict[str, int]) -> int:

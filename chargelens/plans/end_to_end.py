@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.operators import cleaning, connectors, documents, geography, loading, pricing
-from chargelens.plans.cleaning import read_geocoder
+from chargelens.plans.inputs import read_geocoder
 from chargelens.plans.loading import LOAD_TIME
 from chargelens.sources.county_names import read_county_aliases
 from chargelens.sources.scratch import checkpoint
@@ -79,7 +79,7 @@ class Stages:
         )
         kept = geography.drop_unresolved(filled)
         return raw, {
-            "cleaned_stations": cleaning.finish_stations(cleaning.price_stations(kept)),
+            "cleaned_stations": cleaning.finish_stations(kept),
             "connectors": connectors.explode_connections(connectors.decode_connections(kept), []),
             "documents_without_id": _set_aside(raw.where(F.isnull("id")), "no_id"),
             "unresolved_stations": _set_aside(filled.where(F.isnull("county")), "no_county"),
@@ -88,7 +88,7 @@ class Stages:
     def load(self, stored: Snapshot) -> StageResult:
         """The cleaned stations, whose ids are already unique, to the typed station table."""
         cleaned = stored.read("cleaned_stations")
-        checked = checkpoint(loading.check_lines(loading.as_export_lines(cleaned)))
+        checked = loading.check_lines(cleaned)
         return cleaned, {
             "stations": loading.sound_rows(checked, self.loaded_at),
             "quarantine": loading.rejected_lines(checked),

@@ -2,7 +2,7 @@
 
 Every job keeps the table as ``stations`` in its output location and the lines it refuses as
 ``quarantine``. Appending and merging start from a copy of the data folder's station table if the
-output location does not hold one yet.
+output location does not hold one yet. ``exports`` is as in ``registry_files.read_exports``.
 """
 
 from __future__ import annotations
@@ -10,52 +10,38 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.operators import loading, merging
-from chargelens.schemas import INT, LOADED_STATIONS, LONG, TEXT, record
+from chargelens.plans.export_loader import APPEND_OUTCOMES, LEDGER, ExportLoader, read_ledger
 from chargelens.sources.csv_files import read_csv, write_csv
-from chargelens.sources.registry_files import read_export_files
+from chargelens.sources.registry_files import read_exports
 from chargelens.sources.scratch import checkpoint_measuring, materialize, scratch_path
-from chargelens.sources.store import Store, Transaction
-from chargelens.sources.tables import read_table, spread
+from chargelens.sources.store import Store
+from chargelens.sources.tables import read_table, small_table, spread
 
 log = logging.getLogger(__name__)
 
 # A fixed default keeps reruns identical; a scheduler passes the time of its run.
 LOAD_TIME = datetime(2025, 4, 1)
 
-APPEND_OUTCOMES = record(
-    export_no=INT,
-    line_count=LONG,
-    sound_count=LONG,
-    conflict_count=LONG,
-    outcome=TEXT,
-    table_rows=LONG,
-)
-LEDGER = record(
-    export_no=INT,
-    rejected_count=LONG,
-    inserted_count=LONG,
-    updated_count=LONG,
-    table_rows=LONG,
-    operational_rows=LONG,
-)
-
-
-def prepare_load(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def prepare_load(spark: SparkSession, data_dir: str, exports: Sequence[str] = ()) -> DataFrame:
     """Coerce export text to the loader's types and drop lines without an id or coordinates."""
-    lines = read_table(spark, data_dir, "station_exports")
-    prepared, kept = checkpoint_measuring(loading.prepare_load(lines))
+    lines = read_exports(spark, data_dir, exports)
+    prepared, kept = checkpoint_measuring(loading.prepare_load(spread(lines)))
     log.info("Read %d export lines and kept %d", lines.count(), kept["rows"])
     return prepared
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_violations(
+    spark: SparkSession, data_dir: str, exports: Sequence[str] = ()
+) -> DataFrame:
     """List the export lines that the station table's constraints would refuse, and why."""
-    lines = read_table(spark, data_dir, "station_exports")
+    lines = read_exports(spark, data_dir, exports)
     return loading.constraint_violations(loading.check_exports(lines))
 
 
@@ -68,58 +54,48 @@ def load_stations(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    exports: Sequence[str] = (),
     loaded_at: datetime = LOAD_TIME,
-    files: Sequence[str] = (),
 ) -> DataFrame:
     """Load CSV exports into a new station table, each station from its earliest sound line.
 
-    ``files`` names the exports inside ``data_dir`` in load order; without it they are restored from
-    the ``station_exports`` table. A station's later lines are published as ``conflicts``.
+    Without ``exports`` the files are first restored from the archive table. A station's later
+    lines are published as ``conflicts``.
     """
-    if files:
-        lines = read_export_files(spark, [f"{data_dir}/{name}" for name in files])
-    else:
-        archive = read_table(spark, data_dir, "station_exports")
+    lines = read_exports(spark, data_dir, exports)
+    if not exports:
         folder = scratch_path(spark, "export-files")
-        write_csv(archive, folder, partition_by=["export_no"])
-        lines = read_csv(spark, folder, archive.schema, missing_marks=False)
+        write_csv(lines, folder, partition_by=["export_no"])
+        lines = read_csv(spark, folder, lines.schema, missing_marks=False)
 
     checked = materialize(loading.check_exports(lines), "checked-lines")
-    rows = loading.with_first_export(loading.sound_rows(checked, loaded_at))
-    is_first = F.col("export_no") == F.col("first_export_no")
+    stations, conflicts = loading.split_conflicts(loading.sound_rows(checked, loaded_at))
+    quarantine = loading.rejected_lines(checked)
     with Store(spark, output_dir).transaction() as output:
-        counts = output.replace_all(
-            {
-                "stations": rows.where(is_first).select(LOADED_STATIONS.names),
-                "conflicts": rows.where(~is_first).withColumn("reason", F.lit("key_conflict")),
-                "quarantine": loading.rejected_lines(checked),
-            }
-        )
-    log.info("Lines by destination: %s", counts)
-    return report_load(output.read("stations"))
+        tables = {"stations": stations, "conflicts": conflicts, "quarantine": quarantine}
+        output.notes["lines_by_destination"] = output.replace_all(tables)
+        # The new table has had no export merged into it.
+        output.notes.pop("ledger", None)
+    return loading.report_load(output.read("stations"))
 
 
 def upsert_stations(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    exports: Sequence[str] = (),
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """Merge all exports into the station table in one pass and return the merged table."""
-    lines = spread(read_table(spark, data_dir, "station_exports"))
+    """Merge all exports into the station table in one pass and return the merged table.
+
+    This writes the whole table anew. For small revisions ``merge_exports`` is cheaper.
+    """
+    lines = spread(read_exports(spark, data_dir, exports))
     checked = materialize(loading.check_exports(lines), "checked-lines")
-    updates = merging.collapse_revisions(loading.sound_rows(checked, loaded_at))
     with Store(spark, output_dir).transaction() as output:
-        if "stations" in output:
-            stations = output.read("stations")
-        else:
-            stations = read_table(spark, data_dir, "stations")
-        output.replace_all(
-            {
-                "stations": merging.upsert_stations(stations, updates),
-                "quarantine": loading.rejected_lines(checked),
-            }
-        )
+        stations = read_table(spark, output.root if "stations" in output else data_dir, "stations")
+        merged = merging.upsert_stations(stations, loading.sound_rows(checked, loaded_at))
+        output.replace_all({"stations": merged, "quarantine": loading.rejected_lines(checked)})
     return output.read("stations")
 
 
@@ -127,150 +103,64 @@ def append_stations(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    exports: Sequence[str] = (),
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
     """Append each export wholly or not at all, refusing any that brings a known station.
 
-    Returns each export's outcome. The keys behind a refusal are published as ``conflicts``.
+    Returns each export's outcome. The keys behind a refusal are published as ``refused_keys``.
     """
-    loader = ExportLoader.over_tables(spark, data_dir, output_dir, loaded_at)
-    outcomes = [loader.append(export_no) for export_no in loader.exports]
-    return spark.createDataFrame(outcomes, APPEND_OUTCOMES)
+    store = _seeded_store(spark, data_dir, output_dir)
+    loader = ExportLoader(store, read_exports(spark, data_dir, exports), loaded_at)
+    return small_table(spark, loader.append_all(), APPEND_OUTCOMES)
 
 
 def merge_exports(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    exports: Sequence[str] = (),
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
     """Merge, one at a time, the exports that the load ledger does not record; return the ledger."""
-    return ExportLoader.over_tables(spark, data_dir, output_dir, loaded_at).merge_pending()
+    store = _seeded_store(spark, data_dir, output_dir)
+    for transaction in _pending(store, data_dir, exports, loaded_at).staged_merges():
+        transaction.commit()
+    return small_table(spark, read_ledger(store), LEDGER)
 
 
 def resume_export_loads(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    exports: Sequence[str] = (),
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """Run ``merge_exports`` as a recovery drill: stop midway through an export, then restart.
+    """Merge exports as a recovery drill: stop midway through one, then restart from the ledger.
 
     The middle export's rows are written but never committed, which is what a crash leaves behind.
     """
-    loader = ExportLoader.over_tables(spark, data_dir, output_dir, loaded_at)
-    if pending := loader.pending():
-        middle = len(pending) // 2
-        for export_no in pending[:middle]:
-            loader.stage_merge(export_no).commit()
-        loader.stage_merge(pending[middle])
-        log.info("Stopped with export %d partly applied", pending[middle])
-    return merge_exports(spark, data_dir, loader.store.root, loaded_at)
-
-
-def report_load(stations: DataFrame) -> DataFrame:
-    """Log the check figures and a sample of a freshly loaded table, and hand the table on."""
-    figures = loading.verify_load(stations).first()
-    log.log(
-        logging.WARNING if figures.missing_coordinates else logging.INFO,
-        "The table holds %d stations, %d of them without a coordinate",
-        *figures,
-    )
-    for station in loading.load_sample(stations).collect():
-        log.info("Sample: %s", station.asDict())
-    return stations
-
-
-class ExportLoader:
-    """Applies exports to a stored station table one at a time, each in one transaction.
-
-    The lines are checked once and kept by export, and an export writes only the rows it changes.
-    The ledger lives in the store's notes, so it changes in the same commit as the table.
-    """
-
-    def __init__(self, store: Store, lines: DataFrame, loaded_at: datetime):
-        self.store, self._loaded_at = store, loaded_at
-        self._checked = materialize(loading.check_exports(lines), "checked-lines", ["export_no"])
-        sizes = self._checked.groupBy("export_no").agg(
-            F.count("*").alias("lines"), F.count_if(loading.is_sound()).alias("sound")
-        )
-        self._sizes = {size.export_no: size for size in sizes.collect()}
-        self.exports: list[int] = sorted(self._sizes)
-
-    @classmethod
-    def over_tables(
-        cls, spark: SparkSession, data_dir: str, output_dir: str | None, loaded_at: datetime
-    ) -> ExportLoader:
-        """A loader of the data folder's exports, its store seeded with the folder's stations."""
-        store = Store(spark, output_dir)
-        if "stations" not in store.snapshot():
-            stations = read_table(spark, data_dir, "stations")
-            with store.transaction() as output:
-                output.replace("stations", loading.as_loaded(stations))
-        return cls(store, read_table(spark, data_dir, "station_exports"), loaded_at)
-
-    def append(self, export_no: int) -> dict:
-        """Append the export's sound lines unless one of them names a stored station."""
-        size, rows = self._sizes[export_no], self._sound_rows(export_no)
-        with self.store.transaction() as output:
-            keys = rows.select("export_no", "line_no", "station_id")
-            clashes = output.append("conflicts", merging.known_keys(output.read("stations"), keys))
-            if clashes:
-                log.warning("Refused export %d: %d of its stations are known", export_no, clashes)
-            else:
-                output.append("stations", rows.select(LOADED_STATIONS.names))
-            self._quarantine(output, export_no)
-        return {
-            "export_no": export_no,
-            "line_count": size.lines,
-            "sound_count": size.sound,
-            "conflict_count": clashes,
-            "outcome": "refused" if clashes else "appended",
-            "table_rows": output.read("stations").count(),
-        }
-
-    def pending(self) -> list[int]:
-        """The exports that the ledger does not record, in load order."""
-        done = {entry["export_no"] for entry in self.store.snapshot().notes.get("ledger", [])}
-        return [export_no for export_no in self.exports if export_no not in done]
-
-    def merge_pending(self) -> DataFrame:
-        """Merge and commit every pending export, and return the whole ledger."""
-        for export_no in self.pending():
-            self.stage_merge(export_no).commit()
-        entries = self.store.snapshot().notes.get("ledger", [])
-        return self.store.spark.createDataFrame(entries, LEDGER)
-
-    def stage_merge(self, export_no: int) -> Transaction:
-        """Write an export's changes and its ledger entry; nobody sees them before ``commit``."""
-        size, output = self._sizes[export_no], Transaction(self.store.spark, self.store.root)
-        before = output.read("stations")
-        pairs = merging.pair_rows(before, self._sound_rows(export_no))
-        output.upsert("stations", merging.merge_pairs(pairs), ["station_id"])
-        self._quarantine(output, export_no)
-
-        ledger = output.notes.setdefault("ledger", [])
-        rows_before = before.count()
-        after = output.read("stations")
-        rows, working = after.agg(F.count("*"), F.count_if("is_operational")).first()
-        ledger.append(
-            {
-                "export_no": export_no,
-                "rejected_count": size.lines - size.sound,
-                "inserted_count": rows - rows_before,
-                "updated_count": size.sound - (rows - rows_before),
-                "table_rows": rows,
-                "operational_rows": working,
-            }
-        )
-        return output
-
-    def _lines(self, export_no: int) -> DataFrame:
-        return self._checked.where(F.col("export_no") == export_no)
-
-    def _sound_rows(self, export_no: int) -> DataFrame:
-        return loading.sound_rows(self._lines(export_no), self._loaded_at)
-
-    def _quarantine(self, output: Transaction, export_no: int) -> None:
-        rejected = loading.rejected_lines(self._lines(export_no))
-        output.upsert("quarantine", rejected, ["export_no", "line_no"])
+    store = _seeded_store(spark, data_dir, output_dir)
+    loader = _pending(store, data_dir, exports, loaded_at)
+    staged = loader.staged_merges()
+    for transaction in islice(staged, len(loader.exports) // 2):
+        transaction.commit()
+    if next(staged, None) is not None:
+        log.info("Stopped with an export written but not committed")
+    return merge_exports(spark, data_dir, store.root, exports, loaded_at)
+
+
+def _seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    store = Store(spark, output_dir)
+    if "stations" not in store.snapshot():
+        with store.transaction() as output:
+            output.replace("stations", loading.as_loaded(read_table(spark, data_dir, "stations")))
+    return store
+
+
+def _pending(
+    store: Store, data_dir: str, exports: Sequence[str], loaded_at: datetime
+) -> ExportLoader:
+    merged = [entry["export_no"] for entry in read_ledger(store)]
+    lines = read_exports(store.spark, data_dir, exports)
+    return ExportLoader(store, lines.where(~F.col("export_no").isin(merged)), loaded_at)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from chargelens.operators import equipment, geography, market, profiling, validation
 from chargelens.operators.cleaning import normalize_operators, parse_tariffs
 from chargelens.operators.connectors import decode_connections, explode_connections
-from chargelens.plans.cleaning import filled_rows, read_geocoder
+from chargelens.plans.inputs import filled_rows, read_geocoder
 from chargelens.schemas import PRICE_COLUMNS
 from chargelens.sources.county_names import read_county_aliases
+from chargelens.sources.registry_files import RAW_TABLE
 from chargelens.sources.scratch import checkpoint, materialize
 from chargelens.sources.store import Store
-from chargelens.sources.tables import read_table
+from chargelens.sources.tables import read_table, spread
 
 # The raw columns whose spellings the cleaning rules have to keep up with.
 RULE_COLUMNS = ("state_or_province", "usage_cost", "operator_title")
@@ -29,14 +30,14 @@ FEED_FIELDS = {
 
 
 def validate_cleaning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = RAW_TABLE
 ) -> DataFrame:
     """Compare the raw table with its cleaned form and score the result from 0 to 100.
 
     Publishes the returned ``summary`` and the sections ``stage_counts``, ``completeness``,
     ``operators``, ``connector_types`` and ``connector_power``.
     """
-    rows = materialize(_cleaned_rows(spark, data_dir), "validated-rows")
+    rows = materialize(_cleaned_rows(spark, data_dir, source), "validated-rows")
     summary = checkpoint(validation.cleaning_summary(rows))
     kept = geography.drop_unresolved(rows)
     sections = {
@@ -97,7 +98,7 @@ def data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit stations against the gazetteer for impossible positions and wrong counties."""
     return geography.misplaced_stations(
-        read_table(spark, data_dir, "stations"),
+        spread(read_table(spark, data_dir, "stations")),
         read_county_aliases(spark, data_dir),
         read_geocoder(spark, data_dir),
     )
@@ -110,9 +111,10 @@ def reconcile_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cleaned_rows(spark: SparkSession, data_dir: str, source: str = RAW_TABLE) -> DataFrame:
     """Every raw row, kept or not, in those cleaned columns that validation looks at."""
-    rows = decode_connections(normalize_operators(parse_tariffs(filled_rows(spark, data_dir))))
+    filled = filled_rows(spark, data_dir, source)
+    rows = decode_connections(normalize_operators(parse_tariffs(filled)))
     return rows.select(
         "station_id",
         "latitude",

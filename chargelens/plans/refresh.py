@@ -13,9 +13,9 @@ from chargelens.functions.categories import ALWAYS_OPEN
 from chargelens.operators import dashboards, hulls, market, pricing, proximity
 from chargelens.operators.columns import require_schema
 from chargelens.operators.dashboards import Selection, slice_stations
-from chargelens.schemas import LONG, STATIONS
+from chargelens.schemas import LONG, STATIONS, TEXT, record
 from chargelens.sources.store import Store
-from chargelens.sources.tables import read_table
+from chargelens.sources.tables import read_table, small_table
 
 ANALYSIS_REPORTS = (
     market.status_counts,
@@ -153,15 +153,16 @@ def _publish_sheets(
         sheet = output.read(name)
         return sheet.select("selection", F.lit(name), F.lit(1), _stations_counted(sheet))
 
-    # Starting every pair at zero keeps the sheets that a selection leaves empty in the result.
-    zeros = store.spark.createDataFrame(
-        [(selection.name, name, 0, 0) for selection in selections for name in sheets],
-        "selection string, sheet string, rows long, stations long",
+    # A blank row for every pair keeps the sheets that a selection leaves empty in the result.
+    blanks = small_table(
+        store.spark,
+        [{"selection": each.name, "sheet": name} for each in selections for name in sheets],
+        record(selection=TEXT, sheet=TEXT, rows=LONG, stations=LONG),
     )
     return (
-        reduce(DataFrame.union, map(contributions, sheets), zeros)
+        reduce(DataFrame.union, map(contributions, sheets), blanks)
         .groupBy("selection", "sheet")
-        .agg(F.sum("rows").alias("row_count"), F.sum("stations").alias("station_total"))
+        .agg(F.count("rows").alias("row_count"), sum_or_zero("stations").alias("station_total"))
     )
 
 

@@ -62,7 +62,10 @@ REFRESH_OPERATIONS_DASHBOARD = _dashboard(
     },
     {
         "postal_coverage": (dashboards_sql.POSTAL_COVERAGE, "station_count"),
-        "accessibility_kpis": (dashboards_sql.ACCESSIBILITY_KPIS, "is_overall::INT * station_count"),
+        "accessibility_kpis": (
+            dashboards_sql.ACCESSIBILITY_KPIS,
+            "if(is_overall, station_count, 0)",
+        ),
         "payment_by_operator": (dashboards_sql.PAYMENT_BY_OPERATOR, "station_count"),
         "availability_centroids": (dashboards_sql.AVAILABILITY_CENTROIDS, "station_count"),
     },

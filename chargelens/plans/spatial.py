@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.functions.geo import CAPITAL
+from chargelens.functions.geo import CAPITAL, Position
 from chargelens.operators import hulls, planning, proximity, sites
 from chargelens.sources.tables import read_table
 
 
-def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten nearest working stations with a tariff from each of two city centres."""
-    return proximity.nearest_stations(read_table(spark, data_dir, "stations"))
+def nearest_stations(
+    spark: SparkSession,
+    data_dir: str,
+    origins: Sequence[Position] = proximity.DEFAULT_ORIGINS,
+    metric: proximity.Metric = "degrees",
+) -> DataFrame:
+    """Find the ten nearest working stations with a tariff from each of a few given points."""
+    stations = read_table(spark, data_dir, "stations")
+    return proximity.nearest_stations(stations, origins, metric=metric)
 
 
 def nearest_stations_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

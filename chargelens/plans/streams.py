@@ -1,6 +1,7 @@
 """The incremental jobs, each run until it has caught up with its table.
 
-Called again with the same ``output_dir``, a job carries on where it stopped.
+Each job needs an ``output_dir`` of its own. Called again with it, the job carries on where it
+stopped.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.plans.cleaning import read_geocoder
+from chargelens.plans.inputs import read_geocoder
 from chargelens.plans.loading import LOAD_TIME
-from chargelens.schemas import FEED, REFRESHED_COLUMNS, RESPONSES
+from chargelens.schemas import FEED, REFRESHED_COLUMNS, RESPONSES, pruned
 from chargelens.sources.county_names import read_county_aliases
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, table_path
@@ -20,6 +21,9 @@ from chargelens.streaming.runner import stream_table
 
 BATCHES = 3
 
+# What every job reads of the feed.
+_POLL_FIELDS = ("delivery_id", "fetched_at", "station_id", "status_type")
+
 
 def stream_landed_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
@@ -36,7 +40,8 @@ def stream_latest_stations(
 ) -> DataFrame:
     """Keep the current state of every polled station, despite late and repeated deliveries."""
     store = Store(spark, output_dir)
-    stations.track_latest(_feed(store, data_dir, batches), store).awaitTermination()
+    shown = ("address_info.town", "operator_info", "usage_cost", "number_of_points", "connections")
+    stations.track_latest(_feed(store, data_dir, batches, *shown), store).awaitTermination()
     return store.read(stations.LATEST_STATIONS)
 
 
@@ -51,7 +56,7 @@ def stream_upsert_stations(
     store = Store(spark, output_dir)
     stations.seed_stations(store, read_table(spark, data_dir, "stations"))
     stations.merge_deliveries(
-        _feed(store, data_dir, batches),
+        _feed(store, data_dir, batches, *FEED.names),
         store,
         read_county_aliases(spark, data_dir),
         read_geocoder(spark, data_dir),
@@ -67,9 +72,9 @@ def stream_daily_county_status(
 ) -> DataFrame:
     """Keep daily operational figures per county from the poll feed."""
     store = Store(spark, output_dir)
-    county_status.track_county_status(
-        _feed(store, data_dir, batches), store, read_county_aliases(spark, data_dir)
-    ).awaitTermination()
+    feed = _feed(store, data_dir, batches, "address_info.state_or_province")
+    aliases = read_county_aliases(spark, data_dir)
+    county_status.track_county_status(feed, store, aliases).awaitTermination()
     return store.read(county_status.DAILY_STATUS)
 
 
@@ -82,5 +87,6 @@ def stream_outages(
     return store.read(outages.OUTAGES)
 
 
-def _feed(store: Store, data_dir: str, batches: int) -> DataFrame:
-    return stream_table(store, table_path(data_dir, "poi_feed"), FEED, batches)
+def _feed(store: Store, data_dir: str, batches: int, *fields: str) -> DataFrame:
+    schema = pruned(FEED, [*_POLL_FIELDS, *fields])
+    return stream_table(store, table_path(data_dir, "poi_feed"), schema, batches)

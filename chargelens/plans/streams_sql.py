@@ -38,7 +38,7 @@ WITH polled AS (
 ), {cleaning_steps("polled")}, {export_of_cleaned("row_no")}, {loading_steps("lines")},
 winners AS (
     SELECT sound.*, fetched_at, row_no AS delivery_id FROM sound JOIN polled ON row_no = line_no
-    QUALIFY {_IS_NEWEST}
+    WHERE county IS NOT NULL QUALIFY {_IS_NEWEST}
 )
 SELECT station_id, {_WINNING},
     if(s.station_id IS NULL, w.ac_price_huf_kwh, s.ac_price_huf_kwh) AS ac_price_huf_kwh,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import types as T
@@ -22,6 +23,18 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def pruned(schema: T.StructType, paths: Collection[str]) -> T.StructType:
+    """The part of a schema that the dotted paths name."""
+    kept = {}
+    for field in schema:
+        prefix = f"{field.name}."
+        if field.name in paths:
+            kept[field.name] = field.dataType
+        elif inner := [path.removeprefix(prefix) for path in paths if path.startswith(prefix)]:
+            kept[field.name] = pruned(field.dataType, inner)
+    return record(**kept)
+
+
 CONNECTOR_DOCUMENT = record(
     ID=LONG,
     ConnectionTypeID=INT,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.errors import MissingInputError
 from chargelens.schemas import TEXT, record
-from chargelens.sources.tables import read_table
+from chargelens.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,8 @@ def hungarian_aliases(spark: SparkSession) -> DataFrame:
         if county != "Budapest":
             spellings.append(f"{county} megye")
         aliases.update(dict.fromkeys(spellings, county))
-    return spark.createDataFrame(list(aliases.items()), record(alias_name=TEXT, county=TEXT))
+    rows = [{"alias_name": name, "county": county} for name, county in aliases.items()]
+    return small_table(spark, rows, record(alias_name=TEXT, county=TEXT))
 
 
 def read_county_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargelens.functions.names import named
+from chargelens.errors import expecting_input
+from chargelens.functions.names import named, quoted
 from chargelens.functions.text import missing_to_null
 from chargelens.schemas import TEXT, record
-from chargelens.sources.tables import expecting_input
 
 # Quoted line breaks keep a file from being split, so file size sets the parallelism of a read.
 ROWS_PER_FILE = 500_000
@@ -36,11 +36,8 @@ _READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write to a new folder. Null is an empty field, and nested columns become JSON text."""
-    columns = [
-        F.to_json(named(field.name)).alias(field.name) if _is_nested(field) else named(field.name)
-        for field in df.schema
-    ]
-    df.select(columns).write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    flat = df.select([_flattened(field) for field in df.schema])
+    flat.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(
@@ -64,13 +61,17 @@ def read_csv(
     return lines.select([_restored(field, missing_marks) for field in schema or lines.schema])
 
 
-def _restored(field: T.StructField, missing_marks: bool) -> Column:
-    value = named(field.name)
+def _flattened(field: T.StructField) -> Column | str:
+    name = quoted(field.name)
+    return F.to_json(name).alias(field.name) if _is_nested(field) else name
+
+
+def _restored(field: T.StructField, missing_marks: bool) -> Column | str:
     if _is_nested(field):
-        value = F.from_json(value, field.dataType)
-    elif missing_marks and field.dataType == TEXT:
-        value = missing_to_null(value)
-    return value.alias(field.name)
+        return F.from_json(named(field.name), field.dataType).alias(field.name)
+    if missing_marks and field.dataType == TEXT:
+        return missing_to_null(named(field.name)).alias(field.name)
+    return quoted(field.name)
 
 
 def _is_nested(field: T.StructField) -> bool:

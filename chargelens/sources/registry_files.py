@@ -1,17 +1,24 @@
-"""Inputs that arrive as loose files: saved API responses, raw CSV files and cleaned exports."""
+"""Inputs that may arrive as loose files: saved API responses, raw CSV files and cleaned exports."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelens.errors import MissingInputError
-from chargelens.schemas import COLUMN_DEFAULTS, STATION_DOCUMENT
+from chargelens.errors import expecting_input
+from chargelens.operators.columns import absent_columns, flatten_structs, require_columns
+from chargelens.schemas import COLUMN_DEFAULTS, REQUIRED_COLUMNS, STATION_DOCUMENT, STATIONS, TEXT
 from chargelens.sources.csv_files import read_csv
-from chargelens.sources.tables import expecting_input
+from chargelens.sources.store import Store
+from chargelens.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+RAW_TABLE, EXPORT_ARCHIVE = "poi_raw", "station_exports"
 
 
 def read_poi_json(
@@ -30,28 +37,46 @@ def read_poi_json(
     return documents
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A flattened raw file, ready for ``cleaning.core_table``, with ``row_no`` added."""
-    return read_csv(spark, path).withColumn("row_no", F.monotonically_increasing_id())
+def read_raw(spark: SparkSession, data_dir: str, source: str = RAW_TABLE) -> DataFrame:
+    """Flat raw station rows from a table, ``.csv`` files or ``.json`` files in the data folder.
+
+    Rows that come without a ``row_no`` are given one that rises through each file.
+    """
+    if source.endswith(".csv"):
+        raw = read_csv(spark, f"{data_dir}/{source}")
+    elif source.endswith(".json"):
+        raw = flatten_structs(read_poi_json(spark, f"{data_dir}/{source}"))
+    else:
+        raw = read_table(spark, data_dir, source)
+    if "row_no" in raw.columns:
+        return raw
+    return raw.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of cleaned CSV exports, with ``export_no`` following the order of ``paths``.
+def read_exports(spark: SparkSession, data_dir: str, exports: Sequence[str] = ()) -> DataFrame:
+    """The text lines of cleaned exports, with ``export_no`` and ``line_no``.
 
-    The files may order their columns differently or lack some, which then take their defaults.
+    ``exports`` names CSV files or published CSV tables of the data folder, in load order. They may
+    order their columns differently or lack some. Without it the archive table is read.
     """
-    if not paths:
-        raise MissingInputError("No export files were given")
-    exports = []
-    for number, path in enumerate(paths, start=1):
-        lines = read_csv(spark, path, missing_marks=False)
-        lines = lines.toDF(*(name.lower() for name in lines.columns))
-        defaults = {
-            name: F.lit(str(value))
-            for name, value in COLUMN_DEFAULTS.items()
-            if name not in lines.columns
-        }
-        lines = lines.withColumnRenamed("id", "station_id")
-        exports.append(lines.withColumns({**defaults, "export_no": F.lit(number)}))
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
-    return together.withColumn("line_no", F.monotonically_increasing_id())
+    if not exports:
+        return read_table(spark, data_dir, EXPORT_ARCHIVE)
+    published = Store(spark, data_dir).snapshot()
+    files = []
+    for number, name in enumerate(exports, start=1):
+        path = published.folders(name) if name in published else f"{data_dir}/{name}"
+        lines = _station_fields(read_csv(spark, path, missing_marks=False), name)
+        files.append(lines.select(F.lit(number).alias("export_no"), "*"))
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    return reduce(DataFrame.union, files).select(line_no, "*")
+
+
+def _station_fields(lines: DataFrame, export: str) -> DataFrame:
+    """The station table's columns as text, with defaults for those that the file lacks."""
+    lines = lines.toDF(*map(str.lower, lines.columns)).withColumnRenamed("id", "station_id")
+    require_columns(lines, REQUIRED_COLUMNS, export)
+    absent = absent_columns(lines, STATIONS.names)
+    if absent:
+        log.warning("Columns absent from %s take their defaults: %s", export, ", ".join(absent))
+    defaults = {name: F.lit(COLUMN_DEFAULTS.get(name)).cast(TEXT) for name in absent}
+    return lines.withColumns(defaults).select(STATIONS.names)

@@ -52,7 +52,7 @@ def checkpoint_measuring(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
 def observing(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach ``rows`` and further aggregates to the next action on the returned frame.
 
-    Use it as the last step before that action: only there are retried tasks counted once.
+    Use it after the last shuffle before that action: only there are retried tasks counted once.
     """
     observation = Observation()
     named = [value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items()]
@@ -63,8 +63,17 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     """Write the rows as Parquet and read them back.
 
     Unlike a checkpoint the copy can be pruned by column and partition, and its true size decides
-    whether a join broadcasts it.
+    whether a join broadcasts it. Loops of joins need it for that reason: a checkpoint inherits the
+    product of its inputs' estimated sizes, a number whose length doubles with every pass.
     """
     path = scratch_path(df.sparkSession, label)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def materialize_measuring(
+    df: DataFrame, label: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with ``rows`` and any further aggregates gathered in the same pass."""
+    observed, observation = observing(df, **aggregates)
+    return materialize(observed, label), observation.get

@@ -13,41 +13,42 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelens.errors import MissingInputError, WriteError
-from chargelens.schemas import FLAG, TEXT
+from chargelens.functions.names import quoted
+from chargelens.schemas import FLAG, INT, record
+from chargelens.session import side_by_side
 from chargelens.sources.csv_files import read_csv, write_csv
 from chargelens.sources.filesystem import Folder
 from chargelens.sources.scratch import observing, scratch_path
 
 log = logging.getLogger(__name__)
 
-# After this many upserts their folders are folded into the table, to keep reads cheap.
+# After this many upserts the table is rewritten in one piece, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 16
-CONCURRENT_WRITES = 8
 
-_VERSION, _DELETED = "version", "_deleted"
+# What an upsert adds to its rows. In all other folders these columns read as null.
+_CHANGE_COLUMNS = record(_change_no=INT, _deleted=FLAG)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Table:
     """The folders of one table: its rows, and the upserts that override them by ``key``."""
 
     schema: dict
     file_format: str
     partition_by: list[str]
-    folders: list[str]
+    folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
 
@@ -64,41 +65,50 @@ class Snapshot:
         self.notes: dict[str, Any] = commit.get("notes", {})
         self._tables = {name: _Table(**table) for name, table in commit.get("tables", {}).items()}
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def folders(self) -> dict[str, list[str]]:
-        """The current folders of every table, for handing them to other tools."""
-        return {
-            name: [f"{self.root}/{folder}" for folder in table.folders + table.changes]
-            for name, table in self._tables.items()
-        }
+    def folders(self, name: str) -> list[str]:
+        """The table's current folders, for handing them to other tools."""
+        table = self._table(name)
+        return [f"{self.root}/{folder}" for folder in table.folders + table.changes]
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. Later commits do not change the returned frame."""
-        if name not in self:
-            raise MissingInputError(f"{self.root} holds no table named {name}")
-        table = self._tables[name]
-        schema = T.StructType.fromJson(table.schema)
-        rows = self._scan(name, table.folders, schema).drop(_VERSION)
+        table = self._table(name)
+        rows = self._scan(name, table.folders)
         if not table.changes:
             return rows
-        changes = self._scan(name, table.changes, T.StructType([*schema]).add(_DELETED, FLAG))
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_VERSION), _DELETED)
-        current = changes.withColumn("_age", F.row_number().over(newest_first)).where(
-            (F.col("_age") == 1) & ~F.col(_DELETED)
-        )
-        same_key = [rows[column].eqNullSafe(changes[column]) for column in table.key]
-        return rows.join(changes, same_key, "left_anti").unionByName(current.select(rows.columns))
-
-    def _scan(self, name: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        changes = self._scan(name, table.changes, _CHANGE_COLUMNS)
+        untouched = rows.join(changes, table.key, "left_anti")
+        return _newest(changes, table.key).unionByName(untouched)
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match one of ``keys``. Only they are shuffled if the keys are broadcast."""
+        table = self._table(name)
+        if not table.changes:
+            return self.read(name).join(keys, keys.columns, "left_semi")
+        versions = self._scan(name, table.folders + table.changes, _CHANGE_COLUMNS)
+        return _newest(versions.join(keys, keys.columns, "left_semi"), table.key)
+
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise MissingInputError(f"{self.root} holds no table named {name}")
+        return self._tables[name]
+
+    def _scan(
+        self, name: str, folders: Sequence[str], extra: Sequence[T.StructField] = ()
+    ) -> DataFrame:
+        table, base = self._tables[name], f"{self.root}/{name}"
         paths = [f"{self.root}/{folder}" for folder in folders]
-        base = f"{self.root}/{name}"
-        versioned = T.StructType([*schema]).add(_VERSION, TEXT)
-        if self._tables[name].file_format == "csv":
-            return read_csv(self.spark, paths, versioned, missing_marks=False, basePath=base)
-        reader = self.spark.read.schema(versioned).option("basePath", base)
-        return reader.parquet(*paths).select(versioned.names)
+        schema = T.StructType([*T.StructType.fromJson(table.schema), *extra])
+        if table.file_format == "csv":
+            return read_csv(self.spark, paths, schema, missing_marks=False, basePath=base)
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return rows.select(*map(quoted, schema.names))
 
 
 class Transaction(Snapshot):
@@ -113,54 +123,57 @@ class Transaction(Snapshot):
         parquet_options: Mapping[str, str] | None = None,
     ) -> int:
         """Make ``df`` the whole table."""
-        table = _Table(df.schema.jsonValue(), file_format, list(partition_by), folders=[])
+        table = _Table(df.schema.jsonValue(), file_format, list(partition_by))
         folder, rows = self._write(name, table, df, parquet_options)
-        self._tables[name] = replace(table, folders=[folder])
+        table.folders.append(folder)
+        self._tables[name] = table
         return rows
 
     def replace_all(self, tables: Mapping[str, DataFrame], **layout: Any) -> dict[str, int]:
-        """``replace`` several independent tables, running their Spark jobs side by side."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self.replace), name, df, **layout
-                )
-                for name, df in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
-
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add rows, creating the table with the given partitioning if it is new."""
+        """``replace`` several independent tables at once."""
+        writes = (partial(self.replace, name, df, **layout) for name, df in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, writes)))
+
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows, creating the table if it is new. Their keys must be new to the table."""
         if name not in self:
-            return self.replace(name, df, partition_by=partition_by)
+            return self.replace(name, df)
         table = self._tables[name]
+        if table.changes:
+            # An earlier deletion of the same key must not hide the new row.
+            return self.upsert(name, df, table.key)
         folder, rows = self._write(name, table, df)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        if rows:
+            table.folders.append(folder)
         return rows
 
     def upsert(
         self, name: str, df: DataFrame, key: Sequence[str], delete: DataFrame | None = None
     ) -> int:
-        """Remove the keys in ``delete``, then insert or replace the rows of ``df``, one per key.
+        """Remove the keys in ``delete``, then insert or replace the rows of ``df``.
 
-        Only the changes are written, so the cost follows their size and not the table's.
+        Keys must be non-null, and unique in ``df``. Only the changes are written, so the cost
+        follows their size and not the table's.
         """
         if name not in self:
             return self.replace(name, df)
-        changes = df.withColumn(_DELETED, F.lit(False))
+        table = self._tables[name]
+        changes = df.withColumn("_deleted", F.lit(False))
         if delete is not None:
-            removals = delete.select(*key, F.lit(True).alias(_DELETED))
+            removals = delete.select(*key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        table = self._tables[name]
+        changes = changes.withColumn("_change_no", F.lit(len(table.changes)))
         folder, rows = self._write(name, table, changes)
-        self._tables[name] = replace(table, key=list(key), changes=[*table.changes, folder])
-        if len(table.changes) >= MAX_CHANGE_FOLDERS:
+        if rows:
+            table.key = list(key)
+            table.changes.append(folder)
+        if len(table.changes) > MAX_CHANGE_FOLDERS:
             self.compact(name)
         return rows
 
     def compact(self, name: str) -> int:
         """Rewrite a table that many appends or upserts have scattered into one folder."""
-        table = self._tables[name]
+        table = self._table(name)
         return self.replace(name, self.read(name), table.file_format, table.partition_by)
 
     def commit(self) -> None:
@@ -177,9 +190,8 @@ class Transaction(Snapshot):
     def _write(
         self, name: str, table: _Table, df: DataFrame, options: Mapping[str, str] | None = None
     ) -> tuple[str, int]:
-        # The id sorts in writing order; its random end keeps it clear of a stopped run's folders.
-        version = f"{self.number + 1:010d}-{len(table.changes):03d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{name}/{_VERSION}={version}"
+        # The random end keeps the folder clear of those that a stopped run left behind.
+        folder = f"{name}/{_version_prefix(self.number + 1)}{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         counted, observation = observing(df)
         try:
@@ -209,18 +221,36 @@ class Store:
         """The committed rows of one table."""
         return self.snapshot().read(name)
 
+    def begin(self) -> Transaction:
+        """A transaction that the caller commits."""
+        return Transaction(self.spark, self.root)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes together if it ends without an error."""
-        transaction = Transaction(self.spark, self.root)
+        transaction = self.begin()
         yield transaction
         transaction.commit()
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or failed runs, which a retention policy may clear away."""
         snapshot = self.snapshot()
-        current = {path for paths in snapshot.folders().values() for path in paths}
-        in_progress = f"/{_VERSION}={snapshot.number + 1:010d}-"
-        written = Folder(self.spark, self.root).names(f"*/{_VERSION}=*")
+        current = {path for name in snapshot for path in snapshot.folders(name)}
+        in_progress = _version_prefix(snapshot.number + 1)
+        written = Folder(self.spark, self.root).names("*/version=*")
         paths = (f"{self.root}/{name}" for name in written if in_progress not in name)
         return [path for path in paths if path not in current]
+
+
+def _version_prefix(commit_no: int) -> str:
+    return f"version={commit_no:010d}-"
+
+
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's last version, unless that is a deletion. Within one upsert the new row wins."""
+    newest_first = Window.partitionBy(*key).orderBy(F.desc_nulls_last("_change_no"), "_deleted")
+    return (
+        versions.withColumn("_age", F.row_number().over(newest_first))
+        .where((F.col("_age") == 1) & ~F.col("_deleted").eqNullSafe(True))
+        .drop("_age", *_CHANGE_COLUMNS.names)
+    )

@@ -1,37 +1,49 @@
-"""Input tables: Parquet files or folders named ``<table>.parquet`` inside one data folder."""
+"""The tables of a data folder.
+
+A table is either a Parquet file or folder named ``<table>.parquet``, or something that a job has
+published there. So one job's output location can be the next job's data folder.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from chargelens.errors import expecting_input
+from chargelens.sources.filesystem import Folder
+from chargelens.sources.store import Store
 
-from chargelens.errors import MissingInputError
+_SUFFIX = ".parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    """Where a plain Parquet table lies in a data folder."""
+    return f"{str(data_dir).rstrip('/')}/{name}{_SUFFIX}"
+
+
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of all tables in a data folder."""
+    plain = (name.removesuffix(_SUFFIX) for name in Folder(spark, data_dir).names(f"*{_SUFFIX}"))
+    return sorted({*plain, *Store(spark, data_dir).snapshot()})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table. Its list of files is fixed now, so all uses of the frame see one state."""
+    published = Store(spark, data_dir).snapshot()
+    if name in published:
+        return published.read(name)
     path = table_path(data_dir, name)
     with expecting_input(path):
         return spark.read.parquet(path)
 
 
-@contextmanager
-def expecting_input(path: str) -> Iterator[None]:
-    """Turn Spark's complaint about an absent or empty location into ``MissingInputError``."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingInputError(f"No input found at {path}") from error
-        raise
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: T.StructType) -> DataFrame:
+    """A few rows held in the plan itself; a plain list would be read back by Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -40,6 +52,6 @@ def spread(df: DataFrame) -> DataFrame:
     A large input has more splits than the cluster has cores and is never shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() > cores or len(df.inputFiles()) >= cores:
+    if len(df.inputFiles()) >= cores or df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)

@@ -2,69 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargelens.functions.text import empty_to_null
 from chargelens.operators.geography import standardize_county
-from chargelens.sources.scratch import checkpoint_measuring
 from chargelens.sources.store import Store, Transaction
-from chargelens.streaming.runner import add_counts, fetch_date, start_stream, week_of
+from chargelens.streaming.counting import add_counts, fetch_date, first_seen
+from chargelens.streaming.runner import start_stream
 
 DAILY_STATUS = "daily_county_status"
 
-# The deliveries counted so far, in just the columns needed to recognise repeats.
-_COUNTED = "counted_deliveries"
+_COUNTED = "counted_facts"
 _GROUP = ["fetch_date", "county"]
 
+# Each figure, and the kinds of distinct fact that it counts.
+_FIGURES = {
+    "delivery_count": ["up", "down", "unknown"],
+    "up_count": ["up"],
+    "down_count": ["down"],
+    "unknown_count": ["unknown"],
+    "station_count": ["station"],
+    "stations_down": ["station_down"],
+}
+
 
 def track_county_status(
     feed: DataFrame, store: Store, aliases: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Count deliveries and distinct stations per day and county, each delivery once."""
+    figures = {name: F.col("kind").isin(kinds).cast("long") for name, kinds in _FIGURES.items()}
 
     def count_batch(batch: DataFrame, transaction: Transaction) -> None:
-        polls, found = checkpoint_measuring(
-            standardize_county(batch, aliases).drop("state", "outcome"), weeks=F.collect_set("week")
-        )
-        seen = polls.withColumn("is_new", F.lit(True))
-        if _COUNTED in transaction:
-            station_days = polls.select("fetch_date", "station_id").distinct()
-            earlier = (
-                transaction.read(_COUNTED)
-                .where(F.col("week").isin(found["weeks"]))
-                .join(station_days.hint("rebalance"), station_days.columns, "left_semi")
-            )
-            seen = seen.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        add_counts(transaction, DAILY_STATUS, _increments(seen), _GROUP)
-        transaction.append(_COUNTED, polls, partition_by=["week"])
+        increments = first_seen(transaction, _COUNTED, batch).withColumns(figures)
+        add_counts(transaction, DAILY_STATUS, increments.drop("kind", "id"), _GROUP)
+
+    return start_stream(_facts(feed, aliases), store, count_batch, every)
 
-    deliveries = feed.select(
-        "delivery_id",
-        "station_id",
-        fetch_date(),
-        week_of(fetch_date()).alias("week"),
-        empty_to_null(F.col("address_info.state_or_province")).alias("state"),
-        "status_type.is_operational",
-    )
-    return start_stream(deliveries, store, count_batch, every)
 
+def _facts(feed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """What each delivery shows: its own status, that its station exists, and that it was down."""
 
-def _increments(seen: DataFrame) -> DataFrame:
-    """What the new deliveries add, given the earlier ones of the same stations and days."""
-    status, is_new = F.col("is_operational"), F.col("is_new")
-    per_station = (
-        seen.groupBy(*_GROUP, "station_id", "delivery_id", status)
-        .agg(F.bool_and(is_new).alias("is_new"))
-        .groupBy(*_GROUP, "station_id")
-        .agg(
-            F.count_if(is_new).alias("delivery_count"),
-            F.count_if(is_new & status).alias("up_count"),
-            F.count_if(is_new & ~status).alias("down_count"),
-            F.count_if(is_new & status.isNull()).alias("unknown_count"),
-            F.bool_and(is_new).cast("long").alias("station_count"),
-            F.zeroifnull(F.bool_and(F.when(~status, is_new)).cast("long")).alias("stations_down"),
-        )
+    def fact(kind: Column, subject: str) -> Column:
+        return F.struct(kind.alias("kind"), F.col(subject).alias("id"))
+
+    works = F.col("status_type.is_operational")
+    shown = F.array(
+        fact(F.when(works, "up").when(~works, "down").otherwise("unknown"), "delivery_id"),
+        fact(F.lit("station"), "station_id"),
+        fact(F.when(~works, "station_down"), "station_id"),
+    )
+    stated = feed.withColumn("state", empty_to_null(F.col("address_info.state_or_province")))
+    return (
+        standardize_county(stated, aliases)
+        .select(fetch_date(), "county", F.inline(shown))
+        .where(F.isnotnull("kind"))
     )
-    return per_station.drop("station_id")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargelens.operators.history import outages, status_polls
+from chargelens.operators.joins import broadcast_if_few
+from chargelens.schemas import TIMESTAMP
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 from chargelens.sources.store import Store, Transaction
-from chargelens.streaming.runner import fetch_date, start_stream, week_of
+from chargelens.streaming.counting import fetch_date
+from chargelens.streaming.runner import start_stream
 
 OUTAGES = "outages"
 
@@ -27,34 +30,43 @@ def track_outages(feed: DataFrame, store: Store, every: str | None = None) -> St
 
 
 def _apply_polls(batch: DataFrame, transaction: Transaction) -> None:
-    week = week_of(fetch_date())
-    polls, found = checkpoint_measuring(batch, first_week=F.min(week))
+    polls = checkpoint(batch)
     if _POLLS in transaction:
-        recent = transaction.read(_POLLS).where(F.col("week") >= F.lit(found["first_week"]))
-        affected, revised = _revise(transaction.read(OUTAGES), recent, polls)
-        transaction.upsert(OUTAGES, revised, _KEY, delete=affected)
+        affected, overtaken = _overtaken(transaction.read(OUTAGES), transaction.read(_POLLS), polls)
+        transaction.upsert(OUTAGES, _replay(affected, overtaken, polls), _KEY, delete=affected)
     else:
         transaction.replace(OUTAGES, outages(polls))
-    transaction.append(_POLLS, polls.withColumn("week", week), partition_by=["week"])
+    transaction.append(_POLLS, polls)
 
 
-def _revise(stored: DataFrame, logged: DataFrame, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored outages that the new polls may change, and the outages that take their place."""
-    since = F.col("since")
-    replay = checkpoint(polls.groupBy("station_id").agg(F.min("fetched_at").alias("since")))
-    affected = checkpoint(
-        stored.join(replay, "station_id").where(F.isnull("ended_at") | (F.col("ended_at") >= since))
+def _overtaken(
+    stored: DataFrame, logged: DataFrame, polls: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored outages and logged polls that reach past their station's earliest new poll."""
+    earliest, found = checkpoint_measuring(
+        polls.groupBy("station_id").agg(F.min("fetched_at").alias("fetched_at")),
+        first_day=F.min(fetch_date()),
     )
-    overtaken = checkpoint(
-        logged.join(replay, "station_id")
+    starts = broadcast_if_few(earliest.toDF("station_id", "since"), found["rows"])
+    since = F.col("since")
+    affected = stored.join(starts, "station_id").where(F.coalesce("ended_at", since) >= since)
+    overtaken = (
+        logged.where(F.col("fetched_at") >= F.lit(found["first_day"]).cast(TIMESTAMP))
+        .join(starts, "station_id")
         .where(F.col("fetched_at") >= since)
         .select(polls.columns)
         .distinct()
     )
+    return checkpoint(affected), checkpoint(overtaken)
+
+
+def _replay(affected: DataFrame, overtaken: DataFrame, polls: DataFrame) -> DataFrame:
+    """The outages that take the place of the affected ones.
 
-    # An outage already under way at that time is replayed as its first poll alone. The polls that
-    # this skips are those of the affected outages that are not replayed.
-    is_under_way = F.col("started_at") < since
+    An outage that was already under way is replayed from its first poll alone, however long it had
+    lasted. The failed polls that this skips are added back to its length afterwards.
+    """
+    is_under_way = F.col("started_at") < F.col("since")
     first_polls = affected.where(is_under_way).select(
         "station_id",
         F.col("started_at").alias("fetched_at"),
@@ -62,21 +74,22 @@ def _revise(stored: DataFrame, logged: DataFrame, polls: DataFrame) -> tuple[Dat
         F.lit(False).alias("is_operational"),
     )
     replayed = overtaken.unionByName(first_polls)
-    counted = affected.select(
-        "station_id", F.when(is_under_way, F.col("first_delivery_id")), "down_polls"
-    ).toDF(*_KEY, "polls")
-    recounted = replayed.where(~F.col("is_operational")).select(
+    counted_before = affected.select(
+        "station_id",
+        F.when(is_under_way, F.col("first_delivery_id")).alias("first_delivery_id"),
+        F.col("down_polls").alias("polls"),
+    )
+    counted_again = replayed.where(~F.col("is_operational")).select(
         "station_id", F.lit(-1).alias("polls")
     )
     skipped = (
-        counted.unionByName(recounted, allowMissingColumns=True)
+        counted_before.unionByName(counted_again, allowMissingColumns=True)
         .groupBy("station_id")
         .agg(F.max("first_delivery_id").alias("first_delivery_id"), F.sum("polls").alias("skipped"))
     )
-    revised = (
+    return (
         outages(polls.unionByName(replayed))
         .join(skipped, _KEY, "left")
         .withColumn("down_polls", F.col("down_polls") + F.zeroifnull("skipped"))
         .drop("skipped")
     )
-    return affected, revised

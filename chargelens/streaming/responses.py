@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargelens.functions.arithmetic import sum_or_zero
 from chargelens.operators.documents import bad_responses, parse_responses, response_stations
-from chargelens.sources.scratch import checkpoint, checkpoint_measuring
+from chargelens.session import side_by_side
+from chargelens.sources.scratch import checkpoint
 from chargelens.sources.store import Store, Transaction
 from chargelens.sources.tables import spread
-from chargelens.streaming.runner import add_counts, fetch_date, start_stream, week_of
+from chargelens.streaming.counting import add_counts, fetch_date, first_seen
+from chargelens.streaming.runner import start_stream
 
-RAW_STATIONS, QUARANTINE, DAILY_INTAKE = "raw_stations", "quarantine", "daily_intake"
+RAW_STATIONS, BAD_RESPONSES, DAILY_INTAKE = "raw_stations", "bad_responses", "daily_intake"
 
-# Which stations each day has seen, so that daily distinct counts can grow by increments.
 _SIGHTINGS = "sightings"
 
 
@@ -25,38 +25,34 @@ def ingest_responses(landed: DataFrame, store: Store, every: str | None = None)
 
 
 def _ingest(batch: DataFrame, transaction: Transaction) -> None:
-    week = week_of(F.col("fetch_date"))
-    parsed, found = checkpoint_measuring(
-        parse_responses(spread(batch)).select("*", fetch_date()), weeks=F.collect_set(week)
+    parsed = checkpoint(parse_responses(spread(batch)))
+    side_by_side(
+        batch.sparkSession,
+        [
+            lambda: transaction.append(RAW_STATIONS, response_stations(parsed)),
+            lambda: transaction.append(BAD_RESPONSES, bad_responses(parsed)),
+            lambda: _count_intake(parsed, transaction),
+        ],
     )
-    transaction.append(RAW_STATIONS, response_stations(parsed))
-    transaction.append(QUARANTINE, bad_responses(parsed))
 
-    ids = parsed.select("fetch_date", F.explode("documents.ID").alias("id"))
-    sightings = ids.dropna().distinct()
-    if _SIGHTINGS in transaction:
-        known = transaction.read(_SIGHTINGS).where(F.col("week").isin(found["weeks"]))
-        sightings = sightings.join(known, ["fetch_date", "id"], "left_anti")
-    sightings = checkpoint(sightings.withColumn("week", week))
-    transaction.append(_SIGHTINGS, sightings, partition_by=["week"])
 
+def _count_intake(parsed: DataFrame, transaction: Transaction) -> None:
     connections = F.aggregate(
         "documents.Connections",
-        F.lit(0).cast("long"),
+        F.lit(0),
         lambda total, connectors: total + F.zeroifnull(F.array_size(connectors)),
     )
-    intake = parsed.groupBy("fetch_date").agg(
-        F.count("*").alias("response_count"),
-        F.count("reason").alias("bad_count"),
-        sum_or_zero(F.array_size("documents")).alias("document_count"),
-        sum_or_zero(connections).alias("connection_count"),
+    intake = parsed.select(
+        fetch_date(),
+        F.lit(1).alias("response_count"),
+        F.isnotnull("reason").cast("int").alias("bad_count"),
+        F.array_size("documents").alias("document_count"),
+        F.lit(0).alias("station_count"),
+        connections.alias("connection_count"),
     )
-    increments = intake.join(sightings.groupBy("fetch_date").count(), "fetch_date", "left").select(
-        "fetch_date",
-        "response_count",
-        "bad_count",
-        "document_count",
-        F.zeroifnull("count").alias("station_count"),
-        "connection_count",
+    ids = parsed.select(fetch_date(), F.explode("documents.ID").alias("id")).dropna()
+    stations = first_seen(transaction, _SIGHTINGS, ids).select(
+        "fetch_date", F.lit(1).alias("station_count")
     )
+    increments = intake.unionByName(stations, allowMissingColumns=True)
     add_counts(transaction, DAILY_INTAKE, increments, ["fetch_date"])

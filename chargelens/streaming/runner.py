@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chargelens.operators.columns import require_schema
+from chargelens.errors import expecting_input
+from chargelens.operators.columns import require_columns
 from chargelens.sources.store import Store, Transaction
-from chargelens.sources.tables import expecting_input
+
+# A long backlog is worked off in more batches, so that a stop never loses much work.
+MAX_FILES_PER_BATCH = 10_000
 
 _LANDING = "landing"
 
@@ -35,16 +37,18 @@ def stream_table(store: Store, path: str, schema: T.StructType, batches: int) ->
     spark = store.spark
     with expecting_input(path):
         table = spark.read.parquet(path)
-    require_schema(table, schema, path)
+    require_columns(table, schema.names, path)
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(path.rsplit("/", 1)[-1]):
         if _LANDING not in store.snapshot():
             options = {"maxRecordsPerFile": str(math.ceil(table.count() / batches))}
             with store.transaction() as transaction:
-                transaction.replace(_LANDING, table, parquet_options=options)
+                declared = spark.read.schema(schema).parquet(path)
+                transaction.replace(_LANDING, declared, parquet_options=options)
         snapshot = store.snapshot()
-        (path,), files = snapshot.folders()[_LANDING], snapshot.read(_LANDING).inputFiles()
-    return read_landing(spark, path, schema, math.ceil(len(files) / batches))
+        (path,), files = snapshot.folders(_LANDING), snapshot.read(_LANDING).inputFiles()
+    files_per_batch = min(math.ceil(len(files) / batches), MAX_FILES_PER_BATCH)
+    return read_landing(spark, path, schema, files_per_batch)
 
 
 def start_stream(
@@ -77,21 +81,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def fetch_date() -> Column:
-    """The UTC day of ``fetched_at``, a zone-less timestamp that already means UTC."""
-    return F.col("fetched_at").cast("date").alias("fetch_date")
-
-
-def week_of(day: Column) -> Column:
-    """The week that partitions a stored log, so that a batch reads only the weeks it touches."""
-    return F.trunc(day, "week")
-
-
-def add_counts(transaction: Transaction, name: str, increments: DataFrame, key: list[str]) -> None:
-    """Add a batch's counts to a stored table of daily figures."""
-    if name in transaction:
-        increments = increments.unionByName(transaction.read(name))
-    totals = (F.sum(column).alias(column) for column in increments.drop(*key).columns)
-    transaction.replace(name, increments.groupBy(key).agg(*totals))

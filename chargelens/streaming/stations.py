@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargelens.operators import loading
-from chargelens.operators.cleaning import core_table, finish_stations, price_stations
+from chargelens.operators.cleaning import core_table, finish_stations
 from chargelens.operators.documents import flatten_deliveries
 from chargelens.operators.geocoding import Geocoder
 from chargelens.operators.geography import fill_geography
 from chargelens.operators.history import POLL_ORDER, latest_state
-from chargelens.operators.merging import merge_pairs, pair_rows
-from chargelens.schemas import LONG, TIMESTAMP
-from chargelens.sources.scratch import checkpoint
+from chargelens.operators.joins import broadcast_if_few
+from chargelens.operators.merging import merged_rows, with_stored
+from chargelens.schemas import LONG, REQUIRED_COLUMNS, TIMESTAMP
+from chargelens.session import side_by_side
+from chargelens.sources.scratch import checkpoint_measuring
 from chargelens.sources.store import Store, Transaction
 from chargelens.sources.tables import spread
 from chargelens.streaming.runner import start_stream
 
-LATEST_STATIONS, STATIONS, QUARANTINE = "latest_stations", "stations", "quarantine"
+LATEST_STATIONS, STATIONS, REJECTED = "latest_stations", "stations", "rejected_deliveries"
 
 
 def track_latest(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -57,35 +59,44 @@ def merge_deliveries(
     """Clean and check each delivery and merge the newest sound one into the seeded table."""
 
     def merge_batch(batch: DataFrame, transaction: Transaction) -> None:
-        filled = fill_geography(spread(batch), aliases, geocoder)
-        lines = loading.as_export_lines(finish_stations(price_stations(filled))).drop("row_no")
-        checked = checkpoint(loading.require_county(loading.check_lines(lines)))
-        transaction.append(QUARANTINE, loading.rejected_lines(checked))
-        changed = _changed_rows(transaction.read(STATIONS), loading.sound_rows(checked, loaded_at))
-        transaction.upsert(STATIONS, changed, ["station_id"])
+        cleaned = finish_stations(fill_geography(spread(batch), aliases, geocoder)).drop("row_no")
+        checked, found = checkpoint_measuring(
+            loading.check_lines(cleaned, required=(*REQUIRED_COLUMNS, "county"))
+        )
+        polled = broadcast_if_few(checked.select("station_id").distinct(), found["rows"])
+        changed = _changed_rows(
+            transaction.lookup(STATIONS, polled), loading.sound_rows(checked, loaded_at)
+        )
+        side_by_side(
+            batch.sparkSession,
+            [
+                lambda: transaction.upsert(STATIONS, changed, ["station_id"]),
+                lambda: transaction.append(REJECTED, loading.rejected_lines(checked)),
+            ],
+        )
 
     core = core_table(flatten_deliveries(feed), keep=POLL_ORDER).drop("connections")
     return start_stream(core.withColumn("row_no", F.col("delivery_id")), store, merge_batch, every)
 
 
 def _changed_rows(stations: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The new rows of those stations for which a delivery is newer than the one last applied."""
     winners = (
         accepted.groupBy("station_id")
         .agg(F.max_by(F.struct(*accepted.columns), F.struct(*POLL_ORDER)).alias("winner"))
         .select("winner.*")
     )
-    applied = F.struct(*(F.col(f"old.last_{name}").alias(name) for name in POLL_ORDER))
-    offered = F.struct(*(F.col(f"new.{name}").alias(name) for name in POLL_ORDER))
+    applied = F.struct(*(F.col(f"stored.last_{name}").alias(name) for name in POLL_ORDER))
     # A station that the feed itself brought is replaced whole. Otherwise its prices would depend on
     # which of its deliveries happened to arrive first.
-    pairs = (
-        pair_rows(stations, winners)
-        .where(offered > applied)
-        .withColumn("old", F.when(~F.col("old.came_from_feed"), F.col("old")))
+    paired = (
+        with_stored(winners, stations)
+        .where(F.struct(*POLL_ORDER) > applied)
+        .withColumn("stored", F.when(~F.col("stored.came_from_feed"), F.col("stored")))
     )
     bookkeeping = [
-        F.col("new.fetched_at").alias("last_fetched_at"),
-        F.col("new.delivery_id").alias("last_delivery_id"),
-        F.isnull("old").alias("came_from_feed"),
+        F.col("fetched_at").alias("last_fetched_at"),
+        F.col("delivery_id").alias("last_delivery_id"),
+        F.isnull("stored").alias("came_from_feed"),
     ]
-    return merge_pairs(pairs, bookkeeping)
+    return merged_rows(paired, bookkeeping)

@@ -29,7 +29,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     """The same rows in any order, with floating-point values equal to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for ours, theirs in zip(actual, expected):
-        assert len(ours) == len(theirs) and all(map(_equal, ours, theirs)), f"{ours} != {theirs}"
+        differences = [pair for pair in zip(ours, theirs, strict=True) if not _equal(*pair)]
+        assert not differences, f"{differences!r:.500} in {ours!r:.500}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
