@@ -108,7 +108,7 @@ def power_band_no(power_kw: Column) -> Column:
 
 def power_band_label(band_no: Column) -> Column:
     """The name of the speed band with this number."""
-    return F.element_at(F.lit(list(POWER_BANDS.values())), band_no)
+    return F.try_element_at(F.lit(list(POWER_BANDS.values())), band_no)
 
 
 def power_category(power_kw: Column) -> Column:

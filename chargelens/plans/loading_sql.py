@@ -34,13 +34,14 @@ def _typed(name: str) -> str:
     is_number = rf"""regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         AND isfinite(try_cast({text} AS DOUBLE))"""
     exact = f"try_cast({text} AS DECIMAL(38, 19))"
+    is_whole = f"{exact} % 1 = 0 AND ({exact} <> 0 OR NOT regexp_matches({text}, '^[^eE]*[1-9]'))"
     readers = {
         "TEXT": f"CASE WHEN {text} NOT IN {MISSING_MARKS} THEN {text} END",
         "BOOLEAN": f"coalesce(lower({text}) = 'true', false)",
         "DATE": leading_date(text),
         **dict.fromkeys(
             ("INT", "BIGINT"),
-            f"CASE WHEN {is_number} AND {exact} % 1 = 0 THEN try_cast({exact} AS {kind}) END",
+            f"CASE WHEN {is_number} AND {is_whole} THEN try_cast({exact} AS {kind}) END",
         ),
     }
     number = f"CASE WHEN {is_number} THEN try_cast({text} AS DOUBLE) END"

@@ -13,28 +13,34 @@ TEXTS = [
     *(None, "", " ", "nan", " nan", "N/A", "None", "none", "#hash", "a,b", "  padded\t"),
     *('say "hi"', '"', '""', "it's", "back\\slash", "ends\\", '\\"', '",\\', "\\n"),
     *("line\nbreak", "crlf\r\nbreak", "cr\ronly", "\nleading", "trailing\r\n", "\r"),
-    *("\xa0no-break\xa0", "﻿mark", "nul\x00byte", "\x85next line", "Pécs"),
-    *("\U0001f50c" * 20, "\U0001f50c" * 100, "￦", "x" * 101, "y" * 99 + "  ", "long " * 9000),
+    *("\xa0no-break\xa0", "\ufeffmark", "nul\x00byte", "\x85next\u2028line", "Pe\u0301cs"),
+    *("\U0001f50c" * 20, "\U0001f50c" * 100, "\uffe6", "x" * 101, "y" * 99 + "  ", "long " * 9000),
 ]
 CITIES = [None, "", "Budapest", "Budapest", "Budapest", "Debrecen", "Pécs", "Eger", "Érd", "eger"]
 COUNTIES = [None, "", "Budapest", "Pest", "Pest", "Heves", "pest"]
 STATES = [None, "", "Pest", "Pest megye", "Heves ", "Heves", "HU-BU", "Hungary", "Unknown", "pest"]
+REGIONS = [
+    *(None, None, "", "\xa0", " megye", "Pest vármegye", "Pest County megye", "Pest megye County"),
+    *("\tHeves\xa0 megye\n", "Hungary", "HU-BU", "Burgenland", "N/A"),
+]
 OPERATORS = [None, "", "Unknown", "Business Owner", "Business Owner", "Voltra", "voltra", "Ampér"]
 TITLES = [
-    *(None, "", "Voltra", "Voltra", "Voltra", "voltra ", "Voltr", "Voltrá", "Vooltra", "...", "None"),
-    *("Tesla (including non-tesla)", "Tesla (Tesla-only charging)", "(Unknown Operator)"),
+    *(None, "", "Voltra", "Voltra", "Voltra", "voltra ", "Voltr", "Voltrá", "Vooltra", "..."),
+    *("None", "Tesla (including non-tesla)", "Tesla (Tesla-only charging)", "(Unknown Operator)"),
     *("(Business Owner at Location)", "(Unknown Operator) (HU)", "Amp.hu", "A (U (HU)K) Zrt."),
 ]
 TARIFFS = [
     *(None, "", " ", "FREE", "Ingyenes", "0 Ft", "0.00 Ft", "120 Ft/kWh", "10.- Ft/kWh", "Paid"),
-    *("120 Ft/kWh, 0 Ft/perc", "AC: 110 Ft/kWh hotel", "100\xa0Ft/kWh", "95,- Ft/kWh", "95.- Ft/kWh"),
-    *("AC: 115 Ft/kWh, DC: 149 Ft/kWh", "AC:\n89,5 HUF/kWh", "DC 149 Ft/kWh", "25 Ft/perc"),
-    *("Access: none. AC/DC: 315 Ft/kWh", "55 Ft/kWh, DC: 0 HUF/kWh", "AC: 0 HUF/kWh", "1.2.3 Ft/kWh"),
-    *("79 Ft/kWh + 15 Ft/min after 2h", "Day: 135 Ft/kWh | Night: 85 Ft/kWh", "PARKOLÁSI DÍJ"),
+    *("120 Ft/kWh, 0 Ft/perc", "AC: 110 Ft/kWh hotel", "100\xa0Ft/kWh"),
+    *("95,- Ft/kWh", "95.- Ft/kWh"),
+    *("AC: 115 Ft/kWh, DC: 149 Ft/kWh", "AC:\n89,5\u2009HUF/kWh", "DC 149 Ft/kWh", "25 Ft/perc"),
+    *("Access: none. AC/DC: 315 Ft/kWh", "55 Ft/kWh, DC: 0 HUF/kWh", "AC: 0 HUF/kWh"),
+    *("1.2.3 Ft/kWh", "79 Ft/kWh + 15 Ft/min after 2h"),
+    *("Day: 135 Ft/kWh | Night: 85 Ft/kWh", "PARKOLÁSI DÍJ"),
     *("DC 75kW: 325 Ft/kWh", "9999.995 Ft/kWh", "1.005 Ft/kWh", "12345 Ft/min", "İ 7 Ft/kWh"),
 ]
 HOURS = [None, "", " ", "Open 24/7", "ÉJJEL-NAPPAL", "10-24", "0 - 24H", "8-18"]
-POSTCODES = [None, "", "1011", " 1011 ", "1011.0", "+7", "-0", "H-1011", "12.5", "1e3", "2147483648"]
+POSTCODES = [None, "", "1011", " 1011 ", "1011.0", "+7", "-0", "H-1011", "12.5", "1e3", str(2**31)]
 DATE_TEXTS = [
     *(None, "", "yesterday", "2019-05-14T23:59:59Z", "2020-02-29", "2021-02-29", "2019-13-01"),
     *("2019-5-4", " 2019-05-14", "2019-05-145", "0000-01-01", "0001-01-01", "9999-12-31 x"),
@@ -50,7 +56,7 @@ PRICES = [None, None, 0, -28.31, 28.29, 28.3, 84.9, 99, 99, 99.5, 100.01, 149, 1
 POWERS = [None, math.nan, -1.0, 0.0, 3.7, 7.0, 7.4, 22.0, 50.0, 150.0, 1000.0, 1000.5]
 COUNTS = [None, 0, -1, 1, 2, 2, 4, 2**31 - 1]
 DATES = [None, date(1500, 3, 1), date(2019, 1, 31), date(2019, 2, 1), date(2020, 6, 5), date.max]
-PLUGS = [None, "", "Type 2", "Type 2", "CCS", "a, b", "\U0001f50c", "￦", *"ABCDEFG"]
+PLUGS = [None, "", "Type 2", "Type 2", "CCS", "a, b", "\U0001f50c", "\uffe6", *"ABCDEFG"]
 
 # Towns near the capital, the two sides of the date line, the pole and the origin.
 TOWNS = [(47.5, 19.05)] * 4 + [(47.53, 19.1), (47.8, 19.4), (46.43, 20.32)]
@@ -125,7 +131,7 @@ class _Draw(Random):
                 "ConnectionType": self.maybe({"Title": self.choice(PLUGS), "IsObsolete": False}),
                 "StatusType": self.maybe({"IsOperational": self.choice(FLAGS)}),
                 "PowerKW": self.choice([None, 22, 7.4, 1e-7]),
-                "Comments": self.text([None, "None left", "x': True", "true\\/", "\x07​"]),
+                "Comments": self.text([None, "None left", "x': True", "true\\/", "\x07\u200b"]),
                 "Further": [1, {"Nested": None}],
             }
             for number in range(self.randrange(4))
@@ -133,6 +139,7 @@ class _Draw(Random):
 
     def raw_row(self, row_no: int) -> dict:
         is_readable = self.random() < 0.8
+        connections = repr(self.connector_list()) if is_readable else self.choice(MALFORMED_LISTS)
         return {
             "row_no": row_no,
             "id": self.maybe(self.randrange(300)),
@@ -142,7 +149,7 @@ class _Draw(Random):
             "postcode": self.text(POSTCODES),
             "country_title": self.text(["Hungary"]),
             "access_comments": self.choice(TEXTS),
-            "connections": repr(self.connector_list()) if is_readable else self.choice(MALFORMED_LISTS),
+            "connections": connections,
             "number_of_points": self.choice([*COUNTS, 2.5, math.nan, 2.0**31]),
             "usage_cost": self.text(TARIFFS),
             "operator_title": self.choice(TITLES),
@@ -181,7 +188,8 @@ class _Draw(Random):
     def delivery(self, delivery_id: int) -> dict:
         raw = self.raw_row(0)
         copied = ("town", "state_or_province", "postcode", "latitude", "longitude")
-        address = {name: raw[name] for name in copied} | {"country": {"title": raw["country_title"]}}
+        address = {name: raw[name] for name in copied}
+        address["country"] = {"title": raw["country_title"]}
         plugs = [self.maybe({"power_kw": self.choice(POWERS)}) for _ in range(self.randrange(3))]
         return {
             "delivery_id": delivery_id,
@@ -241,6 +249,14 @@ class _Draw(Random):
             **self.each(FLAGS, "is_pay_at_location", "is_membership_required"),
         }
 
+    def place(self, place_id: int) -> dict:
+        address = {
+            **self.each(REGIONS, "county", "state", "state_district", "iso3166_2_lvl6"),
+            **{name: self.text([None, None, "", "Eger"]) for name in ("city", "town", "hamlet")},
+            "postcode": self.text(POSTCODES),
+        }
+        return {"place_id": place_id, **self.position(), "address": self.maybe(address)}
+
     def connector(self) -> dict:
         return {
             "station_id": self.choice([7, self.randrange(420), self.randrange(420)]),

@@ -19,6 +19,11 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[dict]:
+    result = duckdb_over(data_dir).sql(sql)
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str | Path) -> None:
     expected = duckdb_over(data_dir).sql(sql)
     assert df.columns == expected.columns
