@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargelens.functions.binding import using
+
 _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"^ *+{_DIGITS} *+\z"
 _NUMBER = rf"^ *+{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
@@ -39,13 +41,16 @@ def parse_decimal(text: Column, data_type: T.DecimalType) -> Column:
 
 def parse_whole(text: Column, data_type: T.DataType, allow_exponent: bool = True) -> Column:
     """Text for a whole number that fits the integer type: ``12`` and ``12.0``, not ``12.5``."""
-    rounded = parse_decimal(text, T.DecimalType(19, 0))
-    # Rounding lost nothing exactly if it kept the significant digits.
-    is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
-    is_number = text.rlike(_NUMBER if allow_exponent else _PLAIN_NUMBER)
+
+    def if_exact(rounded: Column) -> Column:
+        # Rounding lost nothing exactly if it kept the significant digits.
+        is_exact = _significant_digits(text) == _significant_digits(rounded.cast("string"))
+        return F.when(is_exact, rounded.try_cast(data_type))
+
     is_just_digits = text.rlike(r"^[0-9]++\z")
+    is_number = text.rlike(_NUMBER if allow_exponent else _PLAIN_NUMBER)
     return F.when(is_just_digits, text.try_cast(data_type)).when(
-        is_number & is_whole, rounded.try_cast(data_type)
+        is_number, using(parse_decimal(text, T.DecimalType(19, 0)), if_exact)
     )
 
 

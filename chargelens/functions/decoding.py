@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargelens.functions.binding import using
 from chargelens.functions.text import contains_any
 from chargelens.schemas import FLAG, TEXT, record
 
@@ -44,8 +45,7 @@ def json_objects(text: Column, element: T.StructType, single_quotes: bool = Fals
         only_objects = F.forall(objects, lambda item: item.isNotNull())
         return F.when(whole & only_objects & well_formed, objects)
 
-    # Passing the result through a lambda has the text parsed once, however often it is inspected.
-    return F.transform(F.array(parse(element)), accepted)[0]
+    return using(parse(element), accepted)
 
 
 def regular_literal_objects(text: Column, element: T.StructType) -> Column:

@@ -54,6 +54,12 @@ def tariff_class(text: Column, strict: bool = False) -> Column:
     )
 
 
+def is_falsely_free(text: Column) -> Column:
+    """Whether a tariff counts as free only because one of its prices ends in zero."""
+    is_truly_free = contains_any(text, FREE_WORDS) | text.rlike(_GENUINE_ZERO)
+    return contains_any(text, ZERO_PRICES) & ~is_truly_free
+
+
 def labelled_price(text: Column, label: str) -> Column:
     """The per-kWh price after the first colon that follows ``label`` (``ac`` or ``dc``)."""
     heading = rf"(?<![^:])(?>[^:]*?{label})[^:]*+:"

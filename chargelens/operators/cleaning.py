@@ -59,12 +59,9 @@ def parse_tariffs(df: DataFrame, column: str = "usage_cost", strict: bool = Fals
 
 def false_free_tariffs(core: DataFrame) -> DataFrame:
     """Rows read as free only because a price ends in zero, with the prices they really state."""
-    called_free = parse_tariffs(core).where("is_free").select("row_no", "station_id", "usage_cost")
-    return (
-        parse_tariffs(called_free, strict=True)
-        .where(~F.col("is_free"))
-        .select(*called_free.columns, *PRICE_COLUMNS.values())
-    )
+    misread = core.where(tariffs.is_falsely_free(F.lower("usage_cost")))
+    recovered = parse_tariffs(misread, strict=True)
+    return recovered.select("row_no", "station_id", "usage_cost", *PRICE_COLUMNS.values())
 
 
 def normalize_operators(df: DataFrame, strict: bool = False) -> DataFrame:

@@ -15,8 +15,13 @@ from chargelens.functions.geo import EARTH_RADIUS_KM
 # Added to every bound, so that floating-point noise cannot rule out a true neighbour.
 SLACK_KM = 1e-8
 
+# A generous bound on the relative error of a sum of squares.
+ROUNDING = 1e-14
+
 # Origins and targets are compared directly once their distance matrix has no more cells than this.
-MATRIX_CELLS = 1 << 15
+MATRIX_CELLS = 1 << 16
+
+Indexes = np.ndarray
 
 
 class Points(NamedTuple):
@@ -73,14 +78,17 @@ def nearest(origins: Points, targets: Points, k: int, max_km: float) -> Matches:
     return Matches(origin[keep], target[keep], distance[keep], rank[keep])
 
 
-def _within_reach(origins, rows, targets, candidates, k, max_km) -> np.ndarray:
+def _within_reach(
+    origins: Points, rows: Indexes, targets: Points, candidates: Indexes, k: int, max_km: float
+) -> Indexes:
+    """The candidates that the ball around these origins does not rule out."""
     groups = () if origins.group is None else np.unique(origins.group[rows])
     if len(groups) == 1:
         candidates = candidates[targets.group[candidates] != groups[0]]
-    xyz = origins.xyz[:, rows]
+    xyz = origins.xyz.take(rows, axis=1)
     low, high = xyz.min(axis=1, keepdims=True), xyz.max(axis=1, keepdims=True)
     radius = np.linalg.norm(high - low) / 2
-    gaps = np.linalg.norm(targets.xyz[:, candidates] - (low + high) / 2, axis=0)
+    gaps = np.sqrt(_squares(targets.xyz.take(candidates, axis=1) - (low + high) / 2))
     enough = _kth_smallest(gaps, k)
     if len(groups) > 1:
         # Origins that share a group with some of these k targets have to look further.
@@ -90,30 +98,47 @@ def _within_reach(origins, rows, targets, candidates, k, max_km) -> np.ndarray:
     return candidates[gaps <= min(enough + radius, max_km) + radius + SLACK_KM]
 
 
-def _halves(origins: Points, rows: np.ndarray) -> list[np.ndarray]:
-    extent = np.ptp(origins.xyz[:, rows], axis=1)
+def _halves(origins: Points, rows: Indexes) -> list[Indexes]:
+    xyz = origins.xyz.take(rows, axis=1)
+    extent = np.ptp(xyz, axis=1)
     on_one_spot = origins.group is not None and not extent.any()
-    along = origins.group[rows] if on_one_spot else origins.xyz[extent.argmax(), rows]
-    return np.array_split(rows[np.argpartition(along, len(rows) // 2)], 2)
-
-
-def _compare(origins, rows, targets, candidates, k, max_km) -> np.ndarray:
-    axes = zip(origins.xyz[:, rows], targets.xyz[:, candidates])
-    gaps = np.sqrt(sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in axes))
+    along = origins.group[rows] if on_one_spot else xyz[extent.argmax()]
+    middle = len(rows) // 2
+    ordered = rows[np.argpartition(along, middle)]
+    return [ordered[:middle], ordered[middle:]]
+
+
+def _compare(
+    origins: Points, rows: Indexes, targets: Points, candidates: Indexes, k: int, max_km: float
+) -> np.ndarray:
+    """The pairs that may be among an origin's nearest, near ties included."""
+    centre = origins.xyz[:, rows[:1]]
+    ours = origins.xyz.take(rows, axis=1) - centre
+    theirs = targets.xyz.take(candidates, axis=1) - centre
+    own_squares, their_squares = _squares(ours), _squares(theirs)
+    # Adding a row's own square would make these the squared distances.
+    scores = (-2 * ours.T) @ theirs
+    scores += their_squares
     if origins.group is not None:
-        gaps[np.equal.outer(origins.group[rows], targets.group[candidates])] = np.inf
-    reach = np.minimum(_kth_smallest(gaps, k), max_km) + SLACK_KM
-    row, column = np.nonzero(gaps < reach[:, None])
+        scores[np.equal.outer(origins.group[rows], targets.group[candidates])] = np.inf
+    noise = ROUNDING * (own_squares.max() + their_squares.max())
+    reach = np.minimum(np.sqrt(_kth_smallest(scores, k) + own_squares + noise), max_km) + SLACK_KM
+    limits = reach**2 - own_squares + noise
+    row, column = np.divmod(np.flatnonzero(scores < limits[:, None]), len(candidates))
     return np.array([rows[row], candidates[column]])
 
 
+def _squares(xyz: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", xyz, xyz)
+
+
 def _kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
     if values.shape[-1] < k:
         return np.full(values.shape[:-1], np.inf)
     return values.min(axis=-1) if k == 1 else np.partition(values, k - 1)[..., k - 1]
 
 
-def _haversine_km(origins, origin, targets, target) -> np.ndarray:
+def _haversine_km(origins: Points, origin: Indexes, targets: Points, target: Indexes) -> np.ndarray:
     lat1, lat2 = origins.latitude[origin], targets.latitude[target]
     north = np.sin(np.radians(lat2 - lat1) / 2) ** 2
     east = np.sin(np.radians(targets.longitude[target] - origins.longitude[origin]) / 2) ** 2
@@ -169,9 +194,9 @@ def tiles_in_reach(
     for level in range((boxes.shape[-1] // 2).bit_length()):
         if level:
             rows, nodes = np.tile(rows, 2), np.concatenate([2 * nodes, 2 * nodes + 1])
-        xyz = origins.xyz[:, rows]
-        outside = np.maximum(boxes[:, 0, nodes] - xyz, xyz - boxes[:, 1, nodes]).clip(min=0)
-        useful = np.linalg.norm(outside, axis=0) <= reach_km[rows] + SLACK_KM
+        xyz, box = origins.xyz.take(rows, axis=1), boxes.take(nodes, axis=2)
+        outside = np.maximum(box[:, 0] - xyz, xyz - box[:, 1]).clip(min=0)
+        useful = np.sqrt(_squares(outside)) <= reach_km[rows] + SLACK_KM
         if groups is not None:
             useful &= (groups[:, nodes] != origins.group[rows]).any(axis=0)
         rows, nodes = rows[useful], nodes[useful]

@@ -19,6 +19,7 @@ from chargelens.functions.arithmetic import (
 )
 from chargelens.functions.text import any_of
 from chargelens.schemas import PRICE_COLUMNS
+from chargelens.sources.scratch import materialize
 
 AC_PRICE, DC_PRICE, MINUTE_PRICE = PRICE_COLUMNS.values()
 
@@ -155,9 +156,10 @@ def price_outliers(stations: DataFrame, min_prices: int = 5) -> DataFrame:
         )
         .select(group, "lower", "upper")
     )
+    # Once written, the fences are known to be small, and the prices are not shuffled to meet them.
     return (
         prices.select("*", group)
-        .join(fences, "group")
+        .join(materialize(fences, "price-fences"), "group")
         .where(~hundredths(F.col("price")).between(F.col("lower"), F.col("upper")))
         .select(
             "station_id",

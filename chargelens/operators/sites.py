@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.geo import chord_km, earth_centred, is_valid_position, squared_length
 from chargelens.operators.components import connected_components
-from chargelens.sources.scratch import materialize, materialize_measuring
+from chargelens.sources.scratch import checkpoint, materialize, materialize_measuring
 
 # Coordinates are measured in cube edges. The link distance just exceeds a cube's diagonal.
 _REACH = math.sqrt(3) * (1 + 1e-6)
 
 # Neighbouring cubes meet in blocks with this many cubes along an edge.
-_BLOCK = 8
+_BLOCK = 16
 
 # Each level divides an edge in four. At the finest one, a cube holds a single spot.
 _DIVISIONS, _FINEST_LEVEL = 4, 18
 
 _AXES = "xyz"
+_SIDES = ("side_a", "side_b")
 
 
 def duplicate_sites(stations: DataFrame, link_metres: float = 30.0) -> DataFrame:
@@ -39,30 +40,28 @@ def duplicate_sites(stations: DataFrame, link_metres: float = 30.0) -> DataFrame
         "last_verified_date",
         *((km / edge_km).alias(axis) for axis, km in earth_centred(*position).items()),
     )
-    # The greatest claim wins. A null date is the smallest, and inverting the id favours low ones.
-    claim = F.struct("last_verified_date", F.bitwise_not("station_id").alias("inverted_id"))
-    cubes = materialize(
-        points.groupBy(_cube(0).alias("cube")).agg(
-            F.min("station_id").alias("node"), F.max(claim).alias("claim"), _extent()
-        ),
-        "cubes",
-    )
-    labelled = materialize(
+    cubes = points.groupBy(_cube(0).alias("cube")).agg(F.min("station_id").alias("node"), _extent())
+    cubes = materialize(cubes, "cubes")
+    shared_cubes = (
         cubes.join(connected_components(_links(cubes, points)), "node", "left")
         .where(F.isnotnull("component") | (F.col("extent.points") > 1))
-        .withColumn("component", F.coalesce("component", "node"))
-        .select("cube", "component", "node", "claim", "extent.points"),
-        "site-cubes",
+        .select("cube", F.coalesce("component", "node").alias("component"))
     )
-    sites = labelled.groupBy("component").agg(
-        F.min("node").alias("site_id"),
-        F.sum("points").alias("site_size"),
-        F.bitwise_not(F.max("claim")["inverted_id"]).alias("keeper_id"),
+    placed = points.select("station_id", "last_verified_date", _cube(0).alias("cube"))
+    members = placed.join(materialize(shared_cubes, "shared-cubes"), "cube").drop("cube")
+    return _describe_sites(checkpoint(members))
+
+
+def _describe_sites(members: DataFrame) -> DataFrame:
+    # The greatest claim wins. A null date is the smallest, and inverting the id favours low ones.
+    claim = F.struct("last_verified_date", F.bitwise_not("station_id"))
+    sites = members.groupBy("component").agg(
+        F.min("station_id").alias("site_id"),
+        F.count("*").alias("site_size"),
+        F.max_by("station_id", claim).alias("keeper_id"),
     )
-    site_of_cube = labelled.join(materialize(sites, "sites"), "component")
     return (
-        points.select("station_id", _cube(0).alias("cube"))
-        .join(site_of_cube, "cube")
+        members.join(materialize(sites, "sites"), "component")
         .withColumn("is_keeper", F.col("station_id") == F.col("keeper_id"))
         .select("station_id", "site_id", "site_size", "is_keeper")
     )
@@ -75,7 +74,7 @@ def _links(cubes: DataFrame, points: DataFrame) -> DataFrame:
     from each side is within reach. Where neither holds, both cubes are divided and their parts
     judged the same way. Parts that hold a single spot always settle the question.
     """
-    pairs, spots, links = _neighbouring(cubes), points.select("operator", *_AXES), []
+    pairs, links = _neighbouring(cubes), []
     for level in range(_FINEST_LEVEL + 1):
         judged, measured = materialize_measuring(
             _judge(pairs), "cube-pairs", undecided=F.count_if(~F.col("linked"))
@@ -84,28 +83,34 @@ def _links(cubes: DataFrame, points: DataFrame) -> DataFrame:
         if not measured["undecided"]:
             break
         undecided = judged.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
-        parts = materialize(_parts(spots, undecided, level), "cube-parts")
-        pairs = (
-            undecided.withColumnsRenamed({"cube_a": "parent_a", "cube_b": "parent_b"})
-            .join(parts.toDF("parent_a", "cube_a", "extent_a"), "parent_a")
-            .join(parts.toDF("parent_b", "cube_b", "extent_b"), "parent_b")
-        )
+        pairs = _divided(undecided, points, level)
     return reduce(DataFrame.union, links)
 
 
-def _parts(spots: DataFrame, undecided: DataFrame, level: int) -> DataFrame:
-    """The occupied parts of the undecided cubes. A sparse cube goes straight to its spots."""
-    sides = F.arrays_zip(F.array("cube_a", "cube_b"), F.array("points_a", "points_b"))
-    parents = undecided.select(F.inline(sides)).toDF("parent", "points").distinct()
+def _divided(pairs: DataFrame, points: DataFrame, level: int) -> DataFrame:
+    """The pairs of the cubes' occupied parts.
+
+    A sparse cube is divided straight into its spots, and a side that is a spot stays as it is.
+    """
+    sides = pairs.select(F.inline(F.array(*_SIDES)))
+    parents = sides.select(F.col("cube").alias("parent"), "extent.points").distinct()
     is_sparse = F.col("points") <= _DIVISIONS ** len(_AXES)
-    part = F.when(is_sparse, _cube(_FINEST_LEVEL)).otherwise(_cube(level + 1))
-    return (
-        spots.distinct()
-        .withColumn("parent", _cube(level))
-        .join(parents, "parent")
-        .groupBy("parent", part.alias("cube"))
+    smaller = F.when(is_sparse, _cube(_FINEST_LEVEL)).otherwise(_cube(level + 1))
+    parts = materialize(
+        points.withColumn("parent", _cube(level))
+        .join(materialize(parents, "undecided-cubes"), "parent")
+        .groupBy(F.struct("parent", smaller.alias("cube")).alias("place"))
         .agg(_extent())
+        .select("place.parent", F.struct("place.cube", "extent").alias("part")),
+        "cube-parts",
     )
+    for side in _SIDES:
+        pairs = (
+            pairs.join(parts, F.col(side)["cube"] == F.col("parent"), "left")
+            .withColumn(side, F.coalesce("part", side))
+            .drop("parent", "part")
+        )
+    return pairs
 
 
 def _cube(level: int) -> Column:
@@ -118,8 +123,8 @@ def _extent() -> Column:
     ranges = [
         F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in _AXES
     ]
-    example = F.min(F.struct(*_AXES)).alias("example")
-    return F.struct(F.count("*").alias("points"), *ranges, example).alias("extent")
+    example = F.struct(*(F.min_by(axis, "station_id").alias(axis) for axis in _AXES))
+    return F.struct(F.count("*").alias("points"), *ranges, example.alias("example")).alias("extent")
 
 
 def _neighbouring(cubes: DataFrame) -> DataFrame:
@@ -136,27 +141,21 @@ def _neighbouring(cubes: DataFrame) -> DataFrame:
     block = ["operator", *_AXES]
 
     def side(df: DataFrame, end: str) -> DataFrame:
-        return df.select(*block, "node", "cube", "extent").toDF(
-            *block, end, f"cube_{end}", f"extent_{end}"
-        )
+        described = F.struct("cube", "extent").alias(f"side_{end}")
+        return df.select(*block, F.col("node").alias(end), described)
 
     return side(seekers, "a").join(side(homes, "b"), block).where(F.col("a") < F.col("b"))
 
 
 def _judge(pairs: DataFrame) -> DataFrame:
     """Drop the pairs that cannot be linked, and mark those that certainly are."""
-    a, b = F.col("extent_a"), F.col("extent_b")
+    a, b = F.col("side_a.extent"), F.col("side_b.extent")
     gaps = [
         F.greatest(a[axis]["low"] - b[axis]["high"], b[axis]["low"] - a[axis]["high"], F.lit(0.0))
         for axis in _AXES
     ]
     offsets = [a["example"][axis] - b["example"][axis] for axis in _AXES]
-    return pairs.where(squared_length(gaps) <= _REACH**2).select(
-        "a",
-        "b",
-        "cube_a",
-        "cube_b",
-        a["points"].alias("points_a"),
-        b["points"].alias("points_b"),
-        (squared_length(offsets) <= _REACH**2).alias("linked"),
-    )
+    linked = squared_length(offsets) <= _REACH**2
+    open_sides = (F.when(~linked, F.col(side)).alias(side) for side in _SIDES)
+    possible = pairs.where(squared_length(gaps) <= _REACH**2)
+    return possible.select("a", "b", *open_sides, linked.alias("linked"))

@@ -31,10 +31,10 @@ LOAD_TIME = datetime(2025, 4, 1)
 
 def prepare_load(spark: SparkSession, data_dir: str, exports: Sequence[str] = ()) -> DataFrame:
     """Coerce export text to the loader's types and drop lines without an id or coordinates."""
-    lines = read_exports(spark, data_dir, exports)
-    prepared, kept = checkpoint_measuring(loading.prepare_load(spread(lines)))
-    log.info("Read %d export lines and kept %d", lines.count(), kept["rows"])
-    return prepared
+    lines, is_usable = spread(read_exports(spark, data_dir, exports)), loading.is_usable()
+    coerced, counts = checkpoint_measuring(loading.coerce_lines(lines), kept=F.count_if(is_usable))
+    log.info("Read %(rows)d export lines and kept %(kept)d", counts)
+    return coerced.where(is_usable)
 
 
 def constraint_violations(
@@ -111,7 +111,7 @@ def append_stations(
     Returns each export's outcome. The keys behind a refusal are published as ``refused_keys``.
     """
     store = _seeded_store(spark, data_dir, output_dir)
-    loader = ExportLoader(store, read_exports(spark, data_dir, exports), loaded_at)
+    loader = ExportLoader(store, spread(read_exports(spark, data_dir, exports)), loaded_at)
     return small_table(spark, loader.append_all(), APPEND_OUTCOMES)
 
 
@@ -162,5 +162,5 @@ def _pending(
     store: Store, data_dir: str, exports: Sequence[str], loaded_at: datetime
 ) -> ExportLoader:
     merged = [entry["export_no"] for entry in read_ledger(store)]
-    lines = read_exports(store.spark, data_dir, exports)
+    lines = spread(read_exports(store.spark, data_dir, exports))
     return ExportLoader(store, lines.where(~F.col("export_no").isin(merged)), loaded_at)

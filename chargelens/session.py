@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # Results depend on none of these, and a value given to spark-submit takes precedence.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, so fusing operators beyond this size is a loss.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state has a row per station, which is too much for the heap.

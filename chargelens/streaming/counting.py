@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.arithmetic import sum_or_zero
-from chargelens.operators.joins import broadcast_if_few
-from chargelens.sources.scratch import checkpoint, checkpoint_measuring
+from chargelens.sources.scratch import checkpoint
 from chargelens.sources.store import Transaction
 
 
@@ -17,21 +16,20 @@ def fetch_date() -> Column:
 
 
 def first_seen(transaction: Transaction, log_name: str, facts: DataFrame) -> DataFrame:
-    """The distinct facts that no earlier batch brought. Each has a ``fetch_date`` and an ``id``.
+    """The distinct facts that no earlier batch brought. Each fact has a ``fetch_date``.
 
     Repeats may come at any time, so what has been seen is kept in a stored log rather than in
     streaming state. Parquet statistics let a batch skip the log's files for other days.
     """
-    facts, found = checkpoint_measuring(facts.distinct(), days=F.collect_set("fetch_date"))
+    seen = facts.withColumn("is_new", F.lit(True))
     if log_name in transaction:
-        known = (
-            transaction.read(log_name)
-            .where(F.col("fetch_date").isin(found["days"]))
-            .join(broadcast_if_few(facts.select("id"), found["rows"]), "id", "left_semi")
-        )
-        facts = checkpoint(facts.exceptAll(known.select(facts.columns)))
-    transaction.append(log_name, facts)
-    return facts
+        (days,) = facts.agg(F.collect_set("fetch_date")).first()
+        known = transaction.read(log_name).where(F.col("fetch_date").isin(days))
+        seen = seen.unionByName(known.withColumn("is_new", F.lit(False)))
+    distinct = seen.groupBy(facts.columns).agg(F.bool_and("is_new").alias("is_new"))
+    new = checkpoint(distinct.where("is_new").drop("is_new"))
+    transaction.append(log_name, new)
+    return new
 
 
 def add_counts(transaction: Transaction, name: str, increments: DataFrame, key: list[str]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from random import Random
 
 from pyspark.sql import functions as F
@@ -43,6 +44,20 @@ def test_sites_in_a_crowd_near_the_link_distance(spark, tmp_path):
     assert {row.site_size for row in sites.where("station_id < 270").collect()} == {180, 90}
 
 
+def test_one_station_of_a_dense_arc_decides_whether_its_centre_is_linked(spark, tmp_path):
+    rows = []
+    for case in range(12):
+        rows.append(station(case, 0, 0, operator=str(case)))
+        for step in range(200):
+            angle = case + step / 500
+            metres = 29.98 if case % 2 and step == 77 else 30.02
+            position = (metres * DEGREES_PER_METRE * axis(angle) for axis in (math.sin, math.cos))
+            rows.append(station(1000 * (case + 1) + step, *position, operator=str(case)))
+    sites = spatial.duplicate_sites(spark, write_tables(tmp_path, stations=rows))
+    centres = sites.where("station_id < 12").select("station_id", "site_size")
+    assert sorted(centres.collect()) == [(case, 201) for case in range(1, 12, 2)]
+
+
 def test_hops_follow_a_long_road_and_stop_at_a_gap(spark, tmp_path):
     stops = [*range(1, 26), 28, 29]
     stations = [station(stop, 47.5 - 0.4 * stop, 19.04) for stop in stops]
