@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,12 @@ def compact(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return folders(spark, data_dir)
 
 
+def utc_time(text: str) -> datetime:
+    """``now`` or a time in ISO format, as the zone-less UTC time that the tables hold."""
+    time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def position(text: str) -> Position:
     """A position written as ``longitude,latitude``."""
     return Position(*map(float, text.split(",")))
@@ -69,7 +75,7 @@ _OPTIONS = {
     "source": {"help": "the raw rows: a table, or .csv or .json files, in the data folder"},
     "strict": {"action": "store_true", "help": "read '120 Ft/kWh' as a price and drop '.hu'"},
     "exports": {"nargs": "+", "help": "CSV files or tables in the data folder, in load order"},
-    "loaded_at": {"type": datetime.fromisoformat, "help": "the load time, in ISO format and UTC"},
+    "loaded_at": {"type": utc_time, "default": "now", "help": "the load time; by default now"},
     "selections": {"type": selection, "nargs": "+", "metavar": "JSON", "help": "click filters"},
     "origins": {"type": position, "nargs": "+", "metavar": "LON,LAT", "help": "where to start"},
     "metric": {"choices": get_args(Metric), "help": "how nearness is measured"},
@@ -113,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters:
             if parameter in _OPTIONS:
                 flag = "--" + parameter.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[parameter])
+                command.add_argument(flag, **{"default": argparse.SUPPRESS, **_OPTIONS[parameter]})
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         command.add_argument("--save-to", help="also publish the whole result in this folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")

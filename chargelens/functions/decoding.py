@@ -63,11 +63,14 @@ def regular_literal_objects(text: Column, element: T.StructType) -> Column:
 
 
 def literal_as_json(text: Column) -> Column:
-    """Any Python literal rewritten as JSON by Python's own parser; null if it is not one."""
+    """The literal of a list rewritten as JSON by Python's own parser; null for other text."""
 
     def convert(literal: str) -> str | None:
         try:
-            return json.dumps(ast.literal_eval(literal), skipkeys=True, default=repr)
+            items = ast.literal_eval(literal)
+            if not isinstance(items, list):
+                return None
+            return json.dumps(items, skipkeys=True, default=repr)
         except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
             return None
 

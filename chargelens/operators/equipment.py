@@ -9,6 +9,7 @@ from chargelens.functions.arithmetic import histogram_quantile, percent, ratio,
 from chargelens.functions.categories import POWER_BANDS, power_band_label, power_band_no
 from chargelens.functions.coercion import nan_to_null
 from chargelens.operators.sequences import with_running_total
+from chargelens.operators.shares import grand_total
 
 MIX_DIMENSIONS = {
     "type": "connection_type_title",
@@ -43,18 +44,20 @@ def connection_mix(connectors: DataFrame, top_types: int = 10) -> DataFrame:
     count = F.col("connection_count")
     counts = (
         connectors.unpivot([], titles, "dimension", "title")
-        .where(F.isnotnull("title"))
         .groupBy("dimension", "title")
         .agg(F.count("*").alias("connection_count"))
         .withColumn("rarity", -count)
     )
+    is_titled = F.isnotnull("title")
+    ranked = with_running_total(counts, ["dimension"], ["rarity", "title"], is_titled.cast("int"))
+    all_rows = grand_total(ranked, "connection_count") / len(MIX_DIMENSIONS)
     return (
-        with_running_total(counts, ["dimension"], ["rarity", "title"], F.lit(1))
+        ranked.where(is_titled)
         .select(
             "dimension",
             "title",
             count,
-            percent(count, connectors.agg(F.count("*")).scalar()).alias("share_pct"),
+            percent(count, all_rows).alias("share_pct"),
             (F.col("total_before") + 1).cast("int").alias("title_rank"),
         )
         .where((F.col("dimension") != "type") | (F.col("title_rank") <= top_types))
@@ -67,15 +70,15 @@ def power_stats(connectors: DataFrame) -> DataFrame:
     power, count = F.col("power"), F.col("count")
     frequencies = with_running_total(known.groupBy(power).count(), [], ["power"], count)
     mean = ratio(F.sum(power * count), F.sum(count))
-    deviation = known.agg(F.stddev_samp(power)).scalar()
+    variance = ratio(F.sum(count * (power - F.col("mean")) ** 2), F.sum(count) - 1)
 
     def quantile(share: float) -> Column:
         return histogram_quantile(power, F.col("total_before"), F.col("key_total"), share)
 
-    return frequencies.agg(
+    return frequencies.withColumn("mean", frequencies.agg(mean).scalar()).agg(
         sum_or_zero(count).alias("value_count"),
         mean.alias("mean_kw"),
-        deviation.alias("stddev_kw"),
+        F.sqrt(variance).alias("stddev_kw"),
         F.min(power).alias("min_kw"),
         quantile(0.25).alias("p25_kw"),
         quantile(0.5).alias("median_kw"),

@@ -1,16 +1,28 @@
-"""Join hints that rest on a counted size."""
+"""Broadcasts that rest on a counted size.
+
+Beyond the limit a join shuffles both sides, and adaptive execution splits its skewed partitions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.sources.scratch import checkpoint_measuring
+
+# For rows of a few numbers each, which makes about 100 MB in memory.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
 def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of at most ``rows`` ids and times for broadcast if that is a small number.
+    """Mark keys of which there are at most ``rows`` for broadcast, if that is within the limit."""
+    return F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys
 
-    Otherwise the join shuffles both sides, and adaptive execution splits its skewed partitions.
+
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """``broadcast_if_few`` for keys that have to be computed before their number is known.
+
+    Left to itself, Spark would find that out only after shuffling the join's large side as well.
     """
-    return F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys
+    stored, measured = checkpoint_measuring(keys)
+    return broadcast_if_few(stored, measured["rows"])

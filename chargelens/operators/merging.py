@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.operators.joins import counted_keys
 from chargelens.operators.loading import as_loaded, with_point
 from chargelens.schemas import LOADED_STATIONS, REFRESHED_COLUMNS, STATIONS
 
@@ -51,7 +52,7 @@ def upsert_stations(stations: DataFrame, revisions: DataFrame) -> DataFrame:
 
     While the revised ids are few enough to broadcast, the other stations are not shuffled.
     """
-    ids = revisions.select("station_id")
+    ids = counted_keys(revisions.select("station_id"))
     revised = stations.join(ids, "station_id", "left_semi")
     untouched = as_loaded(stations.join(ids, "station_id", "left_anti"))
     return untouched.unionByName(merged_rows(with_stored(collapse_revisions(revisions), revised)))

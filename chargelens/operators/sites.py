@@ -72,17 +72,17 @@ def _links(cubes: DataFrame, points: DataFrame) -> DataFrame:
 
     A pair is unlinked if its bounding boxes are out of reach, and linked if one example station
     from each side is within reach. Where neither holds, both cubes are divided and their parts
-    judged the same way. Parts that hold a single spot always settle the question.
+    screened the same way. Parts that hold a single spot always settle the question.
     """
     pairs, links = _neighbouring(cubes), []
     for level in range(_FINEST_LEVEL + 1):
-        judged, measured = materialize_measuring(
-            _judge(pairs), "cube-pairs", undecided=F.count_if(~F.col("linked"))
+        screened, measured = materialize_measuring(
+            _screen(pairs), "cube-pairs", undecided=F.count_if(~F.col("linked"))
         )
-        links.append(judged.where("linked").select("a", "b"))
+        links.append(screened.where("linked").select("a", "b"))
         if not measured["undecided"]:
             break
-        undecided = judged.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
+        undecided = screened.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
         pairs = _divided(undecided, points, level)
     return reduce(DataFrame.union, links)
 
@@ -147,7 +147,7 @@ def _neighbouring(cubes: DataFrame) -> DataFrame:
     return side(seekers, "a").join(side(homes, "b"), block).where(F.col("a") < F.col("b"))
 
 
-def _judge(pairs: DataFrame) -> DataFrame:
+def _screen(pairs: DataFrame) -> DataFrame:
     """Drop the pairs that cannot be linked, and mark those that certainly are."""
     a, b = F.col("side_a.extent"), F.col("side_b.extent")
     gaps = [

@@ -31,12 +31,12 @@ def responses_to_reports(
 ) -> DataFrame:
     """Acquire, clean, load and report in one go, and return the operator pricing report.
 
-    Each stage commits its tables together with its row counts. ``loaded_at`` identifies the run:
-    the same value resumes at the first unfinished stage, and a new one starts from the beginning.
+    Each stage commits its tables together with its row counts. If the last run into ``output_dir``
+    was stopped, this one resumes at its first unfinished stage; otherwise it starts afresh.
     """
     store, stages = Store(spark, output_dir), Stages(data_dir, loaded_at)
-    notes, run = store.snapshot().notes, loaded_at.isoformat()
-    finished = notes["stages"] if notes.get("run") == run else {}
+    last_run = store.snapshot().notes.get("stages", {})
+    finished = {} if stages.report.__name__ in last_run else last_run
     for stage in (stages.acquire, stages.clean, stages.load, stages.report):
         name = stage.__name__
         if name in finished:
@@ -45,7 +45,7 @@ def responses_to_reports(
         with store.transaction() as output:
             source, tables = stage(output)
             finished[name] = {"rows_in": source.count(), "rows_out": output.replace_all(tables)}
-            output.notes.update(run=run, stages=finished)
+            output.notes["stages"] = finished
         log.info("Stage %s: %s", name, finished[name])
     return store.read("operator_strategy")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.operators import loading, merging
+from chargelens.operators.joins import broadcast_if_few
 from chargelens.schemas import INT, LOADED_STATIONS, LONG, TEXT, record
 from chargelens.sources.scratch import materialize, observing
 from chargelens.sources.store import Store, Transaction
@@ -60,7 +61,7 @@ class ExportLoader:
         table_rows, outcomes = self._store.read("stations").count(), []
         for export_no, lines, sound in self.exports:
             rows = self._rows_of(export_no)
-            keys = rows.select("export_no", "line_no", "station_id")
+            keys = broadcast_if_few(rows.select("export_no", "line_no", "station_id"), sound)
             with self._store.transaction() as output:
                 known = merging.known_keys(output.read("stations"), keys)
                 conflicts = output.upsert("refused_keys", known, ["export_no", "line_no"])
@@ -89,8 +90,9 @@ class ExportLoader:
         table_rows, operational_rows = totals.first()
         for export_no, lines, sound in self.exports:
             output, rows = self._store.begin(), self._rows_of(export_no)
+            stored = output.lookup("stations", broadcast_if_few(rows.select("station_id"), sound))
             paired, effect = observing(
-                merging.with_stored(rows, output.lookup("stations", rows.select("station_id"))),
+                merging.with_stored(rows, stored),
                 updated=F.count("stored"),
                 worked=F.count_if("stored.is_operational"),
                 working=F.count_if("is_operational"),

@@ -25,7 +25,7 @@ from chargelens.sources.tables import read_table, small_table, spread
 
 log = logging.getLogger(__name__)
 
-# A fixed default keeps reruns identical; a scheduler passes the time of its run.
+# A fixed default keeps reruns identical; the command line passes the time of its run.
 LOAD_TIME = datetime(2025, 4, 1)
 
 
@@ -111,7 +111,7 @@ def append_stations(
     Returns each export's outcome. The keys behind a refusal are published as ``refused_keys``.
     """
     store = _seeded_store(spark, data_dir, output_dir)
-    loader = ExportLoader(store, spread(read_exports(spark, data_dir, exports)), loaded_at)
+    loader = ExportLoader(store, _numbered_lines(store, data_dir, exports), loaded_at)
     return small_table(spark, loader.append_all(), APPEND_OUTCOMES)
 
 
@@ -158,9 +158,19 @@ def _seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return store
 
 
+def _numbered_lines(store: Store, data_dir: str, exports: Sequence[str]) -> DataFrame:
+    """The exports' lines. A named export keeps the number it got when it was first offered."""
+    with store.transaction() as output:
+        numbers = output.notes.setdefault("export_numbers", {})
+        taken = [entry["export_no"] for entry in read_ledger(store)]
+        for name in exports:
+            numbers.setdefault(name, max([0, *taken, *numbers.values()]) + 1)
+    return spread(read_exports(store.spark, data_dir, exports, numbers))
+
+
 def _pending(
     store: Store, data_dir: str, exports: Sequence[str], loaded_at: datetime
 ) -> ExportLoader:
     merged = [entry["export_no"] for entry in read_ledger(store)]
-    lines = spread(read_exports(store.spark, data_dir, exports))
+    lines = _numbered_lines(store, data_dir, exports)
     return ExportLoader(store, lines.where(~F.col("export_no").isin(merged)), loaded_at)

@@ -12,7 +12,7 @@ PROFILE_COLUMNS = """
 WITH cells AS (
     FROM (SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM poi_raw)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
-), judged AS (
+), marked AS (
     SELECT column_name, replace(lower(column_type), 'varchar', 'string') AS data_type, cell,
         cell = '' OR (column_type = 'DOUBLE' AND cell IN ('nan', '-nan')) AS is_missing
     FROM (DESCRIBE poi_raw) LEFT JOIN cells USING (column_name)
@@ -22,7 +22,7 @@ SELECT column_name, data_type, count(cell) AS row_count,
     100 * missing_count / nullif(row_count, 0) AS missing_pct,
     CASE WHEN data_type IN ('bigint', 'double')
         THEN coalesce(sum(try_cast(cell AS DOUBLE)) FILTER (NOT is_missing), 0) END AS numeric_sum
-FROM judged GROUP BY column_name, data_type
+FROM marked GROUP BY column_name, data_type
 """
 
 VALUE_COUNTS = " UNION ALL ".join(

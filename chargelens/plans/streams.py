@@ -1,7 +1,6 @@
 """The incremental jobs, each run until it has caught up with its table.
 
-Each job needs an ``output_dir`` of its own. Called again with it, the job carries on where it
-stopped.
+Called again with the same ``output_dir``, a job carries on where it stopped.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ def stream_landed_responses(
 ) -> DataFrame:
     """Ingest landed responses into the raw table and return the daily intake figures."""
     store = Store(spark, output_dir)
-    landed = stream_table(store, table_path(data_dir, "poi_responses"), RESPONSES, batches)
+    path = table_path(data_dir, "poi_responses")
+    landed = stream_table(store, responses.RAW_STATIONS, path, RESPONSES, batches)
     responses.ingest_responses(landed, store).awaitTermination()
     return store.read(responses.DAILY_INTAKE)
 
@@ -41,7 +41,8 @@ def stream_latest_stations(
     """Keep the current state of every polled station, despite late and repeated deliveries."""
     store = Store(spark, output_dir)
     shown = ("address_info.town", "operator_info", "usage_cost", "number_of_points", "connections")
-    stations.track_latest(_feed(store, data_dir, batches, *shown), store).awaitTermination()
+    feed = _feed(store, stations.LATEST_STATIONS, data_dir, batches, *shown)
+    stations.track_latest(feed, store).awaitTermination()
     return store.read(stations.LATEST_STATIONS)
 
 
@@ -56,7 +57,7 @@ def stream_upsert_stations(
     store = Store(spark, output_dir)
     stations.seed_stations(store, read_table(spark, data_dir, "stations"))
     stations.merge_deliveries(
-        _feed(store, data_dir, batches, *FEED.names),
+        _feed(store, stations.STATIONS, data_dir, batches, *FEED.names),
         store,
         read_county_aliases(spark, data_dir),
         read_geocoder(spark, data_dir),
@@ -72,7 +73,8 @@ def stream_daily_county_status(
 ) -> DataFrame:
     """Keep daily operational figures per county from the poll feed."""
     store = Store(spark, output_dir)
-    feed = _feed(store, data_dir, batches, "address_info.state_or_province")
+    state = "address_info.state_or_province"
+    feed = _feed(store, county_status.DAILY_STATUS, data_dir, batches, state)
     aliases = read_county_aliases(spark, data_dir)
     county_status.track_county_status(feed, store, aliases).awaitTermination()
     return store.read(county_status.DAILY_STATUS)
@@ -83,10 +85,11 @@ def stream_outages(
 ) -> DataFrame:
     """Detect when each station went out of service and when it came back."""
     store = Store(spark, output_dir)
-    outages.track_outages(_feed(store, data_dir, batches), store).awaitTermination()
+    feed = _feed(store, outages.OUTAGES, data_dir, batches)
+    outages.track_outages(feed, store).awaitTermination()
     return store.read(outages.OUTAGES)
 
 
-def _feed(store: Store, data_dir: str, batches: int, *fields: str) -> DataFrame:
+def _feed(store: Store, name: str, data_dir: str, batches: int, *fields: str) -> DataFrame:
     schema = pruned(FEED, [*_POLL_FIELDS, *fields])
-    return stream_table(store, table_path(data_dir, "poi_feed"), schema, batches)
+    return stream_table(store, name, table_path(data_dir, "poi_feed"), schema, batches)

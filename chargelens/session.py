@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
 # These can only be chosen before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream checkpoints every batch; this lets Spark drop the files it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargelens.errors import MissingInputError
 from chargelens.schemas import TEXT, record
@@ -12,6 +13,8 @@ from chargelens.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_ALIASES = 50_000
+
 # The capital and the nineteen counties by ISO 3166-2 code.
 COUNTIES = {
     "HU-BA": "Baranya",
@@ -75,7 +78,10 @@ def hungarian_aliases(spark: SparkSession) -> DataFrame:
 def read_county_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's ``county_aliases`` table, or the built-in one if it has none."""
     try:
-        return read_table(spark, data_dir, "county_aliases")
+        aliases = read_table(spark, data_dir, "county_aliases")
     except MissingInputError:
         log.warning("%s has no county_aliases table; using the Hungarian defaults", data_dir)
-        return hungarian_aliases(spark)
+        aliases = hungarian_aliases(spark)
+    # A few spellings cover most rows, so a join that shuffled by spelling would be badly skewed.
+    is_small = len(aliases.take(MAX_BROADCAST_ALIASES + 1)) <= MAX_BROADCAST_ALIASES
+    return F.broadcast(aliases) if is_small else aliases

@@ -26,6 +26,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._files.getFileStatus(self._root).isFile()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))

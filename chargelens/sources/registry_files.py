@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,22 +53,29 @@ def read_raw(spark: SparkSession, data_dir: str, source: str = RAW_TABLE) -> Dat
     return raw.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def read_exports(spark: SparkSession, data_dir: str, exports: Sequence[str] = ()) -> DataFrame:
-    """The text lines of cleaned exports, with ``export_no`` and ``line_no``.
+def read_exports(
+    spark: SparkSession,
+    data_dir: str,
+    exports: Sequence[str] = (),
+    numbers: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """The text lines of cleaned exports, told apart by ``export_no`` and ``line_no``.
 
-    ``exports`` names CSV files or published CSV tables of the data folder, in load order. They may
-    order their columns differently or lack some. Without it the archive table is read.
+    ``exports`` names CSV files or published CSV tables of the data folder, which may order their
+    columns differently or lack some. They are numbered in the order given unless ``numbers`` says
+    otherwise. Without ``exports`` the archive table is read.
     """
     if not exports:
         return read_table(spark, data_dir, EXPORT_ARCHIVE)
     published = Store(spark, data_dir).snapshot()
+    line_no = (F.monotonically_increasing_id() + 1).alias("line_no")
     files = []
-    for number, name in enumerate(exports, start=1):
+    for place, name in enumerate(dict.fromkeys(exports), start=1):
         path = published.folders(name) if name in published else f"{data_dir}/{name}"
         lines = _station_fields(read_csv(spark, path, missing_marks=False), name)
-        files.append(lines.select(F.lit(number).alias("export_no"), "*"))
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    return reduce(DataFrame.union, files).select(line_no, "*")
+        export_no = F.lit(numbers[name] if numbers else place).alias("export_no")
+        files.append(lines.select(line_no, export_no, "*"))
+    return reduce(DataFrame.union, files)
 
 
 def _station_fields(lines: DataFrame, export: str) -> DataFrame:

@@ -38,7 +38,7 @@ def track_county_status(
         increments = first_seen(transaction, _COUNTED, batch).withColumns(figures)
         add_counts(transaction, DAILY_STATUS, increments.drop("kind", "id"), _GROUP)
 
-    return start_stream(_facts(feed, aliases), store, count_batch, every)
+    return start_stream(_facts(feed, aliases), store, DAILY_STATUS, count_batch, every)
 
 
 def _facts(feed: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def track_outages(feed: DataFrame, store: Store, every: str | None = None) -> St
     A batch replays each of its stations only from the time of that station's earliest new poll.
     When deliveries come in order, that is just the batch itself.
     """
-    return start_stream(status_polls(feed), store, _apply_polls, every)
+    return start_stream(status_polls(feed), store, OUTAGES, _apply_polls, every)
 
 
 def _apply_polls(batch: DataFrame, transaction: Transaction) -> None:

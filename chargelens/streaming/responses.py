@@ -21,7 +21,7 @@ _SIGHTINGS = "sightings"
 
 def ingest_responses(landed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append good responses' stations to the raw table, quarantine the rest, and count both."""
-    return start_stream(landed, store, _ingest, every)
+    return start_stream(landed, store, RAW_STATIONS, _ingest, every)
 
 
 def _ingest(batch: DataFrame, transaction: Transaction) -> None:

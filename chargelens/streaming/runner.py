@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargelens.errors import expecting_input
 from chargelens.operators.columns import require_columns
+from chargelens.sources.filesystem import Folder
 from chargelens.sources.store import Store, Transaction
 
 # A long backlog is worked off in more batches, so that a stop never loses much work.
 MAX_FILES_PER_BATCH = 10_000
 
-_LANDING = "landing"
-
 
 def read_landing(
     spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int
@@ -28,32 +27,34 @@ def read_landing(
         return reader.parquet(folder)
 
 
-def stream_table(store: Store, path: str, schema: T.StructType, batches: int) -> DataFrame:
+def stream_table(
+    store: Store, name: str, path: str, schema: T.StructType, batches: int
+) -> DataFrame:
     """Stream a Parquet table so that its present content takes about ``batches`` batches.
 
     A folder is followed in place, files added later included. A table that is one file cannot be
-    streamed in parts, so on the first run it is divided, in order, into a folder in the store.
+    streamed in parts, so the first run divides it into the store's table ``<name>_input``.
     """
-    spark = store.spark
+    spark, divided = store.spark, f"{name}_input"
     with expecting_input(path):
         table = spark.read.parquet(path)
     require_columns(table, schema.names, path)
-    files = table.inputFiles()
-    if len(files) == 1 and files[0].endswith(path.rsplit("/", 1)[-1]):
-        if _LANDING not in store.snapshot():
+    if Folder(spark, path).is_file():
+        if divided not in store.snapshot():
             options = {"maxRecordsPerFile": str(math.ceil(table.count() / batches))}
             with store.transaction() as transaction:
                 declared = spark.read.schema(schema).parquet(path)
-                transaction.replace(_LANDING, declared, parquet_options=options)
+                transaction.replace(divided, declared, parquet_options=options)
         snapshot = store.snapshot()
-        (path,), files = snapshot.folders(_LANDING), snapshot.read(_LANDING).inputFiles()
-    files_per_batch = min(math.ceil(len(files) / batches), MAX_FILES_PER_BATCH)
+        (path,), table = snapshot.folders(divided), snapshot.read(divided)
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH)
     return read_landing(spark, path, schema, files_per_batch)
 
 
 def start_stream(
     stream: DataFrame,
     store: Store,
+    name: str,
     apply_batch: Callable[[DataFrame, Transaction], None],
     every: str | None = None,
     output_mode: str = "append",
@@ -65,18 +66,20 @@ def start_stream(
     """
 
     def commit_once(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= store.snapshot().notes.get("last_batch_no", -1):
+        transaction = store.begin()
+        last_batches = transaction.notes.setdefault("last_batches", {})
+        if batch_no <= last_batches.get(name, -1):
             # Stateful operators upstream still need the batch to run to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as transaction:
-            apply_batch(batch, transaction)
-            transaction.notes["last_batch_no"] = batch_no
+        apply_batch(batch, transaction)
+        last_batches[name] = batch_no
+        transaction.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_stream")
+        .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .foreachBatch(commit_once)
         .trigger(**trigger)
         .start()

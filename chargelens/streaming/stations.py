@@ -32,13 +32,18 @@ def track_latest(feed: DataFrame, store: Store, every: str | None = None) -> Str
     def store_changes(changed: DataFrame, transaction: Transaction) -> None:
         transaction.upsert(LATEST_STATIONS, changed, ["station_id"])
 
-    return start_stream(latest_state(feed), store, store_changes, every, output_mode="update")
+    return start_stream(latest_state(feed), store, LATEST_STATIONS, store_changes, every, "update")
 
 
 def seed_stations(store: Store, stations: DataFrame) -> None:
-    """Give a new store its station table, with the columns that ``merge_deliveries`` keeps."""
+    """Give the store's station table the columns that ``merge_deliveries`` keeps.
+
+    A store that has no such table yet gets a copy of ``stations``.
+    """
     if STATIONS in store.snapshot():
-        return
+        stations = store.read(STATIONS)
+        if "last_delivery_id" in stations.columns:
+            return
     bookkeeping = {
         "last_fetched_at": F.lit(None).cast(TIMESTAMP),
         "last_delivery_id": F.lit(None).cast(LONG),
@@ -76,7 +81,8 @@ def merge_deliveries(
         )
 
     core = core_table(flatten_deliveries(feed), keep=POLL_ORDER).drop("connections")
-    return start_stream(core.withColumn("row_no", F.col("delivery_id")), store, merge_batch, every)
+    numbered = core.withColumn("row_no", F.col("delivery_id"))
+    return start_stream(numbered, store, STATIONS, merge_batch, every)
 
 
 def _changed_rows(stations: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -89,10 +95,11 @@ def _changed_rows(stations: DataFrame, accepted: DataFrame) -> DataFrame:
     applied = F.struct(*(F.col(f"stored.last_{name}").alias(name) for name in POLL_ORDER))
     # A station that the feed itself brought is replaced whole. Otherwise its prices would depend on
     # which of its deliveries happened to arrive first.
+    came_from_feed = F.col("stored.came_from_feed").eqNullSafe(True)
     paired = (
         with_stored(winners, stations)
         .where(F.struct(*POLL_ORDER) > applied)
-        .withColumn("stored", F.when(~F.col("stored.came_from_feed"), F.col("stored")))
+        .withColumn("stored", F.when(~came_from_feed, F.col("stored")))
     )
     bookkeeping = [
         F.col("fetched_at").alias("last_fetched_at"),

@@ -33,6 +33,7 @@ LITERALS = [
     "[{'Comments': 'a'}, '']",
     "[[{'Comments': 'a'}]]",
     "{'Comments': 'lone'}",
+    "({'Comments': 'in a tuple', 'Further': []},)",
     "[__import__('os')]",
     "None",
 ]

@@ -81,6 +81,20 @@ def test_a_refused_export_leaves_no_station_behind(spark, revisions_dir, output_
     assert sorted(refused.collect()) == [(2, 1), (3, 3)]
 
 
+def test_the_ledger_knows_export_files_by_name(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, stations=[station(1)])
+    for month in ("march", "april"):
+        lines = f"ID,latitude,longitude,city\n1,47,19,{month}\n,47,19,no id\n"
+        (tmp_path / f"{month}.csv").write_text(lines)
+    loading.merge_exports(spark, data_dir, output_dir, ["march.csv"])
+    ledger = loading.merge_exports(spark, data_dir, output_dir, ["april.csv", "march.csv"])
+    assert [(row.export_no, row.updated_count) for row in ledger.collect()] == [(1, 1), (2, 1)]
+    published = Store(spark, output_dir).snapshot()
+    assert published.read("stations").first().city == "april"
+    quarantine = published.read("quarantine").select("export_no", "line_no")
+    assert sorted(quarantine.collect()) == [(1, 2), (2, 2)]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_stopped_merge_resumes_to_the_same_table(spark, revisions_dir, output_dir, committed):
     store = Store(spark, output_dir)

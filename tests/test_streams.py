@@ -34,9 +34,9 @@ def test_stops_on_either_side_of_a_commit_lose_and_repeat_nothing(
         land(folder, name, *(rows[start::3] for start in range(3)))
     data_dir = write_tables(folder, **tables)
 
-    with stopped_at(lambda notes: notes.get("last_batch_no") == 0, committed=True):
+    with stopped_at(lambda notes: 0 in notes.get("last_batches", {}).values(), committed=True):
         job(spark, data_dir, output_dir)
-    with stopped_at(lambda notes: notes.get("last_batch_no") == 2):
+    with stopped_at(lambda notes: 2 in notes.get("last_batches", {}).values()):
         job(spark, data_dir, output_dir)
     assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
 
