@@ -134,7 +134,7 @@ standardized AS (
     LEFT JOIN county_aliases ON alias_name = coalesce(nullif(state_or_province, ''), 'Unknown')
 ), incomplete AS (
     FROM standardized WHERE own_county IS NULL OR own_city IS NULL OR own_postcode IS NULL
-), geocoded AS ({nearest_places("incomplete", "row_no", 5)}
+), geocoded AS MATERIALIZED ({nearest_places("incomplete", "row_no", 5)}
 ), resolved AS (
     SELECT s.*, coalesce(own_county, map_county) AS county, coalesce(own_city, g.city) AS city,
         coalesce(own_postcode, g.postal_code) AS postal_text

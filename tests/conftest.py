@@ -72,6 +72,14 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def too_large_to_broadcast(settings, monkeypatch):
+    """Have both Spark's size check and the library's own count find every table too large."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("chargelens.operators.joins.MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr("chargelens.sources.county_names.MAX_BROADCAST_ALIASES", 0)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -75,6 +75,7 @@ def test_reports_scan_only_what_they_need(spark, sample_dir, plan_of, name, colu
 @pytest.mark.parametrize(
     "name",
     [
+        "standardize_county",
         "constraint_violations",
         "reconcile_connectors",
         "price_outliers",
@@ -83,10 +84,8 @@ def test_reports_scan_only_what_they_need(spark, sample_dir, plan_of, name, colu
         "county_market_share",
     ],
 )
-def test_joins_between_growing_tables_force_no_broadcast(
-    spark, settings, sample_dir, plan_of, name
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_no_join_forces_a_broadcast(spark, sample_dir, plan_of, name):
     assert not re.search("Broadcast|Cartesian", plan_of(JOBS[name](spark, sample_dir)))
 
 

@@ -38,5 +38,13 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), sql_for(name), data_dir)
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize(
+    "name", ["load_stations", "upsert_stations", "resume_export_loads", "stream_upsert_stations"]
+)
+def test_shuffle_joins_give_the_same_rows(spark, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), sql_for(name), awkward_dir)
+
+
 def test_only_the_listed_jobs_lack_sql():
     assert {name for name in JOBS if sql_for(name) is None} == WITHOUT_SQL
