@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargelens.functions.geo import earth_centred, is_valid_position
+from chargelens.functions.geo import earth_centred, is_valid_position, z_order
 from chargelens.operators import point_search
 from chargelens.operators.point_search import Points
 from chargelens.schemas import DOUBLE, LONG
@@ -60,59 +60,19 @@ def nearest_neighbours(
     there. The result has the other columns of both tables, the great-circle ``distance_km`` and a
     ``nearness_rank`` from 1, equal distances going to the smaller ``target_id``.
     """
-    origins, targets = _searchable(origins, differing_in), _searchable(targets, differing_in)
-    search_columns = [name for name in _SEARCH_COLUMNS if name in targets.columns]
-
-    targets, measured = checkpoint_measuring(_contenders(targets, target_id, k))
+    origins = _in_map_order(_searchable(origins, differing_in), origin_id)
+    targets, measured = checkpoint_measuring(
+        _contenders(_searchable(targets, differing_in), target_id, k)
+    )
     tiles = min(1 << (measured["rows"] // TARGETS_PER_TILE).bit_length(), MAX_TILES)
-    landmarks = _landmarks(targets.select(search_columns), measured["rows"], tiles)
+    landmarks = _landmarks(targets, measured["rows"], tiles)
     tiled = targets.withColumn("_tile", _tile_column(landmarks, tiles))
-
     visits = checkpoint(_route(origins, tiled, landmarks, tiles, k, max_km))
-    demand = F.broadcast(
-        visits.groupBy("_tile").agg(F.ceil(F.count("*") / ORIGINS_PER_TASK).alias("_copies"))
-    )
-    visitors = (
-        visits.join(demand, "_tile")
-        .withColumn("_copy", F.pmod(F.xxhash64(origin_id), "_copies"))
-        .drop("_copies")
-    )
-    residents = (
-        tiled.join(demand, "_tile")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .drop("_copies")
-    )
-
-    origin_fields = [field for field in origins.schema if field.name not in search_columns]
-    target_fields = [field for field in targets.schema if field.name not in search_columns]
-
-    def search_tile(here: pa.Table, there: pa.Table) -> pa.Table:
-        there = there.sort_by(target_id)
-        matches = point_search.nearest(
-            Points.at(*here.select(search_columns)),
-            Points.at(*there.select(search_columns)),
-            k,
-            max_km,
-        )
-        return pa.table(
-            {
-                **{field.name: here[field.name].take(matches.origin) for field in origin_fields},
-                **{field.name: there[field.name].take(matches.target) for field in target_fields},
-                "distance_km": matches.distance_km,
-            }
-        )
+    answers = _search_tiles(*_share_out(visits, tiled, origin_id), target_id, k, max_km)
 
-    answers = (
-        visitors.groupBy("_tile", "_copy")
-        .cogroup(residents.groupBy("_tile", "_copy"))
-        .applyInArrow(
-            search_tile, T.StructType(origin_fields + target_fields).add("distance_km", DOUBLE)
-        )
-    )
     by_nearness = Window.partitionBy(origin_id).orderBy("distance_km", target_id)
-    return answers.withColumn("nearness_rank", F.row_number().over(by_nearness)).where(
-        F.col("nearness_rank") <= k
-    )
+    ranked = answers.withColumn("nearness_rank", F.row_number().over(by_nearness))
+    return ranked.where(F.col("nearness_rank") <= k)
 
 
 def _searchable(df: DataFrame, differing_in: str | None) -> DataFrame:
@@ -126,6 +86,20 @@ def _searchable(df: DataFrame, differing_in: str | None) -> DataFrame:
     return df.where(is_valid_position(latitude, longitude)).withColumns(search).drop(*consumed)
 
 
+def _search_columns(df: DataFrame) -> list[str]:
+    return [name for name in _SEARCH_COLUMNS if name in df.columns]
+
+
+def _in_map_order(origins: DataFrame, origin_id: str) -> DataFrame:
+    """Bring nearby origins into the same batches, so that a batch meets only a few landmarks."""
+    return (
+        origins.withColumn("_curve", z_order(F.col("_latitude"), F.col("_longitude")))
+        .repartitionByRange("_curve", origin_id)
+        .sortWithinPartitions("_curve")
+        .drop("_curve")
+    )
+
+
 def _contenders(targets: DataFrame, target_id: str, k: int) -> DataFrame:
     """Drop targets that lose every tie on their own spot, since no cut could divide a spot."""
 
@@ -140,10 +114,10 @@ def _contenders(targets: DataFrame, target_id: str, k: int) -> DataFrame:
     return lowest_ids(lowest_ids(targets, k, "_group"), 2 * k)
 
 
-def _landmarks(positions: DataFrame, rows: int, tiles: int) -> Points:
+def _landmarks(targets: DataFrame, rows: int, tiles: int) -> Points:
     wanted = tiles * LANDMARKS_PER_TILE
-    chosen = positions.sample(wanted / max(rows, wanted), seed=1).limit(2 * wanted)
-    return Points.at(*chosen.toArrow())
+    chosen = targets.sample(wanted / max(rows, wanted), seed=1).limit(2 * wanted)
+    return Points.at(*chosen.select(_search_columns(targets)).toArrow())
 
 
 def _tile_column(landmarks: Points, tiles: int) -> Column:
@@ -180,7 +154,7 @@ def _route(
     atlas = origins.sparkSession.sparkContext.broadcast(
         (tuple(landmarks), np.array([ranges[axis] for axis in "xyz"]), ranges.get("group"))
     )
-    search_columns = [name for name in _SEARCH_COLUMNS if name in origins.columns]
+    search_columns = _search_columns(origins)
 
     def route_origins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_points, boxes, groups = atlas.value
@@ -194,3 +168,42 @@ def _route(
             yield batch.take(rows).append_column("_tile", pa.array(tile))
 
     return origins.mapInArrow(route_origins, T.StructType([*origins.schema]).add("_tile", LONG))
+
+
+def _share_out(visits: DataFrame, tiled: DataFrame, origin_id: str) -> tuple[DataFrame, DataFrame]:
+    """Copy each tile as often as its visits call for, and deal the visits out among the copies."""
+    copies = F.broadcast(
+        visits.groupBy("_tile").agg(F.ceil(F.count("*") / ORIGINS_PER_TASK).alias("_copies"))
+    )
+    one_copy = F.pmod(F.xxhash64(origin_id), "_copies")
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    return (
+        visits.join(copies, "_tile").withColumn("_copy", one_copy).drop("_copies"),
+        tiled.join(copies, "_tile").withColumn("_copy", every_copy).drop("_copies"),
+    )
+
+
+def _search_tiles(
+    origins: DataFrame, targets: DataFrame, target_id: str, k: int, max_km: float
+) -> DataFrame:
+    """Each origin's best matches within each tile it visits."""
+    search_columns = _search_columns(origins)
+    origin_fields, target_fields = (
+        list(df.drop("_tile", "_copy", *search_columns).schema) for df in (origins, targets)
+    )
+
+    def search_tile(here: pa.Table, there: pa.Table) -> pa.Table:
+        there = there.sort_by(target_id)
+        points = (Points.at(*table.select(search_columns)) for table in (here, there))
+        matches = point_search.nearest(*points, k, max_km)
+        return pa.table(
+            {
+                **{field.name: here[field.name].take(matches.origin) for field in origin_fields},
+                **{field.name: there[field.name].take(matches.target) for field in target_fields},
+                "distance_km": matches.distance_km,
+            }
+        )
+
+    answer = T.StructType(origin_fields + target_fields).add("distance_km", DOUBLE)
+    tiles = origins.groupBy("_tile", "_copy").cogroup(targets.groupBy("_tile", "_copy"))
+    return tiles.applyInArrow(search_tile, answer)

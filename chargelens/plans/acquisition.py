@@ -35,6 +35,9 @@ def acquire_stations(
 
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the nested documents of the poll feed to the core columns."""
+    """Flatten the nested documents of the poll feed to the core columns.
+
+    No value is changed and redeliveries stay, so this shows exactly what the registry sent.
+    """
     flat = documents.flatten_deliveries(read_table(spark, data_dir, "poi_feed"))
     return documents.count_connections(flat)

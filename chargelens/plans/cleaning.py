@@ -77,7 +77,11 @@ def clean_connections(
 
 
 def clean_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise counties, fill gaps from the nearest address and drop rows without a county."""
+    """Standardise counties, fill gaps from the nearest address and drop rows without a county.
+
+    Values that a row already has are never overwritten. The log says how many rows were dropped and
+    how many gaps remain.
+    """
     resolved = F.isnotnull("county")
     filled, counts = checkpoint_measuring(
         filled_rows(spark, data_dir).select(*_ROW, *geography.GEOGRAPHY_COLUMNS, "county_source"),
@@ -95,63 +99,97 @@ def clean_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each raw state or province to its standard county through the alias table."""
+    """Map each raw state or province to its standard county through the alias table.
+
+    Spellings must match exactly. Rows whose ``outcome`` is ``unlisted`` show which aliases to add.
+    """
     return standardized_rows(spark, data_dir).select(*_ROW, "state", "county", "outcome")
 
 
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw rows that need geocoding, by the field they lack."""
+    """Count the raw rows that need geocoding, by the field they lack.
+
+    This tells, before cleaning runs, how much of the result will rest on the gazetteer.
+    """
     return geography.geocode_backlog(standardized_rows(spark, data_dir))
 
 
 def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each gazetteer address to county, city and postcode."""
+    """Reduce each gazetteer address to county, city and postcode.
+
+    Gazetteers keep these under varying keys and add endings such as ``megye`` to counties.
+    """
     return extract_addresses(read_table(spark, data_dir, "gazetteer"))
 
 
 def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the nearest address for every raw row that lacks a county, city or postcode."""
+    """Find the nearest address for every raw row that lacks a county, city or postcode.
+
+    A row with no place within 5 km stays, without an address. The distance shows how far a filled-
+    in value can be trusted.
+    """
     geocoder = read_geocoder(spark, data_dir)
     return geography.reverse_geocode(standardized_rows(spark, data_dir), geocoder)
 
 
 def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give raw postcodes, point counts and timestamps their types without failing on junk."""
+    """Give raw postcodes, point counts and timestamps their types without failing on junk.
+
+    Unreadable values such as ``H-1234`` or 2.5 points become null; no row is dropped.
+    """
     return cleaning.convert_types(core_rows(spark, data_dir)).select(
         *_ROW, "postal_code", "num_charging_points", "creation_date", "last_verified_date"
     )
 
 
 def classify_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag free, restricted and unspecified tariffs, and note fees and special pricing."""
+    """Flag free, restricted and unspecified tariffs, and note fees and special pricing.
+
+    At most one flag is set. Only tariffs without a flag go on to be searched for prices.
+    """
     flags = ("is_free", "is_inaccessible", "is_paid_unspecified")
     parsed = cleaning.parse_tariffs(core_rows(spark, data_dir))
     return parsed.select("row_no", "original_text", *flags, "additional_fees", "notes")
 
 
 def parse_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract AC, DC and per-minute prices from the tariff texts."""
+    """Extract AC, DC and per-minute prices from the tariff texts.
+
+    A per-kWh price without an ``AC:`` or ``DC:`` label is taken to be the AC price.
+    """
     return cleaning.parse_tariffs(core_rows(spark, data_dir)).select(*_ROW, *PRICE_COLUMNS.values())
 
 
 def false_free_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tariffs read as free only because a price ends in zero, and recover their prices."""
+    """Find tariffs read as free only because a price ends in zero, and recover their prices.
+
+    These are the rows whose tariff columns change when cleaning runs with ``strict``.
+    """
     return cleaning.false_free_tariffs(core_rows(spark, data_dir))
 
 
 def normalize_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise operator names and derive which cars a Tesla site accepts."""
+    """Standardise operator names and derive which cars a Tesla site accepts.
+
+    Country tags and dots are removed, so that one company is not counted as several.
+    """
     named = cleaning.normalize_operators(core_rows(spark, data_dir))
     return named.select(*_ROW, "operator", "tesla_type")
 
 
 def operator_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest new operator aliases by matching rare spellings to commoner, similar names."""
+    """Suggest new operator aliases by matching rare spellings to commoner, similar names.
+
+    Similar means at most one character apart. Nothing is renamed; the list is for a person to vet.
+    """
     return spelling.operator_name_variants(normalize_operators(spark, data_dir))
 
 
 def station_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit connector decoding and give each decoded row a running number beside its id."""
+    """Audit connector decoding and give each decoded row a running number beside its id.
+
+    The number lets connector files that were keyed by a counter be matched to real station ids.
+    """
     lists = spread(core_rows(spark, data_dir).select(*_ROW, "connections"))
     return connectors.station_ordinal(lists)
 

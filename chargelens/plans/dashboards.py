@@ -9,12 +9,18 @@ from chargelens.sources.tables import read_table
 
 
 def classify_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every station its payment method, accessibility, availability and price category."""
+    """Give every station its payment method, accessibility, availability and price category.
+
+    These are the fields that the dashboards group and filter by.
+    """
     return dashboards.classify_stations(read_table(spark, data_dir, "stations"))
 
 
 def capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the stations and charging points added per year, each with its trend line."""
+    """Give the stations and charging points added per year, each with its trend line.
+
+    The slopes tell whether expansion is speeding up or slowing down.
+    """
     return dashboards.capacity_trend(read_table(spark, data_dir, "stations"))
 
 
@@ -24,17 +30,26 @@ def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the stations added per month and the running size of the network."""
+    """Give the stations added per month and the running size of the network.
+
+    Undated stations are counted before the first month, so the last total is the whole network.
+    """
     return dashboards.cumulative_growth(read_table(spark, data_dir, "stations"))
 
 
 def postal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the station count, centre and county of each postcode and city."""
+    """Give the station count, centre and county of each postcode and city.
+
+    Each row is one mark on the coverage map.
+    """
     return dashboards.postal_coverage(read_table(spark, data_dir, "stations"))
 
 
 def accessibility_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give total stations, mean accessibility and membership share, overall and per county."""
+    """Give total stations, mean accessibility and membership share, overall and per county.
+
+    A station scores 5 if free, 4 if open to non-members, 3 if it takes payment on site, else 2.
+    """
     return dashboards.accessibility_kpis(read_table(spark, data_dir, "stations"))
 
 
@@ -44,12 +59,18 @@ def payment_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count and mean position of stations in each class of opening hours."""
+    """Give the count and mean position of stations in each class of opening hours.
+
+    The class is read from the access comments: always open, time restricted or unknown.
+    """
     return dashboards.availability_centroids(read_table(spark, data_dir, "stations"))
 
 
 def accessibility_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the accessibility, hours and prices of each year's new stations per county."""
+    """Compare the accessibility, hours and prices of each year's new stations per county.
+
+    Beside each year's score stand the previous year's and that of the county's whole network.
+    """
     return dashboards.accessibility_over_time(read_table(spark, data_dir, "stations"))
 
 

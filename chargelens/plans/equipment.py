@@ -14,7 +14,10 @@ def connection_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connection_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of connectors by plug type, charging level and current type."""
+    """Give the share of connectors by plug type, charging level and current type.
+
+    Only the ten commonest plug types are listed, but shares are of all connectors.
+    """
     return equipment.connection_mix(read_table(spark, data_dir, "connectors"))
 
 
@@ -34,5 +37,8 @@ def station_connector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give counts, quantities and power in five charging-speed bands."""
+    """Give counts, quantities and power in five charging-speed bands.
+
+    Power that is missing, not positive or above 1000 kW is in no band.
+    """
     return equipment.power_band_summary(read_table(spark, data_dir, "connectors"))

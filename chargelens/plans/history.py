@@ -10,7 +10,10 @@ from chargelens.sources.tables import read_table, spread
 
 
 def station_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each station's versions, keeping the changes that a merge overwrites."""
+    """Publish each station's versions, keeping the changes that a merge overwrites.
+
+    A new version starts whenever the operator, status, size or tariff differs from the last poll.
+    """
     versions = history.station_history(read_table(spark, data_dir, "poi_feed"))
     with Store(spark, output_dir).transaction() as output:
         output.replace("station_history", versions)
@@ -18,12 +21,18 @@ def station_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def tariff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how often and how far each operator's AC prices moved in each month."""
+    """Track how often and how far each operator's AC prices moved in each month.
+
+    A move is a difference between two successive polls of a station that both state a price.
+    """
     return history.tariff_changes(spread(read_table(spark, data_dir, "poi_feed")))
 
 
 def operator_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the time-weighted operational share of each operator's stations."""
+    """Give the time-weighted operational share of each operator's stations.
+
+    Weighting by time keeps stations that are polled more often from counting for more.
+    """
     return history.operator_uptime(
         read_table(spark, data_dir, "poi_feed"), read_table(spark, data_dir, "stations")
     )

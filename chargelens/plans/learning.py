@@ -13,12 +13,18 @@ log = logging.getLogger(__name__)
 
 
 def service_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn twenty compact regions from where the working stations stand."""
+    """Learn twenty compact regions from where the working stations stand.
+
+    Unlike counties they follow the network, which suits planning maintenance and coverage.
+    """
     return regions.service_regions(read_table(spark, data_dir, "stations"))
 
 
 def estimate_ac_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the AC price of every paid station, and log the error on held-out stations."""
+    """Estimate the AC price of every paid station, and log the error on held-out stations.
+
+    This fills in stations whose tariff names no price. A fifth of the priced ones are held out.
+    """
     estimates = models.estimate_ac_prices(
         read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "connectors")
     )
@@ -30,7 +36,10 @@ def estimate_ac_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_out_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how likely each station is to be out of service, and log the held-out accuracy."""
+    """Score how likely each station is to be out of service, and log the held-out accuracy.
+
+    High scores show which stations to verify first. A fifth of those with a status are held out.
+    """
     scores = models.predict_out_of_service(
         read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "connectors")
     )

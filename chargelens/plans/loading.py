@@ -30,7 +30,10 @@ LOAD_TIME = datetime(2025, 4, 1)
 
 
 def prepare_load(spark: SparkSession, data_dir: str, exports: Sequence[str] = ()) -> DataFrame:
-    """Coerce export text to the loader's types and drop lines without an id or coordinates."""
+    """Coerce export text to the loader's types and drop lines without an id or coordinates.
+
+    Nothing is rounded or stored, so this shows how the loader reads an export.
+    """
     lines, is_usable = spread(read_exports(spark, data_dir, exports)), loading.is_usable()
     coerced, counts = checkpoint_measuring(loading.coerce_lines(lines), kept=F.count_if(is_usable))
     log.info("Read %(rows)d export lines and kept %(kept)d", counts)
@@ -40,7 +43,10 @@ def prepare_load(spark: SparkSession, data_dir: str, exports: Sequence[str] = ()
 def constraint_violations(
     spark: SparkSession, data_dir: str, exports: Sequence[str] = ()
 ) -> DataFrame:
-    """List the export lines that the station table's constraints would refuse, and why."""
+    """List the export lines that the station table's constraints would refuse, and why.
+
+    A dry run for an export: values missing, ids repeated, text too long or numbers too large.
+    """
     lines = read_exports(spark, data_dir, exports)
     return loading.constraint_violations(loading.check_exports(lines))
 

@@ -9,22 +9,34 @@ from chargelens.sources.tables import read_table
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stations by operational status, with labels and shares."""
+    """Count stations by operational status, with labels and shares.
+
+    Stations of unknown status form a group of their own, so the shares add up to 100.
+    """
     return market.status_counts(read_table(spark, data_dir, "stations"))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five cities with the most stations."""
+    """Rank the five cities with the most stations.
+
+    Names are compared exactly, and stations without a city compete as one group.
+    """
     return market.top_cities(read_table(spark, data_dir, "stations"))
 
 
 def operator_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each operator's number of stations and share of the network."""
+    """Give each operator's number of stations and share of the network.
+
+    Stations without an operator count in the total, so the shares can add up to less than 100.
+    """
     return market.operator_share(read_table(spark, data_dir, "stations"))
 
 
 def monthly_additions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stations added in each month."""
+    """Count the stations added in each month.
+
+    Undated stations and months without additions are left out.
+    """
     return market.monthly_additions(read_table(spark, data_dir, "stations"))
 
 
@@ -34,10 +46,16 @@ def points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each county's number of stations and per-mille share of the network."""
+    """Give each county's number of stations and per-mille share of the network.
+
+    No area is involved; ``underserved_counties`` relates the stations to each county's size.
+    """
     return market.county_density(read_table(spark, data_dir, "stations"))
 
 
 def county_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure market concentration and name the leading operator in each county."""
+    """Measure market concentration and name the leading operator in each county.
+
+    Only working stations count. The index runs up to 10,000, which is a monopoly.
+    """
     return market.county_market_share(read_table(spark, data_dir, "stations"))

@@ -18,22 +18,34 @@ def operator_avg_ac_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pricing_model_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare pricing models across major cities, towns and rural places."""
+    """Compare pricing models across major cities, towns and rural places.
+
+    A working station charges per kWh, per minute, both ways or not at all; DC prices play no part.
+    """
     return pricing.pricing_model_mix(read_table(spark, data_dir, "stations"))
 
 
 def operator_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark the pricing of every operator with at least five working stations."""
+    """Benchmark the pricing of every operator with at least five working stations.
+
+    It shows how often each way of charging is used, the mean AC price, and how much that varies.
+    """
     return pricing.operator_strategy(read_table(spark, data_dir, "stations"))
 
 
 def city_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate price competition in each city from its operators and its AC price spread."""
+    """Rate price competition in each city from its operators and its AC price spread.
+
+    A city needs three working stations with an AC price to be rated.
+    """
     return pricing.city_competition(read_table(spark, data_dir, "stations"))
 
 
 def price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, range, mean and median of AC, DC and per-minute prices."""
+    """Give the count, range, mean and median of AC, DC and per-minute prices.
+
+    Medians are exact, and given for the per-kWh prices only.
+    """
     return pricing.price_stats(read_table(spark, data_dir, "stations"))
 
 
@@ -43,12 +55,18 @@ def priced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag prices that are far out of line with the same operator's other prices."""
+    """Flag prices that are far out of line with the same operator's other prices.
+
+    Far means over 1.5 interquartile ranges beyond a quartile, which often marks a misread tariff.
+    """
     return pricing.price_outliers(read_table(spark, data_dir, "stations"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate budget, typical and premium price levels for each county."""
+    """Estimate budget, typical and premium price levels for each county.
+
+    Each estimate is a price that occurs, its rank being within 0.1% of the wanted one.
+    """
     return pricing.approx_price_quantiles(read_table(spark, data_dir, "stations"))
 
 
@@ -61,7 +79,10 @@ def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_by_power_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark operators' prices among stations of like charging speed."""
+    """Benchmark operators' prices among stations of like charging speed.
+
+    Fast charging costs more, so plain averages would flatter operators of slow chargers.
+    """
     return pricing.price_by_power_band(
         read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "connectors")
     )

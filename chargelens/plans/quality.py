@@ -53,28 +53,43 @@ def validate_cleaning(
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows left after each cleaning stage."""
+    """Count the rows left after each cleaning stage.
+
+    A sudden fall after geography points to new county spellings or a gap in the gazetteer.
+    """
     return validation.stage_counts(validation.cleaning_summary(_cleaned_rows(spark, data_dir)))
 
 
 def cleaning_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how complete coordinates, prices, operators and connectors are after cleaning."""
+    """Show how complete coordinates, prices, operators and connectors are after cleaning.
+
+    Each count comes with its base; prices, for instance, are a share of the paid stations only.
+    """
     return validation.completeness(validation.cleaning_summary(_cleaned_rows(spark, data_dir)))
 
 
 def operator_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cleaned stations per standard operator name, with percentages."""
+    """Count the cleaned stations per standard operator name, with percentages.
+
+    A growing share of ``Unknown`` means that the operator reports are losing their footing.
+    """
     kept = geography.drop_unresolved(filled_rows(spark, data_dir))
     return validation.operator_completeness(normalize_operators(kept))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the type, missing values and total of every raw column."""
+    """Show the type, missing values and total of every raw column.
+
+    Empty text and NaN count as missing. Run it first on an input from a new source.
+    """
     return profiling.profile_columns(read_table(spark, data_dir, "poi_raw"))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all raw states, tariff texts and operator titles with their frequencies."""
+    """List all raw states, tariff texts and operator titles with their frequencies.
+
+    The commonest values that the cleaning rules get wrong are the ones worth a new rule.
+    """
     return profiling.value_counts(read_table(spark, data_dir, "poi_raw"), RULE_COLUMNS)
 
 
@@ -84,19 +99,28 @@ def distinct_values(spark: SparkSession, data_dir: str, column: str = "usage_cos
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct stations, towns, postcodes, tariffs and operators in the feed."""
+    """Estimate the distinct stations, towns, postcodes, tariffs and operators in the feed.
+
+    Sketches give monthly and overall figures from one scan, typically within half a percent.
+    """
     fields = {name: F.col(path) for name, path in FEED_FIELDS.items()}
     feed = read_table(spark, data_dir, "poi_feed")
     return profiling.approx_distinct_profile(feed, fields, F.col("fetched_at"))
 
 
 def data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List loaded stations with missing or inconsistent data, each with its first issue."""
+    """List loaded stations with missing or inconsistent data, each with its first issue.
+
+    A paid station without an AC price counts as lacking a price even if it has a DC price.
+    """
     return market.data_issues(read_table(spark, data_dir, "stations"))
 
 
 def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit stations against the gazetteer for impossible positions and wrong counties."""
+    """Audit stations against the gazetteer for impossible positions and wrong counties.
+
+    This catches swapped or zeroed coordinates, which the loader accepts.
+    """
     return geography.misplaced_stations(
         spread(read_table(spark, data_dir, "stations")),
         read_county_aliases(spark, data_dir),
@@ -105,7 +129,10 @@ def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-check stations and connectors for orphans and contradicting counts or statuses."""
+    """Cross-check stations and connectors for orphans and contradicting counts or statuses.
+
+    A station appears once for each way in which the two tables disagree about it.
+    """
     return equipment.reconcile_connectors(
         read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "connectors")
     )

@@ -23,7 +23,10 @@ def nearest_stations(
 
 
 def nearest_stations_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten nearest working stations within 50 km of every user location."""
+    """Find the ten nearest working stations within 50 km of every user location.
+
+    Distances are along the ground. A location with no station in reach gives no row.
+    """
     return proximity.nearest_stations_per_user(
         read_table(spark, data_dir, "user_locations"), read_table(spark, data_dir, "stations")
     )
@@ -37,44 +40,69 @@ def projected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outline the area that each city's working stations cover, as a convex hull."""
+    """Outline the area that each city's working stations cover, as a convex hull.
+
+    The outline is well-known text, which mapping tools read directly.
+    """
     return hulls.city_coverage(read_table(spark, data_dir, "stations"))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the areas that lie more than 50 km from any working station."""
+    """Find the areas that lie more than 50 km from any working station.
+
+    The country is checked on a grid of 0.05 degrees, and each gap names its nearest station.
+    """
     return proximity.coverage_gaps(read_table(spark, data_dir, "stations"))
 
 
 def station_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the stations per map tile at three zoom levels."""
+    """Total the stations per map tile at three zoom levels.
+
+    A web map can draw these totals where there are too many stations to draw one by one.
+    """
     return proximity.station_map_tiles(read_table(spark, data_dir, "stations"))
 
 
 def local_price_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each station's AC price with those of its five nearest competitors."""
+    """Compare each station's AC price with those of its five nearest competitors.
+
+    Competitors are other operators' working, paid stations within 10 km.
+    """
     return proximity.local_price_benchmark(read_table(spark, data_dir, "stations"))
 
 
 def duplicate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the listings that describe one physical site, and pick the one to keep."""
+    """Group the listings that describe one physical site, and pick the one to keep.
+
+    One operator's stations form a site if steps of at most 30 m lead from one to the next. Left
+    unmerged, they inflate every station count.
+    """
     return sites.duplicate_sites(read_table(spark, data_dir, "stations"))
 
 
 def underserved_counties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank counties by working stations and installed power per area."""
+    """Rank counties by working stations and installed power per area.
+
+    Rank 1 is the thinnest network. Counties without any station are included.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("counties", "stations", "connectors"))
     return planning.underserved_counties(*tables)
 
 
 def charging_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many 50 km legs between fast chargers lead from the capital to each area."""
+    """Find how many 50 km legs between fast chargers lead from the capital to each area.
+
+    Areas are cells of 0.05 degrees. Those without a number are cut off for a car of that range.
+    """
     return planning.charging_hops(
         read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "connectors")
     )
 
 
 def expansion_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose twenty places for new stations that reach the most users who have none nearby."""
+    """Propose twenty places for new stations that reach the most users who have none nearby.
+
+    Nearby means within 5 km. Each pick counts only users whom the earlier picks leave unserved.
+    """
     names = ("user_locations", "stations", "gazetteer")
     return planning.expansion_sites(*(read_table(spark, data_dir, name) for name in names))

@@ -27,7 +27,10 @@ _POLL_FIELDS = ("delivery_id", "fetched_at", "station_id", "status_type")
 def stream_landed_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Ingest landed responses into the raw table and return the daily intake figures."""
+    """Ingest landed responses into the raw table and return the daily intake figures.
+
+    Publishes ``raw_stations``, ``bad_responses`` and ``daily_intake``.
+    """
     store = Store(spark, output_dir)
     path = table_path(data_dir, "poi_responses")
     landed = stream_table(store, responses.RAW_STATIONS, path, RESPONSES, batches)
@@ -38,7 +41,10 @@ def stream_landed_responses(
 def stream_latest_stations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the current state of every polled station, despite late and repeated deliveries."""
+    """Keep the current state of every polled station, despite late and repeated deliveries.
+
+    Publishes ``latest_stations``. All of a row's values come from the station's newest poll.
+    """
     store = Store(spark, output_dir)
     shown = ("address_info.town", "operator_info", "usage_cost", "number_of_points", "connections")
     feed = _feed(store, stations.LATEST_STATIONS, data_dir, batches, *shown)
@@ -53,7 +59,11 @@ def stream_upsert_stations(
     batches: int = BATCHES,
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """Clean polled documents and merge them into a copy of the station table."""
+    """Clean polled documents and merge them into a copy of the station table.
+
+    Publishes ``stations``, and ``rejected_deliveries`` for polls that lack a county or do not fit
+    it.
+    """
     store = Store(spark, output_dir)
     stations.seed_stations(store, read_table(spark, data_dir, "stations"))
     stations.merge_deliveries(
@@ -71,7 +81,10 @@ def stream_upsert_stations(
 def stream_daily_county_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep daily operational figures per county from the poll feed."""
+    """Keep daily operational figures per county from the poll feed.
+
+    Publishes ``daily_county_status``. A late poll still counts for the day on which it was taken.
+    """
     store = Store(spark, output_dir)
     state = "address_info.state_or_province"
     feed = _feed(store, county_status.DAILY_STATUS, data_dir, batches, state)
@@ -83,7 +96,10 @@ def stream_daily_county_status(
 def stream_outages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Detect when each station went out of service and when it came back."""
+    """Detect when each station went out of service and when it came back.
+
+    Publishes ``outages``. A late poll can split, extend or close one that was already there.
+    """
     store = Store(spark, output_dir)
     feed = _feed(store, outages.OUTAGES, data_dir, batches)
     outages.track_outages(feed, store).awaitTermination()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chargelens.operators.history import outages, status_polls
 from chargelens.operators.joins import broadcast_if_few
 from chargelens.schemas import TIMESTAMP
+from chargelens.session import side_by_side
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 from chargelens.sources.store import Store, Transaction
 from chargelens.streaming.counting import fetch_date
@@ -57,7 +60,8 @@ def _overtaken(
         .select(polls.columns)
         .distinct()
     )
-    return checkpoint(affected), checkpoint(overtaken)
+    writes = (partial(checkpoint, df) for df in (affected, overtaken))
+    return tuple(side_by_side(polls.sparkSession, writes))
 
 
 def _replay(affected: DataFrame, overtaken: DataFrame, polls: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from chargelens.cli import main
+from chargelens.plans.catalog import JOBS
 from chargelens.sources.tables import read_table
 from tests.builders import FIRST_POLL, write_tables
 
@@ -47,6 +49,11 @@ def test_each_job_reads_what_the_one_before_published(spark, tmp_path, capsys):
     assert "false" in run("compact", "--table", "stations")
 
 
+def test_every_job_is_described_for_its_users():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"**`{name}`**" not in guide] == []
+
+
 def test_a_missing_input_gives_a_message_and_a_failing_status(tmp_path, caplog):
     assert main(["top_cities", str(tmp_path)]) == 1
     assert "No input found" in caplog.text
