@@ -22,6 +22,11 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
     return F.round(quotient, digits).cast("double")
 
 
+def round_half_even(value: Column, digits: int) -> Column:
+    """Banker's rounding in which the noise of adding up doubles cannot tip an exact half."""
+    return F.bround(F.round(value, 9), digits)
+
+
 def hundredths(price: Column) -> Column:
     """A price as a whole number of hundredths, so that sums and comparisons are exact."""
     return F.rint(price.cast("double") * 100).try_cast("long")

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.arithmetic import histogram_quantile, percent, ratio, sum_or_zero
+from chargelens.functions.arithmetic import (
+    histogram_quantile,
+    percent,
+    ratio,
+    round_half_even,
+    sum_or_zero,
+)
 from chargelens.functions.categories import POWER_BANDS, power_band_label, power_band_no
 from chargelens.functions.coercion import nan_to_null
 from chargelens.operators.sequences import with_running_total
@@ -95,9 +101,9 @@ def connector_type_summary(connectors: DataFrame) -> DataFrame:
         .agg(
             F.count("connection_id").alias("connection_count"),
             sum_or_zero("quantity").alias("total_quantity"),
-            F.bround(F.avg(_power()), 2).alias("mean_power_kw"),
-            F.bround(F.max(_power()), 2).alias("max_power_kw"),
-            F.bround(F.min(_power()), 2).alias("min_power_kw"),
+            round_half_even(F.avg(_power()), 2).alias("mean_power_kw"),
+            round_half_even(F.max(_power()), 2).alias("max_power_kw"),
+            round_half_even(F.min(_power()), 2).alias("min_power_kw"),
             F.count_if("is_operational").alias("operational_count"),
         )
     )
@@ -141,8 +147,8 @@ def power_band_summary(connectors: DataFrame) -> DataFrame:
             power_band_label(F.col("band_no")).alias("power_category"),
             F.count("connection_id").alias("connection_count"),
             sum_or_zero("quantity").alias("total_quantity"),
-            F.bround(F.avg("power_kw"), 2).alias("mean_power_kw"),
-            F.bround(F.max("power_kw"), 2).alias("max_power_kw"),
+            round_half_even(F.avg("power_kw"), 2).alias("mean_power_kw"),
+            round_half_even(F.max("power_kw"), 2).alias("max_power_kw"),
             F.count_if("is_fast_charge_capable").alias("fast_charge_count"),
         )
     )

@@ -122,6 +122,7 @@ def _join_pieces(pieces: DataFrame, slicing: _Slicing) -> DataFrame:
             F.min(F.when(starts, F.struct(*slicing.order))).alias("_first_start"),
         )
     )
+    # A slice's last run goes on through all later rows that come before the key's next start.
     in_key = Window.partitionBy(*keys)
     earlier = in_key.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     later = in_key.orderBy(F.desc(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,11 @@ from chargelens.plans.common_sql import POWER_BANDS
 
 _CONNECTORS = "(SELECT *, if(isnan(power_kw), NULL, power_kw) AS kw FROM connectors)"
 
+
+def _to_even(value: str) -> str:
+    return f"round_even({value}::DECIMAL(38, 9) * 100, 0) / 100"
+
+
 CONNECTION_OVERVIEW = """
 SELECT count(*) AS connection_count, count(DISTINCT station_id) AS station_count,
     connection_count / nullif(station_count, 0) AS connections_per_station,
@@ -39,8 +44,8 @@ FROM {_CONNECTORS}
 
 CONNECTOR_TYPE_SUMMARY = f"""
 SELECT connection_type_title, level_title, count(connection_id) AS connection_count,
-    coalesce(sum(quantity), 0)::BIGINT AS total_quantity, round_even(avg(kw), 2) AS mean_power_kw,
-    round_even(max(kw), 2) AS max_power_kw, round_even(min(kw), 2) AS min_power_kw,
+    coalesce(sum(quantity), 0)::BIGINT AS total_quantity, {_to_even("avg(kw)")} AS mean_power_kw,
+    {_to_even("max(kw)")} AS max_power_kw, {_to_even("min(kw)")} AS min_power_kw,
     count(*) FILTER (is_operational) AS operational_count
 FROM {_CONNECTORS} WHERE connection_type_title IS NOT NULL AND level_title IS NOT NULL
 GROUP BY connection_type_title, level_title
@@ -63,8 +68,8 @@ FROM {_CONNECTORS} JOIN titles USING (station_id) GROUP BY station_id, listed
 
 POWER_BAND_SUMMARY = f"""
 SELECT band_no, power_category, count(connection_id) AS connection_count,
-    coalesce(sum(quantity), 0)::BIGINT AS total_quantity, round_even(avg(kw), 2) AS mean_power_kw,
-    round_even(max(kw), 2) AS max_power_kw,
+    coalesce(sum(quantity), 0)::BIGINT AS total_quantity, {_to_even("avg(kw)")} AS mean_power_kw,
+    {_to_even("max(kw)")} AS max_power_kw,
     count(*) FILTER (is_fast_charge_capable) AS fast_charge_count
 FROM {POWER_BANDS} LEFT JOIN {_CONNECTORS} ON kw > above AND kw <= up_to
 GROUP BY band_no, power_category

@@ -10,7 +10,7 @@ import pytest
 
 from chargelens.functions import categories, coercion, geo
 from chargelens.functions.addresses import COUNTY_FIELDS, address_county
-from chargelens.functions.arithmetic import rounded_ratio
+from chargelens.functions.arithmetic import round_half_even, rounded_ratio
 from chargelens.functions.operator_names import operator_name, tesla_type
 from chargelens.schemas import INT, LONG, PRICE
 from tests.builders import evaluate
@@ -101,6 +101,11 @@ def test_ratios_round_exact_halves_away_from_zero(check):
     check(lambda part, whole: rounded_ratio(part, whole, 2), cases)
 
 
+def test_halves_go_to_even_from_either_side(check):
+    noisy = {math.nextafter(289.225, toward): 289.22 for toward in (0, math.inf)}
+    check(lambda value: round_half_even(value, 2), noisy | {2.675: 2.68, math.inf: math.inf})
+
+
 def test_power_bands_include_their_upper_edge(check):
     bands = {7.0: 1, 7.4: 2, 22.0: 2, 50.0: 3, 150.0: 4, 1000.0: 5}
     check(categories.power_band_no, bands | dict.fromkeys((None, 0.0, 1000.5, math.nan)))
