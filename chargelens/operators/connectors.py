@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +37,17 @@ def decode_connections(df: DataFrame, fields: T.StructType = CONNECTOR_DOCUMENT)
     return decoded.withColumn("decode_status", status.otherwise("missing"))
 
 
-def explode_connections(decoded: DataFrame, row_key: Sequence[str] = ("row_no",)) -> DataFrame:
+def explode_connections(
+    decoded: DataFrame,
+    row_key: Sequence[str] = ("row_no",),
+    paths: Mapping[str, str] = CONNECTOR_PATHS,
+) -> DataFrame:
     """One row per connector, under its station's real id; ``pos`` is its place in the list."""
     # An inner explode would make Spark test the list for emptiness first and so decode it twice.
     listed = decoded.select(
         *row_key, "station_id", F.posexplode_outer("connectors").alias("pos", "connector")
     ).where(F.isnotnull("pos"))
-    fields = [F.col(f"connector.{path}").alias(name) for name, path in CONNECTOR_PATHS.items()]
+    fields = [F.col(f"connector.{path}").alias(name) for name, path in paths.items()]
     return listed.select(*row_key, "pos", "station_id", *fields)
 
 

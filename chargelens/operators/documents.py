@@ -71,5 +71,6 @@ def flatten_deliveries(feed: DataFrame) -> DataFrame:
 
 def count_connections(df: DataFrame) -> DataFrame:
     """Replace the ``connections`` list, if there is one, by its length ``connection_count``."""
-    length = F.array_size("connections").alias("connection_count")
+    # Counting one field's values spares the scan all the others.
+    length = F.array_size("connections.id").alias("connection_count")
     return df.select([length if name == "connections" else name for name in df.columns])

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from chargelens.functions.arithmetic import percent, ratio, sum_or_zero
 from chargelens.functions.operator_names import UNKNOWN_OPERATOR
 from chargelens.functions.text import any_of
-from chargelens.operators.equipment import connection_mix, power_stats
+from chargelens.operators.equipment import MIX_DIMENSIONS, connection_mix, power_stats
 from chargelens.operators.shares import with_share
-from chargelens.schemas import PRICE_COLUMNS
+from chargelens.schemas import CONNECTOR_PATHS, PRICE_COLUMNS
+
+# The only fields of a connector that the report looks at, and that therefore need decoding.
+VALIDATED_PATHS = {
+    name: CONNECTOR_PATHS[name] for name in (*MIX_DIMENSIONS.values(), "is_operational", "power_kw")
+}
 
 # Weights of the parts of the quality score.
 QUALITY_WEIGHTS = {"coordinates": 0.2, "prices": 0.3, "operators": 0.2, "connectors": 0.3}

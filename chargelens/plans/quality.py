@@ -9,7 +9,7 @@ from chargelens.operators import equipment, geography, market, profiling, valida
 from chargelens.operators.cleaning import normalize_operators, parse_tariffs
 from chargelens.operators.connectors import decode_connections, explode_connections
 from chargelens.plans.inputs import filled_rows, read_geocoder
-from chargelens.schemas import PRICE_COLUMNS
+from chargelens.schemas import CONNECTOR_DOCUMENT, PRICE_COLUMNS, pruned
 from chargelens.sources.county_names import read_county_aliases
 from chargelens.sources.registry_files import RAW_TABLE
 from chargelens.sources.scratch import checkpoint, materialize
@@ -40,12 +40,13 @@ def validate_cleaning(
     rows = materialize(_cleaned_rows(spark, data_dir, source), "validated-rows")
     summary = checkpoint(validation.cleaning_summary(rows))
     kept = geography.drop_unresolved(rows)
+    connectors = explode_connections(kept, [], validation.VALIDATED_PATHS)
     sections = {
         "summary": summary,
         "stage_counts": validation.stage_counts(summary),
         "completeness": validation.completeness(summary),
         "operators": validation.operator_completeness(kept),
-        **validation.connection_validation(explode_connections(kept, [])),
+        **validation.connection_validation(connectors),
     }
     with Store(spark, output_dir).transaction() as output:
         output.replace_all(sections)
@@ -141,7 +142,8 @@ def reconcile_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned_rows(spark: SparkSession, data_dir: str, source: str = RAW_TABLE) -> DataFrame:
     """Every raw row, kept or not, in those cleaned columns that validation looks at."""
     filled = filled_rows(spark, data_dir, source)
-    rows = decode_connections(normalize_operators(parse_tariffs(filled)))
+    fields = pruned(CONNECTOR_DOCUMENT, validation.VALIDATED_PATHS.values())
+    rows = decode_connections(normalize_operators(parse_tariffs(filled)), fields)
     return rows.select(
         "station_id",
         "latitude",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from chargelens.errors import expecting_input
+from chargelens.errors import MissingInputError, expecting_input
 from chargelens.sources.filesystem import Folder
 from chargelens.sources.store import Store
 
@@ -37,6 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in published:
         return published.read(name)
     path = table_path(data_dir, name)
+    if not Folder(spark, str(data_dir)).exists(name + _SUFFIX):
+        raise MissingInputError(f"No input found at {path}")
     with expecting_input(path):
         return spark.read.parquet(path)
 

@@ -170,7 +170,7 @@ class _Draw(Random):
         fields = {
             "ID": raw["id"],
             "AddressInfo": self.maybe(address),
-            "Connections": self.maybe(self.connector_list()),
+            "Connections": self.maybe([*map(self.maybe, self.connector_list())]),
             "NumberOfPoints": self.choice(COUNTS),
             "StatusType": {"IsOperational": self.maybe(True)},
             "UsageCost": raw["usage_cost"],

@@ -46,6 +46,11 @@ def test_row_level_steps_need_neither_a_shuffle_nor_python(spark, sample_dir, pl
     assert not SHUFFLE.search(plan) and not PYTHON.search(plan)
 
 
+def test_counting_connectors_reads_only_their_ids(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["flatten_documents"](spark, sample_dir))
+    assert "connections:array<struct<id:bigint>>" in plan
+
+
 def test_cleaning_is_one_pass_with_one_search_of_the_gazetteer(spark, sample_dir, plan_of):
     raw, aliases = (read_table(spark, sample_dir, name) for name in ("poi_raw", "county_aliases"))
     plan = plan_of(cleaning.clean_stations(raw, aliases, read_geocoder(spark, sample_dir)))

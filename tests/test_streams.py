@@ -9,7 +9,7 @@ import pytest
 from chargelens.plans import streams, streams_sql
 from chargelens.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.builders import FIRST_POLL, delivery, land, station, write_tables
+from tests.builders import FIRST_POLL, delivery, frame, land, station, write_tables
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_at
 
@@ -89,7 +89,9 @@ def test_rejected_deliveries_are_kept_with_their_reasons(spark, tmp_path, output
     addresses = [sound, sound | {"state_or_province": None}, sound | {"town": "x" * 101}]
     feed = [delivery(n, 1, n, None, address_info=address) for n, address in enumerate(addresses)]
     land(tmp_path, "poi_feed", feed)
-    data_dir = write_tables(tmp_path, stations=[station(1, notes="kept")], gazetteer=[])
+    data_dir = write_tables(tmp_path, stations=[], gazetteer=[])
+    with Store(spark, output_dir).transaction() as earlier_load:
+        earlier_load.replace("stations", frame(spark, "stations", [station(1, notes="kept")]))
     streams.stream_upsert_stations(spark, data_dir, output_dir)
 
     published = Store(spark, output_dir).snapshot()
