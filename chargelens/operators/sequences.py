@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelens.schemas import record
+from chargelens.session import shuffle_partitions
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 
 MIN_SLICE_ROWS = 500
@@ -166,7 +167,7 @@ class _Slicing:
 
     def _choose_cuts(self, rows: int) -> tuple[str, int, list[int]]:
         """The cut rows in order (as JSON, to be embedded in a plan), their number and keys."""
-        partitions = int(self.df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self.df.sparkSession)
         slices = min(rows // MIN_SLICE_ROWS, partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES)
         if slices < 2:
             return "[]", 0, []

@@ -1,8 +1,8 @@
 """Listings that describe one physical site: chains of one operator's stations a few metres apart.
 
-Stations are never compared pair by pair. Space is divided into cubes so small that an operator's
-stations in one cube are all linked, however many they are. What remains is to decide which
-neighbouring cubes are linked, and to find the connected groups of cubes.
+A crowd of stations is never compared pair by pair. Space is divided into cubes so small that an
+operator's stations in one cube are all linked, however many they are. What remains is to decide
+which neighbouring cubes are linked, and to find the connected groups of cubes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.geo import chord_km, earth_centred, is_valid_position, squared_length
 from chargelens.operators.components import connected_components
+from chargelens.session import shuffle_partitions
 from chargelens.sources.scratch import checkpoint, materialize, materialize_measuring
 
 # Coordinates are measured in cube edges. The link distance just exceeds a cube's diagonal.
@@ -104,6 +105,8 @@ def _divided(pairs: DataFrame, points: DataFrame, level: int) -> DataFrame:
         .select("place.parent", F.struct("place.cube", "extent").alias("part")),
         "cube-parts",
     )
+    # A crowded area's pairs lie together, and are about to multiply.
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession))
     for side in _SIDES:
         pairs = (
             pairs.join(parts, F.col(side)["cube"] == F.col("parent"), "left")
