@@ -53,7 +53,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return rows.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``PORTION_BYTES`` of a string column; a longer value stays whole."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -80,6 +80,24 @@ def whole_groups(
         yield held
 
 
+def map_portions(
+    rows: DataFrame,
+    column: str,
+    work: Callable[[pa.RecordBatch, pa.Array], Sequence[pa.Array]],
+    schema: T.StructType,
+) -> DataFrame:
+    """The columns that ``work`` makes of each portion of rows and its texts, null read as empty."""
+    place = [name.lower() for name in rows.columns].index(column)
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, place):
+            columns = work(portion, portion[place].fill_null(""))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    # ``mapInArrow`` takes a dot in a name for a nested field, so columns go in by number.
+    return rows.toDF(*map(str, range(len(rows.columns)))).mapInArrow(compute, schema)
+
+
 def map_texts(
     rows: DataFrame,
     column: str,
@@ -94,14 +112,10 @@ def map_texts(
     new_fields = T.StructType.fromDDL(added).fields
     new_types = [to_arrow_type(field.dataType) for field in new_fields]
     dropped = {field.name for field in new_fields} | (set() if keep_input else {column})
-    carried = [field for field in rows.schema if field.name.lower() not in dropped]
-    schema = T.StructType([*carried, *new_fields])
+    carried = [place for place, name in enumerate(rows.columns) if name.lower() not in dropped]
 
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, column):
-            computed = kernel(portion[column].fill_null(""))
-            arrays = [portion[field.name] for field in carried]
-            arrays += [pa.array(values, kind) for values, kind in zip(computed, new_types)]
-            yield pa.RecordBatch.from_arrays(arrays, schema.names)
+    def extend(portion: pa.RecordBatch, texts: pa.Array) -> list[pa.Array]:
+        return [*portion.select(carried).columns, *map(pa.array, kernel(texts), new_types)]
 
-    return rows.mapInArrow(compute, schema)
+    schema = T.StructType([*(rows.schema[place] for place in carried), *new_fields])
+    return map_portions(rows, column, extend, schema)

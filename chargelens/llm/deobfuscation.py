@@ -98,16 +98,20 @@ def smooth(counts: np.ndarray) -> np.ndarray:
     return probabilities
 
 
-def readings(character: str, previous: str) -> list[tuple[str, float]]:
-    """What an observed character may stand for, possibly nothing, with the log-probability."""
-    letters = LOOK_ALIKES.get(character, "")
-    options = [(character, LITERAL_LOOK_ALIKE if letters else 0.0)]
-    options += [(letter, SUBSTITUTION) for letter in letters]
-    if character in SEPARATORS:
-        options.append(("", INSERTED_SEPARATOR))
-    elif set(letters or character) & set(LOOK_ALIKES.get(previous, previous)):
-        options.append(("", REPETITION))
-    return options
+def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
+    """For each character what it may stand for, possibly nothing, with the log-probabilities."""
+    repeatable = set()
+    for character in span:
+        letters = LOOK_ALIKES.get(character, "")
+        readings = [(character, LITERAL_LOOK_ALIKE if letters else 0.0)]
+        readings += [(letter, SUBSTITUTION) for letter in letters]
+        if character in SEPARATORS:
+            readings.append(("", INSERTED_SEPARATOR))
+        else:
+            if repeatable.intersection(letters or character):
+                readings.append(("", REPETITION))
+            repeatable = set(letters or character)
+        yield readings
 
 
 class Restorer:
@@ -145,9 +149,9 @@ class Restorer:
             return BOUNDARY if symbol == BOUNDARY else gram % CONTEXTS, log_probability(gram)
 
         paths = {BOUNDARY: (0.0, None)}
-        for character, previous in zip(span, " " + span):
+        for readings in lattice(span):
             extended = {}
-            for reading, channel in readings(character, previous):
+            for reading, channel in readings:
                 symbol = _symbol(reading) if reading else None
                 for context, (score, trail) in paths.items():
                     state, language = advance(context, symbol)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.llm.batches import map_texts, portions, split_words
+from chargelens.llm.batches import map_portions, map_texts, portions, split_words
 from chargelens.llm.deobfuscation import Restorer, count_ngrams
 from chargelens.llm.skew import broadcast_if_small
 from chargelens.sources.scratch import materialize_measuring
@@ -28,7 +28,7 @@ MIN_LIFT = 5
 MIN_TOXIC_TEXTS = 2
 
 # Penalties on the rates and on their squares, in units of one clean text that has the cue.
-SPARSITY, SHRINKAGE = 0.5, 0.2
+SPARSITY, SHRINKAGE = 0.1, 0.03
 ITERATIONS = 500
 
 
@@ -97,11 +97,10 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows whose score is below the threshold, with their columns unchanged."""
 
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, "text"):
-            yield portion.filter(model.probabilities(portion["text"].fill_null("")) < threshold)
+    def keep(portion: pa.RecordBatch, texts: pa.Array) -> list[pa.Array]:
+        return portion.filter(model.probabilities(texts) < threshold).columns
 
-    return documents.mapInArrow(keep, documents.schema)
+    return map_portions(documents, "text", keep, documents.schema)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
