@@ -73,7 +73,7 @@ def test_nearly_all_links_are_found_and_no_false_one(spark, planted, settings_):
 
 def test_the_audit_rebuilds_a_poor_index_or_refuses_it(spark, planted):
     given = frame(spark, planted[0][:1050], VECTORS)
-    poor = IndexSettings(overlap=1, shard_rows=100, min_recall=0.9)
+    poor = IndexSettings(overlap=1, shard_rows=50, min_recall=0.9)
     with pytest.raises(LowRecallError):
         embeddings.near_duplicate_groups(given, settings=replace(poor, attempts=1))
     assert embeddings.near_duplicate_groups(given, settings=poor).first().audited_recall >= 0.9

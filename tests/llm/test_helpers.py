@@ -26,7 +26,7 @@ def test_running_totals_of_every_length(spark):
 def test_spans_merge_when_they_overlap_nest_or_touch(spark):
     spans = [(0, 10), (2, 3), (5, 12), (12, 13), (14, 15), (20, 30), (20, 31)]
     (merged,) = evaluate(spark, merged_spans, [[{"start": a, "end": b} for a, b in spans]])
-    assert merged == [(0, 13), (14, 15), (20, 31)]
+    assert [(span.start, span.end) for span in merged] == [(0, 13), (14, 15), (20, 31)]
 
 
 def test_groups_are_never_cut():
