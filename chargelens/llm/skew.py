@@ -23,15 +23,19 @@ def broadcast_if_small(table: DataFrame, items: int | None) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Column) -> DataFrame:
-    """Left-join a table that has one row per key and says in ``key_rows`` how common the key is.
-
-    The table is stored and counted. A small one is broadcast. Otherwise the rows of each common
-    key are dealt out by the hash of ``scatter``, and its table row is copied to meet them.
-    """
+    """As ``salted_join``, but the table is counted first and broadcast if it is small."""
     table, measured = materialize_measuring(table, "lookup")
     if measured["rows"] <= MAX_BROADCAST_ITEMS:
         return rows.join(F.broadcast(table.drop("key_rows")), list(keys), "left")
+    return salted_join(rows, table, keys, scatter)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Column) -> DataFrame:
+    """Left-join a stored table that has one row per key and its frequency as ``key_rows``.
 
+    The rows of each common key are dealt out by the hash of ``scatter``, and its table row is copied
+    to meet them.
+    """
     common = F.broadcast(
         table.where(F.col("key_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("key_rows"), *keys)
@@ -78,11 +82,7 @@ def row_key() -> Column:
 
 
 def attach_lists(documents: DataFrame, lists: DataFrame, column: str) -> DataFrame:
-    """Give documents the array ``column`` that ``lists`` holds for their ``row``, or an empty one.
-
-    The arrays are stored and their elements counted, so few of them cost no shuffle of the texts.
-    """
-    lists, measured = materialize_measuring(lists, column, items=F.sum(F.size(column)))
-    lists = broadcast_if_small(lists.select(F.col("row").alias("__row"), column), measured["items"])
-    joined = documents.drop(column).join(lists, row_key() == F.col("__row"), "left")
+    """Give documents the array ``column`` that ``lists`` holds for their ``row``, or an empty one."""
+    keyed = lists.select(F.col("row").alias("__row"), column)
+    joined = documents.drop(column).join(keyed, row_key() == F.col("__row"), "left")
     return joined.withColumn(column, F.coalesce(column, F.array())).drop("__row")

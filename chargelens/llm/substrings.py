@@ -7,7 +7,7 @@ equal minimisers. Consecutive windows mostly share theirs and travel to its buck
 
 Buckets are counted before any text moves. One that a single document fills can hold no repeat, so
 its strings stay where they are. A crowded one is divided into blocks, and the windows that come
-first in their block meet again by their SHA-256.
+first in their block meet again by their SHA-256, in heats and then a final.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.functions.binding import using
@@ -34,11 +34,15 @@ from chargelens.llm.batches import (
     whole_groups,
 )
 from chargelens.llm.expressions import BLANK, WORD, matches, merged_spans, words
-from chargelens.llm.skew import attach_lists, look_up, row_key
+from chargelens.llm.skew import attach_lists, row_key, salted_join
 from chargelens.sources.scratch import materialize
 
 # A bucket with more super-k-mers is divided among tasks.
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 512
+BLOCKS_PER_HEAT = 4096
+
+# Super-k-mers, or windows to digest, that a task unpacks at once.
+ROWS_AT_ONCE = 2048
 
 # An odd constant with evenly mixed bits: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -60,20 +64,20 @@ def remove_repeated_passages(
     """
     if window_words < 1 or minimiser_words < 1:
         raise ValueError("window_words and minimiser_words must be positive")
-    texts = documents.select("doc_id", "text").dropna()
-    travelling = _pack(texts, _shared_runs(texts, window_words, minimiser_words), window_words)
-    judged = materialize(
-        travelling.repartition(*_BUCKET)
+    texts = documents.select("doc_id", "text")
+    judged = (
+        _pack(texts, _shared_runs(texts.dropna(), window_words, minimiser_words), window_words)
+        .repartition(*_BUCKET)
         .sortWithinPartitions(*_BUCKET)
         .mapInArrow(
             partial(_judge_buckets, width=window_words),
-            "doc_id long, hash long, start int, end int, digest binary",
-        ),
-        "judged-windows",
+            "doc_id long, hash long, block long, start int, end int, digest binary",
+        )
     )
+    for heat in (F.floor(F.col("block") / BLOCKS_PER_HEAT), F.lit(0)):
+        judged = _contest(judged, heat)
     removed = (
         judged.where(F.col("digest").isNull())
-        .unionByName(_repeats_across_blocks(judged.where(F.col("digest").isNotNull())))
         .groupBy(F.struct("doc_id", "hash").alias("row"))
         .agg(merged_spans(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("removed"))
     )
@@ -107,7 +111,7 @@ def _shared_runs(texts: DataFrame, width: int, minimiser_words: int) -> DataFram
         (F.col("blocks") > 1).alias("divided"),
     )
     return (
-        look_up(runs, buckets, ["minimiser"], F.struct("row", "start"))
+        salted_join(runs, materialize(buckets, "buckets"), ["minimiser"], F.struct("row", "start"))
         .where(F.col("blocks").isNotNull())
         .groupBy("row")
         .agg(F.collect_set(run).alias("runs"))
@@ -127,15 +131,11 @@ def _pack(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _repeats_across_blocks(firsts: DataFrame) -> DataFrame:
-    """Those of the windows that came first in their block which another block had earlier."""
-    owners = (
-        firsts.groupBy("digest")
-        .agg(F.min("doc_id").alias("owner"), F.count("*").alias("key_rows"))
-        .where("key_rows > 1")
-    )
-    owned = look_up(firsts, owners, ["digest"], F.struct("doc_id", "start"))
-    return owned.where(F.col("doc_id") > F.col("owner")).drop("owner")
+def _contest(judged: DataFrame, heat: Column) -> DataFrame:
+    """Mark for removal, by clearing its digest, each window that meets an earlier one in its heat."""
+    rivals = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("doc_id")).otherwise(heat))
+    is_first = F.col("doc_id") == F.min("doc_id").over(rivals)
+    return judged.withColumn("digest", F.when(is_first, F.col("digest")))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -192,7 +192,7 @@ def _minimisers(hashes: np.ndarray, width: int, gram: int) -> np.ndarray:
 
 def _judge_buckets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Spans to remove (no digest), and the windows of divided buckets that are still undecided."""
-    for buckets in whole_groups(batches, _BUCKET, BLOCK_ROWS):
+    for buckets in whole_groups(batches, _BUCKET, ROWS_AT_ONCE):
         strings = buckets["packed"].dictionary_encode()
         string_of_word, codes, vocabulary = split_words(strings.dictionary)
         lengths = np.bincount(string_of_word)
@@ -221,8 +221,8 @@ def _judge_buckets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
 
 def _digests(windows: np.ndarray, vocabulary: pa.Array) -> list[bytes]:
     digests = []
-    for at in range(0, len(windows), BLOCK_ROWS):
-        some = windows[at : at + BLOCK_ROWS]
+    for at in range(0, len(windows), ROWS_AT_ONCE):
+        some = windows[at : at + ROWS_AT_ONCE]
         bounds = np.arange(0, some.size + 1, some.shape[1], dtype=np.int32)
         spelt = pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.take(some.ravel())), " ")
         digests += [hashlib.sha256(text).digest() for text in spelt.cast(pa.binary()).to_pylist()]
@@ -234,8 +234,7 @@ def _spans(
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "doc_id": buckets["doc_id"].take(rows),
-            "hash": buckets["hash"].take(rows),
+            **{name: buckets[name].take(rows) for name in ("doc_id", "hash", "block")},
             "start": starts.astype(np.int32),
             "end": ends.astype(np.int32),
             "digest": pa.array(digests, pa.binary()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from hashlib import sha256
 from random import Random
 
@@ -44,9 +45,11 @@ def test_the_sample_corpus(spark, sample_dir):
     assert_same_rows(jobs.repeated_passages(spark, sample_dir).collect(), expected)
 
 
-@pytest.mark.usefixtures("either_join")
+@pytest.mark.usefixtures("salted_joins")
 def test_crowded_buckets_are_divided_without_loss(spark, monkeypatch):
     monkeypatch.setattr(substrings, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(substrings, "BLOCKS_PER_HEAT", 3)
+    monkeypatch.setattr(substrings, "ROWS_AT_ONCE", 20)
     random = Random(3)
     passage = prose(random, 30)
     rows = [
@@ -73,5 +76,14 @@ def test_what_stays_keeps_its_layout(spark):
     ]
 
 
+@pytest.mark.usefixtures("salted_joins")
+def test_packing_and_cutting_share_one_shuffle_of_the_texts(spark, sample_dir, capsys):
+    result = jobs.repeated_passages(spark, sample_dir)
+    result.collect()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", final_plan)) == 1
+
+
 def test_an_empty_table(spark):
     assert substrings.remove_repeated_passages(frame(spark, [])).collect() == []
