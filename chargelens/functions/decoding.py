@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import json
+import uuid
 import warnings
 
 import pyarrow as pa
@@ -18,30 +19,38 @@ from chargelens.schemas import FLAG, TEXT, record
 # Python's constants and their JSON spelling.
 _CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
+# The keys before and after a text in its envelope, which no input can guess.
+_FENCES = [uuid.uuid4().hex for _ in range(2)]
 
-def json_objects(text: Column, element: T.StructType, single_quotes: bool = False) -> Column:
+
+def json_objects(
+    text: Column, element: T.StructType, exact_types: bool = False, **dialect: bool
+) -> Column:
     """The elements of a complete JSON array of objects; null for any other text.
 
     ``from_json`` alone would accept a lone object, ignore trailing junk and keep the readable
-    start of a damaged text. So the text is parsed inside an envelope whose last field is reached
-    only if the array is whole. A value of the wrong type nulls just its own field.
+    start of a damaged text. So the text is parsed as the first value of an object that must turn
+    out to have just its two secret keys. A value of the wrong type nulls only its own field, unless
+    ``exact_types`` is set. ``dialect`` switches on options of Spark's JSON reader.
     """
-    envelope = F.concat(F.lit('{"lists":['), text, F.lit('],"complete":true}'))
-    options = {
-        "allowSingleQuotes": str(single_quotes).lower(),
-        "allowNonNumericNumbers": "false",
-        "columnNameOfCorruptRecord": "damage",
-    }
+    before, after = _FENCES
+    envelope = F.concat(
+        F.lit(f'{{"lists":{{"{before}":'), text, F.lit(f',"{after}":[]}},"complete":true}}')
+    )
+    switches = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, **dialect}
+    options = {name: str(is_on).lower() for name, is_on in switches.items()}
 
     def parse(fields: T.StructType) -> Column:
-        schema = record(lists=T.ArrayType(T.ArrayType(fields)), complete=FLAG, damage=TEXT)
-        return F.from_json(envelope, schema, options)
+        schema = record(lists=T.MapType(TEXT, T.ArrayType(fields)), complete=FLAG, damage=TEXT)
+        return F.from_json(envelope, schema, {**options, "columnNameOfCorruptRecord": "damage"})
 
     def accepted(parsed: Column) -> Column:
-        objects = F.get(parsed["lists"], 0)
-        # With no fields to convert, only broken syntax can damage the second parse.
-        well_formed = parsed["damage"].isNull() | parse(record())["damage"].isNull()
-        whole = parsed["complete"] & (F.array_size(parsed["lists"]) == 1)
+        objects = F.get(F.map_values(parsed["lists"]), 0)
+        well_formed = parsed["damage"].isNull()
+        if not exact_types:
+            # With no fields to convert, only broken syntax can damage the second parse.
+            well_formed |= parse(record())["damage"].isNull()
+        whole = parsed["complete"] & (F.map_keys(parsed["lists"]) == F.lit(_FENCES))
         only_objects = F.forall(objects, lambda item: item.isNotNull())
         return F.when(whole & only_objects & well_formed, objects)
 
@@ -59,18 +68,27 @@ def regular_literal_objects(text: Column, element: T.StructType) -> Column:
     respelled = text
     for python, spelling in _CONSTANTS.items():
         respelled = F.regexp_replace(respelled, f"': {python}", f"':\n{spelling}")
-    return F.when(means_the_same_in_json, json_objects(respelled, element, single_quotes=True))
+    objects = json_objects(respelled, element, exact_types=True, allowSingleQuotes=True)
+    return F.when(means_the_same_in_json, objects)
 
 
 def literal_as_json(text: Column) -> Column:
-    """The literal of a list rewritten as JSON by Python's own parser; null for other text."""
+    """The literal of a list rewritten as JSON by Python's own parser; null for other text.
+
+    Whole floats become integers, so that they fit integer fields. Infinities stay, as ``Infinity``.
+    """
+
+    def plain(value: object) -> object:
+        if isinstance(value, dict):
+            return {key: plain(item) for key, item in value.items()}
+        return int(value) if isinstance(value, float) and value.is_integer() else value
 
     def convert(literal: str) -> str | None:
         try:
             items = ast.literal_eval(literal)
             if not isinstance(items, list):
                 return None
-            return json.dumps(items, skipkeys=True, default=repr)
+            return json.dumps(list(map(plain, items)), skipkeys=True, default=repr)
         except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
             return None
 

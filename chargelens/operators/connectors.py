@@ -26,10 +26,11 @@ def decode_connections(df: DataFrame, fields: T.StructType = CONNECTOR_DOCUMENT)
     else:
         regular = F.col("_regular")
         irregular = F.when(regular.isNull() & source.contains("]"), source)
+        rewritten = json_objects(F.col("_json"), fields, allowNonNumericNumbers=True)
         decoded = (
             df.withColumn("_regular", regular_literal_objects(source, fields))
             .withColumn("_json", literal_as_json(irregular))
-            .withColumn("connectors", F.coalesce(regular, json_objects(F.col("_json"), fields)))
+            .withColumn("connectors", F.coalesce(regular, rewritten))
             .drop("_regular", "_json")
         )
         is_present = source != ""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from itertools import count
+from math import inf
 from operator import itemgetter
+from random import Random
 
 import pytest
 
@@ -29,6 +32,9 @@ LITERALS = [
     "[{'Comments': 'whole'}, {'Comments': 'cut",
     "[{'Comments': 'a'}], [{'Comments': 'b'}]",
     "[{'Comments': 'a'}]]",
+    "[{'Comments': 'a'}]], 'x': [1",
+    "[{'Comments': 'a'}], 'x': []",
+    "[{'Comments': 'a'}]}, 'x': {'y': []",
     "[{'Comments': 'a'}, None]",
     "[{'Comments': 'a'}, '']",
     "[[{'Comments': 'a'}]]",
@@ -47,6 +53,9 @@ BODIES = {
     "<html></html>": "not_an_array",
     '[{"ID": 1}, {"ID"': "malformed_array",
     '[{"ID": 1}] and more': "malformed_array",
+    '[{"ID":1}]],"x":[1': "malformed_array",
+    '[{"ID":1}],"x":1': "malformed_array",
+    '[]},"complete":true,"lists":{"x":[]': "malformed_array",
     '[{"ID": 1}, 2]': "malformed_array",
     '[{"ID": 1}, null]': "malformed_array",
     "[{'ID': 1}]": "malformed_array",
@@ -73,6 +82,50 @@ def test_only_whole_arrays_of_objects_are_good_responses(spark):
     assert all((row.documents is None) == bool(row.reason) for row in parsed)
 
 
+def damaged(text):
+    """Copies of a text with some of its syntax cut out or put in at random."""
+    random = Random(1)
+    scraps = [*"[]{},:'\" 1", "],[", "}],", '],"x":[', "], 'x': [", '},"x":{"y":', "None", "null"]
+    for _ in range(3000):
+        changed = text
+        for _ in range(random.randint(1, 3)):
+            at = random.choice([0, len(changed), random.randrange(len(changed))])
+            changed = changed[:at] + random.choice(["", *scraps]) + changed[at + random.randrange(3) :]
+        yield changed
+
+
+def test_damaged_bodies_are_judged_as_python_judges_them(spark):
+    def length(body):
+        try:
+            items = json.loads(body)
+        except ValueError:
+            return None
+        is_good = isinstance(items, list) and all(isinstance(item, dict) for item in items)
+        return len(items) if is_good else None
+
+    bodies = list(damaged('[{"ID": 1, "Connections": [{"ID": 2}]}, {"AddressInfo": {"Town": "a"}}]'))
+    rows = [{"response_id": 1, "fetched_at": FIRST_POLL, "body": body} for body in bodies]
+    found = parse_responses(frame(spark, "poi_responses", rows)).selectExpr("array_size(documents)")
+    assert [body for body, (size,) in zip(bodies, found.collect()) if size != length(body)] == []
+
+
+@pytest.mark.filterwarnings("ignore::SyntaxWarning")
+def test_damaged_literals_are_judged_as_python_judges_them(spark):
+    texts = damaged("[{'ID': 1, 'Level': {'Title': 'a'}}, {'Amps': None, 'Further': [True]}]")
+    rows = [{"row_no": 1, "connections": text} for text in texts]
+    for row in decode_connections(frame(spark, "poi_raw", rows)).collect():
+        items = decoded_list(row.connections)
+        assert (row.connectors and len(row.connectors)) == (items and len(items)), row.connections
+
+
+@pytest.mark.parametrize("comment", ["plain", "true"])
+def test_numbers_are_read_alike_with_and_without_the_shortcut(spark, comment):
+    lists = ["[{'PowerKW': 1e999, 'Comments': '%s'}]", "[{'Amps': 32.0, 'Comments': '%s'}]"]
+    rows = [{"row_no": 1, "connections": text % comment} for text in lists]
+    decoded = decode_connections(frame(spark, "poi_raw", rows)).selectExpr("inline(connectors)")
+    assert decoded.select("PowerKW", "Amps").collect() == [(inf, None), (None, 32)]
+
+
 def test_connector_table(spark, data_dir, output_dir):
     kept = {row["row_no"] for row in sql_rows(cleaning_sql.CLEAN_GEOGRAPHY, data_dir)}
     rows = [row for row in read_rows(data_dir, "poi_raw") if row["row_no"] in kept]
