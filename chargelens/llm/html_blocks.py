@@ -5,19 +5,17 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements of the HTML standard, by the part that they play here.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q ruby s "
-    "samp small span strike strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q ruby "
+    "s samp small span strike strong sub sup time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+UNSEEN = frozenset("audio button canvas noscript object select svg template video".split())
+RAW_TEXT = frozenset("iframe script style textarea title".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -43,6 +41,19 @@ FURNITURE_WORDS = frozenset(
 # A class that starts so describes a state or a topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
+# As in a browser, a comment, tag or quote that is never closed runs to the end of the page. No
+# match is ever given up, so broken markup takes linear time too.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+# Python refuses to read a number of thousands of digits.
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -74,9 +85,18 @@ class _Element(NamedTuple):
 
 def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's paths, parents before children, and its visible blocks in order."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, done = _BlockReader(), 0
+    while markup := _MARKUP.search(html, done):
+        reader.add_text(html[done : markup.start()])
+        tag, done = (markup["tag"] or "").lower(), markup.end()
+        closes = bool(markup["slash"]) or markup[0].endswith("/>")
+        if tag in RAW_TEXT and not closes:
+            done = _RAW_TEXT_ENDS[tag].search(html, done).end()
+        elif tag and not markup["slash"]:
+            reader.start_tag(tag, markup["attributes"])
+        if closes:
+            reader.end_tag(tag)
+    reader.add_text(html[done:])
     reader.end_block()
     paths = list(reader.paths.values())
     for path in paths[1:]:
@@ -84,9 +104,8 @@ def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     return paths, reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         root = TagPath(None, "")
         self.paths = {(): root}
         self.blocks: list[Block] = []
@@ -95,25 +114,28 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
+        self._found_content = False
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in VOID:
             self._void(tag)
         elif tag not in ("html", "head", "body"):
-            self._enter(tag, {name: value or "" for name, value in attrs})
+            pairs = _ATTRIBUTE.findall(attributes)
+            self._enter(tag, {name.lower(): value for name, value in pairs})
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._leave() != tag:
                 pass
         elif tag == "p" and not self._open[-1].unseen:
             self.end_block()
 
-    def handle_data(self, data):
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._linked += self._open[-1].linked * len(data.strip())
-            self._after_break &= data.isspace()
+    def add_text(self, text: str) -> None:
+        if text and not self._open[-1].unseen:
+            text = unescape(_HUGE_REFERENCE.sub("\ufffd", text))
+            self._pieces.append(text)
+            self._linked += self._open[-1].linked * len(text.strip())
+            self._after_break &= text.isspace()
 
     def end_block(self) -> None:
         """File the text since the last block-level tag under the current path."""
@@ -134,7 +156,7 @@ class _BlockReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        roles = _furniture_words(attributes) | FURNITURE.intersection([tag])
+        roles = _furniture_roles(tag, attributes)
         if tag in INLINE or tag in UNSEEN:
             path = self._open[-1].path
             hidden |= tag in UNSEEN or bool(roles) and not self._open_tags["pre"]
@@ -142,25 +164,32 @@ class _BlockReader(HTMLParser):
             self._leave_implied(tag)
             if not self._open[-1].unseen:
                 self.end_block()
-            path = self._extend_path(tag, attributes.get("class", ""), roles)
+            path = self._extend_path(tag, attributes, roles)
         outer = self._open[-1]
         linked = outer.linked or tag == "a" and "href" in attributes
         self._open.append(_Element(tag, path, outer.unseen or hidden, linked))
         self._open_tags[tag] += 1
 
-    def _extend_path(self, tag: str, classes: str, roles: set[str]) -> TagPath:
+    def _extend_path(self, tag: str, attributes: dict[str, str], roles: set[str]) -> TagPath:
         parent = self._open[-1].path
-        key = parent, tag, *_NAME_PARTS.findall(classes)
+        # An article's own header holds its title.
+        is_furniture = tag != "main" and bool(roles - {"header"} if parent.in_article else roles)
+        names = [attributes.get("class", ""), attributes.get("id", "") if tag == "div" else ""]
+        key = parent, tag, is_furniture, *_NAME_PARTS.findall(" ".join(names))
         if key not in self.paths:
-            # An article's own header holds its title.
-            is_furniture = tag != "main" and bool(roles - {"header"} if parent.in_article else roles)
             in_article = parent.in_article or tag in ("article", "main")
             self.paths[key] = TagPath(parent, tag, is_furniture, in_article)
-            # Whatever encloses the main element is the page's frame, be it a form.
-            while tag == "main" and not parent.in_article and parent.parent:
-                parent.is_furniture, parent = False, parent.parent
+        if not self._found_content and (tag == "main" or tag == "h1" and parent.in_article):
+            self._clear_frame()
         return self.paths[key]
 
+    def _clear_frame(self) -> None:
+        """Wrappers around the main element or the article's title are no furniture after all."""
+        self._found_content = True
+        for element in self._open:
+            if element.tag in ("div", "form") and not element.path.in_article:
+                element.path.is_furniture = False
+
     def _leave_implied(self, tag: str) -> None:
         while (inner := self._open[-1].path.tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
             if self._open[-1].tag in UNSEEN:
@@ -175,9 +204,11 @@ class _BlockReader(HTMLParser):
         return element.tag
 
 
-def _furniture_words(attributes: dict[str, str]) -> set[str]:
-    found = set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+def _furniture_roles(tag: str, attributes: dict[str, str]) -> set[str]:
+    # The id of a heading usually repeats its words.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    found = set(FURNITURE.intersection([tag]))
+    for name in " ".join(attributes.get(key, "") for key in keys).split():
         parts = [part.lower() for part in _NAME_PARTS.findall(name)]
         if QUALIFIERS.isdisjoint(parts[:-1]):
             found |= FURNITURE_WORDS.intersection(parts)

@@ -64,9 +64,8 @@ def main_text(html: str, threshold: float = 0.35) -> str:
     }
     smoothed = _smooth(paths, fused)
     cutoff = threshold * max(fused.values(), default=0)
-    content = {
-        path for path in fused if smoothed[path] * (TITLE_BOOST if path.tag == "h1" else 1) >= cutoff
-    }
+    boost = {"h1": TITLE_BOOST}
+    content = {path for path in fused if smoothed[path] * boost.get(path.tag, 1) >= cutoff}
     return "\n".join(block.text for block in blocks if block.path in content)
 
 
@@ -92,7 +91,7 @@ def _fuse(blocks: Sequence[Block]) -> float:
 def _smooth(paths: Sequence[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Each path's score plus those of all others, decayed by the steps between them.
 
-    ``paths`` lists parents first. One sweep gathers scores towards the root and one hands them back.
+    ``paths`` lists parents first. One sweep gathers scores upwards and one hands them back down.
     """
     own = {path: scores.get(path, 0.0) for path in paths}
     within, handed_up = dict.fromkeys(paths, 0.0), {}

@@ -16,8 +16,8 @@ from tests.llm.corpus import frame, with_clashes
 
 PAGES = pa.schema({"page_id": pa.int64(), "html": pa.string(), "text": pa.string()})
 
-FIRST = "The river rose overnight, and by morning the bridge was closed. Nobody was hurt, police said."
-SECOND = "Repairs will take a week, perhaps two. Until then, a ferry runs every hour from the old pier."
+FIRST = "The river rose, and by morning the bridge was closed. Nobody, it seems, was hurt."
+SECOND = "Repairs will take a week, perhaps two. Until then, a ferry runs hourly from the pier."
 BODY = f"<p>{FIRST}</p><h2>Next</h2><ul><li>One<li>Two</ul><p>{SECOND}</p>"
 ARTICLE = "\n".join(["Flood", FIRST, "Next", "One", "Two", SECOND])
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}.</a></li>' for n in range(20))
@@ -39,15 +39,18 @@ RANT = "<p>I disagree, strongly, and I will say why at length. Again and again,
         <p hidden>Hidden.</p><div style="DISPLAY: none"><p>Hidden.</p></div></main></div></form>""",
         f"""<table><tr><td class="l"><ul>{LINKS}</ul><td class="r"><H1><a href="/">Flood</a></H1>
         {BODY}</span></div><!-- <p>No.</p> --><script>"<p>No."</script>""",
+        f"""<div class="content-sidebar-wrap"><div id="story"><article><h1 id="notice">Flood</h1>
+        {BODY}</article></div><div id="comments"><article>{RANT}</article></div></div>""",
     ],
-    ids=["semantic", "unnamed", "framed", "broken"],
+    ids=["semantic", "unnamed", "framed", "broken", "wrapped"],
 )
 def test_only_the_article_is_kept(html):
     assert main_text(html) == ARTICLE
 
 
 def test_inline_markup_references_and_white_space():
-    html = "<p> un<b>break</b>able &amp;amp; &lt;p&gt;\n\t&#x1F600;&nbsp;a<br>b<br> <br>c<p><i>d<p>e"
+    html = "<p> un<b>break</b>able &amp;amp; &lt;p&gt;\n\t&#x1F600;&nbsp;a"
+    html += "<br>b<br> <br>c<p><i>d<p>e"
     assert main_text(html) == "unbreakable &amp; <p> 😀 a b\nc\nd\ne"
 
 
@@ -68,6 +71,8 @@ def test_odd_rows(spark):
         "<nav>Home</nav><article></article><footer>The end.</footer>": "",
         "no markup, 1 < 2": "no markup, 1 < 2",
         "<![odd]><?pi?><p>cut <a href=": "cut",
+        "open" + "<a " * 50_000: "open",
+        f"<p title='a > b'>&#{'9' * 5000};<!-- <p>never closed": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{FIRST}" * 30_000: "\n".join([FIRST] * 30_000),
     }
