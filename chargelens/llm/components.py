@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.llm.skew import broadcast_if_small
+from chargelens.llm.skew import look_up
 from chargelens.sources.scratch import materialize_measuring
 
 
@@ -33,7 +33,7 @@ def smallest_ids(ids: np.ndarray, roots: np.ndarray) -> np.ndarray:
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """The ``component_id`` of each ``node`` that links (``node`` > ``parent``) join to a smaller one.
+    """The ``component_id`` of every ``node`` but the smallest, for links ``node`` > ``parent``.
 
     Every pass points each node at its smallest parent's smallest parent and hands its other links
     to those parents (Liu and Tarjan, 2019). Overlapping stars merge in two or three passes, and the
@@ -50,13 +50,19 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def _shortcut(edges: DataFrame, count: int) -> DataFrame:
-    best = broadcast_if_small(edges.groupBy("node").agg(F.min("parent")), count)
+    best = (
+        edges.select("node", "parent")
+        .union(edges.select("parent", F.lit(None)))
+        .groupBy("node")
+        .agg(F.min("parent"), F.count("*"))
+    )
+    for end, name in (("node", "best"), ("parent", "grandparent")):
+        table = best.toDF(end, name, "key_rows")
+        edges = look_up(edges, table, [end], F.struct("node", "parent"), 2 * count)
     upper = F.coalesce("grandparent", "parent")
     lower = F.when(F.col("parent") == F.col("best"), F.col("node")).otherwise(F.col("best"))
     return (
-        edges.join(best.toDF("node", "best"), "node")
-        .join(best.toDF("parent", "grandparent"), "parent", "left")
-        .where(lower != upper)
+        edges.where(lower != upper)
         .select(
             F.greatest(lower, upper).alias("node"),
             F.least(lower, upper).alias("parent"),

@@ -64,10 +64,12 @@ def count_ngrams(documents: DataFrame) -> np.ndarray:
     """How often each run of ``ORDER`` symbols occurs in all texts, as an array of fixed size."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol_of_byte = np.array([_symbol(chr(byte).lower()) for byte in range(128)] + [OTHER_LETTER] * 128, np.int32)
+        symbol_of_byte = np.full(256, OTHER_LETTER, np.int32)
+        symbol_of_byte[:128] = [_symbol(chr(byte).lower()) for byte in range(128)]
         counts = np.zeros(SYMBOLS**ORDER, np.int64)
         for portion in portions(batches, "text"):
             data, _ = utf8_bytes(portion["text"])
+            # A character counts by its first byte, and a run of boundaries as one.
             symbols = symbol_of_byte[data[data & 0xC0 != 0x80]]
             symbols = symbols[1:][symbols[1:] + symbols[:-1] != BOUNDARY]
             grams = np.zeros(max(len(symbols) - ORDER + 1, 0), np.int32)

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from chargelens.errors import ChargelensError
 from chargelens.functions.binding import using
-from chargelens.llm import proximity_graph
 from chargelens.llm.components import local_roots, smallest_ids, smallest_reachable
-from chargelens.llm.proximity_graph import NO_NODE, GraphSettings
+from chargelens.llm.proximity_graph import NO_NODE, GraphSettings, adjacency, build, range_search
 from chargelens.llm.skew import in_blocks, in_tiles, look_up
 from chargelens.llm.vector_cells import BRANCHING, as_matrix, fit_codebooks, nearest_cells
 from chargelens.session import shuffle_partitions
@@ -35,6 +34,7 @@ from chargelens.sources.scratch import materialize, materialize_measuring
 
 # A search passes through nodes up to this multiple of the linking angle, to cross loose groups.
 REACH = 1.5
+SINGLE_PRECISION_SLACK = 1e-4
 
 # Vectors that one matrix product takes.
 ROWS_AT_ONCE = 2048
@@ -113,7 +113,7 @@ def near_duplicate_groups(
 
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
-    """Rows with the ``family`` within which they are compared, and their ``node`` if they can link."""
+    """Rows with the ``family`` in which they are compared, and their ``node`` if they can link."""
     vector = F.transform("embedding", lambda value: value.cast("double") + 0.0)
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
@@ -141,7 +141,8 @@ def _audited_search(
     expected = _exact_partners(nodes, sample.slice(0, settings.audit_rows), threshold)
     recall = 0.0
     for _ in range(settings.attempts):
-        found = materialize(_search(_shard(nodes, sample, settings), threshold, settings), "vector-links")
+        members = _shard(nodes, sample, settings)
+        found = materialize(_search(members, threshold, settings), "vector-links")
         recall = _recall(found, expected)
         if recall >= settings.min_recall:
             return found, recall
@@ -185,7 +186,9 @@ def _search(members: DataFrame, threshold: float, settings: IndexSettings) -> Da
     united = (
         members.repartition(tasks, *block)
         .groupBy(*block)
-        .applyInArrow(lambda rows: _build_block(rows, settings.graph), "address long, neighbour long")
+        .applyInArrow(
+            lambda rows: _build_block(rows, settings.graph), "address long, neighbour long"
+        )
         .groupBy("address")
         .agg(F.sort_array(F.collect_set("neighbour")).alias("neighbours"))
     )
@@ -202,7 +205,7 @@ def _search(members: DataFrame, threshold: float, settings: IndexSettings) -> Da
 
 def _build_block(block: pa.Table, settings: GraphSettings) -> pa.Table:
     block = block.sort_by("node")
-    graph = proximity_graph.build(_matrix(block["vector"]).astype(np.float32), settings)
+    graph = build(_matrix(block["vector"]).astype(np.float32), settings)
     source, place = np.nonzero(graph != NO_NODE)
     addresses = block["address"].to_numpy()
     return pa.table({"address": addresses[source], "neighbour": addresses[graph[source, place]]})
@@ -211,19 +214,23 @@ def _build_block(block: pa.Table, settings: GraphSettings) -> pa.Table:
 def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
     tile = tile.sort_by("node")
     vectors = _matrix(tile["vector"])
-    blocks = tile["block"].to_numpy()
-    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    reach = cos(min(REACH * acos(threshold), pi)) - 1e-4
+    low, high = (
+        np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low_block", "high_block")
+    )
+    rough = vectors.astype(np.float32)
+    reach = cos(min(REACH * acos(threshold), pi)) - SINGLE_PRECISION_SLACK
 
     def search(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
         if not len(queries) or not len(targets):
             return np.zeros((len(queries), len(targets)), bool)
-        rough = vectors.astype(np.float32)
         graph = _local_graph(tile.take(targets))
-        return proximity_graph.range_search(rough[targets], graph, rough[queries], settings.beam, reach)
+        return range_search(rough[targets], graph, rough[queries], settings.beam, reach)
 
     found = search(low, high)
-    found = np.triu(found | found.T, 1) if np.array_equal(low, high) else found | search(high, low).T
+    if np.array_equal(low, high):
+        found = np.triu(found | found.T, 1)
+    else:
+        found |= search(high, low).T
     rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
     left, right = low[rows], high[columns]
     linked = found[np.ix_(rows, columns)] & (vectors[left] @ vectors[right].T >= threshold)
@@ -254,7 +261,7 @@ def _local_graph(block: pa.Table) -> np.ndarray:
     lists = block["neighbours"].combine_chunks()
     targets = pc.index_in(lists.flatten(), block["address"].combine_chunks())
     sources = pc.list_parent_indices(lists).filter(targets.is_valid())
-    return proximity_graph.adjacency(sources.to_numpy(), targets.drop_null().to_numpy(), len(block))
+    return adjacency(sources.to_numpy(), targets.drop_null().to_numpy(), len(block))
 
 
 def _exact_partners(nodes: DataFrame, queries: pa.Table, threshold: float) -> DataFrame:
@@ -265,8 +272,10 @@ def _exact_partners(nodes: DataFrame, queries: pa.Table, threshold: float) -> Da
         counts = np.zeros(len(queries), np.int64)
         for batch in _few_at_once(batches):
             near = as_matrix(batch["vector"], asked.shape[1]) @ asked.T >= threshold
-            counts += (near & _equal(batch, queries, "family") & ~_equal(batch, queries, "node")).sum(axis=0)
-        yield from queries.select(["node"]).append_column("count", [counts]).filter(counts > 0).to_batches()
+            near &= _equal(batch, queries, "family") & ~_equal(batch, queries, "node")
+            counts += near.sum(axis=0)
+        answers = pa.table({"node": queries["node"], "count": counts})
+        yield from answers.filter(counts > 0).to_batches()
 
     counted = nodes.select("node", "family", "vector").mapInArrow(count, "node binary, count long")
     return counted.groupBy("node").agg(F.sum("count").alias("expected"))
@@ -279,7 +288,8 @@ def _recall(found: DataFrame, expected: DataFrame) -> float:
         .groupBy("node", "expected")
         .agg(F.sum("partners").alias("found"))
     )
-    overall, per_node = F.sum("found") / F.sum("expected"), F.avg(F.col("found") / F.col("expected"))
+    overall = F.sum("found") / F.sum("expected")
+    per_node = F.avg(F.col("found") / F.col("expected"))
     return audited.select(F.least(overall, per_node, F.lit(1.0))).first()[0]
 
 

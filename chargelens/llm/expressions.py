@@ -37,7 +37,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, round_no: Column) -> Column:
         reach = F.pow(F.lit(2), round_no).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
     return F.aggregate(rounds, numbers, add_earlier)
 
@@ -45,8 +45,8 @@ def running_totals(numbers: Column) -> Column:
 def merged_spans(spans: Column) -> Column:
     """Join the spans that overlap or touch, in an array of structs that is sorted by ``start``.
 
-    A joined span keeps the other fields of its first. With the ends sorted on their own, a gap opens
-    exactly where a start exceeds the end before it.
+    A joined span keeps the other fields of its first. With the ends sorted on their own, a gap
+    opens exactly where a start exceeds the end before it.
     """
 
     def merge(pairs: Column) -> Column:

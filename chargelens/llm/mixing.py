@@ -61,10 +61,9 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> D
     source is a node like any other. Rows equal in id and text are drawn together, and ids may be
     null. Other columns pass through, except that any named like the three results are replaced.
     """
-    domain = F.lit(recipe.default_domain)
-    if recipe.domains:
-        listed = F.map_from_arrays(F.lit(list(recipe.domains)), F.lit(list(recipe.domains.values())))
-        domain = F.coalesce(F.try_element_at(listed, F.col("source")), domain)
+    sources = F.lit(list(recipe.domains)).cast("array<string>")
+    domains = F.map_from_arrays(sources, F.lit(list(recipe.domains.values())))
+    domain = F.coalesce(F.try_element_at(domains, F.col("source")), F.lit(recipe.default_domain))
     placed = documents.select(
         F.array(domain, F.col("lang"), F.col("source")).alias("path"),
         F.xxhash64("doc_id", "text").alias("identity"),
@@ -72,7 +71,9 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> D
         F.struct("*").dropFields("domain", "n_tokens", "epoch").alias("document"),
     )
     sizes = materialize(placed.drop("document"), "mixture-sizes").where("n_tokens > 0")
-    leaves = sizes.groupBy("path").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("key_rows"))
+    leaves = sizes.groupBy("path").agg(
+        F.sum("n_tokens").alias("tokens"), F.count("*").alias("key_rows")
+    )
     stops = _stops(sizes, allocate(leaves, recipe), recipe.seed)
 
     in_last_epoch = F.coalesce(_position(recipe.seed) <= F.col("stop"), F.lit(False))
@@ -122,7 +123,8 @@ def _share_among_siblings(children: DataFrame, recipe: Recipe) -> DataFrame:
     """
     siblings = Window.partitionBy("parent")
     smoothed = F.pow("tokens", F.lit(recipe.smoothing))
-    weight = F.coalesce(_listed_weight(F.col("path"), recipe), smoothed / F.sum(smoothed).over(siblings))
+    share = smoothed / F.sum(smoothed).over(siblings)
+    weight = F.coalesce(_listed_weight(F.col("path"), recipe), share)
     driest_first = [F.try_divide("capacity", "weight"), F.col("path")]
     supplied = F.sum("capacity").over(siblings.orderBy(*driest_first)) - F.col("capacity")
     remaining = F.sum("weight").over(siblings.orderBy(*(key.desc() for key in driest_first)))
@@ -167,7 +169,7 @@ def _stops(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
 
 
 def _where_rest_is_met(rows: DataFrame, step: str) -> DataFrame:
-    """Per leaf the ``step`` at which running tokens reach ``rest``, and the ``rest`` left for it."""
+    """Per leaf the ``step`` at which running tokens reach ``rest``, and the ``rest`` it gets."""
     running = F.sum("tokens").over(Window.partitionBy("path").orderBy(step))
     return (
         rows.groupBy("path", step, "rest")

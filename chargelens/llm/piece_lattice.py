@@ -82,7 +82,8 @@ class Lattices:
             if not len(nodes):
                 break
             lengths = np.arange(1, min(offset, longest) + 1)[:, None]
-            scores = self.forward[nodes - lengths] + self._scores[self._pieces[: len(lengths), nodes]]
+            pieces = self._pieces[: len(lengths), nodes]
+            scores = self.forward[nodes - lengths] + self._scores[pieces]
             best = scores.argmax(axis=0), np.arange(len(nodes))
             self.forward[nodes], self._best_length[nodes] = scores[best], best[0] + 1
             scores[best] = -np.inf

@@ -88,7 +88,8 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list:
     scores, alternatives = [], []
     for first, end in pairwise(first_words):
         score = word_scores[codes[first:end]].sum()
-        weakest = first + np.sort(np.argsort(regrets[codes[first:end]], kind="stable")[: n_best - 1])
+        by_regret = np.argsort(regrets[codes[first:end]], kind="stable")
+        weakest = first + np.sort(by_regret[: n_best - 1])
         spans = list(zip(word_starts[weakest].tolist(), word_starts[weakest + 1].tolist()))
         paths = islice(lattices.paths(codes[weakest]), 1, n_best) if spans else ()
         scores.append(score)
@@ -136,4 +137,5 @@ def _spell(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     spelt = vocabulary.spellings.take(pc.if_else(known, ids, unknown)).fill_null(b"")
     bounds = lists.offsets.to_numpy()
     joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spelt, mask=lists.is_null()), b"")
-    return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+    shortened = pc.binary_replace_slice(joined, 0, 1, "")
+    return pc.if_else(pc.starts_with(joined, " "), shortened, joined)

@@ -84,10 +84,10 @@ def greedy_search(
         seen[active[:, None], found] = True
         similarity = np.hstack([similarity, _similarities(vectors, queries[active], found)])
         kept = chosen[0][:, None], np.argsort(-similarity, axis=1, kind="stable")[:, :beam]
-        best, waiting = np.hstack([best, found])[kept], np.hstack([waiting, found != NO_NODE])[kept]
-
+        waiting = np.hstack([waiting, found != NO_NODE])[kept]
+        state = active, np.hstack([best, found])[kept], similarity[kept], waiting
         going = waiting.any(axis=1)
-        active, best, waiting, similarity = active[going], best[going], waiting[going], similarity[kept][going]
+        active, best, similarity, waiting = (array[going] for array in state)
     return np.column_stack(expanded)
 
 

@@ -126,7 +126,7 @@ def measure(documents: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
     ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
-def calibrate(scored: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()) -> DataFrame:
+def calibrate(scored: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataFrame:
     """Each ``stratum`` of scored documents with its ``cutoff`` and the evidence for it.
 
     Strata with too few good labels to certify any cutoff are tested as one pool, and the guarantee

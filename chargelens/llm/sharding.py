@@ -102,12 +102,12 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as ``shard=N`` with a file per part."""
+    """Write the result of ``assign_shards`` to a new folder, with a subfolder per shard."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def find_splitters(
-    sizes: DataFrame, targets: np.ndarray, slack: np.ndarray, copy_bits: int = 0, whole_bytes: int = 0
+    sizes: DataFrame, targets: np.ndarray, slack: np.ndarray, copy_bits: int, whole_bytes: int
 ) -> Splitters:
     """Key boundaries below which the ``size`` column sums to each target, give or take its slack.
 

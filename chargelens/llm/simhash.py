@@ -57,10 +57,10 @@ def near_duplicate_groups(
         raise ValueError("shingle_words must be positive and max_distance between 0 and 7")
     prints = materialize(fingerprints(documents, shingle_words), "fingerprints")
     named = prints.where(F.col("doc_id").isNotNull())
-    distinct, measured = materialize_measuring(
-        named.groupBy("fingerprint").agg(F.min("doc_id").alias("parent"), F.count("*").alias("key_rows")),
-        "distinct-fingerprints",
+    distinct = named.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("parent"), F.count("*").alias("key_rows")
     )
+    distinct, measured = materialize_measuring(distinct, "distinct-fingerprints")
     copies = look_up(named, distinct.where("key_rows > 1"), ["fingerprint"], F.col("doc_id"))
     links = (
         copies.where(F.col("doc_id") > F.col("parent"))

@@ -22,19 +22,29 @@ def broadcast_if_small(table: DataFrame, items: int | None) -> DataFrame:
     return F.broadcast(table) if (items or 0) <= MAX_BROADCAST_ITEMS else table
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Column) -> DataFrame:
-    """As ``salted_join``, but the table is counted first and broadcast if it is small."""
-    table, measured = materialize_measuring(table, "lookup")
-    if measured["rows"] <= MAX_BROADCAST_ITEMS:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    scatter: Column,
+    table_rows: int | None = None,
+) -> DataFrame:
+    """As ``salted_join``, but a small table is broadcast. It is counted unless a bound is given."""
+    if table_rows is None:
+        table, measured = materialize_measuring(table, "lookup")
+        table_rows = measured["rows"]
+    if table_rows <= MAX_BROADCAST_ITEMS:
         return rows.join(F.broadcast(table.drop("key_rows")), list(keys), "left")
     return salted_join(rows, table, keys, scatter)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Column) -> DataFrame:
-    """Left-join a stored table that has one row per key and its frequency as ``key_rows``.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Column
+) -> DataFrame:
+    """Left-join a table that has one row per key and the key's frequency as ``key_rows``.
 
-    The rows of each common key are dealt out by the hash of ``scatter``, and its table row is copied
-    to meet them.
+    The rows of each common key are dealt out by the hash of ``scatter``, and its table row is
+    copied to meet them.
     """
     common = F.broadcast(
         table.where(F.col("key_rows") > ROWS_PER_SALT)
@@ -53,7 +63,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter:
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], scatter: Column, block_rows: int) -> DataFrame:
-    """Divide each group into ``blocks`` of about ``block_rows`` rows, and give each row's ``block``."""
+    """Give each row its ``block``, one of its group's ``blocks`` of about ``block_rows`` rows."""
     crowded = (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("key_rows"))
@@ -82,7 +92,7 @@ def row_key() -> Column:
 
 
 def attach_lists(documents: DataFrame, lists: DataFrame, column: str) -> DataFrame:
-    """Give documents the array ``column`` that ``lists`` holds for their ``row``, or an empty one."""
+    """Give documents the array ``column`` that ``lists`` has for their ``row``, else empty."""
     keyed = lists.select(F.col("row").alias("__row"), column)
     joined = documents.drop(column).join(keyed, row_key() == F.col("__row"), "left")
     return joined.withColumn(column, F.coalesce(column, F.array())).drop("__row")

@@ -132,8 +132,10 @@ def _pack(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
 
 
 def _contest(judged: DataFrame, heat: Column) -> DataFrame:
-    """Mark for removal, by clearing its digest, each window that meets an earlier one in its heat."""
-    rivals = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("doc_id")).otherwise(heat))
+    """Mark for removal, by clearing its digest, a window that meets an earlier one in its heat."""
+    # Rows that are marked already only pass through, spread by their document.
+    lane = F.when(F.isnull("digest"), F.col("doc_id")).otherwise(heat)
+    rivals = Window.partitionBy("digest", lane)
     is_first = F.col("doc_id") == F.min("doc_id").over(rivals)
     return judged.withColumn("digest", F.when(is_first, F.col("digest")))
 
@@ -150,7 +152,9 @@ def _without(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, using(matches(text, f"{WORD}{BLANK}*"), kept)).otherwise(text)
 
 
-def _find_runs(batches: Iterable[pa.RecordBatch], width: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _find_runs(
+    batches: Iterable[pa.RecordBatch], width: int, gram: int
+) -> Iterator[pa.RecordBatch]:
     """Cut every text's windows into runs that share a minimiser, at most ``width`` to a run."""
     for portion in portions(batches, "text"):
         rows, codes, vocabulary = split_words(portion["text"])

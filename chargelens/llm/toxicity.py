@@ -44,10 +44,7 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic. A word counts once however often a text has it."""
         rows, codes, vocabulary = _words(_restore(texts, self.restorer))
-        rates = np.append(self.rates, 0)
-        word_rates = sum(
-            rates[pc.index_in(cues, self.cues).fill_null(-1).to_numpy()] for cues in _cues(vocabulary)
-        )
+        word_rates = np.append(self.rates, 0)[_cue_indices(vocabulary, self.cues)].sum(axis=1)
         rows, codes = _distinct(rows, codes, word_rates[codes] > 0)
         return -np.expm1(-self.base_rate - np.bincount(rows, word_rates[codes], len(texts)))
 
@@ -58,7 +55,7 @@ def fit(
     """Learn the character model from all texts, and the cues from labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); null and contradictory labels are ignored. The
-    classifier sees a random sample of at most ``max_examples`` documents, in which equal texts count
+    classifier sees a random sample of at most ``max_examples`` documents, equal texts counting
     once, and weighs at most ``max_cues`` cues. Without toxic examples every score is low.
     """
     restorer = Restorer(count_ngrams(documents))
@@ -68,7 +65,7 @@ def fit(
         lambda texts: [_restore(texts, restorer)],
         "text string",
     )
-    examples, measured = materialize_measuring(restored, "toxicity-examples", toxic=F.count_if("toxic"))
+    examples, measured = materialize_measuring(restored, "examples", toxic=F.count_if("toxic"))
     n_toxic, n_clean = measured["toxic"], measured["rows"] - measured["toxic"]
 
     candidates = _candidate_cues(examples, n_toxic, n_clean).limit(max_cues).toArrow()
@@ -189,12 +186,16 @@ def _cues(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
+def _cue_indices(vocabulary: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """A row per word with the place of each of its cues among the wanted ones, or -1."""
+    return np.column_stack([pc.index_in(cues, wanted).fill_null(-1) for cues in _cues(vocabulary)])
+
+
 def _cue_lists(texts: pa.Array, wanted: pa.Array) -> pa.ListArray:
     """For each text the indices of the wanted cues, once per distinct word that has the cue."""
     rows, codes, vocabulary = _words(texts)
     rows, codes = _distinct(rows, codes, np.ones(len(rows), bool))
-    indices = [pc.index_in(cues, wanted).fill_null(-1).to_numpy() for cues in _cues(vocabulary)]
-    found = np.column_stack(indices)[codes]
+    found = _cue_indices(vocabulary, wanted)[codes]
     word, kind = np.nonzero(found >= 0)
     bounds = np.searchsorted(rows[word], np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, found[word, kind])

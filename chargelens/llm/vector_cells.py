@@ -20,7 +20,8 @@ ITERATIONS = 10
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists of numbers as rows, cut or padded with zeros to one width."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    rows, columns = np.repeat(np.arange(len(lengths)), lengths), ranges(np.zeros_like(lengths), lengths)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    columns = ranges(np.zeros_like(lengths), lengths)
     matrix, fits = np.zeros((len(vectors), width)), columns < width
     matrix[rows[fits], columns[fits]] = vectors.flatten().to_numpy()[fits]
     return matrix

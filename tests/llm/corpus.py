@@ -23,8 +23,8 @@ SYLLABLES = "ka lo mi ne ru ta ve zo bra dri fen gol hé jü".split()
 
 # Names that the operators use for their results and working columns.
 CLASHING = (
-    "block component_id count document domain end epoch fingerprint hash ids key key_rows node owner "
-    "part path removed row runs score secrets shard size start stratum words a.b"
+    "block component_id count document domain end epoch fingerprint hash ids key key_rows node "
+    "owner part path removed row runs score secrets shard size start stratum words a.b"
 ).split()
 
 
@@ -34,7 +34,7 @@ def prose(random: Random, length: int) -> list[str]:
 
 def document(doc_id: int | None, text: str | Sequence[str] | None, **columns) -> dict:
     text = text if text is None or isinstance(text, str) else " ".join(text)
-    return {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": None} | columns
+    return {"doc_id": doc_id, "text": text, "lang": "en", "source": "web"} | columns
 
 
 def odd_documents(first_id: int = 9000) -> list[dict]:

@@ -13,7 +13,9 @@ from chargelens.llm.embeddings import IndexSettings, LowRecallError
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import frame, smallest_connected, with_clashes
 
-VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
+VECTORS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+)
 
 
 def unit(vectors):
@@ -47,7 +49,8 @@ def planted():
     ).astype(np.float32)
     labels = np.where(np.arange(len(vectors)) % 10, 1, 2)
     exact = unit(vectors.astype(float))
-    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     rows = [
         {"vec_id": number, "embedding": vector, "label": label}
         for number, (vector, label) in enumerate(zip(vectors.tolist(), labels.tolist()))
@@ -55,10 +58,10 @@ def planted():
     return rows, linked
 
 
-@pytest.mark.parametrize("settings_", [IndexSettings(), IndexSettings(shard_rows=300, block_rows=200)])
-def test_nearly_all_links_are_found_and_no_false_one(spark, planted, settings_):
+@pytest.mark.parametrize("index", [IndexSettings(), IndexSettings(shard_rows=300, block_rows=200)])
+def test_nearly_all_links_are_found_and_no_false_one(spark, planted, index):
     rows, linked = planted
-    groups = embeddings.near_duplicate_groups(frame(spark, rows, VECTORS), settings=settings_)
+    groups = embeddings.near_duplicate_groups(frame(spark, rows, VECTORS), settings=index)
     found = groups.orderBy("vec_id").toPandas()
     expected = linked.sum(axis=1)
     assert (found.n_links <= expected).all()
@@ -90,7 +93,8 @@ def test_pruning_drops_a_neighbour_that_lies_behind_a_nearer_one():
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("-inf")]] * 2
     given = [(number, vector, 1) for number, vector in enumerate(unusable)]
-    given += [(20, [1, 1], None), (21, [1, 1], None), (None, [1, 1], 1), (22, [1, 1, 0], 1), (23, [1, 1], 2)]
+    given += [(20, [1, 1], None), (21, [1, 1], None), (None, [1, 1], 1)]
+    given += [(22, [1, 1, 0], 1), (23, [1, 1], 2)]
     expected = [(number, 0, number, True) for number, _, _ in given]
     given += [(31, [1, 1], 1), (31, [1, 1], 1), (30, [3e38, 3e38], 1), (32, [1e-40, 1e-40], 1)]
     expected += [(31, 3, 30, False), (31, 3, 30, False), (30, 3, 30, True), (32, 3, 30, False)]

@@ -72,9 +72,10 @@ def test_the_sample_corpus_meets_its_domain_weights(spark, sample_dir):
 
 def test_natural_weights_draw_every_odd_row_with_words_once(spark):
     drawn = mixing.mix(with_clashes(frame(spark, odd_documents())), Recipe(smoothing=1))
+    with_words = [row for row in odd_documents() if words(row["text"])]
     assert_same_rows(
         drawn.select("doc_id", "text", "domain", "epoch", "path").collect(),
-        [(row["doc_id"], row["text"], "web", 0, "given") for row in odd_documents() if words(row["text"])],
+        [(row["doc_id"], row["text"], "web", 0, "given") for row in with_words],
     )
 
 

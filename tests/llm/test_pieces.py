@@ -23,7 +23,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(str(Path(os.environ[FOLDER_VARIABLE], DEFAULT_MODEL)))
+    model_file = Path(os.environ[FOLDER_VARIABLE], DEFAULT_MODEL)
+    return sentencepiece.SentencePieceProcessor(str(model_file))
 
 
 def all_segmentations(text, library):
@@ -78,9 +79,10 @@ def test_odd_rows_come_back_byte_for_byte(spark, vocabulary):
 
 def test_decoding_takes_the_ids_of_the_library_and_damaged_ones(spark, vocabulary, library):
     text = "  Grüße,\n世界 🦜"
-    lists = [library.encode(text, add_bos=True, add_eos=True), None, [], [None, -1, 10**6, 3 + 0xC3]]
+    damaged = [None, -1, 10**6, library.piece_to_id("<0xC3>")]
+    lists = [library.encode(text, add_bos=True, add_eos=True), None, [], damaged]
     decoded = evaluate(spark, lambda ids: pieces.decode(ids, vocabulary), lists)
-    assert decoded == [text, None, "", "�" * 3]
+    assert decoded == [text, None, "", "\ufffd" * 3]
 
 
 def test_an_empty_table_and_a_missing_model(spark, vocabulary, tmp_path):

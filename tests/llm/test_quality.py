@@ -36,7 +36,8 @@ def base_counts(row):
 
 
 def with_symbols(number, symbols, lang):
-    return document(number, prose(Random(number), 100 - symbols) + [f"#{n}" for n in range(symbols)], lang=lang)
+    tags = [f"#{tag}" for tag in range(symbols)]
+    return document(number, prose(Random(number), 100 - symbols) + tags, lang=lang)
 
 
 def test_the_sample_corpus(spark, sample_dir):
@@ -80,8 +81,9 @@ def test_each_stratum_gets_only_a_cutoff_that_its_labels_certify(spark):
     kinds = [kind[:3] for kind in plan for _ in range(kind[3])]
     rows = [with_symbols(number, symbols, lang) for number, (lang, symbols, _) in enumerate(kinds)]
     given = [(number, label) for number, (_, _, label) in enumerate(kinds)]
-    judged = quality.judge(frame(spark, rows), labels(spark, "quality", [*given * 9, (0, None), (1, 0)]))
-    assert Counter(row.stratum[0] for row in judged.collect() if not row.kept) == {"plain": 10, None: 10}
+    given = [*given * 9, (0, None), (1, 0)]
+    judged = quality.judge(frame(spark, rows), labels(spark, "quality", given)).collect()
+    assert Counter(row.stratum[0] for row in judged if not row.kept) == {"plain": 10, None: 10}
 
 
 def test_binomial_tails_are_exact(spark):

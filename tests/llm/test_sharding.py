@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate
 from random import Random
 from zlib import crc32
 
@@ -23,7 +22,7 @@ def assert_gapless(rows):
 
 
 def worst_miss(rows, shards):
-    totals = list(accumulate(sum(row.size for row in rows if row.shard == n) for n in range(shards)))
+    totals = [sum(row.size for row in rows if row.shard <= n) for n in range(shards)]
     return max(abs(below - totals[-1] * n / shards) for n, below in enumerate(totals, 1))
 
 

@@ -30,7 +30,8 @@ def kept_words(rows, width):
 
 
 def assert_exact(spark, rows, width, minimiser_words):
-    cut = substrings.remove_repeated_passages(with_clashes(frame(spark, rows)), width, minimiser_words)
+    given = with_clashes(frame(spark, rows))
+    cut = substrings.remove_repeated_passages(given, width, minimiser_words)
     assert_same_rows(
         [(row.doc_id, words(row.text), row.start) for row in cut.collect()],
         [(row["doc_id"], kept, "given") for row, kept in zip(rows, kept_words(rows, width))],

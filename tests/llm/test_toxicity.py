@@ -38,7 +38,8 @@ def model(spark):
         rows.append(document(number, prose(random, 20) + insult + prose(random, 20)))
     given = [(number, int(number % 5 == 0)) for number in range(400)]
     given += [(0, 1), (1, 1), (2, None), (None, 1), (9000, 0), (9001, 0), (9004, 0), (9005, 0)]
-    return toxicity.fit(with_clashes(frame(spark, rows + odd_documents())), labels(spark, "toxic", given))
+    documents = with_clashes(frame(spark, rows + odd_documents()))
+    return toxicity.fit(documents, labels(spark, "toxic", given))
 
 
 @pytest.mark.parametrize(("disguised", "plain"), DISGUISES.items())
