@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets, marking widely copied examples as such. Every row stays, null texts as null."""
-    return credentials.redact(docs)
+    length = F.coalesce(F.length("text"), "n_chars")
+    return credentials.redact(docs).withColumn("n_chars", length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
