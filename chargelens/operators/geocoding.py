@@ -43,7 +43,7 @@ class Geocoder:
         self._shared = None
         places = self._places.limit(max_broadcast_places + 1).toArrow()
         if len(places) <= max_broadcast_places:
-            self._shared = gazetteer.sparkSession.sparkContext.broadcast(places.sort_by("place_id"))
+            self._shared = gazetteer.sparkSession.sparkContext.broadcast(_first_on_spot(places))
 
     def locate(
         self,
@@ -90,6 +90,13 @@ class Geocoder:
         return rows.withColumn("_match", match).select("*", "_match.*").drop("_match")
 
 
+def _first_on_spot(places: pa.Table) -> pa.Table:
+    """In order of id, the places that win a tie. The rest would be paired with every row nearby."""
+    places = places.sort_by("place_id")
+    spots = np.column_stack([np.asarray(places[axis], float) for axis in ("latitude", "longitude")])
+    return places.take(np.sort(np.unique(spots, axis=0, return_index=True)[1]))
+
+
 @cache
 def _address_parts() -> list[Column]:
     address = F.col("address")
