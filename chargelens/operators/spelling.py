@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.operators.sequences import with_running_total
@@ -45,14 +45,31 @@ def _comparable(name: str) -> Column:
 def _templates(names: DataFrame) -> DataFrame:
     """A digest of every way to write each name as a head, at most one character, and a tail.
 
-    Two names share a head and a tail exactly if they are at most one edit apart.
+    Two names share a head and a tail exactly if they are at most one edit apart. The 128-bit digest
+    is the XOR of hashes of the characters, those of the head with their distance from the start and
+    those of the tail with that from the end. Running aggregates therefore give all of a name's
+    templates in linear time. Each name gets a last character that no tail counts, so that the whole
+    name is a head as well.
     """
-    text, head_length, skipped = F.col("text"), F.col("head_length"), F.col("skipped")
-    rest = F.concat(F.left(text, head_length), F.substr(text, head_length + skipped + 1))
+    text = F.concat(_comparable("operator"), F.lit("$"))
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    forwards = Window.partitionBy("rank").orderBy("place")
+    backwards = Window.partitionBy("rank").orderBy(F.desc("place"))
+    from_end = F.col("place") - F.col("length")
+
+    nothing_between, one_between = [], []
+    for half in ("high", "low"):
+        in_head = F.xxhash64(F.lit(half), "character", "place")
+        in_tail = F.when(from_end < -1, F.xxhash64(F.lit(half), "character", from_end)).otherwise(0)
+        head = F.bit_xor(in_head).over(forwards).bitwiseXOR(in_head)
+        digest = head.bitwiseXOR(F.bit_xor(in_tail).over(backwards))
+        nothing_between.append(digest.alias(half))
+        one_between.append(digest.bitwiseXOR(in_tail).alias(half))
+    templates = F.array_distinct(F.array(F.struct(*nothing_between), F.struct(*one_between)))
     return (
-        names.select("rank", _comparable("operator").alias("text"))
-        .withColumn("head_length", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("skipped", F.explode(F.lit([0, 1])))
-        .where(head_length + skipped <= F.length(text))
-        .select("rank", F.unhex(F.md5(F.concat_ws(":", head_length, rest))).alias("template"))
+        names.select("rank", characters.alias("characters"))
+        .withColumn("length", F.size("characters"))
+        .select("rank", "length", F.posexplode_outer("characters").alias("place", "character"))
+        .select("rank", templates.alias("templates"))
+        .select("rank", F.explode("templates").alias("template"))
     )
