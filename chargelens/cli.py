@@ -7,20 +7,20 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.errors import ChargelensError
+from chargelens.errors import ChargelensError, WriteError
 from chargelens.functions.geo import Position
 from chargelens.operators.dashboards import Selection
 from chargelens.operators.proximity import Metric
 from chargelens.plans.catalog import JOBS, Job
-from chargelens.schemas import FLAG, TEXT, record
 from chargelens.session import build_session
+from chargelens.sources.county_names import hungarian_aliases
 from chargelens.sources.store import Store
-from chargelens.sources.tables import read_table, small_table, table_names
+from chargelens.sources.tables import read_table, table_names
 
 log = logging.getLogger(__name__)
 
@@ -32,23 +32,21 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders of the published tables, and those that later runs have superseded."""
-    store = Store(spark, data_dir)
-    snapshot = store.snapshot()
-    current = [path for name in snapshot for path in snapshot.folders(name)]
-    rows = [
-        {"folder": path, "is_current": path in current}
-        for path in current + store.superseded_folders()
-    ]
-    return small_table(spark, rows, record(folder=TEXT, is_current=FLAG))
+def add_county_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a data folder that has no alias table the built-in spellings of Hungary's counties."""
+    if "county_aliases" in table_names(spark, data_dir):
+        raise WriteError(f"{data_dir} already has a county_aliases table")
+    with Store(spark, data_dir).transaction() as output:
+        output.replace("county_aliases", hungarian_aliases(spark))
+    return output.read("county_aliases")
 
 
 def compact(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Rewrite a published table that many small loads have scattered over many folders."""
+    """Rewrite a published table that many small appends have scattered over many files."""
     with Store(spark, data_dir).transaction() as output:
-        output.compact(table)
-    return folders(spark, data_dir)
+        layout = output.layout(table)
+        output.replace(table, output.read(table), layout.file_format, layout.partition_by)
+    return output.read(table)
 
 
 def utc_time(text: str) -> datetime:
@@ -67,7 +65,7 @@ def selection(text: str) -> Selection:
     return Selection(**json.loads(text))
 
 
-COMMANDS: dict[str, Job] = {**JOBS, "sql": sql, "folders": folders, "compact": compact}
+COMMANDS: dict[str, Job] = JOBS | {job.__name__: job for job in (sql, add_county_aliases, compact)}
 
 # How each parameter that a job may have is given on the command line.
 _OPTIONS = {
@@ -75,11 +73,18 @@ _OPTIONS = {
     "source": {"help": "the raw rows: a table, or .csv or .json files, in the data folder"},
     "strict": {"action": "store_true", "help": "read '120 Ft/kWh' as a price and drop '.hu'"},
     "exports": {"nargs": "+", "help": "CSV files or tables in the data folder, in load order"},
+    "splittable": {"action": "store_true", "help": "no CSV field holds a line break"},
+    "columns": {"nargs": "+", "help": "the only columns to take from the exports"},
     "loaded_at": {"type": utc_time, "default": "now", "help": "the load time; by default now"},
     "selections": {"type": selection, "nargs": "+", "metavar": "JSON", "help": "click filters"},
     "origins": {"type": position, "nargs": "+", "metavar": "LON,LAT", "help": "where to start"},
     "metric": {"choices": get_args(Metric), "help": "how nearness is measured"},
     "batches": {"type": int, "help": "in about how many batches to read the present input"},
+    "first_day": {"type": date.fromisoformat, "help": "the first day to rebuild"},
+    "last_day": {"type": date.fromisoformat, "help": "the last day to rebuild"},
+    "min_votes": {"type": int, "help": "how many rows must lie in the proposed county"},
+    "min_percent": {"type": float, "help": "and what percentage of the located rows"},
+    "energy_kwh": {"type": float, "help": "the size of the charge to price"},
     "column": {"help": "the column to look at"},
     "statement": {"required": True, "help": "the SQL text"},
     "table": {"required": True, "help": "the published table"},

@@ -14,9 +14,14 @@ from chargelens.sources.scratch import checkpoint_measuring
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether so many keys are within the limit."""
+    return rows <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
     """Mark keys of which there are at most ``rows`` for broadcast, if that is within the limit."""
-    return F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if fits_broadcast(rows) else keys
 
 
 def counted_keys(keys: DataFrame) -> DataFrame:

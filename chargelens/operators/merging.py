@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import counted_keys
+from chargelens.operators.joins import fits_broadcast
 from chargelens.operators.loading import as_loaded, with_point
 from chargelens.schemas import LOADED_STATIONS, REFRESHED_COLUMNS, STATIONS
+from chargelens.sources.scratch import checkpoint_measuring
 
 KEPT_COLUMNS = (
     *(name for name in STATIONS.names[1:] if name not in REFRESHED_COLUMNS),
@@ -33,10 +34,10 @@ def collapse_revisions(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_stored(updates: DataFrame, stations: DataFrame) -> DataFrame:
+def with_stored(updates: DataFrame, stations: DataFrame, how: str = "left") -> DataFrame:
     """Add ``stored``: the struct of each updated station's present row, null if it has none."""
     stored = stations.select("station_id", F.struct(*stations.columns).alias("stored"))
-    return updates.join(stored, "station_id", "left")
+    return updates.join(stored, "station_id", how)
 
 
 def merged_rows(paired: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
@@ -50,12 +51,22 @@ def merged_rows(paired: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
 def upsert_stations(stations: DataFrame, revisions: DataFrame) -> DataFrame:
     """The whole table after merging sound rows in the order of their ``export_no``.
 
-    While the revised ids are few enough to broadcast, the other stations are not shuffled.
+    While the revised ids are few enough to broadcast, the other stations are not shuffled. Beyond
+    that the table is scanned and shuffled once.
     """
-    ids = counted_keys(revisions.select("station_id"))
-    revised = stations.join(ids, "station_id", "left_semi")
-    untouched = as_loaded(stations.join(ids, "station_id", "left_anti"))
-    return untouched.unionByName(merged_rows(with_stored(collapse_revisions(revisions), revised)))
+    updates, measured = checkpoint_measuring(collapse_revisions(revisions))
+    if fits_broadcast(measured["rows"]):
+        ids = F.broadcast(updates.select("station_id"))
+        revised = stations.join(ids, "station_id", "left_semi")
+        untouched = as_loaded(stations.join(ids, "station_id", "left_anti"))
+        return untouched.unionByName(merged_rows(with_stored(updates, revised)))
+
+    paired = with_stored(updates.withColumn("is_revised", F.lit(True)), stations, "full")
+    current = {
+        name: F.when(F.col("is_revised"), F.col(name)).otherwise(F.col(f"stored.{name}"))
+        for name in REFRESHED_COLUMNS
+    }
+    return merged_rows(paired.withColumns(current))
 
 
 def known_keys(stations: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.operators import documents
-from chargelens.sources.scratch import checkpoint
+from chargelens.sources.scratch import materialize
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, spread
 
@@ -22,7 +22,7 @@ def acquire_stations(
     Publishes ``raw_stations`` and ``bad_responses`` as CSV, and returns the former as read back.
     """
     responses = spread(read_table(spark, data_dir, "poi_responses"))
-    parsed = checkpoint(documents.parse_responses(responses))
+    parsed = materialize(documents.parse_responses(responses), "parsed-responses")
     tables = {
         "raw_stations": documents.response_stations(parsed),
         "bad_responses": documents.bad_responses(parsed),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from chargelens.operators import loading, merging
 from chargelens.operators.joins import broadcast_if_few
 from chargelens.schemas import INT, LOADED_STATIONS, LONG, TEXT, record
-from chargelens.sources.scratch import materialize, observing
+from chargelens.sources.keyed_tables import BY_STATION_ID, KeyedTable
+from chargelens.sources.scratch import observing
 from chargelens.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,10 @@ LEDGER = record(
     operational_rows=LONG,
 )
 
+STATIONS = KeyedTable("stations", ["station_id"], BY_STATION_ID)
+_QUARANTINE = KeyedTable("quarantine", ["export_no", "line_no"], {"export": "export_no"})
+_REFUSED_KEYS = KeyedTable("refused_keys", ["export_no", "line_no"], {"export": "export_no"})
+
 
 def read_ledger(store: Store) -> list[dict]:
     """One entry per merged export. It is kept in the notes, so it commits with the table."""
@@ -43,13 +48,13 @@ def read_ledger(store: Store) -> list[dict]:
 class ExportLoader:
     """Checks export lines once, quarantines the unsound ones and applies the rest by export.
 
-    The store must hold a ``stations`` table. An export writes only the rows it changes.
+    The store must hold a ``stations`` table. An export rewrites only the id ranges it touches.
     """
 
     def __init__(self, store: Store, lines: DataFrame, loaded_at: datetime):
-        checked = materialize(loading.check_exports(lines), "checked-lines", ["export_no"])
+        checked = loading.check_exports(lines)
         with store.transaction() as output:
-            output.upsert("quarantine", loading.rejected_lines(checked), ["export_no", "line_no"])
+            _QUARANTINE.upsert(output, loading.rejected_lines(checked))
         sizes = checked.groupBy("export_no").agg(
             F.count("*").alias("lines"), F.count_if(loading.is_sound()).alias("sound")
         )
@@ -64,7 +69,7 @@ class ExportLoader:
             keys = broadcast_if_few(rows.select("export_no", "line_no", "station_id"), sound)
             with self._store.transaction() as output:
                 known = merging.known_keys(output.read("stations"), keys)
-                conflicts = output.upsert("refused_keys", known, ["export_no", "line_no"])
+                conflicts = _REFUSED_KEYS.upsert(output, known)
                 if conflicts:
                     log.warning("Refused export %d for %d known stations", export_no, conflicts)
                 else:
@@ -90,14 +95,13 @@ class ExportLoader:
         table_rows, operational_rows = totals.first()
         for export_no, lines, sound in self.exports:
             output, rows = self._store.begin(), self._rows_of(export_no)
-            stored = output.lookup("stations", broadcast_if_few(rows.select("station_id"), sound))
             paired, effect = observing(
-                merging.with_stored(rows, stored),
+                merging.with_stored(rows, STATIONS.lookup(output, rows)),
                 updated=F.count("stored"),
                 worked=F.count_if("stored.is_operational"),
                 working=F.count_if("is_operational"),
             )
-            output.upsert("stations", merging.merged_rows(paired), ["station_id"])
+            STATIONS.upsert(output, merging.merged_rows(paired))
             inserted = sound - effect.get["updated"]
             table_rows += inserted
             operational_rows += effect.get["working"] - effect.get["worked"]

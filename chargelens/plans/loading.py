@@ -16,10 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.operators import loading, merging
-from chargelens.plans.export_loader import APPEND_OUTCOMES, LEDGER, ExportLoader, read_ledger
+from chargelens.operators.columns import require_columns
+from chargelens.plans.export_loader import (
+    APPEND_OUTCOMES,
+    LEDGER,
+    STATIONS,
+    ExportLoader,
+    read_ledger,
+)
 from chargelens.sources.csv_files import read_csv, write_csv
 from chargelens.sources.registry_files import read_exports
-from chargelens.sources.scratch import checkpoint_measuring, materialize, scratch_path
+from chargelens.sources.scratch import checkpoint_measuring, scratch_path
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, small_table, spread
 
@@ -47,10 +54,27 @@ def constraint_violations(
 
     A dry run for an export: values missing, ids repeated, text too long or numbers too large.
     """
-    lines = read_exports(spark, data_dir, exports)
+    lines = spread(read_exports(spark, data_dir, exports))
     return loading.constraint_violations(loading.check_exports(lines))
 
 
+def conform_stations(
+    spark: SparkSession,
+    data_dir: str,
+    exports: Sequence[str] = (),
+    columns: Sequence[str] = (),
+    loaded_at: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Fit exports that may lack columns to the full station table, without storing anything.
+
+    Absent columns are logged and take the table's defaults. If ``columns`` is given, only those
+    are trusted and the others count as absent.
+    """
+    lines = read_exports(spark, data_dir, exports)
+    require_columns(lines, columns, "The export")
+    return loading.conform_export(spread(lines.select(*columns or ["*"])), loaded_at)
+
+
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loaded stations and those that lack a coordinate."""
     return loading.verify_load(read_table(spark, data_dir, "stations"))
@@ -62,19 +86,20 @@ def load_stations(
     output_dir: str | None = None,
     exports: Sequence[str] = (),
     loaded_at: datetime = LOAD_TIME,
+    splittable: bool = False,
 ) -> DataFrame:
     """Load CSV exports into a new station table, each station from its earliest sound line.
 
     Without ``exports`` the files are first restored from the archive table. A station's later
-    lines are published as ``conflicts``.
+    lines are published as ``conflicts``. ``splittable`` is as in ``csv_files.read_csv``.
     """
-    lines = read_exports(spark, data_dir, exports)
+    lines = read_exports(spark, data_dir, exports, splittable=splittable)
     if not exports:
         folder = scratch_path(spark, "export-files")
         write_csv(lines, folder, partition_by=["export_no"])
         lines = read_csv(spark, folder, lines.schema, missing_marks=False)
 
-    checked = materialize(loading.check_exports(lines), "checked-lines")
+    checked = loading.check_exports(spread(lines))
     stations, conflicts = loading.split_conflicts(loading.sound_rows(checked, loaded_at))
     quarantine = loading.rejected_lines(checked)
     with Store(spark, output_dir).transaction() as output:
@@ -96,8 +121,7 @@ def upsert_stations(
 
     This writes the whole table anew. For small revisions ``merge_exports`` is cheaper.
     """
-    lines = spread(read_exports(spark, data_dir, exports))
-    checked = materialize(loading.check_exports(lines), "checked-lines")
+    checked = loading.check_exports(spread(read_exports(spark, data_dir, exports)))
     with Store(spark, output_dir).transaction() as output:
         stations = read_table(spark, output.root if "stations" in output else data_dir, "stations")
         merged = merging.upsert_stations(stations, loading.sound_rows(checked, loaded_at))
@@ -160,7 +184,7 @@ def _seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     store = Store(spark, output_dir)
     if "stations" not in store.snapshot():
         with store.transaction() as output:
-            output.replace("stations", loading.as_loaded(read_table(spark, data_dir, "stations")))
+            STATIONS.replace(output, loading.as_loaded(read_table(spark, data_dir, "stations")))
     return store
 
 

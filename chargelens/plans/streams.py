@@ -33,7 +33,7 @@ def stream_landed_responses(
     """
     store = Store(spark, output_dir)
     path = table_path(data_dir, "poi_responses")
-    landed = stream_table(store, responses.RAW_STATIONS, path, RESPONSES, batches)
+    landed = stream_table(store, responses.RAW_STATIONS, path, RESPONSES, "response_id", batches)
     responses.ingest_responses(landed, store).awaitTermination()
     return store.read(responses.DAILY_INTAKE)
 
@@ -108,4 +108,5 @@ def stream_outages(
 
 def _feed(store: Store, name: str, data_dir: str, batches: int, *fields: str) -> DataFrame:
     schema = pruned(FEED, [*_POLL_FIELDS, *fields])
-    return stream_table(store, name, table_path(data_dir, "poi_feed"), schema, batches)
+    path = table_path(data_dir, "poi_feed")
+    return stream_table(store, name, path, schema, "delivery_id", batches)

@@ -1,9 +1,7 @@
-"""The built-in spellings of Hungary's counties, for data folders without an alias table."""
+"""The alias table of a data folder, and the spellings of Hungary's counties to start one from."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from chargelens.errors import MissingInputError
 from chargelens.schemas import TEXT, record
 from chargelens.sources.tables import read_table, small_table
 
-log = logging.getLogger(__name__)
-
 MAX_BROADCAST_ALIASES = 50_000
 
 # The capital and the nineteen counties by ISO 3166-2 code.
@@ -76,12 +72,11 @@ def hungarian_aliases(spark: SparkSession) -> DataFrame:
 
 
 def read_county_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's ``county_aliases`` table, or the built-in one if it has none."""
+    """The data folder's ``county_aliases`` table. No other stands in, as that would drop rows."""
     try:
         aliases = read_table(spark, data_dir, "county_aliases")
-    except MissingInputError:
-        log.warning("%s has no county_aliases table; using the Hungarian defaults", data_dir)
-        aliases = hungarian_aliases(spark)
+    except MissingInputError as error:
+        raise MissingInputError(f"{error}; add_county_aliases publishes Hungary's there.") from None
     # A few spellings cover most rows, so a join that shuffled by spelling would be badly skewed.
     is_small = len(aliases.take(MAX_BROADCAST_ALIASES + 1)) <= MAX_BROADCAST_ALIASES
     return F.broadcast(aliases) if is_small else aliases

@@ -28,7 +28,6 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": True,
     "charToEscapeQuoteEscaping": '"',
     "enforceSchema": False,
 }
@@ -45,14 +44,16 @@ def read_csv(
     path: str | list[str],
     schema: T.StructType | None = None,
     missing_marks: bool = True,
+    splittable: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read CSV files, whose headers must agree with ``schema``.
 
     Without a schema every column in the header is text. Empty fields are null; so are ``N/A``,
-    ``nan`` and the other missing-value marks unless ``missing_marks`` is false.
+    ``nan`` and the other missing-value marks unless ``missing_marks`` is false. ``splittable``
+    promises that no field holds a line break, and lets many tasks share the parsing of one file.
     """
-    reader = spark.read.options(**_READ_OPTIONS, **options)
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=not splittable, **options)
     if schema is not None:
         stored = {field.name: TEXT if _is_nested(field) else field.dataType for field in schema}
         reader = reader.schema(record(**stored))

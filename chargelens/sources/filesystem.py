@@ -1,4 +1,4 @@
-"""Small metadata files on any file system that Spark can write to."""
+"""Small metadata files and renames on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from chargelens.errors import WriteError
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. It offers no way to remove anything."""
@@ -21,14 +23,14 @@ class Folder:
         paths = (status.getPath().toString() for status in self._matches(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The file name that sorts last among those matching a glob."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+    def file_stamp(self) -> list[int] | None:
+        """Length and modification time if the path turns out to be a single file, else ``None``."""
+        status = self._files.getFileStatus(self._root)
+        return [status.getLen(), status.getModificationTime()] if status.isFile() else None
 
-    def is_file(self) -> bool:
-        """Whether the path turns out to be a single file."""
-        return self._files.getFileStatus(self._root).isFile()
+    def location(self) -> str:
+        """The full address, which is the same however the path was written."""
+        return self._files.makeQualified(self._root).toString()
 
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
@@ -50,7 +52,16 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._files.rename(draft, self._child(name))
+        return not self.exists(name) and self._rename(draft, self._child(name))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, unless it is absent or the target is taken."""
+        if self.exists(source) and not self.exists(target):
+            if not self._rename(self._child(source), self._child(target)) and self.exists(source):
+                raise WriteError(f"Could not rename {source} to {target} in {self.location()}")
+
+    def _rename(self, source, target) -> bool:
+        return self._files.mkdirs(target.getParent()) and self._files.rename(source, target)
 
     def _child(self, name: str):
         return self._path_class(self._root, name)

@@ -21,19 +21,15 @@ log = logging.getLogger(__name__)
 RAW_TABLE, EXPORT_ARCHIVE = "poi_raw", "station_exports"
 
 
-def read_poi_json(
-    spark: SparkSession, path: str, country: str | None = None, limit: int | None = None
-) -> DataFrame:
+def read_poi_json(spark: SparkSession, path: str, country: str | None = None) -> DataFrame:
     """Station documents from files that each hold one JSON array; a broken file fails the read.
 
-    ``country`` and ``limit`` narrow them as the registry's own request parameters would.
+    ``country`` narrows them as the registry's own request parameter would.
     """
     with expecting_input(path):
         documents = spark.read.json(path, STATION_DOCUMENT, multiLine=True, mode="FAILFAST")
     if country is not None:
         documents = documents.where(F.col("AddressInfo.Country.Title") == country)
-    if limit is not None:
-        documents = documents.orderBy(F.asc_nulls_last("ID")).limit(limit)
     return documents
 
 
@@ -58,6 +54,7 @@ def read_exports(
     data_dir: str,
     exports: Sequence[str] = (),
     numbers: Mapping[str, int] | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """The text lines of cleaned exports, told apart by ``export_no`` and ``line_no``.
 
@@ -71,8 +68,8 @@ def read_exports(
     line_no = (F.monotonically_increasing_id() + 1).alias("line_no")
     files = []
     for place, name in enumerate(dict.fromkeys(exports), start=1):
-        path = published.folders(name) if name in published else f"{data_dir}/{name}"
-        lines = _station_fields(read_csv(spark, path, missing_marks=False), name)
+        text = read_csv(spark, published.path(name), missing_marks=False, splittable=splittable)
+        lines = _station_fields(text, name)
         export_no = F.lit(numbers[name] if numbers else place).alias("export_no")
         files.append(lines.select(line_no, export_no, "*"))
     return reduce(DataFrame.union, files)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,16 +58,16 @@ def observing(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observati
     return df.observe(observation, *named), observation
 
 
-def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write the rows as Parquet and read them back.
 
-    Unlike a checkpoint the copy can be pruned by column and partition, and its true size decides
-    whether a join broadcasts it. Loops of joins need it for that reason: a checkpoint inherits the
-    product of its inputs' estimated sizes, a number whose length doubles with every pass.
+    Unlike a checkpoint the copy can be pruned by column, and its true size decides whether a join
+    broadcasts it. Loops of joins need it for that reason: a checkpoint inherits the product of its
+    inputs' estimated sizes, a number whose length doubles with every pass.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_measuring(

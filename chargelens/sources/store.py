@@ -1,10 +1,10 @@
-"""A job's outputs: ordinary Parquet and CSV folders that become current all at once.
+"""A job's outputs: plain Parquet or CSV folders, ``<root>/<table>``, that change together.
 
-Every write goes to a new folder ``<root>/<table>/version=<id>``. A small JSON file in
-``<root>/_commits`` then names the folders that make up each table, and readers follow the newest
-such file. So a rerun replaces its outputs without overwriting or deleting anything, a stopped or
-failed run is never visible, and a job can record its progress together with its data. One writer
-at a time is assumed.
+Spark writes into the hidden folder ``_staging``. A small file in ``_commits`` then records the
+job's progress and the renames that put the new data in place. That file is the point of no return:
+a run that stops before it has changed nothing, and after it whoever opens the store next finishes
+the renames. What is replaced moves to ``_retired``; nothing is deleted. One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
@@ -12,21 +12,20 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelens.errors import MissingInputError, WriteError
 from chargelens.functions.names import quoted
-from chargelens.schemas import FLAG, INT, record
 from chargelens.session import side_by_side
 from chargelens.sources.csv_files import read_csv, write_csv
 from chargelens.sources.filesystem import Folder
@@ -34,36 +33,31 @@ from chargelens.sources.scratch import observing, scratch_path
 
 log = logging.getLogger(__name__)
 
-# After this many upserts the table is rewritten in one piece, to keep reads cheap.
-MAX_CHANGE_FOLDERS = 16
+# Columns to make subfolders of, or names of subfolders with the SQL that computes them.
+Partitioning = Sequence[str] | Mapping[str, str]
 
-# What an upsert adds to its rows. In all other folders these columns read as null.
-_CHANGE_COLUMNS = record(_change_no=INT, _deleted=FLAG)
 
-
-@dataclass
-class _Table:
-    """The folders of one table: its rows, and the upserts that override them by ``key``."""
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored."""
 
     schema: dict
     file_format: str
-    partition_by: list[str]
-    folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    partition_by: dict[str, str]
 
 
 class Snapshot:
     """The tables and notes of a store as of its newest commit."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self._commits = Folder(spark, f"{root}/_commits")
-        newest = self._commits.last_name("*.json")
-        commit = json.loads(self._commits.read_text(newest)) if newest else {}
+        self.spark, self.root, self._files = spark, root, Folder(spark, root)
+        newest = max(self._files.names("_commits/[0-9]*"), default=None)
+        commit = json.loads(self._files.read_text(newest)) if newest else {}
+        if newest and newest.endswith(".pending"):
+            self._finish(commit)
         self.number: int = commit.get("number", 0)
         self.notes: dict[str, Any] = commit.get("notes", {})
-        self._tables = {name: _Table(**table) for name, table in commit.get("tables", {}).items()}
+        self._tables = {name: Layout(**table) for name, table in commit.get("tables", {}).items()}
 
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
@@ -71,62 +65,65 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def folders(self, name: str) -> list[str]:
-        """The table's current folders, for handing them to other tools."""
-        table = self._table(name)
-        return [f"{self.root}/{folder}" for folder in table.folders + table.changes]
-
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. Later commits do not change the returned frame."""
-        table = self._table(name)
-        rows = self._scan(name, table.folders)
-        if not table.changes:
-            return rows
-        changes = self._scan(name, table.changes, _CHANGE_COLUMNS)
-        untouched = rows.join(changes, table.key, "left_anti")
-        return _newest(changes, table.key).unionByName(untouched)
-
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that match one of ``keys``. Only they are shuffled if the keys are broadcast."""
-        table = self._table(name)
-        if not table.changes:
-            return self.read(name).join(keys, keys.columns, "left_semi")
-        versions = self._scan(name, table.folders + table.changes, _CHANGE_COLUMNS)
-        return _newest(versions.join(keys, keys.columns, "left_semi"), table.key)
-
-    def _table(self, name: str) -> _Table:
+    def layout(self, name: str) -> Layout:
+        """How the table is stored."""
         if name not in self:
             raise MissingInputError(f"{self.root} holds no table named {name}")
         return self._tables[name]
 
-    def _scan(
-        self, name: str, folders: Sequence[str], extra: Sequence[T.StructField] = ()
-    ) -> DataFrame:
-        table, base = self._tables[name], f"{self.root}/{name}"
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        schema = T.StructType([*T.StructType.fromJson(table.schema), *extra])
-        if table.file_format == "csv":
-            return read_csv(self.spark, paths, schema, missing_marks=False, basePath=base)
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+    def path(self, name: str) -> str:
+        """The table's folder, which any tool can read."""
+        return f"{self.root}/{name}"
+
+    def partitions(self, name: str) -> list[str]:
+        """The values that name the table's subfolders."""
+        return [folder.partition("=")[2] for folder in self._files.names(f"{name}/*=*")]
+
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        """The committed rows of the table, or of those of the given partitions that it has."""
+        layout, paths = self.layout(name), [self.path(name)]
+        schema = T.StructType.fromJson(layout.schema)
+        if partitions is not None:
+            present = set(map(str, partitions)).intersection(self.partitions(name))
+            paths = [f"{self.path(name)}/{folder}" for folder in _subfolders(layout, present)]
+        if layout.file_format == "csv":
+            return read_csv(self.spark, paths, schema, False, basePath=self.path(name))
+        rows = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
         return rows.select(*map(quoted, schema.names))
 
+    def _finish(self, commit: dict) -> None:
+        """Carry out a commit's renames. Those that are already done are skipped."""
+        for source, target in commit["renames"]:
+            self._files.move(source, target)
+        record = f"_commits/{commit['number']:010d}"
+        self._files.move(f"{record}.pending", f"{record}.json")
+
 
 class Transaction(Snapshot):
-    """Writes that only this object can read until it commits. Each returns its row count."""
+    """At most one write per table, none of them visible until the commit. Each returns its rows."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._staging = f"_staging/{uuid.uuid4().hex}"
+        self._staged: dict[str, Layout] = {}
+        self._changed_paths: list[str] = []
 
     def replace(
         self,
         name: str,
         df: DataFrame,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
+        partition_by: Partitioning = (),
         parquet_options: Mapping[str, str] | None = None,
     ) -> int:
         """Make ``df`` the whole table."""
-        table = _Table(df.schema.jsonValue(), file_format, list(partition_by))
-        folder, rows = self._write(name, table, df, parquet_options)
-        table.folders.append(folder)
-        self._tables[name] = table
+        if name not in self and self._files.exists(name):
+            raise WriteError(f"{self.path(name)} was not written by a job, so it is left alone")
+        if not isinstance(partition_by, Mapping):
+            partition_by = {column: quoted(column) for column in partition_by}
+        layout = Layout(df.schema.jsonValue(), file_format, dict(partition_by))
+        rows = self._stage(name, layout, df, parquet_options)
+        self._changed_paths.append(name)
         return rows
 
     def replace_all(self, tables: Mapping[str, DataFrame], **layout: Any) -> dict[str, int]:
@@ -134,76 +131,69 @@ class Transaction(Snapshot):
         writes = (partial(self.replace, name, df, **layout) for name, df in tables.items())
         return dict(zip(tables, side_by_side(self.spark, writes)))
 
-    def append(self, name: str, df: DataFrame) -> int:
-        """Add rows, creating the table if it is new. Their keys must be new to the table."""
-        if name not in self:
-            return self.replace(name, df)
-        table = self._tables[name]
-        if table.changes:
-            # An earlier deletion of the same key must not hide the new row.
-            return self.upsert(name, df, table.key)
-        folder, rows = self._write(name, table, df)
-        if rows:
-            table.folders.append(folder)
+    def replace_partitions(self, name: str, df: DataFrame, partitions: Iterable) -> int:
+        """Make ``df``, which has rows for no others, the content of these partitions."""
+        rows = self._stage(name, self.layout(name), df)
+        folders = _subfolders(self.layout(name), partitions)
+        self._changed_paths.extend([f"{name}/{folder}" for folder in folders])
         return rows
 
-    def upsert(
-        self, name: str, df: DataFrame, key: Sequence[str], delete: DataFrame | None = None
+    def append(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Partitioning = (),
+        parquet_options: Mapping[str, str] | None = None,
     ) -> int:
-        """Remove the keys in ``delete``, then insert or replace the rows of ``df``.
-
-        Keys must be non-null, and unique in ``df``. Only the changes are written, so the cost
-        follows their size and not the table's.
-        """
+        """Add rows. ``partition_by`` applies only if the table is new."""
         if name not in self:
-            return self.replace(name, df)
-        table = self._tables[name]
-        changes = df.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            removals = delete.select(*key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_change_no", F.lit(len(table.changes)))
-        folder, rows = self._write(name, table, changes)
+            return self.replace(name, df, "parquet", partition_by, parquet_options)
+        rows = self._stage(name, self.layout(name), df, parquet_options)
         if rows:
-            table.key = list(key)
-            table.changes.append(folder)
-        if len(table.changes) > MAX_CHANGE_FOLDERS:
-            self.compact(name)
+            files = "/".join([name, *"*" * len(self.layout(name).partition_by), "part-*"])
+            self._changed_paths.extend(Folder(self.spark, self.path(self._staging)).names(files))
         return rows
 
-    def compact(self, name: str) -> int:
-        """Rewrite a table that many appends or upserts have scattered into one folder."""
-        table = self._table(name)
-        return self.replace(name, self.read(name), table.file_format, table.partition_by)
-
     def commit(self) -> None:
-        """Publish everything written so far, together with ``notes``."""
+        """Publish everything written, together with ``notes``."""
+        retired = f"_retired/{self.number + 1:010d}"
+        renames = []
+        for path in self._changed_paths:
+            if self._files.exists(path):
+                renames.append((path, f"{retired}/{path}"))
+            renames.append((f"{self._staging}/{path}", path))
+        renames.append((self._staging, f"{retired}/_staging"))
+        renames.append((f"_commits/{self.number:010d}.json", f"{retired}/_commit.json"))
+        tables = self._tables | self._staged
         commit = {
             "number": self.number + 1,
             "notes": self.notes,
-            "tables": {name: asdict(table) for name, table in self._tables.items()},
+            "tables": {name: asdict(layout) for name, layout in tables.items()},
+            "renames": renames,
         }
-        if not self._commits.create_text(f"{self.number + 1:010d}.json", json.dumps(commit)):
+        is_current = Snapshot(self.spark, self.root).number == self.number
+        record = f"_commits/{self.number + 1:010d}.pending"
+        if not (is_current and self._files.create_text(record, json.dumps(commit))):
             raise WriteError(f"Another writer committed to {self.root} first")
-        self.number += 1
-
-    def _write(
-        self, name: str, table: _Table, df: DataFrame, options: Mapping[str, str] | None = None
-    ) -> tuple[str, int]:
-        # The random end keeps the folder clear of those that a stopped run left behind.
-        folder = f"{name}/{_version_prefix(self.number + 1)}{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{folder}"
-        counted, observation = observing(df)
+        self._finish(commit)
+        self._tables = tables
+
+    def _stage(
+        self, name: str, layout: Layout, df: DataFrame, options: Mapping[str, str] | None = None
+    ) -> int:
+        path = self.path(f"{self._staging}/{name}")
+        folders = {folder: F.expr(sql) for folder, sql in layout.partition_by.items()}
+        counted, observation = observing(df.withColumns(folders))
         try:
-            if table.file_format == "csv":
-                write_csv(counted, path, table.partition_by)
+            if layout.file_format == "csv":
+                write_csv(counted, path, list(folders))
             else:
-                counted.write.options(**options or {}).partitionBy(table.partition_by).parquet(path)
+                counted.write.options(**options or {}).partitionBy(*folders).parquet(path)
         except (PySparkException, Py4JJavaError) as error:
             raise WriteError(f"Could not write {name} to {path}") from error
-        rows = observation.get["rows"]
-        log.info("Wrote %d rows to %s", rows, path)
-        return folder, rows
+        self._staged[name] = layout
+        log.info("Wrote %d rows for %s", observation.get["rows"], self.path(name))
+        return observation.get["rows"]
 
 
 class Store:
@@ -214,7 +204,7 @@ class Store:
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "output")
 
     def snapshot(self) -> Snapshot:
-        """The committed state, for reading several tables consistently."""
+        """The committed state."""
         return Snapshot(self.spark, self.root)
 
     def read(self, name: str) -> DataFrame:
@@ -232,25 +222,7 @@ class Store:
         yield transaction
         transaction.commit()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier or failed runs, which a retention policy may clear away."""
-        snapshot = self.snapshot()
-        current = {path for name in snapshot for path in snapshot.folders(name)}
-        in_progress = _version_prefix(snapshot.number + 1)
-        written = Folder(self.spark, self.root).names("*/version=*")
-        paths = (f"{self.root}/{name}" for name in written if in_progress not in name)
-        return [path for path in paths if path not in current]
-
-
-def _version_prefix(commit_no: int) -> str:
-    return f"version={commit_no:010d}-"
-
 
-def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's last version, unless that is a deletion. Within one upsert the new row wins."""
-    newest_first = Window.partitionBy(*key).orderBy(F.desc_nulls_last("_change_no"), "_deleted")
-    return (
-        versions.withColumn("_age", F.row_number().over(newest_first))
-        .where((F.col("_age") == 1) & ~F.col("_deleted").eqNullSafe(True))
-        .drop("_age", *_CHANGE_COLUMNS.names)
-    )
+def _subfolders(layout: Layout, partitions: Iterable) -> list[str]:
+    (folder,) = layout.partition_by
+    return sorted(f"{folder}={value}" for value in partitions)

@@ -32,7 +32,7 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table. Its list of files is fixed now, so all uses of the frame see one state."""
+    """Scan a table. Its list of files is fixed now, so no use of the frame sees another state."""
     published = Store(spark, data_dir).snapshot()
     if name in published:
         return published.read(name)

@@ -1,5 +1,6 @@
 """Incremental jobs over landed responses and the poll feed.
 
 Each job takes a streaming DataFrame and a ``Store`` and returns the started query. No job sets a
-watermark, because a delivery counts however late it comes. Each writes only what a batch changes.
+watermark, because a delivery counts however late it comes. Each reads and writes only the
+partitions that a batch touches.
 """

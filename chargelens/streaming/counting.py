@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.arithmetic import sum_or_zero
-from chargelens.sources.scratch import checkpoint
+from chargelens.operators.joins import broadcast_if_few
+from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 from chargelens.sources.store import Transaction
 
 
@@ -15,26 +16,40 @@ def fetch_date() -> Column:
     return F.col("fetched_at").cast("date").alias("fetch_date")
 
 
+def append_by_day(transaction: Transaction, log_name: str, rows: DataFrame) -> None:
+    """Add rows to a log that has a folder for each ``fetch_date``."""
+    transaction.append(log_name, rows.hint("rebalance", "fetch_date"), ["fetch_date"])
+
+
 def first_seen(transaction: Transaction, log_name: str, facts: DataFrame) -> DataFrame:
     """The distinct facts that no earlier batch brought. Each fact has a ``fetch_date``.
 
     Repeats may come at any time, so what has been seen is kept in a stored log rather than in
-    streaming state. Parquet statistics let a batch skip the log's files for other days.
+    streaming state. A batch reads the log only for its own days, and narrows that to its own facts
+    before anything is shuffled.
     """
-    seen = facts.withColumn("is_new", F.lit(True))
+    new, found = checkpoint_measuring(facts.distinct(), days=F.collect_set("fetch_date"))
     if log_name in transaction:
-        (days,) = facts.agg(F.collect_set("fetch_date")).first()
-        known = transaction.read(log_name).where(F.col("fetch_date").isin(days))
-        seen = seen.unionByName(known.withColumn("is_new", F.lit(False)))
-    distinct = seen.groupBy(facts.columns).agg(F.bool_and("is_new").alias("is_new"))
-    new = checkpoint(distinct.where("is_new").drop("is_new"))
-    transaction.append(log_name, new)
+        # Structs are equal even where their fields are null.
+        fact = F.struct(*facts.columns).alias("fact")
+        offered = broadcast_if_few(new.select(fact), found["rows"])
+        known = transaction.read(log_name, found["days"]).select(fact).join(offered, "fact", "semi")
+        new = checkpoint(new.subtract(known.select("fact.*")))
+    append_by_day(transaction, log_name, new)
     return new
 
 
 def add_counts(transaction: Transaction, name: str, increments: DataFrame, key: list[str]) -> None:
     """Add a batch's counts, in any number of rows per key, to a stored table of daily figures."""
+
+    def summed(counts: DataFrame) -> DataFrame:
+        totals = (sum_or_zero(column).alias(column) for column in increments.drop(*key).columns)
+        return counts.groupBy(key).agg(*totals)
+
+    figures = summed(increments)
     if name in transaction:
-        increments = increments.unionByName(transaction.read(name))
-    totals = (sum_or_zero(column).alias(column) for column in increments.drop(*key).columns)
-    transaction.replace(name, increments.groupBy(key).agg(*totals))
+        added, found = checkpoint_measuring(figures, days=F.collect_set("fetch_date"))
+        stored, is_touched = transaction.read(name), F.col("fetch_date").isin(found["days"])
+        revised = summed(added.unionByName(stored.where(is_touched)))
+        figures = revised.unionByName(stored.where(~is_touched))
+    transaction.replace(name, figures)

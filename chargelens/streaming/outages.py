@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargelens.operators.history import outages, status_polls
 from chargelens.operators.joins import broadcast_if_few
-from chargelens.schemas import TIMESTAMP
 from chargelens.session import side_by_side
+from chargelens.sources.keyed_tables import KeyedTable
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
-from chargelens.sources.store import Store, Transaction
-from chargelens.streaming.counting import fetch_date
+from chargelens.sources.store import Snapshot, Store, Transaction
+from chargelens.streaming.counting import append_by_day, fetch_date
 from chargelens.streaming.runner import start_stream
 
 OUTAGES = "outages"
@@ -22,6 +22,9 @@ OUTAGES = "outages"
 _POLLS = "status_polls"
 _KEY = ["station_id", "first_delivery_id"]
 
+# A poll can change only those outages that had not ended before it.
+_OUTAGES = KeyedTable(OUTAGES, _KEY, {"ended_on": "coalesce(string(date(ended_at)), 'open')"})
+
 
 def track_outages(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep every open and closed outage.
@@ -35,27 +38,28 @@ def track_outages(feed: DataFrame, store: Store, every: str | None = None) -> St
 def _apply_polls(batch: DataFrame, transaction: Transaction) -> None:
     polls = checkpoint(batch)
     if _POLLS in transaction:
-        affected, overtaken = _overtaken(transaction.read(OUTAGES), transaction.read(_POLLS), polls)
-        transaction.upsert(OUTAGES, _replay(affected, overtaken, polls), _KEY, delete=affected)
+        affected, overtaken = _overtaken(transaction, polls)
+        _OUTAGES.upsert(transaction, _replay(affected, overtaken, polls), outdated=affected)
     else:
-        transaction.replace(OUTAGES, outages(polls))
-    transaction.append(_POLLS, polls)
+        _OUTAGES.replace(transaction, outages(polls))
+    append_by_day(transaction, _POLLS, polls.select("*", fetch_date()))
 
 
-def _overtaken(
-    stored: DataFrame, logged: DataFrame, polls: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _overtaken(snapshot: Snapshot, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored outages and logged polls that reach past their station's earliest new poll."""
     earliest, found = checkpoint_measuring(
         polls.groupBy("station_id").agg(F.min("fetched_at").alias("fetched_at")),
-        first_day=F.min(fetch_date()),
+        first_day=F.coalesce(F.min(fetch_date()).cast("string"), F.lit("open")),
+    )
+    stored, logged = (
+        snapshot.read(name, [day for day in snapshot.partitions(name) if day >= found["first_day"]])
+        for name in (OUTAGES, _POLLS)
     )
     starts = broadcast_if_few(earliest.toDF("station_id", "since"), found["rows"])
     since = F.col("since")
     affected = stored.join(starts, "station_id").where(F.coalesce("ended_at", since) >= since)
     overtaken = (
-        logged.where(F.col("fetched_at") >= F.lit(found["first_day"]).cast(TIMESTAMP))
-        .join(starts, "station_id")
+        logged.join(starts, "station_id")
         .where(F.col("fetched_at") >= since)
         .select(polls.columns)
         .distinct()

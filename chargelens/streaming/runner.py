@@ -9,46 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chargelens.errors import expecting_input
+from chargelens.errors import ConfigurationError, expecting_input
 from chargelens.operators.columns import require_columns
 from chargelens.sources.filesystem import Folder
+from chargelens.sources.scratch import materialize
 from chargelens.sources.store import Store, Transaction
 
 # A long backlog is worked off in more batches, so that a stop never loses much work.
 MAX_FILES_PER_BATCH = 10_000
 
+# By default Spark ignores a file that lands with a date over a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int
 ) -> DataFrame:
     """Stream the Parquet files that appear in a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
     with expecting_input(folder):
-        return reader.parquet(folder)
+        return reader.schema(schema).parquet(folder)
 
 
 def stream_table(
-    store: Store, name: str, path: str, schema: T.StructType, batches: int
+    store: Store, name: str, path: str, schema: T.StructType, key: str, batches: int
 ) -> DataFrame:
     """Stream a Parquet table so that its present content takes about ``batches`` batches.
 
     A folder is followed in place, files added later included. A table that is one file cannot be
-    streamed in parts, so the first run divides it into the store's table ``<name>_input``.
+    streamed in parts, so its rows are landed as several files in the store. Whenever that file has
+    changed, the rows with a new ``key`` are landed as well.
     """
-    spark, divided = store.spark, f"{name}_input"
+    spark, source = store.spark, Folder(store.spark, path)
     with expecting_input(path):
-        table = spark.read.parquet(path)
-    require_columns(table, schema.names, path)
-    if Folder(spark, path).is_file():
-        if divided not in store.snapshot():
-            options = {"maxRecordsPerFile": str(math.ceil(table.count() / batches))}
-            with store.transaction() as transaction:
-                declared = spark.read.schema(schema).parquet(path)
-                transaction.replace(divided, declared, parquet_options=options)
-        snapshot = store.snapshot()
-        (path,), table = snapshot.folders(divided), snapshot.read(divided)
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH)
-    return read_landing(spark, path, schema, files_per_batch)
+        require_columns(spark.read.parquet(path), schema.names, path)
+    landed, stamp = f"_streams/{name}_input", source.file_stamp()
+    followed = landed if stamp else source.location()
+    with store.transaction() as transaction:
+        last_run = transaction.notes.setdefault("sources", {}).setdefault(name, {})
+        if last_run.setdefault("followed", followed) != followed:
+            raise ConfigurationError(
+                f"{store.root} has been following {last_run['followed']}; "
+                f"{path} needs an output location of its own."
+            )
+        if stamp and last_run.get("file") != [source.location(), *stamp]:
+            _land(transaction, landed, spark.read.schema(schema).parquet(path), key, batches)
+            last_run["file"] = [source.location(), *stamp]
+    folder = transaction.path(landed) if stamp else path
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return read_landing(spark, folder, schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 
 
 def start_stream(
@@ -84,3 +93,10 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _land(transaction: Transaction, name: str, rows: DataFrame, key: str, files: int) -> None:
+    if name in transaction:
+        rows = materialize(rows.join(transaction.read(name), key, "left_anti"), "unseen-rows")
+    options = {"maxRecordsPerFile": str(math.ceil(rows.count() / files))}
+    transaction.append(name, rows, parquet_options=options)

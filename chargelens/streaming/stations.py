@@ -14,23 +14,26 @@ from chargelens.operators.documents import flatten_deliveries
 from chargelens.operators.geocoding import Geocoder
 from chargelens.operators.geography import fill_geography
 from chargelens.operators.history import POLL_ORDER, latest_state
-from chargelens.operators.joins import broadcast_if_few
 from chargelens.operators.merging import merged_rows, with_stored
 from chargelens.schemas import LONG, REQUIRED_COLUMNS, TIMESTAMP
 from chargelens.session import side_by_side
-from chargelens.sources.scratch import checkpoint_measuring
+from chargelens.sources.keyed_tables import BY_STATION_ID, KeyedTable
+from chargelens.sources.scratch import checkpoint
 from chargelens.sources.store import Store, Transaction
 from chargelens.sources.tables import spread
 from chargelens.streaming.runner import start_stream
 
 LATEST_STATIONS, STATIONS, REJECTED = "latest_stations", "stations", "rejected_deliveries"
 
+_LATEST = KeyedTable(LATEST_STATIONS, ["station_id"], BY_STATION_ID)
+_STATIONS = KeyedTable(STATIONS, ["station_id"], BY_STATION_ID)
+
 
 def track_latest(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each station's newest delivery; one that arrives late never replaces a newer one."""
 
     def store_changes(changed: DataFrame, transaction: Transaction) -> None:
-        transaction.upsert(LATEST_STATIONS, changed, ["station_id"])
+        _LATEST.upsert(transaction, changed)
 
     return start_stream(latest_state(feed), store, LATEST_STATIONS, store_changes, every, "update")
 
@@ -50,7 +53,7 @@ def seed_stations(store: Store, stations: DataFrame) -> None:
         "came_from_feed": F.lit(False),
     }
     with store.transaction() as transaction:
-        transaction.replace(STATIONS, loading.as_loaded(stations).withColumns(bookkeeping))
+        _STATIONS.replace(transaction, loading.as_loaded(stations).withColumns(bookkeeping))
 
 
 def merge_deliveries(
@@ -65,17 +68,13 @@ def merge_deliveries(
 
     def merge_batch(batch: DataFrame, transaction: Transaction) -> None:
         cleaned = finish_stations(fill_geography(spread(batch), aliases, geocoder)).drop("row_no")
-        checked, found = checkpoint_measuring(
-            loading.check_lines(cleaned, required=(*REQUIRED_COLUMNS, "county"))
-        )
-        polled = broadcast_if_few(checked.select("station_id").distinct(), found["rows"])
-        changed = _changed_rows(
-            transaction.lookup(STATIONS, polled), loading.sound_rows(checked, loaded_at)
-        )
+        checked = checkpoint(loading.check_lines(cleaned, required=(*REQUIRED_COLUMNS, "county")))
+        accepted = loading.sound_rows(checked, loaded_at)
+        changed = _changed_rows(_STATIONS.lookup(transaction, accepted), accepted)
         side_by_side(
             batch.sparkSession,
             [
-                lambda: transaction.upsert(STATIONS, changed, ["station_id"]),
+                lambda: _STATIONS.upsert(transaction, changed),
                 lambda: transaction.append(REJECTED, loading.rejected_lines(checked)),
             ],
         )

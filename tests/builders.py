@@ -28,6 +28,8 @@ TABLES = (
 
 FIRST_POLL = datetime(2025, 3, 8)
 
+ALIASES = [{"alias_name": name, "county": "Pest"} for name in ("Pest", "Pest megye")]
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
@@ -76,6 +78,11 @@ def land(folder: Path, table: str, *files: Sequence[dict]) -> str:
     return str(folder)
 
 
+def data_files(output_dir: str, table: str) -> set[Path]:
+    """The files of a published table. Every write gives its files new names."""
+    return set(Path(output_dir, table).rglob("part-*"))
+
+
 def evaluate(spark: SparkSession, expression: Callable[..., Column], *inputs: Sequence) -> list:
     """The expression's value for each row of the input columns."""
     names = [f"input_{number}" for number in range(len(inputs))]

@@ -34,6 +34,8 @@ def test_each_job_reads_what_the_one_before_published(spark, tmp_path, capsys):
         assert main([command, folder, *options]) == 0
         return capsys.readouterr().out
 
+    run("add_county_aliases")
+    assert main(["add_county_aliases", folder]) == 1
     run("acquire_stations", "--output-dir", folder)
     run("clean_stations", "--output-dir", folder, "--source", "raw_stations", "--strict")
     run("clean_connections", "--output-dir", folder, "--source", "raw_stations")
@@ -45,8 +47,7 @@ def test_each_job_reads_what_the_one_before_published(spark, tmp_path, capsys):
     statement = """SELECT concat(station_id, ' has ', power_kw) FROM nearest_stations
         JOIN connectors USING (station_id) WHERE nearness_rank = 1"""
     assert "2 has 22.0" in run("sql", "--statement", statement)
-    assert "false" not in run("folders")
-    assert "false" in run("compact", "--table", "stations")
+    assert run("compact", "--table", "stations").count("Voltra") == 2
 
 
 def test_every_job_is_described_for_its_users():

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 import json
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
+import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -19,10 +21,9 @@ from chargelens.schemas import LONG, TEXT, record
 from chargelens.sources.county_names import hungarian_aliases
 from chargelens.sources.csv_files import read_csv, write_csv
 from chargelens.sources.registry_files import read_exports, read_poi_json
-from chargelens.sources.store import Store
 from chargelens.sources.tables import small_table
 from tests.awkward import TEXTS
-from tests.builders import place, write_tables
+from tests.builders import ALIASES, place, write_tables
 
 DOCUMENTS = [
     {
@@ -61,7 +62,7 @@ def loose_files(tmp_path):
     (tmp_path / "saved.json").write_text(json.dumps(DOCUMENTS, indent=1))
     pd.json_normalize(DOCUMENTS).to_csv(tmp_path / "raw.csv", index=False)
     eger = place(1, 47.9, 20.38, county="Heves vármegye", town="Eger", postcode="3300")
-    return write_tables(tmp_path, gazetteer=[eger])
+    return write_tables(tmp_path, gazetteer=[eger], county_aliases=ALIASES)
 
 
 @pytest.mark.parametrize("source", ["saved.json", "raw.csv"])
@@ -75,7 +76,7 @@ def test_cleaning_starts_from_loose_files(spark, loose_files, source):
 
 def test_documents_can_be_narrowed_like_a_request(spark, loose_files):
     path = f"{loose_files}/saved.json"
-    assert [row.ID for row in read_poi_json(spark, path, "Hungary", limit=1).collect()] == [1]
+    assert [row.ID for row in read_poi_json(spark, path, "Hungary").collect()] == [2, 1]
     assert [row.ID for row in read_poi_json(spark, path, "Austria").collect()] == [None]
 
 
@@ -110,8 +111,8 @@ def test_built_in_aliases_name_the_twenty_counties(spark):
 def test_clustered_files_let_lookups_skip_most_rows(spark, settings, sample_dir, output_dir):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
     publishing.write_clustered(spark, sample_dir, output_dir)
-    (folder,) = Store(spark, output_dir).snapshot().folders("stations")
-    files = [pq.read_metadata(path) for path in Path(folder).rglob("*.parquet")]
+    folder = Path(output_dir, "stations")
+    files = [pq.read_metadata(path) for path in folder.rglob("*.parquet")]
     assert sum(file.num_rows for file in files) == 4000
 
     def rows_to_read(column, low, high):
@@ -125,4 +126,10 @@ def test_clustered_files_let_lookups_skip_most_rows(spark, settings, sample_dir,
         )
 
     assert rows_to_read("operator", "Business Owner", "Business Owner") < 4000 / 3
-    assert (Path(folder) / "is_operational=false").is_dir()
+    assert rows_to_read("longitude", Decimal("22.0"), Decimal("22.1")) < 4000 * 3 / 4
+    assert (folder / "is_operational=false").is_dir()
+    ((skipped,),) = duckdb.sql(
+        f"""SELECT avg(bloom_filter_excludes::INT)
+        FROM parquet_bloom_probe('{folder}/*/*.parquet', 'city', 'No such town')"""
+    ).fetchall()
+    assert skipped > 0.9

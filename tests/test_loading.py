@@ -6,9 +6,12 @@ from datetime import datetime
 
 import pytest
 
+from chargelens.operators.loading import check_exports
 from chargelens.plans import loading, loading_sql
+from chargelens.sources.registry_files import read_exports
 from chargelens.sources.store import Store
-from tests.builders import export_lines, station, write_tables
+from chargelens.sources.tables import spread
+from tests.builders import data_files, export_lines, station, write_tables
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_at
 
@@ -54,6 +57,20 @@ def test_defaults_go_only_to_columns_that_a_file_lacks(spark, tmp_path):
     assert sorted(shown.collect()) == [(1, True, False, None, 19.5), (2, False, False, None, 19)]
 
 
+@pytest.mark.parametrize("splittable", [False, True])
+def test_one_file_is_parsed_once_and_typed_on_all_cores(spark, settings, tmp_path, splittable):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    export = tmp_path / "large.csv"
+    body = "".join(f"{number % 4999},47,19\n" for number in range(5000))
+    export.write_text(f"ID,latitude,longitude\n{body}")
+    lines = read_exports(spark, str(tmp_path), [export.name], splittable=splittable)
+    assert (lines.rdd.getNumPartitions() > 1) == splittable
+    checked = check_exports(spread(lines))
+    export.write_text("")
+    assert len(checked.inputFiles()) >= spark.sparkContext.defaultParallelism
+    assert (checked.count(), checked.where("size(violations) > 0").count()) == (5000, 2)
+
+
 def test_a_merge_refreshes_location_and_status_but_keeps_prices(spark, revisions_dir, output_dir):
     merged = sorted(loading.upsert_stations(spark, revisions_dir, output_dir).collect())
     revised, untouched, inserted, _ = merged
@@ -108,6 +125,6 @@ def test_a_stopped_merge_resumes_to_the_same_table(spark, revisions_dir, output_
     assert_matches_sql(store.read("stations"), loading_sql.UPSERT_STATIONS, revisions_dir)
     assert store.read("quarantine").count() == 4
 
-    folders = store.snapshot().folders("stations")
+    files = data_files(output_dir, "stations")
     assert loading.merge_exports(spark, revisions_dir, output_dir).collect() == ledger.collect()
-    assert store.snapshot().folders("stations") == folders
+    assert data_files(output_dir, "stations") == files

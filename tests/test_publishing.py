@@ -11,7 +11,7 @@ from chargelens.operators.dashboards import Selection
 from chargelens.plans import dashboards_sql, end_to_end_sql, refresh
 from chargelens.plans.end_to_end import responses_to_reports
 from chargelens.sources.store import Store
-from tests.builders import arrow_table, station, write_tables
+from tests.builders import arrow_table, data_files, station, write_tables
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_at
 
@@ -21,13 +21,13 @@ def test_the_whole_chain_resumes_at_the_first_unfinished_stage(spark, awkward_di
     with stopped_at(lambda notes: "clean" in notes["stages"]):
         responses_to_reports(spark, awkward_dir, output_dir)
     assert list(store.snapshot()) == ["bad_responses", "raw_stations"]
-    raw_folders = store.snapshot().folders("raw_stations")
+    raw_files = data_files(output_dir, "raw_stations")
     with stopped_at(lambda notes: "load" in notes["stages"], committed=True):
         responses_to_reports(spark, awkward_dir, output_dir)
 
     report = responses_to_reports(spark, awkward_dir, output_dir)
     assert_matches_sql(report, end_to_end_sql.RESPONSES_TO_REPORTS, awkward_dir)
-    assert store.snapshot().folders("raw_stations") == raw_folders
+    assert data_files(output_dir, "raw_stations") == raw_files
     load = store.snapshot().notes["stages"]["load"]
     assert load["rows_in"] == sum(load["rows_out"].values()) > 0
 
@@ -42,7 +42,8 @@ def test_reports_are_replaced_and_the_table_is_open_to_sql(spark, tmp_path, outp
         refresh.publish_sql_reports(spark, data_dir, output_dir)
     published = Store(spark, output_dir).snapshot()
     assert len(list(published)) == 13
-    assert published.read("status_counts").select("station_count").collect() == [(2,)]
+    plain_folder = spark.read.parquet(f"{output_dir}/status_counts")
+    assert plain_folder.select("station_count").collect() == [(2,)]
     assert spark.sql("SELECT count(*) FROM stations").collect() == [(2,)]
 
 

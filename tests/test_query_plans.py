@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from chargelens.operators import cleaning
+from chargelens.operators import cleaning, merging
 from chargelens.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few
 from chargelens.plans.catalog import JOBS
 from chargelens.plans.inputs import read_geocoder
@@ -94,6 +95,14 @@ def test_no_join_forces_a_broadcast(spark, sample_dir, plan_of, name):
     assert not re.search("Broadcast|Cartesian", plan_of(JOBS[name](spark, sample_dir)))
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_large_merge_scans_and_shuffles_the_stations_once(spark, sample_dir, plan_of):
+    stations = read_table(spark, sample_dir, "stations")
+    plan = plan_of(merging.upsert_stations(stations, stations.withColumn("export_no", F.lit(1))))
+    assert plan.count("FileScan") == 1
+    assert len(SHUFFLE.findall(plan)) <= 2
+
+
 def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, plan_of):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table, keys = spark.range(10), spark.range(5)

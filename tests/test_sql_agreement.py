@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "validate_cleaning",
     "stage_counts",
     "cleaning_completeness",
+    "conform_stations",
     "merge_exports",
     "city_coverage",
     "expansion_sites",

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from chargelens.errors import ConfigurationError, MissingInputError, WriteError
 from chargelens.schemas import LONG, TEXT, record
-from chargelens.sources import store as store_module
+from chargelens.sources.filesystem import Folder
+from chargelens.sources.keyed_tables import KeyedTable
 from chargelens.sources.scratch import scratch_path, shared_folder
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, small_table
+from tests.builders import data_files
 
 
 @pytest.fixture
@@ -34,27 +37,46 @@ def content(df):
     return sorted((row.id, row.value) for row in df.collect())
 
 
-def test_a_rerun_replaces_a_table_without_disturbing_its_readers(store, table):
-    with store.transaction() as output:
-        output.replace("t", table({1: "old"}))
-    opened_earlier, old_folders = store.read("t"), output.folders("t")
-    with store.transaction() as output:
-        assert output.replace("t", table({2: "new", 3: "new"})) == 2
-    assert content(read_table(store.spark, store.root, "t")) == [(2, "new"), (3, "new")]
-    assert content(opened_earlier) == [(1, "old")]
-    assert store.superseded_folders() == old_folders
+def test_any_reader_sees_only_the_last_run_that_succeeded(spark, store, table):
+    for rows in ({1: "first"}, {2: "second", 3: "second"}):
+        with store.transaction() as output:
+            assert output.replace("t", table(rows)) == len(rows)
+    failing = spark.range(1).select(F.raise_error("on purpose").cast("string").alias("value"))
+    with pytest.raises(WriteError), store.transaction() as output:
+        output.notes["done"] = True
+        output.replace_all({"t": table({1: "third"}), "u": failing})
+
+    expected = [(2, "second"), (3, "second")]
+    assert content(spark.read.parquet(f"{store.root}/t")) == expected
+    assert content(read_table(spark, store.root, "t")) == expected
+    assert (list(store.snapshot()), store.snapshot().notes) == (["t"], {})
+    assert [path.name for path in Path(store.root).glob("[!_]*")] == ["t"]
+    assert len(list(Path(store.root, "_commits").glob("*.json"))) == 1
+
+
+@pytest.mark.parametrize("renames_done", range(6))
+def test_a_commit_that_stops_halfway_is_finished_by_the_next_reader(store, table, renames_done):
+    move, calls = Folder.move, count()
 
+    def move_or_stop(*arguments):
+        if next(calls) == renames_done:
+            raise RuntimeError("Stopped by the test")
+        move(*arguments)
 
-def test_a_failed_write_publishes_nothing(store, table):
     with store.transaction() as output:
-        output.replace("t", table({1: "old"}))
-    failing = store.spark.range(1).select(F.raise_error("on purpose").cast("string").alias("value"))
-    with pytest.raises(WriteError), store.transaction() as output:
-        output.notes["done"] = True
-        output.replace_all({"t": table({1: "new"}), "u": failing})
-    snapshot = store.snapshot()
-    assert content(snapshot.read("t")) == [(1, "old")]
-    assert (list(snapshot), snapshot.notes) == (["t"], {})
+        output.replace_all({"t": table({1: "old"}), "log": table({1: "old"})})
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(RuntimeError):
+        with store.transaction() as output:
+            output.replace("t", table({2: "new"}))
+            output.append("log", table({2: "new"}))
+    assert content(store.read("t")) == [(2, "new")]
+    assert content(store.read("log")) == [(1, "old"), (2, "new")]
+
+
+def test_a_folder_that_no_job_wrote_is_left_alone(store, table):
+    Path(store.root, "t").mkdir(parents=True)
+    with pytest.raises(WriteError, match="left alone"), store.transaction() as output:
+        output.replace("t", table({1: "new"}))
 
 
 def test_the_slower_of_two_writers_is_refused(store):
@@ -64,21 +86,24 @@ def test_the_slower_of_two_writers_is_refused(store):
         second.commit()
 
 
-@pytest.mark.parametrize("max_change_folders", [1, 16])
-def test_changes_apply_in_order(store, table, monkeypatch, max_change_folders):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", max_change_folders)
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, store, table):
+    keyed = KeyedTable("t", ["id"], {"tens": "id div 10"})
+    with store.transaction() as output:
+        output.replace("t", table({1: "a", 2: "a", 11: "a", 21: "a"}))
+    with store.transaction() as output:
+        assert keyed.upsert(output, table({1: "b", 12: "b"})) == 2
+    with store.transaction() as output:
+        output.append("t", table({13: "c", 31: "c"}))
+    untouched = data_files(store.root, "t/tens=1")
     with store.transaction() as output:
-        output.append("t", table({1: "a", 2: "a", 3: "a"}))
-        output.append("t", table({4: "a", 5: "a"}))
-        output.upsert("t", table({1: "b", 2: "b"}), ["id"], delete=table({2: "", 3: "", 4: ""}))
-        output.upsert("t", table({1: None, 6: "c"}), ["id"])
-        output.append("t", table({3: "d"}))
-    snapshot = store.snapshot()
-    assert snapshot.read("t").columns == ["value", "id"]
-    assert content(snapshot.read("t")) == [(1, None), (2, "b"), (3, "d"), (5, "a"), (6, "c")]
-    wanted = table(dict.fromkeys([1, 4, 5, 9])).select("id")
-    assert content(snapshot.lookup("t", wanted)) == [(1, None), (5, "a")]
-    assert len(snapshot.folders("t")) == (2 if max_change_folders == 1 else 5)
+        keyed.upsert(output, table({1: None, 41: "d"}), outdated=table({2: "a", 21: "a"}))
+
+    expected = [(1, None), (11, "a"), (12, "b"), (13, "c"), (31, "c"), (41, "d")]
+    assert content(spark.read.parquet(f"{store.root}/t")) == expected
+    assert store.read("t").columns == ["value", "id"]
+    assert data_files(store.root, "t/tens=1") == untouched
+    found = keyed.lookup(store.snapshot(), table(dict.fromkeys([11, 19, 99])))
+    assert content(found) == [(11, "a")] and len(found.inputFiles()) == len(untouched)
 
 
 def test_an_absent_table_is_named_in_the_error(spark, tmp_path):

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import os
 from random import Random
 
 import pytest
 
+from chargelens.errors import ConfigurationError
 from chargelens.plans import streams, streams_sql
 from chargelens.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.builders import FIRST_POLL, delivery, frame, land, station, write_tables
+from tests.builders import (
+    ALIASES,
+    FIRST_POLL,
+    data_files,
+    delivery,
+    frame,
+    land,
+    station,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_at
 
-
-@pytest.mark.parametrize(
+each_stream = pytest.mark.parametrize(
     ("job", "sql"),
     [
         (streams.stream_landed_responses, streams_sql.STREAM_LANDED_RESPONSES),
@@ -25,6 +35,9 @@ from tests.interruptions import stopped_at
     ],
     ids=["responses", "latest", "upsert", "county_status", "outages"],
 )
+
+
+@each_stream
 def test_stops_on_either_side_of_a_commit_lose_and_repeat_nothing(
     spark, tmp_path, output_dir, job, sql
 ):
@@ -41,6 +54,47 @@ def test_stops_on_either_side_of_a_commit_lose_and_repeat_nothing(
     assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
 
 
+@each_stream
+def test_rows_added_to_a_single_file_are_picked_up(spark, tmp_path, output_dir, job, sql):
+    tables = awkward_tables(seed=3)
+    beginning = {name: tables[name][::2] for name in ("poi_feed", "poi_responses")}
+    job(spark, write_tables(tmp_path, **tables | beginning), output_dir, batches=1)
+    data_dir = write_tables(tmp_path, **tables)
+    assert_matches_sql(job(spark, data_dir, output_dir, batches=1), sql, data_dir)
+
+
+def test_old_files_count_but_another_folder_is_refused(spark, tmp_path, output_dir):
+    data_dir = land(tmp_path, "poi_feed", [delivery(1, 1, 0, True)])
+    streams.stream_latest_stations(spark, data_dir, output_dir)
+    land(tmp_path, "poi_feed", [delivery(2, 2, 0, True)])
+    os.utime(tmp_path / "poi_feed.parquet" / "part-001.parquet", (1, 1))
+    assert streams.stream_latest_stations(spark, data_dir, output_dir).count() == 2
+    with pytest.raises(ConfigurationError, match="of its own"):
+        streams.stream_latest_stations(spark, land(tmp_path / "other", "poi_feed", []), output_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "first_day"),
+    [
+        (streams.stream_outages, ["outages/ended_on=", "status_polls/fetch_date="]),
+        (streams.stream_daily_county_status, ["counted_facts/fetch_date="]),
+    ],
+)
+def test_a_batch_does_not_read_the_days_before_it(spark, tmp_path, output_dir, job, first_day):
+    def run(*hours):
+        polls = [delivery(hour, 1, hour, hour % 2 == 1) for hour in hours]
+        job(spark, land(tmp_path, "poi_feed", polls), output_dir)
+
+    write_tables(tmp_path, county_aliases=ALIASES)
+    run(0, 1, 2)
+    for folder in first_day:
+        files = data_files(output_dir, f"{folder}{FIRST_POLL.date()}")
+        assert files
+        for path in files:
+            path.write_text("damaged on purpose, so that reading it fails")
+    run(24, 25)
+
+
 def test_late_deliveries_split_extend_and_close_an_outage(spark, tmp_path, output_dir):
     def outages_after(*polls):
         data_dir = land(tmp_path, "poi_feed", [delivery(hour, 1, hour, up) for hour, up in polls])
@@ -89,7 +143,7 @@ def test_rejected_deliveries_are_kept_with_their_reasons(spark, tmp_path, output
     addresses = [sound, sound | {"state_or_province": None}, sound | {"town": "x" * 101}]
     feed = [delivery(n, 1, n, None, address_info=address) for n, address in enumerate(addresses)]
     land(tmp_path, "poi_feed", feed)
-    data_dir = write_tables(tmp_path, stations=[], gazetteer=[])
+    data_dir = write_tables(tmp_path, stations=[], gazetteer=[], county_aliases=ALIASES)
     with Store(spark, output_dir).transaction() as earlier_load:
         earlier_load.replace("stations", frame(spark, "stations", [station(1, notes="kept")]))
     streams.stream_upsert_stations(spark, data_dir, output_dir)
