@@ -7,8 +7,10 @@ the square of the data. This join does a bounded amount of work per origin inste
    small where the map is crowded and large where it is empty.
 2. An origin's k-th nearest landmark is at least as far as its k-th nearest target. The origin is
    sent only to the few tiles within that distance.
-3. Each tile is searched in one task; a tile that draws many origins is copied to several.
-4. A top-k per origin merges the tiles' answers.
+3. If that takes more tiles than can be broadcast, the first two steps start with coarse ones and
+   are repeated inside each of them, on the executors.
+4. Each tile is searched in one task; a tile that draws many origins is copied to several.
+5. A top-k per origin merges the tiles' answers.
 
 Every target takes part in the search. The landmarks decide only how the work is divided.
 """
@@ -16,17 +18,18 @@ Every target takes part in the search. The landmarks decide only how the work is
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelens.functions.geo import earth_centred, is_valid_position, z_order
 from chargelens.operators import point_search
+from chargelens.operators.joins import broadcast_if_few
 from chargelens.operators.point_search import Points
 from chargelens.schemas import DOUBLE, LONG
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
@@ -38,9 +41,12 @@ TARGETS_PER_TILE = 4096
 LANDMARKS_PER_TILE = 64
 ORIGINS_PER_TASK = 25_000
 
-# This bounds all that is collected and broadcast; beyond it the tiles grow instead.
+# This bounds the landmarks that are collected and broadcast.
 MAX_TILES = 1 << 15
 
+# A tile that is still too large is split into at most this many at a time.
+MAX_PARTS = 64
+
 _SEARCH_COLUMNS = ("_latitude", "_longitude", "_group")
 
 
@@ -64,11 +70,21 @@ def nearest_neighbours(
     targets, measured = checkpoint_measuring(
         _contenders(_searchable(targets, differing_in), target_id, k)
     )
-    tiles = min(1 << (measured["rows"] // TARGETS_PER_TILE).bit_length(), MAX_TILES)
-    landmarks = _landmarks(targets, measured["rows"], tiles)
+    rows = measured["rows"]
+    needed = 1 << (rows // TARGETS_PER_TILE).bit_length()
+    tiles = min(needed, MAX_TILES)
+    sample = _landmarks(targets, rows, tiles).limit(2 * tiles * LANDMARKS_PER_TILE)
+    landmarks = Points.at(*sample.select(_search_columns(targets)).toArrow())
     tiled = targets.withColumn("_tile", _tile_column(landmarks, tiles))
     visits = checkpoint(_route(origins, tiled, landmarks, tiles, k, max_km))
-    answers = _search_tiles(*_share_out(visits, tiled, origin_id), target_id, k, max_km)
+    while tiles < needed:
+        parts = min(needed // tiles, MAX_PARTS)
+        positions = tiled.select("_tile", *_search_columns(tiled))
+        marks = checkpoint(_landmarks(positions, rows, tiles * parts))
+        tiled = checkpoint(_split_targets(tiled, marks, target_id, tiles, parts))
+        visits = checkpoint(_split_visits(visits, tiled, marks, origin_id, tiles, parts, k))
+        tiles *= parts
+    answers = _search_tiles(visits.drop("_reach_km"), tiled, origin_id, target_id, tiles, k, max_km)
 
     by_nearness = Window.partitionBy(origin_id).orderBy("distance_km", target_id)
     ranked = answers.withColumn("nearness_rank", F.row_number().over(by_nearness))
@@ -114,10 +130,9 @@ def _contenders(targets: DataFrame, target_id: str, k: int) -> DataFrame:
     return lowest_ids(lowest_ids(targets, k, "_group"), 2 * k)
 
 
-def _landmarks(targets: DataFrame, rows: int, tiles: int) -> Points:
+def _landmarks(targets: DataFrame, rows: int, tiles: int) -> DataFrame:
     wanted = tiles * LANDMARKS_PER_TILE
-    chosen = targets.sample(wanted / max(rows, wanted), seed=1).limit(2 * wanted)
-    return Points.at(*chosen.select(_search_columns(targets)).toArrow())
+    return targets.sample(wanted / max(rows, wanted), seed=tiles)
 
 
 def _tile_column(landmarks: Points, tiles: int) -> Column:
@@ -131,65 +146,93 @@ def _tile_column(landmarks: Points, tiles: int) -> Column:
     return F.zeroifnull(tile_of("_latitude", "_longitude"))
 
 
-def _route(
-    origins: DataFrame, tiled: DataFrame, landmarks: Points, tiles: int, k: int, max_km: float
-) -> DataFrame:
-    """One copy of each origin per ``_tile`` that may hold one of its neighbours."""
+def _extents(tiled: DataFrame) -> DataFrame:
+    """The range of each tile's targets along the three axes, and in their groups."""
     measures = earth_centred(F.col("_latitude"), F.col("_longitude"))
-    if landmarks.group is not None:
+    if "_group" in tiled.columns:
         measures["group"] = F.col("_group")
-    extents = tiled.groupBy("_tile").agg(
+    return tiled.groupBy("_tile").agg(
         *(F.min(value).alias(f"min_{name}") for name, value in measures.items()),
         *(F.max(value).alias(f"max_{name}") for name, value in measures.items()),
     )
-    occupied = {name: np.asarray(values) for name, values in extents.toArrow().to_pydict().items()}
-    if not len(occupied["_tile"]):
-        return origins.limit(0).withColumn("_tile", F.lit(None).cast(LONG))
-    ranges = {
-        name: point_search.enclosing_ranges(
-            occupied["_tile"], occupied[f"min_{name}"], occupied[f"max_{name}"], tiles
-        )
-        for name in measures
-    }
+
+
+def _route(
+    origins: DataFrame, tiled: DataFrame, landmarks: Points, tiles: int, k: int, max_km: float
+) -> DataFrame:
+    """One copy of each origin per ``_tile`` within the ``_reach_km`` that holds its neighbours."""
+    extents = _extents(tiled).toArrow()
+    origins = origins.withColumns({"_tile": F.lit(1).cast(LONG), "_reach_km": F.lit(float(max_km))})
+    if not len(extents):
+        return origins.limit(0)
     atlas = origins.sparkSession.sparkContext.broadcast(
-        (tuple(landmarks), np.array([ranges[axis] for axis in "xyz"]), ranges.get("group"))
+        (tuple(landmarks), *point_search.tile_boxes(extents["_tile"], extents, tiles))
     )
     search_columns = _search_columns(origins)
 
     def route_origins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_points, boxes, groups = atlas.value
+        known, boxes, groups = atlas.value
         for batch in batches:
-            points = Points.at(*batch.select(search_columns))
-            known = point_search.nearest(points, Points(*known_points), k, max_km)
-            is_kth = known.rank == k - 1
-            reach_km = np.full(len(batch), float(max_km))
-            reach_km[known.origin[is_kth]] = known.distance_km[is_kth]
-            rows, tile = point_search.tiles_in_reach(points, reach_km, boxes, groups)
-            yield batch.take(rows).append_column("_tile", pa.array(tile))
+            yield point_search.visit(batch, search_columns, Points(*known), boxes, groups, k)
 
-    return origins.mapInArrow(route_origins, T.StructType([*origins.schema]).add("_tile", LONG))
+    return origins.mapInArrow(route_origins, origins.schema.toNullable())
 
 
-def _share_out(visits: DataFrame, tiled: DataFrame, origin_id: str) -> tuple[DataFrame, DataFrame]:
-    """Copy each tile as often as its visits call for, and deal the visits out among the copies."""
-    copies = F.broadcast(
-        visits.groupBy("_tile").agg(F.ceil(F.count("*") / ORIGINS_PER_TASK).alias("_copies"))
-    )
-    one_copy = F.pmod(F.xxhash64(origin_id), "_copies")
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    return (
-        visits.join(copies, "_tile").withColumn("_copy", one_copy).drop("_copies"),
-        tiled.join(copies, "_tile").withColumn("_copy", every_copy).drop("_copies"),
+def _split_targets(
+    tiled: DataFrame, landmarks: DataFrame, target_id: str, tiles: int, parts: int
+) -> DataFrame:
+    """Move each target to one of its tile's ``parts``, which the tile's own landmarks lay out."""
+
+    def split(targets: pa.Table, marks: pa.Table) -> pa.Table:
+        # Every copy of a tile has to find the very same cuts.
+        marks = marks.sort_by([("_latitude", "ascending"), ("_longitude", "ascending")])
+        known, own = (Points.at(side["_latitude"], side["_longitude"]) for side in (marks, targets))
+        part = point_search.tile_of(own.xyz, *point_search.median_cuts(known.xyz, parts))
+        return point_search.descend(targets, part, parts)
+
+    return _per_tile(tiled, landmarks, target_id, tiles, split, tiled.schema)
+
+
+def _split_visits(
+    visits: DataFrame,
+    split_targets: DataFrame,
+    landmarks: DataFrame,
+    origin_id: str,
+    tiles: int,
+    parts: int,
+    k: int,
+) -> DataFrame:
+    """Replace each visit to a tile by visits to those of its parts that are in reach."""
+    extents = _extents(split_targets).withColumns(
+        {"_part": F.col("_tile") % parts + parts, "_tile": F.floor(F.col("_tile") / parts)}
     )
+    search_columns = _search_columns(visits)
+
+    def split(origins: pa.Table, atlas: pa.Table) -> pa.Table:
+        occupied = atlas.filter(atlas["_part"].is_valid())
+        if not len(occupied):
+            return origins.slice(0, 0)
+        known = Points.at(*atlas.filter(atlas["_part"].is_null()).select(search_columns))
+        boxes, groups = point_search.tile_boxes(occupied["_part"], occupied, parts)
+        return point_search.visit(origins, search_columns, known, boxes, groups, k)
+
+    atlases = extents.unionByName(landmarks, allowMissingColumns=True)
+    return _per_tile(visits, atlases, origin_id, tiles, split, visits.schema)
 
 
 def _search_tiles(
-    origins: DataFrame, targets: DataFrame, target_id: str, k: int, max_km: float
+    visits: DataFrame,
+    tiled: DataFrame,
+    origin_id: str,
+    target_id: str,
+    tiles: int,
+    k: int,
+    max_km: float,
 ) -> DataFrame:
     """Each origin's best matches within each tile it visits."""
-    search_columns = _search_columns(origins)
+    search_columns = _search_columns(visits)
     origin_fields, target_fields = (
-        list(df.drop("_tile", "_copy", *search_columns).schema) for df in (origins, targets)
+        list(df.drop("_tile", *search_columns).schema) for df in (visits, tiled)
     )
 
     def search_tile(here: pa.Table, there: pa.Table) -> pa.Table:
@@ -205,5 +248,30 @@ def _search_tiles(
         )
 
     answer = T.StructType(origin_fields + target_fields).add("distance_km", DOUBLE)
-    tiles = origins.groupBy("_tile", "_copy").cogroup(targets.groupBy("_tile", "_copy"))
-    return tiles.applyInArrow(search_tile, answer)
+    return _per_tile(visits, tiled, origin_id, tiles, search_tile, answer)
+
+
+def _per_tile(
+    rows: DataFrame,
+    shared: DataFrame,
+    row_id: str,
+    tiles: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: T.StructType,
+) -> DataFrame:
+    """Deal each tile's ``rows`` out among tasks, and give every task the tile's ``shared`` rows."""
+    copies = broadcast_if_few(
+        rows.groupBy("_tile").agg(F.ceil(F.count("*") / ORIGINS_PER_TASK).alias("_copies")), tiles
+    )
+
+    def grouped(side: DataFrame, copy: Column) -> GroupedData:
+        numbered = side.join(copies, "_tile").withColumn("_copy", copy)
+        # The two sides may stem from one table; renaming gives their columns separate identities.
+        renamed = (F.col(name).alias(name) for name in (*side.columns, "_copy"))
+        return numbered.select(*renamed).groupBy("_tile", "_copy")
+
+    dealt = grouped(rows, F.pmod(F.xxhash64(row_id), "_copies"))
+    copied = grouped(shared, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    return dealt.cogroup(copied).applyInArrow(
+        lambda some, whole: work(some.drop_columns("_copy"), whole), schema.toNullable()
+    )

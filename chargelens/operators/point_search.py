@@ -9,6 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from chargelens.functions.geo import EARTH_RADIUS_KM
 
@@ -22,6 +23,7 @@ ROUNDING = 1e-14
 MATRIX_CELLS = 1 << 16
 
 Indexes = np.ndarray
+Rows = pa.Table | pa.RecordBatch
 
 
 class Points(NamedTuple):
@@ -173,8 +175,43 @@ def tile_of(xyz: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return nodes
 
 
-def enclosing_ranges(tile: np.ndarray, low: np.ndarray, high: np.ndarray, tiles: int) -> np.ndarray:
-    """Each node's smallest and largest value, from those of the occupied tiles."""
+def descend(rows: Rows, part: np.ndarray, parts: int) -> Rows:
+    """Move rows from their ``_tile`` to a leaf of the tree of ``parts`` tiles below it."""
+    tile = (np.asarray(rows["_tile"]) - 1) * parts + part
+    return rows.set_column(rows.schema.get_field_index("_tile"), "_tile", pa.array(tile))
+
+
+def visit(
+    origins: Rows,
+    search_columns: list[str],
+    landmarks: Points,
+    boxes: np.ndarray,
+    groups: np.ndarray | None,
+    k: int,
+) -> Rows:
+    """Cut each origin's ``_reach_km`` to its k-th landmark, and copy it to the tiles in reach."""
+    points, reach_km = Points.at(*origins.select(search_columns)), np.array(origins["_reach_km"])
+    known = nearest(points, landmarks, k, reach_km.max(initial=0))
+    is_kth = known.rank == k - 1
+    np.minimum.at(reach_km, known.origin[is_kth], known.distance_km[is_kth])
+    place = origins.schema.get_field_index("_reach_km")
+    origins = origins.set_column(place, "_reach_km", pa.array(reach_km))
+    rows, tile = _tiles_in_reach(points, reach_km, boxes, groups)
+    return descend(origins.take(rows), tile, boxes.shape[-1] // 2)
+
+
+def tile_boxes(tile, extents: pa.Table, tiles: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """Every node's range along the three axes, and in groups, from those of the occupied tiles."""
+
+    def ranges(name: str) -> np.ndarray:
+        columns = tile, extents[f"min_{name}"], extents[f"max_{name}"]
+        return _enclosing_ranges(*map(np.asarray, columns), tiles)
+
+    groups = ranges("group") if "min_group" in extents.column_names else None
+    return np.array([ranges(axis) for axis in "xyz"]), groups
+
+
+def _enclosing_ranges(tile: Indexes, low: np.ndarray, high: np.ndarray, tiles: int) -> np.ndarray:
     ranges = np.array([np.full(2 * tiles, high.max()), np.full(2 * tiles, low.min())])
     for level in range(tiles.bit_length()):
         np.minimum.at(ranges[0], tile >> level, low)
@@ -182,13 +219,10 @@ def enclosing_ranges(tile: np.ndarray, low: np.ndarray, high: np.ndarray, tiles:
     return ranges
 
 
-def tiles_in_reach(
+def _tiles_in_reach(
     origins: Points, reach_km: np.ndarray, boxes: np.ndarray, groups: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of origin index and tile whose box is in reach and not all of the origin's own group.
-
-    ``boxes`` holds the ``enclosing_ranges`` of the three axes, ``groups`` those of the groups.
-    """
+    """Pairs of origin index and tile whose box is in reach and not all of the origin's group."""
     rows = np.arange(len(reach_km))
     nodes = np.ones(len(rows), int)
     for level in range((boxes.shape[-1] // 2).bit_length()):

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from chargelens.functions.geo import Position
-from chargelens.operators import cleaning, neighbours
+from chargelens.operators import cleaning, neighbours, point_search
 from chargelens.operators.geocoding import Geocoder
 from chargelens.operators.proximity import nearest_stations
 from chargelens.plans import cleaning_sql
 from chargelens.schemas import DOUBLE, LONG, TEXT, record
 from chargelens.sources.tables import read_table, small_table
-from tests.builders import frame, station
+from tests.builders import frame, place, station
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.plain_python import ground_km, is_valid
 
@@ -43,9 +44,20 @@ def scattered(count, seed):
 
 
 @pytest.mark.parametrize(
-    ("k", "max_km", "differing_in"), [(1, math.inf, None), (10, 50, None), (5, 10, "owner")]
+    ("k", "max_km", "differing_in", "max_tiles"),
+    [
+        (1, math.inf, None, 1024),
+        (10, 50, None, 1024),
+        (5, 10, "owner", 1024),
+        (1, math.inf, None, 1),
+        (5, 10, "owner", 8),
+    ],
 )
-def test_join_is_exact_across_many_tiles(spark, monkeypatch, k, max_km, differing_in):
+def test_join_is_exact_across_many_tiles(spark, monkeypatch, k, max_km, differing_in, max_tiles):
+    search = Mock(wraps=neighbours._search_tiles)
+    monkeypatch.setattr(neighbours, "_search_tiles", search)
+    monkeypatch.setattr(neighbours, "MAX_TILES", max_tiles)
+    monkeypatch.setattr(neighbours, "MAX_PARTS", 8)
     monkeypatch.setattr(neighbours, "TARGETS_PER_TILE", 40)
     monkeypatch.setattr(neighbours, "LANDMARKS_PER_TILE", 4)
     monkeypatch.setattr(neighbours, "ORIGINS_PER_TASK", 50)
@@ -70,6 +82,23 @@ def test_join_is_exact_across_many_tiles(spark, monkeypatch, k, max_km, differin
         table(origins, "a"), table(targets, "b"), "a", "b", k, max_km, differing_in
     )
     assert_same_rows(result.select("a", "nearness_rank", "b", "distance_km").collect(), expected)
+    _, tiled_targets, *_ = search.call_args.args
+    assert max(row["count"] for row in tiled_targets.groupBy("_tile").count().collect()) < 5 * 40
+
+
+def test_places_on_one_spot_are_searched_as_one(spark, monkeypatch):
+    nearest = point_search.nearest
+
+    def nearest_of_few(origins, targets, *limits):
+        if len(targets.latitude) != 2:
+            raise AssertionError("Coincident places reached the search")
+        return nearest(origins, targets, *limits)
+
+    monkeypatch.setattr(point_search, "nearest", nearest_of_few)
+    places = [*(place(number, 47.5, 19.0) for number in range(6000, 6, -1)), place(1, 47.6, 19.0)]
+    rows = frame(spark, "stations", [station(number) for number in range(3000)])
+    located = Geocoder(frame(spark, "gazetteer", places)).locate(rows, "station_id")
+    assert located.select("place_id").distinct().collect() == [(7,)]
 
 
 def test_a_gazetteer_too_large_to_broadcast_gives_the_same_stations(spark, awkward_dir):
