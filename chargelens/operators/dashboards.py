@@ -133,14 +133,19 @@ def postal_coverage(stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def accessibility_kpis(stations: DataFrame) -> DataFrame:
-    """Station count, mean accessibility score and membership share, per county and overall."""
-    per_county = stations.groupBy("county").agg(
+def accessibility_kpis(stations: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Station count, mean accessibility score and membership share, per county and overall.
+
+    With ``groups``, each of its rows gets figures of its own, even if no station belongs to it.
+    """
+    by = [] if groups is None else groups.columns
+    per_county = stations.groupBy(*by, "county").agg(
         F.count("*").alias("stations"),
         F.sum(_accessibility()).alias("score"),
         F.count_if("is_membership_required").alias("members_only"),
     )
-    overall = per_county.agg(
+    counted = per_county if groups is None else per_county.unionByName(groups, True)
+    overall = counted.groupBy(*by).agg(
         F.lit(True).alias("is_overall"),
         *(sum_or_zero(name).alias(name) for name in ("stations", "score", "members_only")),
     )
@@ -149,6 +154,7 @@ def accessibility_kpis(stations: DataFrame) -> DataFrame:
         per_county.withColumn("is_overall", F.lit(False))
         .unionByName(overall, allowMissingColumns=True)
         .select(
+            *by,
             "is_overall",
             "county",
             count.alias("station_count"),

@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargelens.functions.arithmetic import percent, ratio, sum_or_zero
 from chargelens.functions.operator_names import UNKNOWN_OPERATOR
 from chargelens.functions.text import any_of
-from chargelens.operators.equipment import MIX_DIMENSIONS, connection_mix, power_stats
 from chargelens.operators.shares import with_share
 from chargelens.schemas import CONNECTOR_PATHS, PRICE_COLUMNS
+from chargelens.sources.scratch import observing
 
 # The only fields of a connector that the report looks at, and that therefore need decoding.
 VALIDATED_PATHS = {
-    name: CONNECTOR_PATHS[name] for name in (*MIX_DIMENSIONS.values(), "is_operational", "power_kw")
+    name: CONNECTOR_PATHS[name] for name in ("connection_type_title", "is_operational", "power_kw")
 }
 
 # Weights of the parts of the quality score.
 QUALITY_WEIGHTS = {"coordinates": 0.2, "prices": 0.3, "operators": 0.2, "connectors": 0.3}
 
-# The count that each stage leaves. Only geography drops stations.
-_STAGE_COUNTS = {
-    "raw": "raw_count",
-    "geography": "clean_count",
-    "prices": "clean_count",
-    "operators": "clean_count",
-    "connectors": "connector_count",
-}
-
 # Each completeness count, and the count it is a share of.
 _COMPLETENESS_BASES = {
     "raw_with_coords": "raw_count",
@@ -42,6 +35,16 @@ _COMPLETENESS_BASES = {
 }
 
 
+def watch_stages(
+    rows: DataFrame, stages: Mapping[str, tuple[Callable[[DataFrame], DataFrame], Column]]
+) -> tuple[DataFrame, dict[str, Observation]]:
+    """Apply each stage's step, and have the next action take its count of what is ``left``."""
+    watched = {}
+    for name, (step, count) in stages.items():
+        rows, watched[name] = observing(step(rows), left=count)
+    return rows, watched
+
+
 def cleaning_summary(rows: DataFrame) -> DataFrame:
     """One row of counts and the quality score, from a single pass.
 
@@ -82,18 +85,19 @@ def quality_score() -> Column:
     return 100 * sum(shares[part] * weight for part, weight in QUALITY_WEIGHTS.items())
 
 
-def stage_counts(summary: DataFrame) -> DataFrame:
-    """Rows after each cleaning stage, also as a percentage of the raw rows."""
+def stage_counts(spark: SparkSession, watched: Mapping[str, Observation]) -> DataFrame:
+    """The rows that each watched stage left, also as a percentage of those of the first."""
+    counts = [F.lit(observation.get["left"]).cast("long") for observation in watched.values()]
     stages = [
         F.struct(
             F.lit(number).alias("stage_no"),
             F.lit(stage).alias("stage"),
-            F.col(count).alias("row_count"),
-            percent(F.col(count), F.col("raw_count")).alias("pct_of_raw"),
+            count.alias("row_count"),
+            percent(count, counts[0]).alias("pct_of_raw"),
         )
-        for number, (stage, count) in enumerate(_STAGE_COUNTS.items(), start=1)
+        for number, (stage, count) in enumerate(zip(watched, counts), start=1)
     ]
-    return summary.select(F.inline(F.array(*stages)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*stages)))
 
 
 def completeness(summary: DataFrame) -> DataFrame:
@@ -116,7 +120,12 @@ def operator_completeness(cleaned: DataFrame) -> DataFrame:
     return with_share(counts, "station_count")
 
 
-def connection_validation(connectors: DataFrame, top_types: int = 5) -> dict[str, DataFrame]:
-    """The report's sections on connectors: the commonest types and the spread of power."""
-    types = connection_mix(connectors, top_types).where(F.col("dimension") == "type")
-    return {"connector_types": types.drop("dimension"), "connector_power": power_stats(connectors)}
+def commonest_types(connectors: DataFrame, top: int = 5) -> DataFrame:
+    """The commonest plug types with their shares. Untitled connectors count only in the total."""
+    counts = connectors.groupBy(F.col("connection_type_title").alias("title")).agg(
+        F.count("*").alias("connection_count")
+    )
+    order = F.desc("connection_count"), "title"
+    titled = with_share(counts, "connection_count").dropna(subset="title")
+    leaders = titled.orderBy(*order).limit(top)
+    return leaders.withColumn("title_rank", F.row_number().over(Window.orderBy(*order)))

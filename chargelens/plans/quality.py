@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chargelens.functions.arithmetic import sum_or_zero
 from chargelens.operators import equipment, geography, market, profiling, validation
 from chargelens.operators.cleaning import normalize_operators, parse_tariffs
 from chargelens.operators.connectors import decode_connections, explode_connections
-from chargelens.plans.inputs import filled_rows, read_geocoder
+from chargelens.plans.inputs import core_rows, filled_rows, read_geocoder
 from chargelens.schemas import CONNECTOR_DOCUMENT, PRICE_COLUMNS, pruned
+from chargelens.session import side_by_side
 from chargelens.sources.county_names import read_county_aliases
 from chargelens.sources.registry_files import RAW_TABLE
-from chargelens.sources.scratch import checkpoint, materialize
+from chargelens.sources.scratch import materialize
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, spread
 
@@ -37,20 +41,25 @@ def validate_cleaning(
     Publishes the returned ``summary`` and the sections ``stage_counts``, ``completeness``,
     ``operators``, ``connector_types`` and ``connector_power``.
     """
-    rows = materialize(_cleaned_rows(spark, data_dir, source), "validated-rows")
-    summary = checkpoint(validation.cleaning_summary(rows))
+    rows, watched = _cleaned_rows(spark, data_dir, source)
+    rows = materialize(rows, "validated-rows")
     kept = geography.drop_unresolved(rows)
     connectors = explode_connections(kept, [], validation.VALIDATED_PATHS)
-    sections = {
-        "summary": summary,
-        "stage_counts": validation.stage_counts(summary),
-        "completeness": validation.completeness(summary),
-        "operators": validation.operator_completeness(kept),
-        **validation.connection_validation(connectors),
-    }
+
+    def figures() -> dict[str, DataFrame]:
+        summary = spark.createDataFrame(validation.cleaning_summary(rows).toArrow())
+        return {"summary": summary, "completeness": validation.completeness(summary)}
+
     with Store(spark, output_dir).transaction() as output:
-        output.replace_all(sections)
-    return summary
+        sections = [
+            lambda: output.replace_all(figures()),
+            lambda: output.replace("connector_power", equipment.power_stats(connectors)),
+            lambda: output.replace("connector_types", validation.commonest_types(connectors)),
+            lambda: output.replace("operators", validation.operator_completeness(kept)),
+            lambda: output.replace("stage_counts", validation.stage_counts(spark, watched)),
+        ]
+        side_by_side(spark, sections)
+    return output.read("summary")
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +67,9 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sudden fall after geography points to new county spellings or a gap in the gazetteer.
     """
-    return validation.stage_counts(validation.cleaning_summary(_cleaned_rows(spark, data_dir)))
+    rows, watched = _cleaned_rows(spark, data_dir)
+    rows.write.format("noop").mode("append").save()
+    return validation.stage_counts(spark, watched)
 
 
 def cleaning_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +77,8 @@ def cleaning_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each count comes with its base; prices, for instance, are a share of the paid stations only.
     """
-    return validation.completeness(validation.cleaning_summary(_cleaned_rows(spark, data_dir)))
+    rows, _ = _cleaned_rows(spark, data_dir)
+    return validation.completeness(validation.cleaning_summary(rows))
 
 
 def operator_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,19 +151,24 @@ def reconcile_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cleaned_rows(spark: SparkSession, data_dir: str, source: str = RAW_TABLE) -> DataFrame:
-    """Every raw row, kept or not, in those cleaned columns that validation looks at."""
-    filled = filled_rows(spark, data_dir, source)
+def _cleaned_rows(
+    spark: SparkSession, data_dir: str, source: str = RAW_TABLE
+) -> tuple[DataFrame, dict[str, Observation]]:
+    """Every raw row, kept or not, in the columns that validation looks at; and the stages."""
+    aliases, geocoder = read_county_aliases(spark, data_dir), read_geocoder(spark, data_dir)
     fields = pruned(CONNECTOR_DOCUMENT, validation.VALIDATED_PATHS.values())
-    rows = decode_connections(normalize_operators(parse_tariffs(filled)), fields)
-    return rows.select(
-        "station_id",
-        "latitude",
-        "longitude",
-        "county",
-        "operator",
-        "is_free",
-        "is_inaccessible",
-        *PRICE_COLUMNS.values(),
-        "connectors",
+    kept = F.count("county")
+    connectors = sum_or_zero(F.when(F.isnotnull("county"), F.array_size("connectors")))
+    rows, watched = validation.watch_stages(
+        core_rows(spark, data_dir, source),
+        {
+            "raw": (spread, F.count("*")),
+            "geography": (lambda core: geography.fill_geography(core, aliases, geocoder), kept),
+            "prices": (parse_tariffs, kept),
+            "operators": (normalize_operators, kept),
+            "connectors": (partial(decode_connections, fields=fields), connectors),
+        },
     )
+    place = ("station_id", "latitude", "longitude", "county")
+    tariff = ("is_free", "is_inaccessible", *PRICE_COLUMNS.values())
+    return rows.select(*place, "operator", *tariff, "connectors"), watched

@@ -118,17 +118,12 @@ def refresh_operations_dashboard(
     selections: Sequence[Selection] = OPERATIONS_SELECTIONS,
 ) -> DataFrame:
     """Publish the coverage and accessibility sheets for each selection and return their totals."""
-    stations = read_table(spark, data_dir, "stations")
-    selected = slice_stations(stations, selections)
+    selected = slice_stations(read_table(spark, data_dir, "stations"), selections)
     sheets = {sheet.__name__: sheet(selected, by=["selection"]) for sheet in OPERATIONS_SHEETS}
-    # The cards have an overall row even for an empty selection, which grouping would not give.
-    cards = (
-        dashboards.accessibility_kpis(stations.where(selection.condition())).select(
-            F.lit(selection.name).alias("selection"), "*"
-        )
-        for selection in selections
+    names = [{"selection": each.name} for each in selections]
+    sheets["accessibility_kpis"] = dashboards.accessibility_kpis(
+        selected, small_table(spark, names, record(selection=TEXT))
     )
-    sheets["accessibility_kpis"] = reduce(DataFrame.union, cards)
     return _publish_sheets(Store(spark, output_dir), sheets, selections)
 
 

@@ -88,6 +88,15 @@ def test_stage_counts(spark, awkward_dir):
     assert [row.row_count for row in stages] == [raw, stations, stations, stations, connectors]
 
 
+def test_rows_that_a_stage_loses_show_at_that_stage(spark, awkward_dir, monkeypatch):
+    parse_tariffs = quality.parse_tariffs
+    monkeypatch.setattr(quality, "parse_tariffs", lambda df: parse_tariffs(df).where("NOT is_free"))
+    counts = expected_counts(awkward_dir)
+    stages = dict(quality.stage_counts(spark, awkward_dir).select("stage", "row_count").collect())
+    assert stages["geography"] == counts["clean_count"] > counts["paid_count"]
+    assert stages["prices"] == stages["operators"] == counts["paid_count"]
+
+
 def test_completeness(spark, awkward_dir):
     counts = expected_counts(awkward_dir)
     rows = {row.measure: row for row in quality.cleaning_completeness(spark, awkward_dir).collect()}
