@@ -5,6 +5,8 @@ The steps take the core table (``cleaning.core_table``), whose rows ``row_no`` t
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,41 @@ def drop_unresolved(filled: DataFrame) -> DataFrame:
     return filled.where(F.isnotnull("county"))
 
 
+def suggest_aliases(
+    core: DataFrame,
+    aliases: DataFrame,
+    geocoder: Geocoder,
+    counties: DataFrame,
+    min_votes: int = 3,
+    min_percent: float = 90,
+) -> DataFrame:
+    """Each unlisted ``state`` with the county in which most of its rows lie.
+
+    It ``is_proposed`` as an alias if that is a standard county with enough of the votes.
+    """
+    stated = _with_alias(core.dropna(subset="state"), F.col("state"), aliases)
+    unlisted = stated.where(F.isnull("_alias")).drop("_alias")
+    located = fill_geography(unlisted.withColumn("spelling", F.col("state")), aliases, geocoder)
+    leader = F.min(F.struct((-F.col("votes")).alias("minus_votes"), "county"))
+    votes, needed = F.col("leading_votes"), F.col("vote_count") * Decimal(str(min_percent))
+    is_clear = (votes >= min_votes) & (votes * 100 >= needed)
+    standard = counties.select(F.col("county").alias("standard"))
+    return (
+        located.groupBy(F.col("spelling").alias("state"), "county")
+        .agg(F.count("*").alias("rows"), F.count("county").alias("votes"))
+        .groupBy("state")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("votes").alias("vote_count"),
+            leader["county"].alias("leading_county"),
+            F.max("votes").alias("leading_votes"),
+        )
+        .join(standard, F.col("leading_county") == F.col("standard"), "left")
+        .withColumn("is_proposed", F.isnotnull("standard") & is_clear)
+        .drop("standard")
+    )
+
+
 def misplaced_stations(
     stations: DataFrame, aliases: DataFrame, geocoder: Geocoder, remote_km: float = 50.0
 ) -> DataFrame:

@@ -6,7 +6,7 @@ and the order of arrival plays no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.arithmetic import percent, sum_or_zero
@@ -74,8 +74,7 @@ def status_polls(feed: DataFrame) -> DataFrame:
 
 def operator_uptime(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """Each operator's time-weighted operational share; a status lasts until the next poll."""
-    seconds = (F.col("fetched_at") - F.col("previous.fetched_at")).cast("decimal(18,6)")
-    hours = seconds.cast("double") / 3600
+    hours = _hours_since_previous()
     per_station = (
         with_previous(status_polls(feed), STATION, POLL_ORDER, ["fetched_at", "is_operational"])
         .groupBy("station_id")
@@ -97,6 +96,44 @@ def operator_uptime(feed: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def connector_uptime(feed: DataFrame) -> DataFrame:
+    """Each plug type's time-weighted operational share; a list lasts until the next one."""
+
+    def plug(connector: Column) -> Column:
+        return F.struct(
+            connector["connection_type"]["title"].alias("title"),
+            connector["status_type"]["is_operational"].alias("works"),
+        )
+
+    lists = feed.where(F.isnotnull("connections")).select(
+        *STATION,
+        *POLL_ORDER,
+        F.transform("connections", plug).alias("plugs"),
+        "status_type.is_operational",
+    )
+    # A poll closes the time of the list before it, and shows which plugs its station has.
+    elapsed = F.when(F.col("place") >= F.size("plugs"), _hours_since_previous())
+    both_lists = F.concat("plugs", F.coalesce("previous.plugs", F.array()))
+    works = F.col("plug.works")
+    periods = {
+        "up_hours": works,
+        "down_hours": ~works,
+        "unknown_hours": works.isNull(),
+        "station_down_hours": works & ~F.col("previous.is_operational"),
+    }
+    observed = F.col("up_hours") + F.col("down_hours") + F.col("unknown_hours")
+    return (
+        with_previous(lists, STATION, POLL_ORDER, ["fetched_at", "plugs", "is_operational"])
+        .select("*", F.posexplode(both_lists).alias("place", "plug"))
+        .groupBy(F.col("plug.title").alias("connection_type_title"))
+        .agg(
+            F.count_distinct("station_id").alias("station_count"),
+            *(sum_or_zero(F.when(holds, elapsed)).alias(name) for name, holds in periods.items()),
+        )
+        .withColumn("operational_pct", percent(F.col("up_hours"), observed))
+    )
+
+
 def outages(polls: DataFrame) -> DataFrame:
     """One row per unbroken stretch of failed ``status_polls``; ``ended_at`` is null while open."""
     return (
@@ -132,3 +169,8 @@ def latest_state(feed: DataFrame) -> DataFrame:
         .agg(F.max_by("state", F.struct(*POLL_ORDER)).alias("state"))
         .select("station_id", "state.*")
     )
+
+
+def _hours_since_previous() -> Column:
+    seconds = (F.col("fetched_at") - F.col("previous.fetched_at")).cast("decimal(18,6)")
+    return seconds.cast("double") / 3600

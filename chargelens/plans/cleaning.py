@@ -11,8 +11,9 @@ from chargelens.operators import cleaning, connectors, geography, spelling
 from chargelens.operators.geocoding import extract_addresses
 from chargelens.plans.inputs import core_rows, filled_rows, read_geocoder, standardized_rows
 from chargelens.schemas import PRICE_COLUMNS
+from chargelens.sources.county_names import read_county_aliases
 from chargelens.sources.registry_files import RAW_TABLE
-from chargelens.sources.scratch import checkpoint_measuring
+from chargelens.sources.scratch import checkpoint, checkpoint_measuring, materialize_measuring
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, spread
 
@@ -32,8 +33,9 @@ def clean_stations(
 
     Publishes ``priced_stations`` (before operator cleaning) and ``cleaned_stations``, both as CSV.
     """
-    priced, counts = checkpoint_measuring(
+    priced, counts = materialize_measuring(
         cleaning.price_stations(filled_rows(spark, data_dir, source), strict),
+        "priced-rows",
         kept=F.count("county"),
     )
     log.info("Dropped %d of %d rows for lack of a county", _dropped(counts), counts["rows"])
@@ -56,8 +58,9 @@ def clean_connections(
     filled = filled_rows(spark, data_dir, source)
     kept = geography.drop_unresolved(filled).select(*_ROW, "connections")
     undecoded_text = F.when(F.isnull("connectors"), F.col("connections"))
-    decoded, counts = checkpoint_measuring(
+    decoded, counts = materialize_measuring(
         connectors.decode_connections(kept).withColumn("connections", undecoded_text),
+        "decoded-lists",
         decoded=F.count("connectors"),
     )
     tables = {
@@ -185,6 +188,35 @@ def operator_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.operator_name_variants(normalize_operators(spark, data_dir))
 
 
+def suggest_county_aliases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_votes: int = 3,
+    min_percent: float = 90,
+) -> DataFrame:
+    """Propose a county for each unlisted state spelling, from where its stations lie.
+
+    Publishes ``county_aliases``: the present aliases and the proposed ones. With that table,
+    cleaning geocodes and drops fewer rows.
+    """
+    aliases = read_county_aliases(spark, data_dir)
+    suggestions = checkpoint(
+        geography.suggest_aliases(
+            core_rows(spark, data_dir),
+            aliases,
+            read_geocoder(spark, data_dir),
+            read_table(spark, data_dir, "counties"),
+            min_votes,
+            min_percent,
+        )
+    )
+    proposed = suggestions.where("is_proposed").select("state", "leading_county")
+    with Store(spark, output_dir).transaction() as output:
+        output.replace("county_aliases", aliases.select("alias_name", "county").union(proposed))
+    return suggestions
+
+
 def station_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit connector decoding and give each decoded row a running number beside its id.
 

@@ -55,7 +55,7 @@ def _prices(free: str) -> str:
 
 PRICES = _prices(_FREE)
 
-_TARIFF_FLAGS = f"""
+TARIFF_FLAGS = f"""
     nullif(usage_cost, '') AS original_text,
     coalesce({_FREE}, false) AS is_free,
     coalesce({_PAID} AND NOT ({_FREE} OR {_RESTRICTED}), false) AS is_paid_unspecified,
@@ -147,7 +147,7 @@ standardized AS (
         {_POINTS}, is_operational, {leading_date("date_last_verified")} AS last_verified_date,
         {leading_date("date_created")} AS creation_date, nullif(usage_cost, '') AS usage_cost,
         is_pay_at_location, is_membership_required, {OPERATOR}, county,
-        {_TARIFF_FLAGS}, {PRICES}, {_TARIFF_NOTES}, {_TESLA_TYPE}
+        {TARIFF_FLAGS}, {PRICES}, {_TARIFF_NOTES}, {_TESLA_TYPE}
     FROM resolved
 )"""
 
@@ -162,6 +162,21 @@ SELECT row_no, id AS station_id, county, city, postal_text AS postal_code,
 FROM resolved
 """
 
+SUGGEST_COUNTY_ALIASES = f"""{_STEPS}, votes AS (
+    SELECT state, county, count(*) AS votes, sum(votes) OVER (PARTITION BY state) AS all_votes
+    FROM resolved GROUP BY state, county
+    QUALIFY row_number() OVER (PARTITION BY state ORDER BY votes DESC, county) = 1
+)
+SELECT state, row_count, coalesce(all_votes, 0) AS vote_count, county AS leading_county,
+    coalesce(votes, 0) AS leading_votes,
+    coalesce(county IN (SELECT county FROM counties) AND votes >= 3
+        AND 10 * votes >= 9 * all_votes, false) AS is_proposed
+FROM (
+    SELECT state, count(*) AS row_count FROM standardized
+    WHERE alias_name IS NULL AND state_or_province <> '' GROUP BY state
+) LEFT JOIN votes USING (state)
+"""
+
 STANDARDIZE_COUNTY = f"""{_STEPS}
 SELECT row_no, id AS station_id, state, own_county AS county,
     CASE WHEN own_county IS NOT NULL THEN 'mapped' WHEN alias_name IS NOT NULL THEN 'vague'
@@ -190,7 +205,7 @@ FROM poi_raw
 
 CLASSIFY_TARIFFS = f"""
 SELECT row_no, original_text, is_free, is_inaccessible, is_paid_unspecified, additional_fees, notes
-FROM (SELECT row_no, {_TARIFF_FLAGS}, {_TARIFF_NOTES} FROM poi_raw)
+FROM (SELECT row_no, {TARIFF_FLAGS}, {_TARIFF_NOTES} FROM poi_raw)
 """
 
 PARSE_TARIFFS = f"SELECT row_no, id AS station_id, {PRICES} FROM poi_raw"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.operators import history
+from chargelens.operators import daily_network, history, stale_tariffs
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, spread
 
@@ -36,3 +38,45 @@ def operator_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.operator_uptime(
         read_table(spark, data_dir, "poi_feed"), read_table(spark, data_dir, "stations")
     )
+
+
+def connector_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the time-weighted operational share of each plug type.
+
+    ``station_down_hours`` is the time for which a plug claimed to work while its station did not.
+    """
+    return history.connector_uptime(read_table(spark, data_dir, "poi_feed"))
+
+
+def audit_stale_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List stored prices and terms of use that the polls contradict, and since when.
+
+    Merges never refresh these columns, so they drift until someone reloads the station.
+    """
+    feed = spread(read_table(spark, data_dir, "poi_feed"))
+    return stale_tariffs.stale_tariffs(read_table(spark, data_dir, "stations"), feed)
+
+
+def backfill_daily_network(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> DataFrame:
+    """Rebuild each operator's daily size, market share and price level for a range of days.
+
+    Publishes ``daily_network`` with a folder per day, leaves the days outside the range as they
+    are, and returns those inside it.
+    """
+    feed, table = read_table(spark, data_dir, "poi_feed"), "daily_network"
+    days = daily_network.polled_days(feed, first_day, last_day)
+    figures = daily_network.daily_network(feed, days).hint("rebalance", "snapshot_date")
+    with Store(spark, output_dir).transaction() as output:
+        if table in output:
+            stored = map(date.fromisoformat, output.partitions(table))
+            outdated = {day for day in stored if first_day <= day <= last_day}
+            output.replace_partitions(table, figures, outdated.union(days))
+        else:
+            output.replace(table, figures, partition_by=["snapshot_date"])
+    return output.read(table, days)

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.operators import pricing
+from chargelens.operators import charge_costs, pricing
 from chargelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -86,3 +86,17 @@ def price_by_power_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_by_power_band(
         read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "connectors")
     )
+
+
+def standard_charge_cost(
+    spark: SparkSession, data_dir: str, energy_kwh: float = charge_costs.STANDARD_KWH
+) -> DataFrame:
+    """Price a standard charge at every working station, beside the median of its county.
+
+    A per-minute tariff is cheap on a fast connector and dear on a slow one; this compares them all.
+    """
+    return charge_costs.standard_charge_cost(
+        read_table(spark, data_dir, "stations"),
+        read_table(spark, data_dir, "connectors"),
+        energy_kwh,
+    )

@@ -108,3 +108,25 @@ JOIN (
 JOIN {POWER_BANDS} ON power > above AND power <= up_to
 WHERE is_operational AND NOT is_free GROUP BY ALL
 """
+
+STANDARD_CHARGE_COST = """
+WITH fastest AS (
+    SELECT station_id, left(current_type_title, 2) AS current_kind, max(power_kw) AS power_kw
+    FROM connectors
+    WHERE is_operational IS NOT FALSE AND power_kw > 0 AND power_kw <= 1000
+        AND current_kind IN ('AC', 'DC')
+    GROUP BY ALL
+), costs AS (
+    SELECT station_id, current_kind, county, power_kw, 1800 / power_kw AS charge_minutes,
+        CASE WHEN coalesce(ac, dc, per_minute) IS NULL THEN if(is_free, 0, NULL)
+            WHEN if(current_kind = 'AC', ac, dc) IS NOT NULL OR coalesce(ac, dc) IS NULL
+            THEN 30 * coalesce(if(current_kind = 'AC', ac, dc), 0)
+                + charge_minutes * coalesce(per_minute, 0) END AS cost_huf
+    FROM fastest JOIN (
+        SELECT *, ac_price_huf_kwh::DOUBLE AS ac, dc_price_huf_kwh::DOUBLE AS dc,
+            time_based_price_huf_min::DOUBLE AS per_minute
+        FROM stations WHERE is_operational
+    ) USING (station_id)
+)
+SELECT *, median(cost_huf) OVER (PARTITION BY county, current_kind) AS county_median_huf FROM costs
+"""

@@ -90,7 +90,8 @@ def damaged(text):
         changed = text
         for _ in range(random.randint(1, 3)):
             at = random.choice([0, len(changed), random.randrange(len(changed))])
-            changed = changed[:at] + random.choice(["", *scraps]) + changed[at + random.randrange(3) :]
+            inserted, cut = random.choice(["", *scraps]), random.randrange(3)
+            changed = changed[:at] + inserted + changed[at + cut :]
         yield changed
 
 
@@ -103,7 +104,7 @@ def test_damaged_bodies_are_judged_as_python_judges_them(spark):
         is_good = isinstance(items, list) and all(isinstance(item, dict) for item in items)
         return len(items) if is_good else None
 
-    bodies = list(damaged('[{"ID": 1, "Connections": [{"ID": 2}]}, {"AddressInfo": {"Town": "a"}}]'))
+    bodies = list(damaged('[{"ID": 1, "Connections": [{"ID": 2}]}, {"UsageCost": "a"}]'))
     rows = [{"response_id": 1, "fetched_at": FIRST_POLL, "body": body} for body in bodies]
     found = parse_responses(frame(spark, "poi_responses", rows)).selectExpr("array_size(documents)")
     assert [body for body, (size,) in zip(bodies, found.collect()) if size != length(body)] == []
