@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args
 
@@ -91,15 +91,15 @@ _OPTIONS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Job] = COMMANDS) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(commands).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chargelens").setLevel(logging.INFO)
     name, show, save_to = (arguments.pop(key) for key in ("command", "show", "save_to"))
     spark = build_session(arguments.pop("master"))
     try:
-        result = COMMANDS[name](spark, **arguments)
+        result = commands[name](spark, **arguments)
         if save_to:
             with Store(spark, save_to).transaction() as output:
                 output.replace(name, result)
@@ -112,12 +112,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="chargelens", description="Clean, load and analyse charging-network data on Spark."
     )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder that holds the input tables")
