@@ -164,6 +164,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    toxicity_scores,
+    simhash_groups,
+    quality_verdicts,
+    page_texts,
+    shard_assignments,
+    repeated_passages,
+    training_mixture,
+    embedding_groups,
+    piece_segmentations,
+    secret_findings,
+)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that models may learn from; a third are held out to measure them."""
     return read_table(spark, data_dir, "labels").where(~_held_out())

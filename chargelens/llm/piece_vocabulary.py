@@ -63,7 +63,8 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
         raise ConfigurationError(f"{path} has pieces that span words, which are not supported.")
 
     scores = np.array([model.get_score(i) for i in ids])
-    if np.array_equal(scores, scores.round()):
+    are_ranks = np.array_equal(scores, scores.round())
+    if are_ranks:
         inverse_ranks = 1 / np.arange(1, len(texts) + 1)
         scores[list(texts)] = np.log(inverse_ranks / inverse_ranks.sum())
     scores[list(byte_ids.values())] = scores[list(texts)].min()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import struct
 from pathlib import Path
+from random import Random
 
 import pytest
 import sentencepiece
@@ -13,7 +15,7 @@ from chargelens.errors import MissingInputError
 from chargelens.llm import jobs, pieces
 from chargelens.llm.piece_vocabulary import DEFAULT_MODEL, FOLDER_VARIABLE, load_vocabulary
 from tests.builders import evaluate, read_rows
-from tests.llm.corpus import document, frame, odd_documents, with_clashes
+from tests.llm.corpus import SYLLABLES, document, frame, odd_documents, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,33 @@ def test_the_n_best_are_those_of_exhaustive_search(spark, vocabulary, library, n
         assert all(path in possible and row.paths.count(path) == 1 for path in row.paths)
 
 
+def unigram_model(scores):
+    """The protocol buffer of a unigram model with byte fallback, written out by hand."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    listed = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    listed += [piece(text, score, normal) for text, score in scores.items()]
+    byte_fallback = b"\x98\x02\x01"
+    return b"".join(listed) + field(2, byte_fallback)
+
+
+def test_a_unigram_model_gives_the_n_best_of_the_library(spark, tmp_path):
+    random = Random(1)
+    spellings = [*"▁".join(SYLLABLES), *SYLLABLES, *(f"▁{word}" for word in prose(random, 200))]
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(unigram_model({text: random.uniform(-9, -3) for text in spellings}))
+    text = " ".join(first + second for first, second in zip(SYLLABLES[::2], SYLLABLES[1::2]))
+    encoded = pieces.encode(frame(spark, [document(1, text)]), load_vocabulary(str(model_file)), 20)
+    expected = sentencepiece.SentencePieceProcessor(str(model_file)).nbest_encode_as_ids(text, 20)
+    assert list(encoded.select(*map(pieces.segmentation, range(20))).first()) == expected
+
+
 def test_the_library_decodes_every_segmentation_of_the_sample_corpus(spark, sample_dir, library):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     encoded = jobs.piece_segmentations(spark, sample_dir)
