@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chargelens.functions import geo
 from chargelens.functions.categories import plausible_power
 from chargelens.functions.geo import Position
+from chargelens.operators.joins import counted_keys
 from chargelens.operators.neighbours import nearest_neighbours
 from chargelens.operators.proximity import working_positions
 from chargelens.schemas import INT, LONG, record
@@ -21,6 +22,7 @@ from chargelens.sources.scratch import checkpoint, materialize_measuring
 from chargelens.sources.tables import small_table
 
 CELLS_PER_DEGREE = 20
+SPOTS_PER_TASK = 100_000
 
 _CELL = ["cell_row", "cell_col"]
 _AXES = "xyz"
@@ -137,9 +139,23 @@ def _demand(spots: DataFrame, places: DataFrame, reach: float) -> DataFrame:
     """Users per set of ``places`` in reach: a table that the gazetteer bounds, not the users."""
     position = F.col("latitude"), F.col("longitude")
     offers = _in_cubes_around(_in_own_cube(places, *position, reach).drop("latitude", "longitude"))
+    spots = _in_own_cube(spots, *position, reach)
+    # A crowded cube's spots are dealt out among tasks, each of which gets the cube's offers.
+    crowded = counted_keys(
+        spots.groupBy(*_CUBE)
+        .agg(F.ceil(F.count("*") / SPOTS_PER_TASK).alias("shares"))
+        .where("shares > 1")
+    )
+    other_cube, shares = [f"other_{cube}" for cube in _CUBE], F.coalesce("shares", F.lit(1))
+    offers = (
+        offers.join(crowded.toDF(*other_cube, "shares"), other_cube, "left")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .drop("shares")
+    )
+    same_share = F.pmod(F.xxhash64("spot_id"), shares) == F.col("share")
     return (
-        _in_own_cube(spots, *position, reach)
-        .join(offers, _is_within(reach), "left")
+        spots.join(crowded, _CUBE, "left")
+        .join(offers, _is_within(reach) & same_share, "left")
         .groupBy("spot_id", "users")
         .agg(F.sort_array(F.collect_list("place_id")).alias("places"))
         .groupBy("places")

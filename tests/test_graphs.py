@@ -72,7 +72,8 @@ def test_expansion_sites(spark, data_dir):
     assert_same_rows(spatial.expansion_sites(spark, data_dir).collect(), greedy_sites(*tables))
 
 
-def test_sites_picked_together_are_those_picked_one_by_one(spark, tmp_path):
+def test_sites_picked_together_are_those_picked_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chargelens.operators.planning.SPOTS_PER_TASK", 2)
     random = Random(8)
 
     def somewhere():
