@@ -7,4 +7,4 @@
 * ``plans``: ready-made jobs and reports over a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
