@@ -20,15 +20,14 @@ from math import acos, cos, pi
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.errors import ChargelensError
-from chargelens.functions.binding import using
 from chargelens.llm.components import local_roots, smallest_ids, smallest_reachable
 from chargelens.llm.proximity_graph import NO_NODE, GraphSettings, adjacency, build, range_search
 from chargelens.llm.skew import in_blocks, in_tiles, look_up
-from chargelens.llm.vector_cells import BRANCHING, as_matrix, fit_codebooks, nearest_cells
+from chargelens.llm.vector_cells import BRANCHING, fit_codebooks, nearest_cells, unit_rows
 from chargelens.session import shuffle_partitions
 from chargelens.sources.scratch import materialize, materialize_measuring
 
@@ -84,8 +83,7 @@ def near_duplicate_groups(
     nodes = materialize(
         rows.where(F.col("node").isNotNull())
         .groupBy("node", "family", "vector")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("vector", _unit(F.col("vector"))),
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")),
         "vector-nodes",
     )
     found, recall = _audited_search(nodes, threshold, settings)
@@ -114,12 +112,11 @@ def near_duplicate_groups(
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
     """Rows with the ``family`` in which they are compared, and their ``node`` if they can link."""
-    vector = F.transform("embedding", lambda value: value.cast("double") + 0.0)
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
     usable &= F.exists("vector", lambda value: value != 0)
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256))
-    return embeddings.select("vec_id", "label", vector.alias("vector")).select(
+    return embeddings.select("vec_id", "label", F.col("embedding").alias("vector")).select(
         F.col("vec_id").cast("long"),
         "vector",
         F.to_json(F.struct("label", F.size("vector").alias("length"))).alias("family"),
@@ -127,11 +124,6 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _unit(vector: Column) -> Column:
-    length = F.aggregate(vector, F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    return using(length, lambda norm: F.transform(vector, lambda value: value / norm))
-
-
 def _audited_search(
     nodes: DataFrame, threshold: float, settings: IndexSettings
 ) -> tuple[DataFrame, float]:
@@ -167,7 +159,7 @@ def _shard(nodes: DataFrame, sample: pa.Table, settings: IndexSettings) -> DataF
         for batch in _few_at_once(batches):
             for depth in batch["depth"].unique().to_pylist():
                 alike = batch.filter(pc.equal(batch["depth"], depth))
-                vectors = as_matrix(alike["vector"], codebooks.shape[2])
+                vectors = unit_rows(alike["vector"], codebooks.shape[2])
                 cells = nearest_cells(vectors, codebooks[:depth], settings.overlap)
                 yield alike.append_column("cells", pa.array(cells.tolist(), pa.list_(pa.int64())))
 
@@ -271,7 +263,7 @@ def _exact_partners(nodes: DataFrame, queries: pa.Table, threshold: float) -> Da
         asked = _matrix(queries["vector"])
         counts = np.zeros(len(queries), np.int64)
         for batch in _few_at_once(batches):
-            near = as_matrix(batch["vector"], asked.shape[1]) @ asked.T >= threshold
+            near = unit_rows(batch["vector"], asked.shape[1]) @ asked.T >= threshold
             near &= _equal(batch, queries, "family") & ~_equal(batch, queries, "node")
             counts += near.sum(axis=0)
         answers = pa.table({"node": queries["node"], "count": counts})
@@ -301,7 +293,7 @@ def _equal(rows: pa.RecordBatch, queries: pa.Table, column: str) -> np.ndarray:
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return as_matrix(vectors.combine_chunks(), pc.max(pc.list_value_length(vectors)).as_py() or 0)
+    return unit_rows(vectors.combine_chunks(), pc.max(pc.list_value_length(vectors)).as_py() or 0)
 
 
 def _few_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,14 +17,15 @@ BRANCHING = 16
 ITERATIONS = 10
 
 
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Lists of numbers as rows, cut or padded with zeros to one width."""
+def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
+    """Lists of numbers, cut or padded to one width, as rows of length 1 in double precision."""
     lengths = pc.list_value_length(vectors).to_numpy()
     rows = np.repeat(np.arange(len(lengths)), lengths)
     columns = ranges(np.zeros_like(lengths), lengths)
     matrix, fits = np.zeros((len(vectors), width)), columns < width
     matrix[rows[fits], columns[fits]] = vectors.flatten().to_numpy()[fits]
-    return matrix
+    norms = np.hypot.reduce(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, norms, out=matrix, where=norms != 0)
 
 
 def fit_codebooks(sample: np.ndarray, depth: int) -> np.ndarray:

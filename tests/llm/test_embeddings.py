@@ -94,7 +94,7 @@ def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("-inf")]] * 2
     given = [(number, vector, 1) for number, vector in enumerate(unusable)]
     given += [(20, [1, 1], None), (21, [1, 1], None), (None, [1, 1], 1)]
-    given += [(22, [1, 1, 0], 1), (23, [1, 1], 2)]
+    given += [(22, [1, 1, 0], 1), (23, [1, 1], 2), (24, [2], 1), (25, [-2], 1)]
     expected = [(number, 0, number, True) for number, _, _ in given]
     given += [(31, [1, 1], 1), (31, [1, 1], 1), (30, [3e38, 3e38], 1), (32, [1e-40, 1e-40], 1)]
     expected += [(31, 3, 30, False), (31, 3, 30, False), (30, 3, 30, True), (32, 3, 30, False)]
