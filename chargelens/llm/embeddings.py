@@ -27,7 +27,13 @@ from chargelens.errors import ChargelensError
 from chargelens.llm.components import local_roots, smallest_ids, smallest_reachable
 from chargelens.llm.proximity_graph import NO_NODE, GraphSettings, adjacency, build, range_search
 from chargelens.llm.skew import in_blocks, in_tiles, look_up
-from chargelens.llm.vector_cells import BRANCHING, fit_codebooks, nearest_cells, unit_rows
+from chargelens.llm.vector_cells import (
+    BRANCHING,
+    MAX_DEPTH,
+    fit_codebooks,
+    nearest_cells,
+    unit_rows,
+)
 from chargelens.session import shuffle_partitions
 from chargelens.sources.scratch import materialize, materialize_measuring
 
@@ -49,9 +55,10 @@ class LowRecallError(ChargelensError):
 class IndexSettings:
     """How the index is built and audited.
 
-    A node lies in ``overlap`` shards, which hold up to ``shard_rows`` nodes on average; those over
-    ``block_rows`` are divided. Centroids are fitted on ``sample_rows`` nodes, though every node is
-    indexed. The audit takes ``audit_rows`` nodes and allows ``attempts`` to reach ``min_recall``.
+    A node lies in at least ``overlap`` shards, which hold up to ``shard_rows`` nodes on average;
+    those over ``block_rows`` are divided. Centroids are fitted on ``sample_rows`` nodes, though
+    every node is indexed. The audit takes ``audit_rows`` other nodes, if there are that many, and
+    allows ``attempts`` to reach ``min_recall``.
     """
 
     graph: GraphSettings = GraphSettings()
@@ -63,6 +70,10 @@ class IndexSettings:
     min_recall: float = 0.95
     attempts: int = 3
 
+    def overlap_at(self, depth: int) -> int:
+        """Cells per node. Finer cells part close vectors more often, so a node joins more."""
+        return self.overlap * max(depth - 1, 1)
+
 
 def near_duplicate_groups(
     embeddings: DataFrame, threshold: float = 0.93, settings: IndexSettings = IndexSettings()
@@ -128,12 +139,12 @@ def _audited_search(
     nodes: DataFrame, threshold: float, settings: IndexSettings
 ) -> tuple[DataFrame, float]:
     # Node keys are hashes, so the smallest ones are a random sample.
-    wanted = max(settings.sample_rows, settings.audit_rows)
+    wanted = settings.sample_rows + settings.audit_rows
     sample = nodes.select("node", "family", "vector").orderBy("node").limit(wanted).toArrow()
-    expected = _exact_partners(nodes, sample.slice(0, settings.audit_rows), threshold)
+    expected = _exact_partners(nodes, sample[-settings.audit_rows :], threshold)
     recall = 0.0
     for _ in range(settings.attempts):
-        members = _shard(nodes, sample, settings)
+        members = _shard(nodes, sample[: settings.sample_rows], settings)
         found = materialize(_search(members, threshold, settings), "vector-links")
         recall = _recall(found, expected)
         if recall >= settings.min_recall:
@@ -145,11 +156,15 @@ def _audited_search(
 
 def _shard(nodes: DataFrame, sample: pa.Table, settings: IndexSettings) -> DataFrame:
     """One row for each node and ``cell``, with all the node's ``cells`` and its ``block``."""
-    shards = F.greatest(F.col("key_rows") * settings.overlap / settings.shard_rows, F.lit(1.0))
+    capacities = [
+        settings.shard_rows * BRANCHING**depth / settings.overlap_at(depth)
+        for depth in range(MAX_DEPTH)
+    ]
+    exceeded = F.filter(F.lit(capacities), lambda capacity: F.col("key_rows") > capacity)
     families, measured = materialize_measuring(
         nodes.groupBy("family")
         .agg(F.count("*").alias("key_rows"))
-        .withColumn("depth", F.ceil(F.log(float(BRANCHING), shards))),
+        .withColumn("depth", F.size(exceeded)),
         "vector-families",
         depth=F.max("depth"),
     )
@@ -160,7 +175,7 @@ def _shard(nodes: DataFrame, sample: pa.Table, settings: IndexSettings) -> DataF
             for depth in batch["depth"].unique().to_pylist():
                 alike = batch.filter(pc.equal(batch["depth"], depth))
                 vectors = unit_rows(alike["vector"], codebooks.shape[2])
-                cells = nearest_cells(vectors, codebooks[:depth], settings.overlap)
+                cells = nearest_cells(vectors, codebooks[:depth], settings.overlap_at(depth))
                 yield alike.append_column("cells", pa.array(cells.tolist(), pa.list_(pa.int64())))
 
     sized = look_up(nodes, families, ["family"], F.col("node"))

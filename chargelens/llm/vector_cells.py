@@ -16,6 +16,9 @@ from chargelens.llm.batches import ranges
 BRANCHING = 16
 ITERATIONS = 10
 
+# The number of a cell has to fit in 63 bits.
+MAX_DEPTH = 15
+
 
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists of numbers, cut or padded to one width, as rows of length 1 in double precision."""

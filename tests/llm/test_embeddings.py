@@ -74,9 +74,14 @@ def test_nearly_all_links_are_found_and_no_false_one(spark, planted, index):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
-def test_the_audit_rebuilds_a_poor_index_or_refuses_it(spark, planted):
-    given = frame(spark, planted[0][:1050], VECTORS)
-    poor = IndexSettings(overlap=1, shard_rows=50, min_recall=0.9)
+def test_the_audit_measures_a_poor_index_and_rebuilds_or_refuses_it(spark, planted):
+    rows, linked = planted
+    given = frame(spark, rows[:1050], VECTORS)
+    poor = IndexSettings(overlap=1, shard_rows=99, sample_rows=99, audit_rows=1050, min_recall=0.9)
+    lenient = replace(poor, min_recall=0)
+    accepted = embeddings.near_duplicate_groups(given, settings=lenient).collect()
+    true_recall = sum(row.n_links for row in accepted) / linked[:1050, :1050].sum()
+    assert accepted[0].audited_recall == pytest.approx(true_recall)
     with pytest.raises(LowRecallError):
         embeddings.near_duplicate_groups(given, settings=replace(poor, attempts=1))
     assert embeddings.near_duplicate_groups(given, settings=poor).first().audited_recall >= 0.9
