@@ -22,8 +22,9 @@ from chargelens.sources.scratch import materialize, materialize_measuring
 
 LEVELS = ("domain", "lang", "source")
 
-# A leaf's order is cut into slices of about this many documents, and only one slice is sorted.
-SLICE_ROWS = 10_000
+# The search for a leaf's last document narrows its order by this many bits of position at a time,
+# so no task sorts much more than a thousand rows of one leaf.
+SLICE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -144,26 +145,20 @@ def _position(seed: int) -> Column:
 def _stops(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Per leaf its whole ``epochs``, and the position at which one more must ``stop``, if any."""
     rest = F.col("budget") % F.col("tokens")
-    plan = materialize(
-        budgets.select(
-            "path",
-            "key_rows",
-            F.round((F.col("budget") - rest) / F.col("tokens")).cast("int").alias("epochs"),
-            rest.alias("rest"),
-            F.ceil(F.col("key_rows") / SLICE_ROWS).alias("slices"),
-        ),
+    epochs = F.round((F.col("budget") - rest) / F.col("tokens")).cast("int")
+    plan, measured = materialize_measuring(
+        budgets.select("path", "key_rows", epochs.alias("epochs"), rest.alias("rest")),
         "mixture-plan",
+        largest=F.max("key_rows"),
     )
-    ordered = (
-        look_up(sizes, plan, ["path"], F.col("identity"))
-        .where("rest > 0")
-        .withColumn("position", _position(seed))
-        .withColumn("slice", F.floor((F.col("position") / 2.0**64 + 0.5) * F.col("slices")))
-    )
-    last_slices = _where_rest_is_met(ordered, "slice").withColumn("key_rows", F.lit(SLICE_ROWS))
-    in_last_slice = look_up(ordered.drop("rest"), last_slices, ["path", "slice"], F.col("identity"))
-    last_documents = _where_rest_is_met(in_last_slice.where("rest > 0"), "position")
-    return plan.join(last_documents.drop("rest"), "path", "left").select(
+    ordered = look_up(sizes, plan, ["path"], F.col("identity"), measured["rows"])
+    ordered = ordered.withColumn("position", _position(seed))
+    for bits in range(SLICE_BITS, (measured["largest"] or 0).bit_length(), SLICE_BITS):
+        ordered = ordered.withColumn("slice", F.shiftright("position", 64 - bits))
+        last_slices = _where_rest_is_met(ordered, "slice")
+        ordered = look_up(ordered.drop("rest"), last_slices, ["path", "slice"], F.col("identity"))
+    last_documents = _where_rest_is_met(ordered, "position").select("path", "position")
+    return plan.join(last_documents, "path", "left").select(
         "path", "key_rows", "epochs", F.col("position").alias("stop")
     )
 
@@ -172,8 +167,9 @@ def _where_rest_is_met(rows: DataFrame, step: str) -> DataFrame:
     """Per leaf the ``step`` at which running tokens reach ``rest``, and the ``rest`` it gets."""
     running = F.sum("tokens").over(Window.partitionBy("path").orderBy(step))
     return (
-        rows.groupBy("path", step, "rest")
-        .agg(F.sum("n_tokens").alias("tokens"))
+        rows.where("rest > 0")
+        .groupBy("path", step, "rest")
+        .agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("key_rows"))
         .withColumn("rest", F.col("rest") - running + F.col("tokens"))
         .where(F.col("rest").between(1, F.col("tokens")))
         .drop("tokens")

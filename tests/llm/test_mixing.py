@@ -43,7 +43,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, weights, budge
 
 @pytest.mark.usefixtures("either_join")
 def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "SLICE_ROWS", 20)
+    monkeypatch.setattr(mixing, "SLICE_BITS", 3)
     random = Random(1)
     rows = [
         document(number, ["w"] * random.randint(1, 19), source="big" if number % 10 else "small")
