@@ -8,9 +8,9 @@ from random import Random
 
 import pytest
 
-from chargelens.llm import jobs, substrings
+from chargelens.llm import jobs, jobs_sql, substrings
 from tests.builders import read_rows
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import document, frame, odd_documents, prose, with_clashes, words
 
 
@@ -43,7 +43,9 @@ def test_the_sample_corpus(spark, sample_dir):
     for row, kept in zip(rows, kept_words(rows, 50)):
         length, digest = len(words(row["text"])), sha256(" ".join(kept).encode()).hexdigest()
         expected.append((row["doc_id"], length, length - len(kept), digest))
-    assert_same_rows(jobs.repeated_passages(spark, sample_dir).collect(), expected)
+    result = jobs.repeated_passages(spark, sample_dir)
+    assert_same_rows(result.collect(), expected)
+    assert_matches_sql(result, jobs_sql.REPEATED_PASSAGES, sample_dir)
 
 
 @pytest.mark.usefixtures("salted_joins")
