@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -203,8 +204,11 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "output")
 
-    def snapshot(self) -> Snapshot:
-        """The committed state."""
+    def snapshot(self, patience_seconds: float = 0) -> Snapshot:
+        """The committed state. A mere reader should first give a live writer time to finish."""
+        deadline, files = time.monotonic() + patience_seconds, Folder(self.spark, self.root)
+        while time.monotonic() < deadline and files.names("_commits/*.pending"):
+            time.sleep(0.2)
         return Snapshot(self.spark, self.root)
 
     def read(self, name: str) -> DataFrame:

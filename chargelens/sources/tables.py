@@ -17,6 +17,9 @@ from chargelens.errors import MissingInputError, expecting_input
 from chargelens.sources.filesystem import Folder
 from chargelens.sources.store import Store
 
+# A commit that stays unfinished for this long is taken to have been abandoned.
+COMMIT_WAIT_SECONDS = 60
+
 _SUFFIX = ".parquet"
 
 
@@ -28,12 +31,12 @@ def table_path(data_dir: str, name: str) -> str:
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of all tables in a data folder."""
     plain = (name.removesuffix(_SUFFIX) for name in Folder(spark, data_dir).names(f"*{_SUFFIX}"))
-    return sorted({*plain, *Store(spark, data_dir).snapshot()})
+    return sorted({*plain, *Store(spark, data_dir).snapshot(COMMIT_WAIT_SECONDS)})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table. Its list of files is fixed now, so no use of the frame sees another state."""
-    published = Store(spark, data_dir).snapshot()
+    published = Store(spark, data_dir).snapshot(COMMIT_WAIT_SECONDS)
     if name in published:
         return published.read(name)
     path = table_path(data_dir, name)

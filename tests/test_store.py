@@ -55,7 +55,8 @@ def test_any_reader_sees_only_the_last_run_that_succeeded(spark, store, table):
 
 
 @pytest.mark.parametrize("renames_done", range(6))
-def test_a_commit_that_stops_halfway_is_finished_by_the_next_reader(store, table, renames_done):
+def test_a_commit_that_stops_halfway_is_finished_later(store, table, monkeypatch, renames_done):
+    monkeypatch.setattr("chargelens.sources.tables.COMMIT_WAIT_SECONDS", 0.1)
     move, calls = Folder.move, count()
 
     def move_or_stop(*arguments):
@@ -69,7 +70,7 @@ def test_a_commit_that_stops_halfway_is_finished_by_the_next_reader(store, table
         with store.transaction() as output:
             output.replace("t", table({2: "new"}))
             output.append("log", table({2: "new"}))
-    assert content(store.read("t")) == [(2, "new")]
+    assert content(read_table(store.spark, store.root, "t")) == [(2, "new")]
     assert content(store.read("log")) == [(1, "old"), (2, "new")]
 
 
