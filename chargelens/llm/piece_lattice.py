@@ -12,6 +12,10 @@ import pyarrow as pa
 from chargelens.llm.batches import ranges, utf8_bytes
 from chargelens.llm.piece_vocabulary import NO_PIECE, Vocabulary
 
+# Under a BPE model, what a piece loses unless merging the word up to its end would end in it. It
+# outweighs any difference in probability, so the best path is the one that merging gives.
+OUT_OF_ORDER = 1000.0
+
 
 class Lattices:
     """The lattices of many non-empty words side by side, with their forward pass done.
@@ -29,6 +33,8 @@ class Lattices:
         byte_after = np.full(len(data) + len(words), -1, np.int16)
         byte_after[ranges(self.first, np.diff(bounds))] = data
         self._pieces = _match_pieces(byte_after, vocabulary)
+        self._out_of_order = np.zeros(self._pieces.shape, bool)
+        self._follows = vocabulary.merge_order and vocabulary.merge_order.remembering()
         self._run_forward()
         self._arcs: dict[int, list[tuple[float, int, int]]] = {}
 
@@ -42,7 +48,7 @@ class Lattices:
             nodes = nodes[self._best_length[nodes] > 0]
         ends = np.flatnonzero(on_path)
         bounds = np.append(np.searchsorted(ends, self.first), len(ends)).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, self._pieces[self._best_length[ends] - 1, ends])
+        return pa.ListArray.from_arrays(bounds, self._best_piece[ends])
 
     def paths(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
         """Every path through a sequence of words, best first: its loss and each word's ids.
@@ -75,32 +81,46 @@ class Lattices:
         self.forward = np.zeros(n_nodes)
         self.regret = np.full(n_nodes, np.inf)
         self._best_length = np.zeros(n_nodes, np.int16)
+        self._best_piece = np.full(n_nodes, NO_PIECE, np.int32)
         nodes, last = self.first, self.last
         for offset in count(1):
             unfinished = nodes < last
             nodes, last = nodes[unfinished] + 1, last[unfinished]
             if not len(nodes):
                 break
-            lengths = np.arange(1, min(offset, longest) + 1)[:, None]
-            pieces = self._pieces[: len(lengths), nodes]
-            scores = self.forward[nodes - lengths] + self._scores[pieces]
+            scores = self._scores_into(nodes, min(offset, longest))
             best = scores.argmax(axis=0), np.arange(len(nodes))
             self.forward[nodes], self._best_length[nodes] = scores[best], best[0] + 1
+            self._best_piece[nodes] = self._pieces[best[0], nodes]
             scores[best] = -np.inf
             # No path reaches a node inside a character, and none leaves it.
             with np.errstate(invalid="ignore"):
                 runner_up = self.forward[nodes] - scores.max(axis=0)
             self.regret[nodes] = np.minimum(self.regret[nodes - best[0] - 1], runner_up)
 
+    def _scores_into(self, nodes: np.ndarray, longest: int) -> np.ndarray:
+        """For each length of a last piece and each node, the score of the best such path."""
+        row, column = np.nonzero(self._pieces[:longest, nodes] != NO_PIECE)
+        ends = nodes[column]
+        starts, pieces = ends - row - 1, self._pieces[row, ends]
+        gains = self._scores[pieces]
+        if self._follows:
+            out_of_order = ~self._follows(self._best_piece[starts], pieces)
+            self._out_of_order[row, ends] = out_of_order
+            gains -= OUT_OF_ORDER * out_of_order
+        scores = np.full((longest, len(nodes)), -np.inf)
+        scores[row, column] = self.forward[starts] + gains
+        return scores
+
     def _arcs_into(self, node: int) -> list[tuple[float, int, int]]:
         """Loss, length and id of each piece that ends at a node, with Viterbi's own choice last."""
         if node not in self._arcs:
-            forward, score = self.forward.item, self._scores.item
-            arcs = [
-                (forward(node) - (forward(node - length) + score(piece)), length, piece)
-                for length, piece in enumerate(self._pieces[:, node].tolist(), 1)
-                if piece != NO_PIECE
-            ]
+            forward, arcs = self.forward.item, []
+            for row, piece in enumerate(self._pieces[:, node].tolist()):
+                if piece != NO_PIECE:
+                    penalty = OUT_OF_ORDER * self._out_of_order.item(row, node)
+                    score = forward(node - row - 1) + (self._scores.item(piece) - penalty)
+                    arcs.append((forward(node) - score, row + 1, piece))
             self._arcs[node] = sorted(arcs, reverse=True)
         return self._arcs[node]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import sentencepiece
 
 from chargelens.errors import ConfigurationError, MissingInputError
+from chargelens.llm.piece_merges import MergeOrder
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -29,6 +31,7 @@ class Vocabulary:
 
     Trie node ``n`` is reached from its parent by the transition ``parent * 256 + byte`` at place
     ``n - 1`` of ``transitions``, and ends the piece ``piece_of_node[n]``. The root is node 0.
+    ``joined_bytes[a, b]`` says whether any piece has byte ``b`` right after byte ``a``.
     """
 
     spellings: pa.Array
@@ -37,13 +40,15 @@ class Vocabulary:
     piece_of_byte: np.ndarray
     transitions: pd.Index
     piece_of_node: np.ndarray
+    joined_bytes: np.ndarray
+    merge_order: MergeOrder | None
 
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     """Read a model that has byte fallback; by default the one in the folder ``TOKENIZER_DIR``.
 
     A unigram model's scores are log-probabilities and are used as they are. A BPE model holds only
-    ranks, which are turned into log-probabilities by Zipf's law.
+    ranks, which give its merge order and, by Zipf's law, log-probabilities.
     """
     path = Path(model_file or Path(os.environ.get(FOLDER_VARIABLE, ""), DEFAULT_MODEL))
     if not path.is_file():
@@ -59,11 +64,10 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
         for i in ids
         if not any(is_special(i) for is_special in special)
     }
-    if any(" " in text.lstrip(" ") for text in texts.values()):
-        raise ConfigurationError(f"{path} has pieces that span words, which are not supported.")
 
     scores = np.array([model.get_score(i) for i in ids])
     are_ranks = np.array_equal(scores, scores.round())
+    merge_order = MergeOrder(texts, np.append(scores, -np.inf)) if are_ranks else None
     if are_ranks:
         inverse_ranks = 1 / np.arange(1, len(texts) + 1)
         scores[list(texts)] = np.log(inverse_ranks / inverse_ranks.sum())
@@ -71,6 +75,9 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
     spellings = {i: text.encode() for i, text in texts.items()}
     transitions, piece_of_node = _trie(spellings)
+    joined_bytes = np.zeros((256, 256), bool)
+    for pair in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
+        joined_bytes[pair] = True
     spellings |= {i: bytes([byte]) for byte, i in byte_ids.items()}
     return Vocabulary(
         pa.array([*(spellings.get(i, b"") for i in ids), "\ufffd".encode()]),
@@ -79,6 +86,8 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
         np.array([byte_ids[byte] for byte in range(256)], np.int32),
         pd.Index(transitions),
         np.array(piece_of_node, np.int32),
+        joined_bytes,
+        merge_order,
     )
 
 

@@ -1,8 +1,9 @@
 """The N best SentencePiece segmentations of whole texts, and the way back from ids to text.
 
-No piece spans two words, so a text's lattice is a chain of word lattices, and the forward pass runs
-once for each distinct word of a batch. The N best paths can differ from the best only in the N - 1
-words whose second choice costs least; the backward search runs over those.
+A text is cut into *words* wherever no piece could span the cut, such as before a space. Its lattice
+is then a chain of word lattices, and the forward pass runs once for each distinct word of a batch.
+The N best paths can differ from the best only in the N - 1 words whose second choice costs least;
+the backward search runs over those.
 """
 
 from __future__ import annotations
@@ -32,12 +33,13 @@ _ENCODING = """
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
-    """The documents with ``text`` replaced by its ``n_best`` likeliest segmentations.
+    """The documents with ``text`` replaced by its ``n_best`` best segmentations.
 
-    ``ids`` is the best and ``score`` its log-probability. ``alternatives`` lists the others in
-    order, each as its score and the few ``edits`` to ``ids`` that give it; ``segmentation`` spells
-    one out. ``round_trip`` says that ``ids`` was decoded and gave the text again, byte for byte.
-    Texts are not normalised, and the names of control pieces in them are ordinary text.
+    ``ids`` is the best, which is the model's usual encoding, and ``score`` its log-probability.
+    ``alternatives`` lists the others in order, each as its score and the few ``edits`` to ``ids``
+    that give it; ``segmentation`` spells one out. Under a BPE model their scores include a penalty
+    for leaving the merge order. ``round_trip`` says that ``ids`` was decoded and gave the text
+    again, byte for byte. Texts are not normalised, and names of control pieces are ordinary text.
 
     Every input row gives one row. Null and empty texts have no ids and no alternatives, and a short
     text may have fewer than asked for. Ties are broken the same way wherever a text occurs. Other
@@ -78,7 +80,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list:
-    words, first_words = _split(texts)
+    words, first_words = _split(texts, vocabulary)
     lattices, codes = Lattices(words.dictionary, vocabulary), words.indices.to_numpy()
     by_word = lattices.best_paths().take(codes)
     word_starts, all_ids = by_word.offsets.to_numpy(), by_word.values.to_numpy()
@@ -102,8 +104,8 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> list:
     return [ids, scores, alternatives, pc.equal(_spell(ids, vocabulary), texts.cast(pa.binary()))]
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with the spaces before it, and where each text's words start among them.
+def _split(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and where each text's words start among them.
 
     A non-empty text gets one more space in front, so its first word is cut like any other.
     """
@@ -111,9 +113,8 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     starts = np.unique(bounds[bounds < len(data)])
     data = np.insert(data, starts, ord(" "))
     bounds = bounds + np.searchsorted(starts, bounds)
-    is_space = data == ord(" ")
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = is_space[1:] & ~is_space[:-1]
+    cuts[1:-1] = ~vocabulary.joined_bytes[data[:-1], data[1:]]
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

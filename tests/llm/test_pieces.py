@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+from itertools import count
 from pathlib import Path
 from random import Random
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chargelens.errors import MissingInputError
 from chargelens.llm import jobs, pieces
+from chargelens.llm.piece_lattice import OUT_OF_ORDER
 from chargelens.llm.piece_vocabulary import DEFAULT_MODEL, FOLDER_VARIABLE, load_vocabulary
 from tests.builders import evaluate, read_rows
 from tests.llm.corpus import SYLLABLES, document, frame, odd_documents, prose, with_clashes
@@ -47,14 +49,21 @@ def all_segmentations(text, library):
 
 @pytest.mark.parametrize("n_best", [1, 3, 12])
 def test_the_n_best_are_those_of_exhaustive_search(spark, vocabulary, library, n_best):
-    texts = ["tokenising", "to be or not to be", "is is is is", "é  b\n𝒳 да", "7", "aaaaaaaaaa"]
+    def score(path):
+        total = vocabulary.scores[path].sum()
+        for end, piece in enumerate(path, start=1):
+            merged = library.encode(library.decode(path[:end])) or [piece]
+            total -= OUT_OF_ORDER * (merged[-1] != piece and not library.is_byte(piece))
+        return total
+
+    texts = ["tokenising", "to be or not", "is is is is", "é  b\n𝒳 да", "7", "aaaaaaaaaa"]
     encoded = pieces.encode(frame(spark, list(map(document, range(6), texts))), vocabulary, n_best)
     paths = F.array_compact(F.array(*map(pieces.segmentation, range(n_best + 1))))
     for row in encoded.withColumn("paths", paths).collect():
         possible = all_segmentations(" " + texts[row.doc_id], library)
-        best = sorted((vocabulary.scores[path].sum() for path in possible), reverse=True)[:n_best]
+        best = sorted(map(score, possible), reverse=True)[:n_best]
         assert [row.score, *(other.score for other in row.alternatives)] == pytest.approx(best)
-        assert [vocabulary.scores[path].sum() for path in row.paths] == pytest.approx(best)
+        assert list(map(score, row.paths)) == pytest.approx(best)
         assert all(path in possible and row.paths.count(path) == 1 for path in row.paths)
 
 
@@ -85,7 +94,17 @@ def test_a_unigram_model_gives_the_n_best_of_the_library(spark, tmp_path):
     assert list(encoded.select(*map(pieces.segmentation, range(20))).first()) == expected
 
 
-def test_the_library_decodes_every_segmentation_of_the_sample_corpus(spark, sample_dir, library):
+def test_the_best_path_is_the_one_that_merging_gives(spark, vocabulary, library):
+    random = Random(1)
+    spellings = [library.id_to_piece(piece).replace("▁", " ") for piece in range(259, len(library))]
+    alphabets = [spellings, spellings[:300], "  a\n", "-=*. ", "aeln", "😀𝒳é\t\r1"]
+    texts = ["".join(random.choices(alphabet, k=200)) for alphabet in alphabets * 100]
+    texts += [" ".join(spellings), *(" " * length + "x" for length in range(70))]
+    encoded = pieces.encode(frame(spark, list(map(document, count(), texts))), vocabulary, 1)
+    assert encoded.orderBy("doc_id").toArrow()["ids"].to_pylist() == library.encode(texts)
+
+
+def test_the_sample_corpus_agrees_with_the_library(spark, sample_dir, library):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     encoded = jobs.piece_segmentations(spark, sample_dir)
     paths = F.array(*map(pieces.segmentation, range(4))).alias("paths")
@@ -93,6 +112,7 @@ def test_the_library_decodes_every_segmentation_of_the_sample_corpus(spark, samp
     assert len(rows) == len(texts)
     for row in rows:
         assert row["round_trip"] and library.decode(row["paths"]) == [texts[row["doc_id"]]] * 4
+        assert row["paths"][0] == library.encode(texts[row["doc_id"]])
 
 
 def test_odd_rows_come_back_byte_for_byte(spark, vocabulary):
