@@ -45,16 +45,27 @@ LOOK_ALIKES = {
 }
 SEPARATORS = " ._-*~/"
 
-# Log-probabilities of what the channel does; passing a letter or a separator on costs nothing.
-SUBSTITUTION, LITERAL_LOOK_ALIKE, INSERTED_SEPARATOR, REPETITION = -1.5, -3.0, -1.0, -1.0
-
-# Only spans with one of these signs are decoded; other text is taken as written.
+# Log-probabilities of what the channel does; passing a character on costs nothing.
+SUBSTITUTION = -1.0
+LOOK_ALIKE_AS_WRITTEN = -9.0
+STRAY_SEPARATOR = -2.0
+BREAK_IN_SPACED_WORD = -0.5
+DOUBLING = -4.5
+STRETCHING = -0.3
+
+# Counts are raised to this power. Disguised words are rare ones, which common words would drown.
+DAMPING = 0.35
+
+# Only spans with one of these signs, or with an unusual repetition, are decoded.
+_SPACED_WORD = re.compile(r"(?<![\w@$!])[\w@$!](?:[ ._*~/-][\w@$!]){2,}(?![\w@$])")
 _SIGNS = (
-    re.compile(r"[0-9@$!|+*](?:[^\W\d_]|(?<=[^\W\d_][0-9@$]))"),
+    re.compile(r"[0-9@$!|+*](?:[^\W\d_]|(?<=[^\W\d_][0-9@$])|(?<=[^\W\d_].)[0-9])"),
     re.compile(r"[._~/-](?<=[^\W\d_].)[^\W\d_]"),
-    re.compile(r"([^\W\d_])\1\1"),
-    re.compile(r"(?<![\w@$])[\w@$](?: [\w@$!]){2,}(?![\w@$])"),
+    _SPACED_WORD,
 )
+_REPEATED_LETTER = re.compile(r"([^\W\d_])\1+")
+# A double letter is unusual if under this share of the corpus has it between the same neighbours.
+_USUAL_SHARE = 1e-6
 _REST_OF_WORD = re.compile(r"\S*")
 _INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
 _CACHED_SPANS = 100_000
@@ -102,34 +113,36 @@ def smooth(counts: np.ndarray) -> np.ndarray:
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """For each character what it may stand for, possibly nothing, with the log-probabilities."""
-    repeatable = set()
-    for character in span:
-        letters = LOOK_ALIKES.get(character, "")
-        readings = [(character, LITERAL_LOOK_ALIKE if letters else 0.0)]
-        readings += [(letter, SUBSTITUTION) for letter in letters]
+    spaced_out = {at for word in _SPACED_WORD.finditer(span) for at in range(*word.span())}
+    closing_marks = len(span.rstrip("!?.,*"))
+    repeats = _repeats(span)
+    for at, character in enumerate(span):
+        letters = LOOK_ALIKES.get(character, "") if at < closing_marks else ""
+        as_written = LOOK_ALIKE_AS_WRITTEN if letters else 0.0
+        readings = [(letter, SUBSTITUTION) for letter in letters]
         if character in SEPARATORS:
-            readings.append(("", INSERTED_SEPARATOR))
-        else:
-            if repeatable.intersection(letters or character):
-                readings.append(("", REPETITION))
-            repeatable = set(letters or character)
-        yield readings
+            as_written += BREAK_IN_SPACED_WORD * (at in spaced_out)
+            readings.append(("", STRAY_SEPARATOR * (at not in spaced_out)))
+        elif at in repeats:
+            readings.append(("", repeats[at]))
+        yield [(character, as_written), *readings]
 
 
 class Restorer:
     """Decodes texts under a character model made from the counts of ``count_ngrams``."""
 
     def __init__(self, counts: np.ndarray):
-        self.log_probabilities = np.log(smooth(counts)).astype(np.float32).ravel()
+        self.log_probabilities = np.log(smooth(counts**DAMPING)).astype(np.float32).ravel()
+        self.is_usual = counts > _USUAL_SHARE * counts.sum()
 
     def __getstate__(self) -> dict:
-        return {"log_probabilities": self.log_probabilities}
+        return {"log_probabilities": self.log_probabilities, "is_usual": self.is_usual}
 
     def restore(self, text: str) -> str:
         """The text in lower case, with each suspicious span replaced by its likeliest reading."""
         text = _INVISIBLE.sub("", text.lower())
         parts, done = [], 0
-        for start, end in sorted(found.span() for sign in _SIGNS for found in sign.finditer(text)):
+        for start, end in sorted(self._signs(text)):
             if end <= done:
                 continue
             start = max(start, done)
@@ -169,10 +182,36 @@ class Restorer:
             chosen.append(reading)
         return "".join(reversed(chosen))
 
+    def _signs(self, text: str) -> Iterator[tuple[int, int]]:
+        for sign in _SIGNS:
+            yield from (found.span() for found in sign.finditer(text))
+        padded = f" {text} "
+        for found in _REPEATED_LETTER.finditer(text):
+            start, end = found.span()
+            if end - start > 2 or not self._cached_is_usual(padded[start : end + 2]):
+                yield start, end
+
     @cached_property
     def _cached_decode(self):
         return lru_cache(_CACHED_SPANS)(self.decode)
 
+    @cached_property
+    def _cached_is_usual(self):
+        return lru_cache(_CACHED_SPANS)(lambda gram: self.is_usual[*map(_symbol, gram)])
+
+
+def _repeats(span: str) -> dict[int, float]:
+    """The characters that may repeat the one before, with the log-probability that they do."""
+    runs, letters_before = [], set()
+    for at, character in enumerate(span):
+        if character not in SEPARATORS:
+            letters = set(LOOK_ALIKES.get(character, character))
+            if not letters & letters_before:
+                runs.append([])
+            runs[-1].append(at)
+            letters_before = letters
+    return {at: DOUBLING if len(run) == 2 else STRETCHING for run in runs for at in run[1:]}
+
 
 def _symbol(character: str) -> int:
     if "a" <= character <= "z":

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from chargelens.llm import deobfuscation, jobs, toxicity
+from chargelens.sources.tables import read_table
 from tests.builders import read_rows, sample_folder
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import document, frame, labels, odd_documents, prose, with_clashes
@@ -81,6 +82,13 @@ def test_odd_rows_score_low_and_keep_their_columns(spark, model):
     assert_same_rows(toxicity.drop_toxic(given, model).collect(), given.collect())
 
 
+def test_rare_words_of_the_sample_corpus_are_restored(spark, sample_dir):
+    counts = deobfuscation.count_ngrams(read_table(spark, sample_dir, "documents"))
+    disguised = "10$3r p47h3t1c m o r o n, c.l.o.w.n scuuuum ttrraasshh d ! s g u 5 t i n g"
+    restored = deobfuscation.Restorer(counts).restore(disguised)
+    assert restored == "loser pathetic moron, clown scum trash disgusting"
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     data_dir = sample_folder("sf0.1")
     scored = {row.doc_id: row for row in jobs.toxicity_scores(spark, data_dir).collect()}
