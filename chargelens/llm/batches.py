@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Text handled at once. Working arrays take up to fifty times as much.
-PORTION_BYTES = 2 << 20
+# Text handled at once. Working arrays take up to eighty times as much.
+PORTION_BYTES = 1 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -53,12 +55,28 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return rows.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``PORTION_BYTES`` of a string column; a longer value stays whole."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_bounds(offsets(sizes)[:-1] // PORTION_BYTES)):
-            yield batch.slice(start, end - start)
+def in_portions(
+    rows: DataFrame,
+    column: str | int,
+    task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: T.StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` over about ``PORTION_BYTES`` of a string column at a time, values uncut.
+
+    By default Spark sends batches of up to 64 MB and holds several copies of each outside the heap.
+    A session that has not chosen its own limit is therefore given a lower one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * PORTION_BYTES)
+
+    def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+            for start, end in pairwise(run_bounds(offsets(sizes)[:-1] // PORTION_BYTES)):
+                yield batch.slice(start, end - start)
+
+    return rows.mapInArrow(lambda batches: task(portions(batches)), schema)
 
 
 def whole_groups(
@@ -89,13 +107,13 @@ def map_portions(
     """The columns that ``work`` makes of each portion of rows and its texts, null read as empty."""
     place = [name.lower() for name in rows.columns].index(column)
 
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, place):
+    def compute(portions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions:
             columns = work(portion, portion[place].fill_null(""))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     # ``mapInArrow`` takes a dot in a name for a nested field, so columns go in by number.
-    return rows.toDF(*map(str, range(len(rows.columns)))).mapInArrow(compute, schema)
+    return in_portions(rows.toDF(*map(str, range(len(rows.columns)))), place, compute, schema)
 
 
 def map_texts(

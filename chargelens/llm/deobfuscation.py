@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.llm.batches import portions, utf8_bytes
+from chargelens.llm.batches import in_portions, utf8_bytes
 
 # The model's symbols are the word boundary, a to z, and one for all other letters.
 BOUNDARY, OTHER_LETTER, SYMBOLS = 0, 27, 28
@@ -74,11 +74,11 @@ _CACHED_SPANS = 100_000
 def count_ngrams(documents: DataFrame) -> np.ndarray:
     """How often each run of ``ORDER`` symbols occurs in all texts, as an array of fixed size."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(portions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbol_of_byte = np.full(256, OTHER_LETTER, np.int32)
         symbol_of_byte[:128] = [_symbol(chr(byte).lower()) for byte in range(128)]
         counts = np.zeros(SYMBOLS**ORDER, np.int64)
-        for portion in portions(batches, "text"):
+        for portion in portions:
             data, _ = utf8_bytes(portion["text"])
             # A character counts by its first byte, and a run of boundaries as one.
             symbols = symbol_of_byte[data[data & 0xC0 != 0x80]]
@@ -89,9 +89,9 @@ def count_ngrams(documents: DataFrame) -> np.ndarray:
             counts += np.bincount(grams, minlength=len(counts))
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    padded = documents.select(F.concat_ws("", F.lit(" "), "text", F.lit(" ")).alias("text"))
     totals = (
-        documents.select(F.concat_ws("", F.lit(" "), "text", F.lit(" ")).alias("text"))
-        .mapInArrow(count, "gram long, count long")
+        in_portions(padded, "text", count, "gram long, count long")
         .groupBy("gram")
         .agg(F.sum("count").alias("count"))
         .toArrow()

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.binding import using
 from chargelens.llm.batches import (
+    in_portions,
     offsets,
-    portions,
     ranges,
     run_bounds,
     split_words,
@@ -88,12 +88,9 @@ def remove_repeated_passages(
 def _shared_runs(texts: DataFrame, width: int, minimiser_words: int) -> DataFrame:
     """Per ``row``, the ``runs`` of windows whose minimiser another document has as well."""
     find = partial(_find_runs, width=width, gram=min(minimiser_words, width))
-    runs = materialize(
-        texts.select(row_key().alias("row"), "text").mapInArrow(
-            find, "row struct<doc_id: long, hash: long>, start int, windows int, minimiser long"
-        ),
-        "minimiser-runs",
-    )
+    schema = "row struct<doc_id: long, hash: long>, start int, windows int, minimiser long"
+    keyed = texts.select(row_key().alias("row"), "text")
+    runs = materialize(in_portions(keyed, "text", find, schema), "minimiser-runs")
     buckets = (
         runs.groupBy("minimiser")
         .agg(
@@ -153,10 +150,10 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def _find_runs(
-    batches: Iterable[pa.RecordBatch], width: int, gram: int
+    portions: Iterable[pa.RecordBatch], width: int, gram: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut every text's windows into runs that share a minimiser, at most ``width`` to a run."""
-    for portion in portions(batches, "text"):
+    for portion in portions:
         rows, codes, vocabulary = split_words(portion["text"])
         lengths = np.bincount(rows, minlength=len(portion))
         first_words = offsets(lengths)[:-1]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.llm.batches import map_portions, map_texts, portions, split_words
+from chargelens.llm.batches import in_portions, map_portions, map_texts, split_words
 from chargelens.llm.deobfuscation import Restorer, count_ngrams
 from chargelens.llm.skew import broadcast_if_small
 from chargelens.sources.scratch import materialize_measuring
@@ -120,8 +120,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 def _candidate_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
     """Each promising ``cue``, most telling first, with how often ``clean`` texts have it."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, "text"):
+    def count(portions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions:
             rows, codes, vocabulary = _words(portion["text"])
             is_toxic = portion["toxic"].to_numpy(zero_copy_only=False)[rows]
             _, clean_words = _distinct(rows, codes, ~is_toxic)
@@ -137,7 +137,7 @@ def _candidate_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFram
 
     lift = F.col("toxic") / max(n_toxic, 1) / ((F.col("clean") + 0.1) / max(n_clean, 1))
     return (
-        examples.mapInArrow(count, "cue string, toxic long, clean long")
+        in_portions(examples, "text", count, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
