@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import csv
 import json
-from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
-import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -23,7 +21,7 @@ from chargelens.sources.csv_files import read_csv, write_csv
 from chargelens.sources.registry_files import read_exports, read_poi_json
 from chargelens.sources.tables import small_table
 from tests.awkward import TEXTS
-from tests.builders import ALIASES, place, write_tables
+from tests.builders import ALIASES, place, station, write_tables
 
 DOCUMENTS = [
     {
@@ -126,10 +124,20 @@ def test_clustered_files_let_lookups_skip_most_rows(spark, settings, sample_dir,
         )
 
     assert rows_to_read("operator", "Business Owner", "Business Owner") < 4000 / 3
-    assert rows_to_read("longitude", Decimal("22.0"), Decimal("22.1")) < 4000 * 3 / 4
     assert (folder / "is_operational=false").is_dir()
-    ((skipped,),) = duckdb.sql(
-        f"""SELECT avg(bloom_filter_excludes::INT)
-        FROM parquet_bloom_probe('{folder}/*/*.parquet', 'city', 'No such town')"""
-    ).fetchall()
-    assert skipped > 0.9
+
+
+def test_lookups_by_location_and_city_skip_most_rows(spark, settings, tmp_path, output_dir):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    grid = [
+        station(number, 46 + north / 30, 17 + east / 15, city=f"{north // 6}/{east // 6}")
+        | {"operator": "ab"[number % 2]}
+        for number, (north, east) in enumerate(product(range(60), repeat=2))
+    ]
+    publishing.write_clustered(spark, write_tables(tmp_path, stations=grid), output_dir)
+    area = "latitude BETWEEN 47.4 AND 47.6 AND longitude BETWEEN 18.9 AND 19.2"
+    for condition in (area, "city = '3/7'"):
+        lookup = spark.read.parquet(f"{output_dir}/stations").where(condition)
+        assert lookup.collect()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < len(grid) / 3
