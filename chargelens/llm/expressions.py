@@ -26,6 +26,29 @@ def words(column: Column | str = "text") -> Column:
     return matches(text_or_empty(column), WORD)
 
 
+def phrase(tokens: Column, start: Column, length: int) -> Column:
+    """Up to ``length`` tokens from the zero-based ``start`` on, joined by spaces.
+
+    Here and below, elements are fetched singly: inside a lambda, ``slice`` copies the whole array.
+    """
+    return F.concat_ws(" ", *(F.get(tokens, start + step) for step in range(length)))
+
+
+def around_spans(tokens: Column, spans: Column) -> Column:
+    """The concatenated tokens before each of some sorted, disjoint spans, and after the last."""
+
+    def stretches(bound: Column) -> Column:
+        def stretch(at: Column) -> Column:
+            start = F.coalesce(F.get(spans, at - 1)["end"], F.lit(0))
+            end = F.coalesce(F.get(spans, at)["start"], F.size(bound))
+            places = F.when(start < end, F.sequence(start, end - 1))
+            return F.concat_ws("", F.transform(places, lambda place: F.get(bound, place)))
+
+        return F.transform(F.sequence(F.lit(0), F.size(spans)), stretch)
+
+    return using(tokens, stretches)
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

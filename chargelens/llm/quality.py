@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.functions.binding import using
-from chargelens.llm.expressions import WORD, text_or_empty, total, words
+from chargelens.llm.expressions import WORD, phrase, text_or_empty, total, words
 from chargelens.llm.skew import look_up
 from chargelens.sources.scratch import materialize, materialize_measuring
 
@@ -226,10 +226,10 @@ def _label_counts(scored: DataFrame, labels: DataFrame) -> DataFrame:
 def _repeated_words(text_words: Column) -> Column:
     """Words covered by repeated windows. Hashes clear most texts; the rest are compared in full."""
     n_windows = F.size(text_words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), n_windows)
+    starts = F.sequence(F.lit(0), n_windows - 1)
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(text_words, start, REPEAT_WINDOW))
+        return phrase(text_words, start, REPEAT_WINDOW)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:

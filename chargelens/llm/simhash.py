@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chargelens.llm.batches import offsets, ranges, run_bounds, whole_groups
 from chargelens.llm.components import local_roots, smallest_ids, smallest_reachable
-from chargelens.llm.expressions import words
+from chargelens.llm.expressions import phrase, words
 from chargelens.llm.skew import broadcast_if_small, in_blocks, in_tiles, look_up, row_key
 from chargelens.sources.scratch import materialize, materialize_measuring
 
@@ -108,12 +108,10 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + i) for i in range(shingle_words)))
-    hashes = (
-        documents.select(row_key().alias("row"), words(lowered).alias("words"))
-        .select("row.*", "words")
-        .select("*", F.explode_outer(starts).alias("start"))
-        .withColumn("bits", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0))
+    hashed = F.transform(starts, lambda at: F.xxhash64(phrase(F.col("words"), at, shingle_words)))
+    or_zero = F.when(F.size("words") > 0, hashed).otherwise(F.lit([0]))
+    hashes = documents.select(row_key().alias("row"), words(lowered).alias("words")).select(
+        "row.*", F.posexplode_outer(or_zero).alias("start", "bits")
     )
     # A document's shingles lie together, so they are summed before anything is shuffled.
     votes = [F.sum(F.getbit("bits", F.lit(bit))).alias(f"votes_{bit}") for bit in range(64)]

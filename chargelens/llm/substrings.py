@@ -24,7 +24,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelens.functions.binding import using
 from chargelens.llm.batches import (
     in_portions,
     offsets,
@@ -33,7 +32,7 @@ from chargelens.llm.batches import (
     split_words,
     whole_groups,
 )
-from chargelens.llm.expressions import BLANK, WORD, matches, merged_spans, words
+from chargelens.llm.expressions import BLANK, WORD, around_spans, matches, merged_spans, words
 from chargelens.llm.skew import attach_lists, row_key, salted_join
 from chargelens.sources.scratch import materialize
 
@@ -138,15 +137,8 @@ def _contest(judged: DataFrame, heat: Column) -> DataFrame:
 
 
 def _without(text: Column, spans: Column) -> Column:
-    def kept(tokens: Column) -> Column:
-        def stretch(at: Column) -> Column:
-            start = F.coalesce(F.get(spans, at - 1)["end"], F.lit(0))
-            end = F.coalesce(F.get(spans, at)["start"], F.size(tokens))
-            return F.slice(tokens, start + 1, end - start)
-
-        return F.concat_ws("", F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), stretch)))
-
-    return F.when(F.size(spans) > 0, using(matches(text, f"{WORD}{BLANK}*"), kept)).otherwise(text)
+    kept = F.concat_ws("", around_spans(matches(text, f"{WORD}{BLANK}*"), spans))
+    return F.when(F.size(spans) > 0, kept).otherwise(text)
 
 
 def _find_runs(
