@@ -174,8 +174,10 @@ class _BlockReader:
         parent = self._open[-1].path
         # An article's own header holds its title.
         is_furniture = tag != "main" and bool(roles - {"header"} if parent.in_article else roles)
-        names = [attributes.get("class", ""), attributes.get("id", "") if tag == "div" else ""]
-        key = parent, tag, is_furniture, *_NAME_PARTS.findall(" ".join(names))
+        # Wrappers differ by id, and the outermost ones, a page's regions, even without one.
+        region = None if parent.parent else len(self.paths)
+        wrapper_id = attributes.get("id", region) if tag == "div" else None
+        key = parent, tag, is_furniture, attributes.get("class"), wrapper_id
         if key not in self.paths:
             in_article = parent.in_article or tag in ("article", "main")
             self.paths[key] = TagPath(parent, tag, is_furniture, in_article)

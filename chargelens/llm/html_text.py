@@ -27,6 +27,10 @@ WRAPPERS = frozenset({"div", "center"})
 # The weight of text outside the article or main element, on a page that has text inside one.
 OUTSIDE_ARTICLE = 0.02
 
+# On other pages the element around the title counts as the article, if it reaches this share of
+# the best score. Less suggests a site's name and motto.
+MIN_TITLED_SHARE = 0.25
+
 # A page's title is short and often stands a level or two above its body.
 TITLE_BOOST = 30.0
 
@@ -56,16 +60,20 @@ def main_text(html: str, threshold: float = 0.35) -> str:
     for block in blocks:
         if not block.path.is_furniture:
             by_path[block.path].append(block)
-    has_article = any(path.in_article for path in by_path)
     fused = {
-        path: _fuse(found) * (OUTSIDE_ARTICLE if has_article and not path.in_article else 1)
+        path: _fuse(found)
         for path, found in by_path.items()
         if path.tag == "h1" or _link_share(found) <= MAX_LINK_SHARE
     }
+    article = {path for path in fused if path.in_article} or _around_title(paths, fused)
+    for path in fused.keys() - article:
+        fused[path] *= OUTSIDE_ARTICLE
+
     smoothed = _smooth(paths, fused)
+    if titles := [path for path in fused if path.tag == "h1"]:
+        smoothed[max(titles, key=smoothed.get)] *= TITLE_BOOST
     cutoff = threshold * max(fused.values(), default=0)
-    boost = {"h1": TITLE_BOOST}
-    content = {path for path in fused if smoothed[path] * boost.get(path.tag, 1) >= cutoff}
+    content = {path for path in fused if smoothed[path] >= cutoff}
     return "\n".join(block.text for block in blocks if block.path in content)
 
 
@@ -88,6 +96,23 @@ def _fuse(blocks: Sequence[Block]) -> float:
     return (length * (length / len(blocks)) * marks * (marks / len(blocks))) ** 0.25
 
 
+def _around_title(paths: Sequence[TagPath], scores: dict[TagPath, float]) -> set[TagPath]:
+    """The paths in the smallest elements that hold both a title and substantial other text."""
+    substantial = MIN_TITLED_SHARE * max(scores.values(), default=0)
+    has_title = {path for path in scores if path.tag == "h1"}
+    has_body = {path for path in scores if scores[path] >= substantial} - has_title
+    for path in reversed(paths[1:]):
+        for holders in (has_title, has_body):
+            if path in holders:
+                holders.add(path.parent)
+    has_both = has_title & has_body
+    near = has_both - {path.parent for path in has_both}
+    for path in paths:
+        if path.parent in near:
+            near.add(path)
+    return near
+
+
 def _smooth(paths: Sequence[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Each path's score plus those of all others, decayed by the steps between them.
 

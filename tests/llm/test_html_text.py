@@ -41,8 +41,11 @@ RANT = "<p>I disagree, strongly, and I will say why at length. Again and again,
         {BODY}</span></div><!-- <p>No.</p> --><script>"<p>No."</script>""",
         f"""<div class="content-sidebar-wrap"><div id="story"><article><h1 id="notice">Flood</h1>
         {BODY}</article></div><div id="comments"><article>{RANT}</article></div></div>""",
+        f"""<div class="c1"><h1>Site</h1></div><div class="c2"><h1>Flood</h1>{BODY}</div>
+        <div class="c3"><h3>Your say</h3><div>{RANT}</div></div>""",
+        f"<div><p>Biscuits? Accept.</div><div><h1>Flood</h1>{BODY}</div><div><p>The end.</div>",
     ],
-    ids=["semantic", "unnamed", "framed", "broken", "wrapped"],
+    ids=["semantic", "unnamed", "framed", "broken", "wrapped", "numbered", "bare"],
 )
 def test_only_the_article_is_kept(html):
     assert main_text(html) == ARTICLE
