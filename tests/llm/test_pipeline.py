@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert set(ids["source_mixing"]) <= clean and ids["source_mixing"].count(9003) == 3
     assert len(ids["sentencepiece"]) == len(ids["source_mixing"])
     decoded = dict(docs.select("doc_id", pieces.decode("ids", load_vocabulary())).collect())
-    assert decoded[102] == " ".join([*texts[102][:-1], "[SECRET]"])
+    assert decoded[102] == " ".join([*texts[102][:-1], "token=[SECRET]"])
 
 
 def test_an_empty_corpus_passes_through(spark, folder):
