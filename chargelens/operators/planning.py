@@ -18,7 +18,7 @@ from chargelens.operators.joins import counted_keys
 from chargelens.operators.neighbours import nearest_neighbours
 from chargelens.operators.proximity import working_positions
 from chargelens.schemas import INT, LONG, record
-from chargelens.sources.scratch import checkpoint, materialize_measuring
+from chargelens.sources.scratch import checkpoint, materialize, materialize_measuring
 from chargelens.sources.tables import small_table
 
 CELLS_PER_DEGREE = 20
@@ -123,11 +123,10 @@ def expansion_sites(
         .groupBy("latitude", "longitude")
         .agg(F.min("place_id").alias("place_id"))
     )
-    demand, measured = materialize_measuring(
-        _demand(spots.join(served, "spot_id", "left_anti"), places, geo.chord_km(radius_km)),
-        "demand",
-        unserved=F.sum("users"),
+    spots, measured = materialize_measuring(
+        spots.join(served, "spot_id", "left_anti"), "unserved-spots", unserved=F.sum("users")
     )
+    demand = materialize(_demand(spots, places, geo.chord_km(radius_km)), "demand")
     rows, unserved = [], measured["unserved"]
     for number, pick in enumerate(_greedy_picks(demand, sites), start=1):
         unserved -= pick.users
@@ -136,7 +135,26 @@ def expansion_sites(
 
 
 def _demand(spots: DataFrame, places: DataFrame, reach: float) -> DataFrame:
-    """Users per set of ``places`` in reach: a table that the gazetteer bounds, not the users."""
+    """``_within_reach`` once spots with the same places in reach have pooled their ``users``.
+
+    The gazetteer then bounds the table, not the users. A set of places is known by a 128-bit
+    signature, so it is never gathered into a list, however dense the places are.
+    """
+    signature = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "place_id")) for half in range(2)))
+    spot = F.struct("spot_id", "latitude", "longitude")
+    pooled = (
+        _within_reach(spots, places, reach)
+        .groupBy(spots.columns)
+        .agg(signature.alias("signature"))
+        .groupBy("signature")
+        .agg(F.min(spot).alias("spot"), F.sum("users").alias("users"))
+    )
+    pooled = materialize(pooled.select("spot.*", "users"), "pooled-spots")
+    return _within_reach(pooled, places, reach).select("spot_id", "users", "place_id")
+
+
+def _within_reach(spots: DataFrame, places: DataFrame, reach: float) -> DataFrame:
+    """Each spot once for every place in its reach, with that ``place_id``."""
     position = F.col("latitude"), F.col("longitude")
     offers = _in_cubes_around(_in_own_cube(places, *position, reach).drop("latitude", "longitude"))
     spots = _in_own_cube(spots, *position, reach)
@@ -153,14 +171,7 @@ def _demand(spots: DataFrame, places: DataFrame, reach: float) -> DataFrame:
         .drop("shares")
     )
     same_share = F.pmod(F.xxhash64("spot_id"), shares) == F.col("share")
-    return (
-        spots.join(crowded, _CUBE, "left")
-        .join(offers, _is_within(reach) & same_share, "left")
-        .groupBy("spot_id", "users")
-        .agg(F.sort_array(F.collect_list("place_id")).alias("places"))
-        .groupBy("places")
-        .agg(F.sum("users").alias("users"))
-    )
+    return spots.join(crowded, _CUBE, "left").join(offers, _is_within(reach) & same_share)
 
 
 def _greedy_picks(demand: DataFrame, sites: int) -> list[Row]:
@@ -175,16 +186,12 @@ def _greedy_picks(demand: DataFrame, sites: int) -> list[Row]:
 
     picks: list[Row] = []
     while True:
-        chosen = F.lit([pick.place_id for pick in picks]).cast("array<long>")
-        options = demand.where(~F.arrays_overlap("places", chosen)).select(
-            F.md5(F.col("places").cast("string")).alias("group"),
-            "users",
-            F.explode("places").alias("place_id"),
-        )
+        served = demand.where(F.col("place_id").isin([pick.place_id for pick in picks]))
+        options = demand.join(served.select("spot_id"), "spot_id", "left_anti")
         gains = options.groupBy("place_id").agg((-F.sum("users")).alias("minus_gain"))
         unbeaten = (
             options.join(gains, "place_id")
-            .groupBy("group", "users")
+            .groupBy("spot_id", "users")
             .agg(F.min(F.struct("minus_gain", "place_id")).alias("best"))
             .groupBy("best.place_id", "best.minus_gain")
             .agg(F.sum("users").alias("users"))
