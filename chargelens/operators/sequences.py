@@ -147,7 +147,10 @@ def _join_pieces(pieces: DataFrame, slicing: _Slicing) -> DataFrame:
 
 
 class _Slicing:
-    """The cuts of a table's heavy keys. Each cut is a row of the table, the last of its slice."""
+    """The cuts of a table's heavy keys. Each cut is a row of the table, the last of its slice.
+
+    Only the cuts' positions enter the plan. Their other columns stay in the shared folder.
+    """
 
     def __init__(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
@@ -156,35 +159,36 @@ class _Slicing:
         self.window = Window.partitionBy(*keys, _SLICE)
         self._position = F.struct(*keys, *order)
         self._key_hash = F.xxhash64(F.lit(0), *keys)
-        cuts, self.cut_count, cut_keys = self._choose_cuts(df.count() if rows is None else rows)
+        self._cuts = self._choose_cuts(df.count() if rows is None else rows)
+        positions, self.cut_count, cut_keys = self._describe_cuts()
         self.key_is_cut = self._key_hash.isin(cut_keys)
+        position = record(**{name: df.schema[name].dataType for name in (*keys, *order)})
+        self._cut_positions = F.from_json(F.lit(positions), T.ArrayType(position), _EXACT_JSON)
 
-        def constant(columns: Sequence[str]) -> Column:
-            row = record(**{name: df.schema[name].dataType for name in columns})
-            return F.from_json(F.lit(cuts), T.ArrayType(row), _EXACT_JSON)
-
-        self._cut_rows, self._cut_positions = constant(df.columns), constant([*keys, *order])
-
-    def _choose_cuts(self, rows: int) -> tuple[str, int, list[int]]:
-        """The cut rows in order (as JSON, to be embedded in a plan), their number and keys."""
+    def _choose_cuts(self, rows: int) -> DataFrame | None:
+        """The stored cut rows, or nothing if the table is too small to be worth cutting."""
         partitions = shuffle_partitions(self.df.sparkSession)
         slices = min(rows // MIN_SLICE_ROWS, partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES)
         if slices < 2:
-            return "[]", 0, []
+            return None
         samples = slices * SAMPLES_PER_SLICE
         sample_no = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        # Leading with the position makes the cuts sort in slice order.
-        cut = F.struct(self._position.alias("position"), F.struct(*self.df.columns).alias("row"))
-        cuts = F.sort_array(F.collect_set(cut))["row"]
-        return (
+        return checkpoint(
             self.df.sample(samples / rows, seed=1)
             .limit(2 * samples)
             .withColumn("_sample_no", sample_no)
             .where(F.col("_sample_no") % SAMPLES_PER_SLICE == 0)
-            .agg(F.to_json(cuts, _EXACT_JSON), F.array_size(cuts), F.collect_set(self._key_hash))
-            .first()
+            .drop("_sample_no")
+            .dropDuplicates([*self.keys, *self.order])
         )
 
+    def _describe_cuts(self) -> tuple[str, int, list[int]]:
+        """The cuts' positions in order (as JSON, to embed in a plan), their number and keys."""
+        if self._cuts is None:
+            return "[]", 0, []
+        positions = F.to_json(F.sort_array(F.collect_list(self._position)), _EXACT_JSON)
+        return self._cuts.agg(positions, F.count("*"), F.collect_set(self._key_hash)).first()
+
     def slice_no(self) -> Column:
         """The number of cuts before the row, by binary search; 0 for a key that is never cut."""
         if not self.cut_count:
@@ -201,18 +205,14 @@ class _Slicing:
         """The distinct rows with their slice and their predecessor, in a single shuffle.
 
         Each cut row is lent to the next slice, whose first row thereby sees its predecessor. Cut
-        rows come from the list of cuts instead of the table, which also disposes of a row with
+        rows come from their stored copy instead of the table, which also disposes of a row with
         very many copies: such a row is all but sure to be a cut.
         """
         sliced = self.df.withColumns({_SLICE: self.slice_no(), "_lent": F.lit(False)})
         if self.cut_count:
             is_cut = self.key_is_cut & self._position.eqNullSafe(F.get(self._cut_positions, _SLICE))
-            cut_rows = (
-                self.df.sparkSession.range(1, numPartitions=1)
-                .select(F.posexplode(self._cut_rows).alias("cut_no", "row"))
-                .withColumn("_lent", F.explode(F.lit([False, True])))
-                .select("row.*", "_lent", F.expr("cut_no + int(_lent)").alias(_SLICE))
-            )
+            twice = self._cuts.withColumn("_lent", F.explode(F.lit([False, True])))
+            cut_rows = twice.withColumn(_SLICE, self.slice_no() + F.col("_lent").cast("int"))
             sliced = sliced.where(~is_cut).unionByName(cut_rows)
         in_order = self.window.orderBy(*self.order)
         is_copy = F.lag(F.struct(*self.order)).over(in_order).eqNullSafe(F.struct(*self.order))

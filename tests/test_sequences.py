@@ -83,6 +83,14 @@ def test_running_totals(with_copies, histories):
     assert_same_rows(result.select(*shown).collect(), expected)
 
 
+def test_the_values_of_cut_rows_stay_out_of_the_plan(spark, capsys):
+    rows = spark.range(2000).select("id", F.lit(1).alias("key"), F.lit("long text").alias("value"))
+    result = sequences.with_previous(rows.checkpoint(), KEY, ["id"], ["value"])
+    result.explain("extended")
+    assert "long text" not in capsys.readouterr().out
+    assert result.where("previous.value = 'long text'").count() == 1999
+
+
 def test_a_heavy_key_is_shared_among_tasks(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
     one_key = spark.range(40_000).withColumn("key", F.col("id") * 0)
