@@ -11,13 +11,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.llm.batches import in_portions, utf8_bytes
+from chargelens.llm.batches import in_portions, offsets, utf8_bytes
+from chargelens.llm.characters import Characters
 
 # The model's symbols are the word boundary, a to z, and one for all other letters.
 BOUNDARY, OTHER_LETTER, SYMBOLS = 0, 27, 28
@@ -56,17 +58,19 @@ STRETCHING = -0.3
 # Counts are raised to this power. Disguised words are rare ones, which common words would drown.
 DAMPING = 0.35
 
-# Only spans with one of these signs, or with an unusual repetition, are decoded.
-_SPACED_WORD = re.compile(r"(?<![\w@$!])[\w@$!](?:[ ._*~/-][\w@$!]){2,}(?![\w@$])")
+# Only words with one of these signs, an unusual repetition or spaced-out characters are decoded.
+_LETTER, _LOOK_ALIKE = r"[^\W\d_]", "[0-9@$!|+*]"
 _SIGNS = (
-    re.compile(r"[0-9@$!|+*](?:[^\W\d_]|(?<=[^\W\d_][0-9@$])|(?<=[^\W\d_].)[0-9])"),
-    re.compile(r"[._~/-](?<=[^\W\d_].)[^\W\d_]"),
-    _SPACED_WORD,
+    (_LOOK_ALIKE, _LETTER),
+    (_LETTER, "[0-9@$]"),
+    (_LETTER, _LOOK_ALIKE, "[0-9]"),
+    (_LETTER, "[._~/-]", _LETTER),
 )
-_REPEATED_LETTER = re.compile(r"([^\W\d_])\1+")
+_SINGLE, _GAP = r"[\w@$!]", "[ ._*~/-]"
+_THREE_SINGLES = (r"[^\w@$!]", _SINGLE, _GAP, _SINGLE, _GAP, _SINGLE, r"[^\w@$]")
+_SPACED_WORD = re.compile(rf"(?<!{_SINGLE}){_SINGLE}(?:{_GAP}{_SINGLE}){{2,}}(?![\w@$])")
 # A double letter is unusual if under this share of the corpus has it between the same neighbours.
 _USUAL_SHARE = 1e-6
-_REST_OF_WORD = re.compile(r"\S*")
 _INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
 _CACHED_SPANS = 100_000
 
@@ -140,18 +144,23 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The text in lower case, with each suspicious span replaced by its likeliest reading."""
-        text = _INVISIBLE.sub("", text.lower())
-        parts, done = [], 0
-        for start, end in sorted(self._signs(text)):
-            if end <= done:
-                continue
-            start = max(start, done)
-            while start > done and not text[start - 1].isspace():
-                start -= 1
-            end = _REST_OF_WORD.match(text, end).end()
-            parts += text[done:start], self._cached_decode(text[start:end])
-            done = end
-        return "".join(parts) + text[done:]
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: Iterable[str]) -> list[str]:
+        """``restore`` for many texts, searched together. No span crosses a line break."""
+        texts = [_INVISIBLE.sub("", text.lower()) for text in texts]
+        joined = "\n" + "\n".join(texts) + "\n"
+        bounds = 1 + offsets(np.array([len(text) + 1 for text in texts], np.int64))
+        spans = self._suspicious_spans(Characters(joined))
+        by_text = np.split(spans, np.searchsorted(spans[:, 0], bounds[1:-1]))
+        restored = []
+        for (done, following), own_spans in zip(pairwise(bounds.tolist()), by_text):
+            parts = []
+            for start, end in own_spans.tolist():
+                parts += joined[done:start], self._cached_decode(joined[start:end])
+                done = end
+            restored.append("".join(parts) + joined[done : following - 1])
+        return restored
 
     def decode(self, span: str) -> str:
         """The best path through the span's lattice. A state is the context of the next symbol."""
@@ -182,23 +191,24 @@ class Restorer:
             chosen.append(reading)
         return "".join(reversed(chosen))
 
-    def _signs(self, text: str) -> Iterator[tuple[int, int]]:
-        for sign in _SIGNS:
-            yield from (found.span() for found in sign.finditer(text))
-        padded = f" {text} "
-        for found in _REPEATED_LETTER.finditer(text):
-            start, end = found.span()
-            if end - start > 2 or not self._cached_is_usual(padded[start : end + 2]):
-                yield start, end
+    def _suspicious_spans(self, text: Characters) -> np.ndarray:
+        """A row of start and end for each word to decode, in a text enclosed by line breaks."""
+        codes, symbols = text.codes, text.mapped(_symbol, np.uint8)
+        doubles = np.flatnonzero((codes[:-1] == codes[1:]) & (symbols[1:] != BOUNDARY))
+        is_usual = self.is_usual[*(symbols[doubles + step] for step in range(-1, ORDER - 1))]
+        repeated = doubles[~is_usual | (codes[doubles + 2] == codes[doubles])]
+        spaced = text.find(*_THREE_SINGLES) + 1
+        signs = np.concatenate([repeated, spaced, *(text.find(*sign) for sign in _SIGNS)])
+
+        blanks = text.find(r"\s")
+        breaks = blanks[~np.isin(blanks, [spaced + 1, spaced + 3])]
+        after = np.unique(np.searchsorted(breaks, signs))
+        return np.column_stack([breaks[after - 1] + 1, breaks[after]])
 
     @cached_property
     def _cached_decode(self):
         return lru_cache(_CACHED_SPANS)(self.decode)
 
-    @cached_property
-    def _cached_is_usual(self):
-        return lru_cache(_CACHED_SPANS)(lambda gram: self.is_usual[*map(_symbol, gram)])
-
 
 def _repeats(span: str) -> dict[int, float]:
     """The characters that may repeat the one before, with the log-probability that they do."""

@@ -164,7 +164,7 @@ def _fit_rates(toxic_texts: pa.ListArray, exposure: np.ndarray) -> np.ndarray:
 
 
 def _restore(texts: pa.Array, restorer: Restorer) -> pa.Array:
-    return pa.array(map(restorer.restore, texts.to_pylist()), pa.string())
+    return pa.array(restorer.restore_all(texts.to_pylist()), pa.string())
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

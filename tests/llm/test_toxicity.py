@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import product
 from random import Random
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 
 from chargelens.llm import deobfuscation, jobs, toxicity
+from chargelens.llm.characters import Characters
 from chargelens.sources.tables import read_table
 from tests.builders import read_rows, sample_folder
 from tests.comparison import assert_same_rows
@@ -53,6 +55,21 @@ def test_ordinary_text_is_left_alone(model):
     assert model.restorer.restore(text) == text
 
 
+def test_texts_restored_together_do_not_affect_each_other(model):
+    texts = ["i d", "i o t", "", "1", "d10t", "fo", "oool", "\n", "İ 😀 1d10t", *DISGUISES]
+    assert model.restorer.restore_all(texts) == list(map(model.restorer.restore, texts))
+    assert model.restorer.restore_all([]) == []
+
+
+@pytest.mark.parametrize("classes", [[r"\s"], [r"\w", "[0-9]"], [r"\W", r"\w", "[ .]", r"\w"]])
+def test_character_classes_are_found_where_a_regular_expression_finds_them(classes):
+    random = Random(3)
+    for length in (1, 2, 3, 500):
+        text = "".join(random.choices("ab é1.😀\n", k=length))
+        expected = [found.start() for found in re.finditer(f"(?={''.join(classes)})", text)]
+        assert Characters(text).find(*classes).tolist() == expected
+
+
 @pytest.mark.parametrize("span", ["1d!0t", "k4 l0", "f00o0l", "m*.n3", "hé3é"])
 def test_viterbi_finds_the_best_of_all_paths(model, span):
     table = model.restorer.log_probabilities.reshape((deobfuscation.SYMBOLS,) * 4)
