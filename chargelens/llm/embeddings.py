@@ -238,21 +238,22 @@ def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> p
         found = np.triu(found | found.T, 1)
     else:
         found |= search(high, low).T
-    rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-    left, right = low[rows], high[columns]
-    linked = found[np.ix_(rows, columns)] & (vectors[left] @ vectors[right].T >= threshold)
-
-    # A pair that shares several cells is counted in the first of them.
-    cells = np.array(tile["cells"].to_pylist())
-    for ours in cells[left].T:
-        earlier = np.where(ours < tile["cell"][0].as_py(), ours, -1)
-        for theirs in cells[right].T:
-            linked &= earlier[:, None] != theirs
-
-    row, column = np.nonzero(linked)
-    ends, other_ends = np.r_[left[row], right[column]], np.r_[right[column], left[row]]
+
+    # A pair that shares several cells is counted in the first of them. That cell cannot know what
+    # the later ones find, so it verifies the pair whether or not its own search came upon it.
+    cell, cells = tile["cell"][0].as_py(), np.array(tile["cells"].to_pylist())
+    earlier, later = np.zeros((2, *found.shape), bool)
+    for ours in cells[low].T:
+        for theirs in cells[high].T:
+            earlier |= np.where(ours < cell, ours, -1)[:, None] == theirs
+            later |= np.where(ours > cell, ours, -1)[:, None] == theirs
+    found |= np.triu(later, 1) if np.array_equal(low, high) else later
+
+    row, column = np.nonzero(found & ~earlier & (vectors[low] @ vectors[high].T >= threshold))
+    left, right = low[row], high[column]
+    ends, other_ends = np.r_[left, right], np.r_[right, left]
     weights = tile["copies"].to_numpy()[other_ends]
-    roots = local_roots(np.arange(len(tile)), left[row], right[column])
+    roots = local_roots(np.arange(len(tile)), left, right)
     return pa.table(
         {
             **{name: tile[name] for name in ("node", "first_id", "copies")},

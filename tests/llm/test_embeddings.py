@@ -28,6 +28,32 @@ def turned(random, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
+def pairs_among_groups(lone, pairs, sizes, cosine):
+    """Made-up vectors: pairs first, then lone ones, then groups whose centres are absent."""
+    random = np.random.default_rng(2)
+    plain = unit(random.normal(size=(pairs + lone, 64)))
+    centres = np.repeat(unit(random.normal(size=(len(sizes), 64))), sizes, axis=0)
+    vectors = [turned(random, plain[:pairs], cosine), plain, turned(random, centres, 0.99)]
+    return np.vstack(vectors).astype(np.float32)
+
+
+def grouped(spark, vectors, index):
+    rows = [
+        {"vec_id": number, "embedding": vector, "label": 1}
+        for number, vector in enumerate(vectors.tolist())
+    ]
+    groups = embeddings.near_duplicate_groups(frame(spark, rows, VECTORS), settings=index)
+    return groups.orderBy("vec_id").toPandas()
+
+
+def assert_all_linked(found, lone, pairs, sizes):
+    assert found.n_links[:pairs].sum() == pairs
+    sizes = np.array([1] * lone + sizes)
+    firsts = 2 * pairs + np.cumsum(sizes) - sizes
+    assert found.n_links.tolist() == [*[1] * 2 * pairs, *np.repeat(sizes - 1, sizes)]
+    assert found.component_id.tolist() == [*range(pairs), *range(pairs), *np.repeat(firsts, sizes)]
+
+
 @pytest.fixture(scope="module")
 def planted():
     """Pairs on either side of the threshold, a dense group, a loose one, copies and a chain."""
@@ -74,6 +100,12 @@ def test_nearly_all_links_are_found_and_no_false_one(spark, planted, index):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_pair_in_several_cells_is_linked_and_counted_once(spark):
+    shape = 1700, 150, [40, 60, 100, 800]
+    found = grouped(spark, pairs_among_groups(*shape, 0.98), IndexSettings(min_recall=0))
+    assert_all_linked(found, *shape)
+
+
 def test_the_audit_measures_a_poor_index_and_rebuilds_or_refuses_it(spark, planted):
     rows, linked = planted
     given = frame(spark, rows[:1050], VECTORS)
