@@ -1,21 +1,19 @@
-"""Near-duplicate embeddings, found by searching a sharded proximity graph.
+"""Near-duplicate embeddings, found by comparing vectors within overlapping clusters.
 
 1. Equal vectors collapse into one node that counts its copies.
 2. Each node joins its few nearest cells. A cell of one label is a shard, and a crowded shard is
-   divided into blocks. Every block gets a robustly pruned graph.
-3. A node's adjacency lists from all its shards are united.
-4. Every node searches each block of its shards from the medoid, over the united edges that stay
-   within the block, and what it finds is verified in double precision. Only link counts and stars
-   leave the task, never pairs.
-5. Sampled nodes are compared with all nodes by brute force. If too many of their links were missed,
-   the index is built again with more overlap and a wider beam.
+   divided into blocks.
+3. Every two blocks of a shard meet in a tile, where all their pairs are compared in double
+   precision, so no link within a shard is missed. Only link counts and stars leave the task, never
+   pairs.
+4. Sampled nodes are compared with all nodes by brute force. If too many of their partners share no
+   cell with them, the index is built again with more overlap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from math import acos, cos, pi
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,6 @@ from pyspark.sql import functions as F
 
 from chargelens.errors import ChargelensError
 from chargelens.llm.components import local_roots, smallest_ids, smallest_reachable
-from chargelens.llm.proximity_graph import NO_NODE, GraphSettings, adjacency, build, range_search
 from chargelens.llm.skew import in_blocks, in_tiles, look_up
 from chargelens.llm.vector_cells import (
     BRANCHING,
@@ -37,10 +34,6 @@ from chargelens.llm.vector_cells import (
 from chargelens.session import shuffle_partitions
 from chargelens.sources.scratch import materialize, materialize_measuring
 
-# A search passes through nodes up to this multiple of the linking angle, to cross loose groups.
-REACH = 1.5
-SINGLE_PRECISION_SLACK = 1e-4
-
 # Vectors that one matrix product takes.
 ROWS_AT_ONCE = 2048
 
@@ -61,7 +54,6 @@ class IndexSettings:
     allows ``attempts`` to reach ``min_recall``.
     """
 
-    graph: GraphSettings = GraphSettings()
     overlap: int = 3
     shard_rows: int = 1024
     block_rows: int = 1536
@@ -145,12 +137,11 @@ def _audited_search(
     recall = 0.0
     for _ in range(settings.attempts):
         members = _shard(nodes, sample[: settings.sample_rows], settings)
-        found = materialize(_search(members, threshold, settings), "vector-links")
+        found = materialize(_search(members, threshold), "vector-links")
         recall = _recall(found, expected)
         if recall >= settings.min_recall:
             return found, recall
-        wider = replace(settings.graph, beam=2 * settings.graph.beam)
-        settings = replace(settings, graph=wider, overlap=2 * settings.overlap)
+        settings = replace(settings, overlap=2 * settings.overlap)
     raise LowRecallError(f"Recall is {recall:.3f} after {settings.attempts} attempts.")
 
 
@@ -184,72 +175,41 @@ def _shard(nodes: DataFrame, sample: pa.Table, settings: IndexSettings) -> DataF
     return in_blocks(members, _SHARD, F.col("node"), settings.block_rows)
 
 
-def _search(members: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+def _search(members: DataFrame, threshold: float) -> DataFrame:
     """For each node and tile: the ``partners`` found, their rows as ``links``, and a ``parent``."""
-    # The work per byte is high, so these shuffles must not be coalesced by their size.
+    # The work per byte is high, so this shuffle must not be coalesced by its size.
     tasks = shuffle_partitions(members.sparkSession)
-    block, tile = (*_SHARD, "block"), (*_SHARD, "low_block", "high_block")
-    members = members.withColumn("address", F.xxhash64("node"))
-    united = (
-        members.repartition(tasks, *block)
-        .groupBy(*block)
-        .applyInArrow(
-            lambda rows: _build_block(rows, settings.graph), "address long, neighbour long"
-        )
-        .groupBy("address")
-        .agg(F.sort_array(F.collect_set("neighbour")).alias("neighbours"))
-    )
+    tile = (*_SHARD, "low_block", "high_block")
     return (
-        in_tiles(members.join(united, "address", "left"))
+        in_tiles(members)
         .repartition(tasks, *tile)
         .groupBy(*tile)
         .applyInArrow(
-            lambda rows: _search_tile(rows, threshold, settings.graph),
+            lambda rows: _search_tile(rows, threshold),
             "node binary, first_id long, copies long, partners long, links long, parent long",
         )
     )
 
 
-def _build_block(block: pa.Table, settings: GraphSettings) -> pa.Table:
-    block = block.sort_by("node")
-    graph = build(_matrix(block["vector"]).astype(np.float32), settings)
-    source, place = np.nonzero(graph != NO_NODE)
-    addresses = block["address"].to_numpy()
-    return pa.table({"address": addresses[source], "neighbour": addresses[graph[source, place]]})
-
-
-def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
+def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     vectors = _matrix(tile["vector"])
     low, high = (
         np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low_block", "high_block")
     )
-    rough = vectors.astype(np.float32)
-    reach = cos(min(REACH * acos(threshold), pi)) - SINGLE_PRECISION_SLACK
-
-    def search(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        if not len(queries) or not len(targets):
-            return np.zeros((len(queries), len(targets)), bool)
-        graph = _local_graph(tile.take(targets))
-        return range_search(rough[targets], graph, rough[queries], settings.beam, reach)
-
-    found = search(low, high)
+    linked = vectors[low] @ vectors[high].T >= threshold
     if np.array_equal(low, high):
-        found = np.triu(found | found.T, 1)
-    else:
-        found |= search(high, low).T
-
-    # A pair that shares several cells is counted in the first of them. That cell cannot know what
-    # the later ones find, so it verifies the pair whether or not its own search came upon it.
-    cell, cells = tile["cell"][0].as_py(), np.array(tile["cells"].to_pylist())
-    earlier, later = np.zeros((2, *found.shape), bool)
+        linked = np.triu(linked, 1)
+
+    # Every cell that a pair shares finds it, so it is counted in the first of them alone.
+    cells = np.array(tile["cells"].to_pylist())
     for ours in cells[low].T:
+        earlier = np.where(ours < tile["cell"][0].as_py(), ours, -1)
+        rows = np.flatnonzero(linked.any(axis=1) & (earlier >= 0))
         for theirs in cells[high].T:
-            earlier |= np.where(ours < cell, ours, -1)[:, None] == theirs
-            later |= np.where(ours > cell, ours, -1)[:, None] == theirs
-    found |= np.triu(later, 1) if np.array_equal(low, high) else later
+            linked[rows] &= earlier[rows, None] != theirs
 
-    row, column = np.nonzero(found & ~earlier & (vectors[low] @ vectors[high].T >= threshold))
+    row, column = np.nonzero(linked)
     left, right = low[row], high[column]
     ends, other_ends = np.r_[left, right], np.r_[right, left]
     weights = tile["copies"].to_numpy()[other_ends]

@@ -106,6 +106,13 @@ def test_a_pair_in_several_cells_is_linked_and_counted_once(spark):
     assert_all_linked(found, *shape)
 
 
+@pytest.mark.parametrize("block_rows", [1536, 400])
+def test_groups_without_a_centre_hide_no_pair_of_their_cell(spark, block_rows):
+    shape = 500, 100, [40, 100, 300]
+    one_cell = IndexSettings(shard_rows=4000, block_rows=block_rows, min_recall=0)
+    assert_all_linked(grouped(spark, pairs_among_groups(*shape, 0.94), one_cell), *shape)
+
+
 def test_the_audit_measures_a_poor_index_and_rebuilds_or_refuses_it(spark, planted):
     rows, linked = planted
     given = frame(spark, rows[:1050], VECTORS)
