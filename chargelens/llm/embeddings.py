@@ -7,13 +7,17 @@
    precision, so no link within a shard is missed. Only link counts and stars leave the task, never
    pairs.
 4. Sampled nodes are compared with all nodes by brute force. If too many of their partners share no
-   cell with them, the index is built again with more overlap.
+   cell with them, the index is built again with more overlap. Nodes with few partners are also
+   judged on their own, because the easy links of large groups would hide their losses.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +38,15 @@ from chargelens.llm.vector_cells import (
 from chargelens.session import shuffle_partitions
 from chargelens.sources.scratch import materialize, materialize_measuring
 
+log = logging.getLogger(__name__)
+
 # Vectors that one matrix product takes.
 ROWS_AT_ONCE = 2048
 
+# A node with at least one partner and at most this many is sparsely linked.
+FEW_PARTNERS = 4
+AUDIT_GROWTH = 4
+
 _SHARD = ("family", "cell")
 
 
@@ -50,8 +60,9 @@ class IndexSettings:
 
     A node lies in at least ``overlap`` shards, which hold up to ``shard_rows`` nodes on average;
     those over ``block_rows`` are divided. Centroids are fitted on ``sample_rows`` nodes, though
-    every node is indexed. The audit takes ``audit_rows`` other nodes, if there are that many, and
-    allows ``attempts`` to reach ``min_recall``.
+    every node is indexed. The audit takes about ``audit_rows`` other nodes, if there are any, and
+    allows ``attempts`` to reach ``min_recall``. Its sample grows until ``audit_sparse_rows`` of
+    them are sparsely linked, or it holds all nodes or about ``max_audit_rows``.
     """
 
     overlap: int = 3
@@ -61,6 +72,8 @@ class IndexSettings:
     audit_rows: int = 1_000
     min_recall: float = 0.95
     attempts: int = 3
+    audit_sparse_rows: int = 200
+    max_audit_rows: int = 64_000
 
     def overlap_at(self, depth: int) -> int:
         """Cells per node. Finer cells part close vectors more often, so a node joins more."""
@@ -74,7 +87,8 @@ def near_duplicate_groups(
 
     Rows link if their ``label`` is equal and the cosine of their ``embedding`` is found to be at
     least ``threshold``. No false link is made, and no row's links are capped. ``component_id`` is
-    the smallest id that links lead to, and the row with that id is ``kept``.
+    the smallest id that links lead to, and the row with that id is ``kept``. ``audited_recall`` is
+    null if no audited row has a link.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
@@ -83,13 +97,13 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     rows = _keyed(embeddings)
-    nodes = materialize(
+    nodes, measured = materialize_measuring(
         rows.where(F.col("node").isNotNull())
         .groupBy("node", "family", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")),
         "vector-nodes",
     )
-    found, recall = _audited_search(nodes, threshold, settings)
+    found, recall = _audited_search(nodes, measured["rows"], threshold, settings)
 
     totals = found.groupBy("node", "first_id", F.col("copies").alias("key_rows")).agg(
         (F.sum("links") + F.first("copies") - 1).alias("n_links")
@@ -109,7 +123,7 @@ def near_duplicate_groups(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
         F.col("component_id").isNull().alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -128,18 +142,17 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
 
 
 def _audited_search(
-    nodes: DataFrame, threshold: float, settings: IndexSettings
-) -> tuple[DataFrame, float]:
+    nodes: DataFrame, total: int, threshold: float, settings: IndexSettings
+) -> tuple[DataFrame, float | None]:
     # Node keys are hashes, so the smallest ones are a random sample.
-    wanted = settings.sample_rows + settings.audit_rows
-    sample = nodes.select("node", "family", "vector").orderBy("node").limit(wanted).toArrow()
-    expected = _exact_partners(nodes, sample[-settings.audit_rows :], threshold)
+    sample = nodes.select("node", "vector").orderBy("node").limit(settings.sample_rows).toArrow()
+    expected = _audit_sample(nodes, total, threshold, settings)
     recall = 0.0
     for _ in range(settings.attempts):
-        members = _shard(nodes, sample[: settings.sample_rows], settings)
+        members = _shard(nodes, sample, settings)
         found = materialize(_search(members, threshold), "vector-links")
         recall = _recall(found, expected)
-        if recall >= settings.min_recall:
+        if recall is None or recall >= settings.min_recall:
             return found, recall
         settings = replace(settings, overlap=2 * settings.overlap)
     raise LowRecallError(f"Recall is {recall:.3f} after {settings.attempts} attempts.")
@@ -232,16 +245,44 @@ def _local_graph(block: pa.Table) -> np.ndarray:
     return adjacency(sources.to_numpy(), targets.drop_null().to_numpy(), len(block))
 
 
+def _audit_sample(
+    nodes: DataFrame, total: int, threshold: float, settings: IndexSettings
+) -> DataFrame:
+    """``_exact_partners`` of a sample that is enlarged until enough of it is sparsely linked."""
+    # Counted from the largest key, because the centroids are fitted on the smallest.
+    share = 1 - (F.conv(F.hex(F.substring("node", 1, 6)), 16, 10).cast("long") + 1) / 2**48
+    place = F.floor(share * total)
+    parts, sparse, start, end = [], 0, 0, max(settings.audit_rows, 1)
+    while start < end:
+        queries = nodes.where(place.between(start, end - 1)).select("node", "family", "vector")
+        part, measured = materialize_measuring(
+            _exact_partners(nodes, queries.toArrow(), threshold),
+            "vector-audit",
+            sparse=F.count_if(F.col("expected") <= FEW_PARTNERS),
+        )
+        parts.append(part)
+        sparse += measured["sparse"]
+        if sparse >= settings.audit_sparse_rows or end >= total:
+            break
+        start, end = end, min(AUDIT_GROWTH * end, settings.max_audit_rows)
+    else:
+        log.warning("Only %d of about %d audited vectors are sparsely linked", sparse, start)
+    return reduce(DataFrame.union, parts)
+
+
 def _exact_partners(nodes: DataFrame, queries: pa.Table, threshold: float) -> DataFrame:
     """How many other nodes each query truly links to, for the queries that link to any."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = _matrix(queries["vector"])
+        asked, asking = _matrix(queries["vector"]), _by_family(queries)
         counts = np.zeros(len(queries), np.int64)
         for batch in _few_at_once(batches):
-            near = unit_rows(batch["vector"], asked.shape[1]) @ asked.T >= threshold
-            near &= _equal(batch, queries, "family") & ~_equal(batch, queries, "node")
-            counts += near.sum(axis=0)
+            vectors = unit_rows(batch["vector"], asked.shape[1])
+            itself = pc.index_in(batch["node"], queries["node"]).fill_null(-1).to_numpy()
+            for family, rows in _by_family(batch).items():
+                for some in map(list, batched(asking.get(family, ()), ROWS_AT_ONCE)):
+                    near = vectors[rows] @ asked[some].T >= threshold
+                    counts[some] += (near & (itself[rows, None] != some)).sum(axis=0)
         answers = pa.table({"node": queries["node"], "count": counts})
         yield from answers.filter(counts > 0).to_batches()
 
@@ -249,23 +290,25 @@ def _exact_partners(nodes: DataFrame, queries: pa.Table, threshold: float) -> Da
     return counted.groupBy("node").agg(F.sum("count").alias("expected"))
 
 
-def _recall(found: DataFrame, expected: DataFrame) -> float:
-    """The share of links found, over all links or per node, whichever is lower."""
+def _recall(found: DataFrame, expected: DataFrame) -> float | None:
+    """The lowest share of links found: over all, per node, or per sparsely linked node."""
     audited = (
         found.join(F.broadcast(expected), "node")
         .groupBy("node", "expected")
         .agg(F.sum("partners").alias("found"))
     )
     overall = F.sum("found") / F.sum("expected")
-    per_node = F.avg(F.col("found") / F.col("expected"))
-    return audited.select(F.least(overall, per_node, F.lit(1.0))).first()[0]
+    share = F.col("found") / F.col("expected")
+    sparse = F.when(F.col("expected") <= FEW_PARTNERS, share)
+    return audited.select(F.least(overall, F.avg(share), F.avg(sparse))).first()[0]
 
 
-def _equal(rows: pa.RecordBatch, queries: pa.Table, column: str) -> np.ndarray:
-    """For every row and query, whether they agree in a column."""
-    values = queries[column].unique()
-    ours, theirs = (pc.index_in(side[column], values).fill_null(-1) for side in (rows, queries))
-    return ours.to_numpy()[:, None] == theirs.to_numpy()
+def _by_family(rows: pa.RecordBatch | pa.Table) -> dict[str, list[int]]:
+    """The numbers of each family's rows."""
+    numbers = {}
+    for number, family in enumerate(rows["family"].to_pylist()):
+        numbers.setdefault(family, []).append(number)
+    return numbers
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

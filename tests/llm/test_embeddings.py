@@ -126,6 +126,29 @@ def test_the_audit_measures_a_poor_index_and_rebuilds_or_refuses_it(spark, plant
     assert embeddings.near_duplicate_groups(given, settings=poor).first().audited_recall >= 0.9
 
 
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
+    partners = [(999, 999)] * 1000 + [(1, 1)] * 54 + [(0, 1)] * 26
+    rows = [(node, *counts) for node, counts in enumerate(partners)]
+    nodes = spark.createDataFrame(rows, "node long, partners long, expected long")
+    recall = embeddings._recall(nodes.drop("expected"), nodes.drop("partners"))
+    assert recall == pytest.approx(54 / 80)
+
+
+def test_the_audit_grows_until_it_meets_enough_pairs(spark):
+    poor = IndexSettings(overlap=1, shard_rows=99, sample_rows=99, audit_rows=100, min_recall=0)
+    found = grouped(spark, pairs_among_groups(1400, 40, [2], 0.931), poor)
+    true_recall = found.n_links.sum() / 82
+    assert true_recall < 0.9
+    assert found.audited_recall[0] == pytest.approx(true_recall)
+
+
+def test_an_audit_that_meets_no_link_reports_no_recall(spark, caplog):
+    vectors = np.random.default_rng(3).normal(size=(200, 64))
+    found = grouped(spark, vectors, IndexSettings(audit_rows=1, max_audit_rows=10))
+    assert found.audited_recall.isna().all()
+    assert "Only 0 of about 10 audited vectors" in caplog.text
+
+
 def test_pruning_drops_a_neighbour_that_lies_behind_a_nearer_one():
     angles = np.radians([0, 10, 12, -30])
     vectors = np.column_stack([np.cos(angles), np.sin(angles)])
