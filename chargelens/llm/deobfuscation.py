@@ -11,14 +11,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import pairwise, product
+from statistics import median_high
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.llm.batches import in_portions, offsets, utf8_bytes
+from chargelens.llm.batches import in_portions, offsets, ranges, utf8_bytes
 from chargelens.llm.characters import Characters
 
 # The model's symbols are the word boundary, a to z, and one for all other letters.
@@ -51,6 +52,8 @@ SEPARATORS = " ._-*~/"
 SUBSTITUTION = -1.0
 LOOK_ALIKE_AS_WRITTEN = -9.0
 STRAY_SEPARATOR = -2.0
+# Nearly all blanks do part words; at the cost of other separators, plain words would run together.
+STRAY_BLANK = -5.0
 BREAK_IN_SPACED_WORD = -0.5
 DOUBLING = -4.5
 STRETCHING = -0.3
@@ -58,7 +61,8 @@ STRETCHING = -0.3
 # Counts are raised to this power. Disguised words are rare ones, which common words would drown.
 DAMPING = 0.35
 
-# Only words with one of these signs, an unusual repetition or spaced-out characters are decoded.
+# A word is decoded if it has one of these signs, an unusual repetition or spaced-out characters, or
+# if the model would rather join it to its neighbour.
 _LETTER, _LOOK_ALIKE = r"[^\W\d_]", "[0-9@$!|+*]"
 _SIGNS = (
     (_LOOK_ALIKE, _LETTER),
@@ -67,8 +71,8 @@ _SIGNS = (
     (_LETTER, "[._~/-]", _LETTER),
 )
 _SINGLE, _GAP = r"[\w@$!]", "[ ._*~/-]"
-_THREE_SINGLES = (r"[^\w@$!]", _SINGLE, _GAP, _SINGLE, _GAP, _SINGLE, r"[^\w@$]")
-_SPACED_WORD = re.compile(rf"(?<!{_SINGLE}){_SINGLE}(?:{_GAP}{_SINGLE}){{2,}}(?![\w@$])")
+_SPACED_WORD = re.compile(rf"(?<!{_SINGLE}){_SINGLE}(?:{_GAP}++{_SINGLE}){{2,}}(?![\w@$])")
+_WHOLE_GAP = re.compile(f"{_GAP}+")
 # A double letter is unusual if under this share of the corpus has it between the same neighbours.
 _USUAL_SHARE = 1e-6
 _INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
@@ -117,7 +121,7 @@ def smooth(counts: np.ndarray) -> np.ndarray:
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """For each character what it may stand for, possibly nothing, with the log-probabilities."""
-    spaced_out = {at for word in _SPACED_WORD.finditer(span) for at in range(*word.span())}
+    spaced_out = _spaced_out(span)
     closing_marks = len(span.rstrip("!?.,*"))
     repeats = _repeats(span)
     for at, character in enumerate(span):
@@ -126,7 +130,7 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
         readings = [(letter, SUBSTITUTION) for letter in letters]
         if character in SEPARATORS:
             as_written += BREAK_IN_SPACED_WORD * (at in spaced_out)
-            readings.append(("", STRAY_SEPARATOR * (at not in spaced_out)))
+            readings.append(("", _stray(character) * (at not in spaced_out)))
         elif at in repeats:
             readings.append(("", repeats[at]))
         yield [(character, as_written), *readings]
@@ -197,19 +201,90 @@ class Restorer:
         doubles = np.flatnonzero((codes[:-1] == codes[1:]) & (symbols[1:] != BOUNDARY))
         is_usual = self.is_usual[*(symbols[doubles + step] for step in range(-1, ORDER - 1))]
         repeated = doubles[~is_usual | (codes[doubles + 2] == codes[doubles])]
-        spaced = text.find(*_THREE_SINGLES) + 1
-        signs = np.concatenate([repeated, spaced, *(text.find(*sign) for sign in _SIGNS)])
-
-        blanks = text.find(r"\s")
-        breaks = blanks[~np.isin(blanks, [spaced + 1, spaced + 3])]
-        after = np.unique(np.searchsorted(breaks, signs))
-        return np.column_stack([breaks[after - 1] + 1, breaks[after]])
+        signs = np.concatenate([repeated, *(text.find(*sign) for sign in _SIGNS)])
+
+        is_break = text.mapped(str.isspace, bool)
+        starts, ends = _spans_around(signs, is_break).T
+        disguised = ranges(starts, ends - starts)
+        symbols[disguised] = text.mapped(_intended_symbol, np.uint8)[disguised]
+
+        # A run of separators is one gap, numbered as the solid character that follows it.
+        solid = text.find(f"(?!{_GAP})")
+        gaps = np.flatnonzero(np.diff(solid) > 1) + 1
+        starts, ends = solid[gaps - 1] + 1, solid[gaps]
+        channel = np.add.reduceat(text.mapped(_stray, np.float32), starts)
+        may_close = self._gains(symbols[solid], gaps) + channel > 0
+        may_close |= _between_singles(text, solid, gaps)
+        is_break[ranges(starts[may_close], (ends - starts)[may_close])] = False
+        return _spans_around(np.append(signs, starts[may_close]), is_break)
+
+    def _gains(self, symbols: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """The most log-probability that closing each gap gains, however nearby gaps are read."""
+        reach = ORDER - 1
+        symbols, places = np.pad(symbols, reach).astype(np.int32), gaps + reach
+        may_break = symbols == BOUNDARY
+        may_break[1:] |= symbols[:-1] == BOUNDARY
+        may_break[places] = True
+
+        def fragments(step: int) -> Iterator[tuple[int, np.ndarray]]:
+            letters = np.ones(len(gaps), bool)
+            for length in range(1, ORDER):
+                letters = letters & (symbols[places + step * length - (step > 0)] != BOUNDARY)
+                yield length, letters & (may_break[places + step * length] | (length == reach))
+
+        def score(context: np.ndarray | int, following: list) -> np.ndarray:
+            total = 0.0
+            for symbol in following:
+                context = context % CONTEXTS * SYMBOLS + symbol
+                total += self.log_probabilities.take(context)
+            return total
+
+        gains = np.full(len(gaps), -np.inf)
+        for (before, left), (after, right) in product(fragments(-1), fragments(1)):
+            chosen = np.flatnonzero(left & right)
+            at = places[chosen]
+            context = sum(symbols[at - 1 - back] * SYMBOLS**back for back in range(before))
+            following = [*(symbols[at + ahead] for ahead in range(after)), BOUNDARY][:reach]
+            apart = score(context, [BOUNDARY]) + score(BOUNDARY, following)
+            gains[chosen] = np.maximum(gains[chosen], score(context, following) - apart)
+        return gains
 
     @cached_property
     def _cached_decode(self):
         return lru_cache(_CACHED_SPANS)(self.decode)
 
 
+def _spans_around(places: np.ndarray, is_break: np.ndarray) -> np.ndarray:
+    """A row of start and end for each stretch between two breaks that holds any of the places."""
+    breaks = np.flatnonzero(is_break)
+    after = np.unique(np.searchsorted(breaks, places))
+    return np.column_stack([breaks[after - 1] + 1, breaks[after]])
+
+
+def _between_singles(text: Characters, solid: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Which gaps lie among three single characters in a row."""
+    pairs = np.flatnonzero(np.diff(gaps) == 1)
+    first, second, third = (solid[gaps[pairs] + step] for step in (-1, 0, 1))
+    pairs = pairs[
+        np.isin(first - 1, text.find(r"[^\w@$!]", _SINGLE, _GAP))
+        & np.isin(second - 1, text.find(_GAP, _SINGLE, _GAP))
+        & np.isin(third - 1, text.find(_GAP, _SINGLE, r"[^\w@$]"))
+    ]
+    among = np.zeros(len(gaps), bool)
+    among[pairs] = among[pairs + 1] = True
+    return among
+
+
+def _spaced_out(span: str) -> set[int]:
+    """The separators that space words out. What a gap has beyond the usual width is left out."""
+    places = set()
+    for word in _SPACED_WORD.finditer(span):
+        gaps = [range(*gap.span()) for gap in _WHOLE_GAP.finditer(span, *word.span())]
+        usual = median_high(map(len, gaps))
+        places.update(at for gap in gaps for at in gap[:usual])
+    return places
+
+
 def _repeats(span: str) -> dict[int, float]:
     """The characters that may repeat the one before, with the log-probability that they do."""
     runs, letters_before = [], set()
@@ -223,6 +298,15 @@ def _repeats(span: str) -> dict[int, float]:
     return {at: DOUBLING if len(run) == 2 else STRETCHING for run in runs for at in run[1:]}
 
 
+def _stray(character: str) -> float:
+    """The log-probability that a separator was put inside a word; 0 for other characters."""
+    return STRAY_BLANK if character == " " else STRAY_SEPARATOR * (character in SEPARATORS)
+
+
+def _intended_symbol(character: str) -> int:
+    return _symbol(LOOK_ALIKES.get(character, character)[0])
+
+
 def _symbol(character: str) -> int:
     if "a" <= character <= "z":
         return ord(character) - ord("a") + 1

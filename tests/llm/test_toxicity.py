@@ -30,6 +30,13 @@ DISGUISES = {
     "5 t u u u p 1 d": "stupid",
     "id\u200biot": "idiot",
     "id*ot": "idiot",
+    "id iot": "idiot",
+    "wo rt hl es s": "worthless",
+    "1d 10t": "idiot",
+    "stu - pid": "stupid",
+    "i  d  i  o  t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "i - d - i - o - t": "idiot",
 }
 
 
@@ -55,6 +62,12 @@ def test_ordinary_text_is_left_alone(model):
     assert model.restorer.restore(text) == text
 
 
+def test_blanks_between_words_stay(model):
+    text = " ".join([*prose(Random(4), 2000), *INSULTS])
+    assert model.restorer.restore(text) == text
+    assert model.restorer.restore("s t u p i d   f o o l").split() == ["stupid", "fool"]
+
+
 def test_texts_restored_together_do_not_affect_each_other(model):
     texts = ["i d", "i o t", "", "1", "d10t", "fo", "oool", "\n", "İ 😀 1d10t", *DISGUISES]
     assert model.restorer.restore_all(texts) == list(map(model.restorer.restore, texts))
@@ -104,6 +117,7 @@ def test_rare_words_of_the_sample_corpus_are_restored(spark, sample_dir):
     disguised = "10$3r p47h3t1c m o r o n, c.l.o.w.n scuuuum ttrraasshh d ! s g u 5 t i n g"
     restored = deobfuscation.Restorer(counts).restore(disguised)
     assert restored == "loser pathetic moron, clown scum trash disgusting"
+    assert deobfuscation.Restorer(counts).restore("the mo ron, id iot") == "the moron, idiot"
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
