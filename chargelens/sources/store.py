@@ -37,6 +37,10 @@ log = logging.getLogger(__name__)
 # Columns to make subfolders of, or names of subfolders with the SQL that computes them.
 Partitioning = Sequence[str] | Mapping[str, str]
 
+# Subfolders that one task writes to at once. It sorts only the rows left when it has met so many.
+MAX_OPEN_FILES = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -184,6 +188,8 @@ class Transaction(Snapshot):
     ) -> int:
         path = self.path(f"{self._staging}/{name}")
         folders = {folder: F.expr(sql) for folder, sql in layout.partition_by.items()}
+        if folders:
+            _write_unsorted(df.sparkSession)
         counted, observation = observing(df.withColumns(folders))
         try:
             if layout.file_format == "csv":
@@ -227,6 +233,16 @@ class Store:
         transaction.commit()
 
 
+def _write_unsorted(spark: SparkSession) -> None:
+    """Have tasks pass rows straight to their subfolders, unless the session has chosen otherwise.
+
+    By default a task first sorts all its rows by subfolder, and so holds a whole input split
+    uncompressed. The setting is left in place, since writes in other threads may depend on it.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+
+
 def _subfolders(layout: Layout, partitions: Iterable) -> list[str]:
     (folder,) = layout.partition_by
     return sorted(f"{folder}={value}" for value in partitions)

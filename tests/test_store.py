@@ -17,6 +17,7 @@ from chargelens.sources.scratch import scratch_path, shared_folder
 from chargelens.sources.store import Store
 from chargelens.sources.tables import read_table, small_table
 from tests.builders import data_files
+from tests.task_metrics import recording_tasks
 
 
 @pytest.fixture
@@ -107,6 +108,29 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, store, ta
     assert content(found) == [(11, "a")] and len(found.inputFiles()) == len(untouched)
 
 
+def test_writing_and_rewriting_partitions_does_not_hold_their_rows(spark, store, table, tmp_path):
+    keyed, rows, width = KeyedTable("t", ["id"], {"parity": "id % 2"}), 100_000, 1000
+    wide = spark.range(rows, numPartitions=1).withColumn("value", F.rpad("id", width, "."))
+    with recording_tasks(spark, tmp_path / "events") as tasks:
+        with store.transaction() as output:
+            keyed.replace(output, wide)
+        with store.transaction() as output:
+            keyed.upsert(output, table({1: "new", 2: "new"}))
+
+    assert max(task["Peak Execution Memory"] for task in tasks) < rows * width / 10
+    assert store.read("t").count() == rows
+    assert content(store.read("t").where(F.length("value") != width)) == [(1, "new"), (2, "new")]
+
+
+def test_one_task_can_write_to_many_partitions_in_any_order(store, table):
+    rows = dict.fromkeys(range(120), "a")
+    with store.transaction() as output:
+        output.replace("t", table(rows), partition_by={"rest": "id % 40"})
+    assert len(output.partitions("t")) == 40
+    assert content(output.read("t")) == list(rows.items())
+    assert content(output.read("t", [7])) == [(7, "a"), (47, "a"), (87, "a")]
+
+
 def test_an_absent_table_is_named_in_the_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="stations.parquet"):
         read_table(spark, str(tmp_path), "stations")
