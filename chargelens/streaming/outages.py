stream_outages: write each day's outages together

Symptom: Writing and rereading the small outages table cost more CPU than sorting a batch of polls.
Evidence: Every task wrote a tiny file for every end day, so reading 30,751 outages back took 155 tasks and one rewrite of 24,376 took 101.
Fix: Rebalance new outages by their folder before the write; revised ones are checkpointed first, so the shuffle does not share a task's memory with the replay's joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 465 s, shuffle 0.47 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 92 -> 69 MB; at 6 GB of input CPU 1367 -> 1002 s, shuffle 4.00 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.91 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1244 -> 269 MB; with hot keys, at 1 GB of input CPU 784 -> 537 s, shuffle 0.51 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -39,12 +39,20 @@ def _apply_polls(batch: DataFrame, transaction: Transaction) -> None:
     polls = checkpoint(batch)
     if _POLLS in transaction:
         affected, overtaken = _overtaken(transaction, polls)
-        _OUTAGES.upsert(transaction, _replay(affected, overtaken, polls), outdated=affected)
+        # Stored first, so that no task holds the replay's joins and a shuffle buffer at once.
+        revised = checkpoint(_replay(affected, overtaken, polls))
+        _OUTAGES.upsert(transaction, _by_folder(revised), outdated=affected)
     else:
-        _OUTAGES.replace(transaction, outages(polls))
+        _OUTAGES.replace(transaction, _by_folder(outages(polls)))
     append_by_day(transaction, _POLLS, polls.select("*", fetch_date()))
 
 
+def _by_folder(rows: DataFrame) -> DataFrame:
+    """Bring each folder's outages together, or every task would write a tiny file for every day."""
+    folders = {name: F.expr(sql) for name, sql in _OUTAGES.partition_by.items()}
+    return rows.withColumns(folders).hint("rebalance", *folders).drop(*folders)
+
+
 def _overtaken(snapshot: Snapshot, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored outages and logged polls that reach past their station's earliest new poll."""
     earliest, found = checkpoint_measuring(

@@ -125,6 +125,17 @@ def test_outages_over_many_nearly_ordered_batches(spark, tmp_path):
     assert_matches_sql(outages, streams_sql.STREAM_OUTAGES, data_dir)
 
 
+def test_outages_that_end_on_one_day_share_a_file(spark, settings, tmp_path, output_dir):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    batches = [
+        [delivery(100 * hour + n, n, hour, hour % 2 == 1) for hour in hours for n in range(40)]
+        for hours in ((0, 1), (24, 25))
+    ]
+    data_dir = land(tmp_path, "poi_feed", *batches)
+    assert streams.stream_outages(spark, data_dir, output_dir).count() == 80
+    assert len(data_files(output_dir, "outages")) == 2
+
+
 def test_responses_that_land_later_are_appended_once(spark, tmp_path, output_dir):
     # The second body is cut off on purpose.
     for number, body in enumerate(['[{"ID": 1}, {}]', '[{"ID": 9}', '[{"ID": 1}, {"ID": 2}]']):
