stream_outages: replay only stations that can have an outage

Symptom: Every poll was shuffled, sorted and run through the run-length windows, though most stations never fail.
Evidence: The two costliest stages were those windows, over 580,718 and 363,220 rows, for 30,751 outages in all.
Fix: First keep the polls of stations that fail in the batch or have a stored outage reaching into it. Their ids are broadcast only up to the usual counted limit, and the log still gets every poll.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 465 s, shuffle 0.47 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 92 -> 69 MB; at 6 GB of input CPU 1367 -> 1002 s, shuffle 4.00 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.91 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1244 -> 269 MB; with hot keys, at 1 GB of input CPU 784 -> 537 s, shuffle 0.51 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargelens.operators.history import outages, status_polls
-from chargelens.operators.joins import broadcast_if_few
+from chargelens.operators.joins import broadcast_if_few, counted_keys
 from chargelens.session import side_by_side
 from chargelens.sources.keyed_tables import KeyedTable
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
@@ -29,14 +29,15 @@ _OUTAGES = KeyedTable(OUTAGES, _KEY, {"ended_on": "coalesce(string(date(ended_at
 def track_outages(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep every open and closed outage.
 
-    A batch replays each of its stations only from the time of that station's earliest new poll.
-    When deliveries come in order, that is just the batch itself.
+    A batch replays only stations that have an outage to start or revise, each from the time of its
+    earliest new poll. When deliveries come in order, that is just their part of the batch.
     """
     return start_stream(status_polls(feed), store, OUTAGES, _apply_polls, every)
 
 
 def _apply_polls(batch: DataFrame, transaction: Transaction) -> None:
-    polls = checkpoint(batch)
+    arrived, found = checkpoint_measuring(batch, first_day=_first_day())
+    polls = _worth_replaying(transaction, arrived, found["first_day"])
     if _POLLS in transaction:
         affected, overtaken = _overtaken(transaction, polls)
         # Stored first, so that no task holds the replay's joins and a shuffle buffer at once.
@@ -44,7 +45,30 @@ def _apply_polls(batch: DataFrame, transaction: Transaction) -> None:
         _OUTAGES.upsert(transaction, _by_folder(revised), outdated=affected)
     else:
         _OUTAGES.replace(transaction, _by_folder(outages(polls)))
-    append_by_day(transaction, _POLLS, polls.select("*", fetch_date()))
+    append_by_day(transaction, _POLLS, arrived.select("*", fetch_date()))
+
+
+def _worth_replaying(snapshot: Snapshot, polls: DataFrame, first_day: str) -> DataFrame:
+    """The polls of stations that fail in this batch or have a stored outage reaching into it.
+
+    Any other station worked throughout, so its polls can neither start nor change an outage.
+    """
+    # Polls without a station must match each other; letting station 0 in with them does no harm.
+    station = F.zeroifnull("station_id")
+    troubled = polls.where(~F.col("is_operational")).select(station.alias("troubled"))
+    if OUTAGES in snapshot:
+        troubled = troubled.union(_read_from(snapshot, OUTAGES, first_day).select(station))
+    keys = counted_keys(troubled.distinct())
+    return checkpoint(polls.join(keys, station == F.col("troubled"), "semi"))
+
+
+def _first_day() -> Column:
+    """Aggregate: the first folder that the polls can concern. ``open`` sorts after every day."""
+    return F.coalesce(F.min(fetch_date()).cast("string"), F.lit("open"))
+
+
+def _read_from(snapshot: Snapshot, name: str, first_day: str) -> DataFrame:
+    return snapshot.read(name, [day for day in snapshot.partitions(name) if day >= first_day])
 
 
 def _by_folder(rows: DataFrame) -> DataFrame:
@@ -57,12 +81,9 @@ def _overtaken(snapshot: Snapshot, polls: DataFrame) -> tuple[DataFrame, DataFra
     """The stored outages and logged polls that reach past their station's earliest new poll."""
     earliest, found = checkpoint_measuring(
         polls.groupBy("station_id").agg(F.min("fetched_at").alias("fetched_at")),
-        first_day=F.coalesce(F.min(fetch_date()).cast("string"), F.lit("open")),
-    )
-    stored, logged = (
-        snapshot.read(name, [day for day in snapshot.partitions(name) if day >= found["first_day"]])
-        for name in (OUTAGES, _POLLS)
+        first_day=_first_day(),
     )
+    stored, logged = (_read_from(snapshot, name, found["first_day"]) for name in (OUTAGES, _POLLS))
     starts = broadcast_if_few(earliest.toDF("station_id", "since"), found["rows"])
     since = F.col("since")
     affected = stored.join(starts, "station_id").where(F.coalesce("ended_at", since) >= since)

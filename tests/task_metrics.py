@@ -35,3 +35,8 @@ def recording_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
         log.stop()
     events = map(json.loads, (folder / "tasks").read_text().splitlines())
     tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+def shuffled_rows(tasks: list[dict]) -> int:
+    """How many rows the recorded tasks wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)

@@ -23,6 +23,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_at
+from tests.task_metrics import recording_tasks, shuffled_rows
 
 each_stream = pytest.mark.parametrize(
     ("job", "sql"),
@@ -136,6 +137,26 @@ def test_outages_that_end_on_one_day_share_a_file(spark, settings, tmp_path, out
     assert len(data_files(output_dir, "outages")) == 2
 
 
+def test_polls_of_working_stations_are_shuffled_only_for_the_log(spark, tmp_path):
+    polls = [delivery(n, n % 100, n // 100, n != 307) for n in range(800)]
+    data_dir = land(tmp_path, "poi_feed", polls[:400], polls[400:])
+    with recording_tasks(spark, tmp_path / "events") as tasks:
+        outages = streams.stream_outages(spark, data_dir)
+    assert shuffled_rows(tasks) < 1.2 * len(polls)
+    assert_matches_sql(outages, streams_sql.STREAM_OUTAGES, data_dir)
+
+
+def test_outages_with_copies_gaps_and_a_late_first_failure(spark, tmp_path):
+    nameless = [delivery(1, None, 0, False), delivery(2, None, 1, True)]
+    working = [delivery(3, 7, 1, True), delivery(4, 7, 5, True), delivery(5, 0, 0, True)]
+    late = [delivery(6, 7, 2, False), delivery(6, 7, 2, False), delivery(7, 7, 3, None)]
+    data_dir = land(tmp_path, "poi_feed", nameless + working, [], late)
+    rows = streams.stream_outages(spark, data_dir).orderBy("first_delivery_id").collect()
+    found = [(row.station_id, row.started_at.hour, row.ended_at.hour) for row in rows]
+    assert found == [(None, 0, 1), (7, 2, 5)]
+    assert [row.down_polls for row in rows] == [1, 1]
+
+
 def test_responses_that_land_later_are_appended_once(spark, tmp_path, output_dir):
     # The second body is cut off on purpose.
     for number, body in enumerate(['[{"ID": 1}, {}]', '[{"ID": 9}', '[{"ID": 1}, {"ID": 2}]']):
