stream_daily_county_status: drop repeats with one anti join

Symptom: The job shuffled 108 MB for 53 MB of input and broadcast 155 MB.
Evidence: Each later batch sent all its facts through four shuffles. Two came from subtract, which moved 715,176 facts to remove 1,697 and then made the rest distinct again.
Fix: Use a null-safe anti join instead. A small batch finds its repeats in the log by hash and broadcasts them only if counted as few; a batch over the broadcast limit meets its days of the log in one merge join. stream_landed_responses shares this step.
Effect: at 1 GB of input CPU 579 -> 527 s, shuffle 1.80 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 2022 -> 1708 s, shuffle 11.89 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.59 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 566 -> 499 s, shuffle 1.65 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.arithmetic import sum_or_zero
-from chargelens.operators.joins import broadcast_if_few
+from chargelens.operators.joins import broadcast_if_few, fits_broadcast
 from chargelens.sources.scratch import checkpoint, checkpoint_measuring
 from chargelens.sources.store import Transaction
 
@@ -25,20 +25,33 @@ def first_seen(transaction: Transaction, log_name: str, facts: DataFrame) -> Dat
     """The distinct facts that no earlier batch brought. Each fact has a ``fetch_date``.
 
     Repeats may come at any time, so what has been seen is kept in a stored log rather than in
-    streaming state. A batch reads the log only for its own days, and narrows that to its own facts
-    before anything is shuffled.
+    streaming state. A batch reads the log only for its own days.
     """
     new, found = checkpoint_measuring(facts.distinct(), days=F.collect_set("fetch_date"))
     if log_name in transaction:
-        # Structs are equal even where their fields are null.
-        fact = F.struct(*facts.columns).alias("fact")
-        offered = broadcast_if_few(new.select(fact), found["rows"])
-        known = transaction.read(log_name, found["days"]).select(fact).join(offered, "fact", "semi")
-        new = checkpoint(new.subtract(known.select("fact.*")))
+        known = _narrowed(transaction.read(log_name, found["days"]), new, found["rows"])
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in facts.columns]
+        new = checkpoint(new.alias("new").join(known.alias("known"), same, "anti"))
     append_by_day(transaction, log_name, new)
     return new
 
 
+def _narrowed(logged: DataFrame, offered: DataFrame, rows: int) -> DataFrame:
+    """At least those logged facts that are among the ``rows`` facts offered.
+
+    Usually they are few, and then neither the log nor the batch is shuffled to compare them. For a
+    large batch, narrowing would itself take a shuffle, so the log stays whole and is not broadcast.
+    """
+    if not fits_broadcast(rows):
+        return logged.hint("merge")
+    # Hashes are enough: a fact that passes by chance is still compared in full afterwards.
+    digest = F.xxhash64(*offered.columns)
+    digests = F.broadcast(offered.select(digest.alias("_digest")))
+    repeats, found = checkpoint_measuring(logged.join(digests, digest == F.col("_digest"), "semi"))
+    # Facts are wider than the keys for which the limit is meant, so each field counts as one.
+    return broadcast_if_few(repeats, found["rows"] * len(repeats.columns))
+
+
 def add_counts(transaction: Transaction, name: str, increments: DataFrame, key: list[str]) -> None:
     """Add a batch's counts, in any number of rows per key, to a stored table of daily figures."""
 

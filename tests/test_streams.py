@@ -6,10 +6,12 @@ import os
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargelens.errors import ConfigurationError
 from chargelens.plans import streams, streams_sql
 from chargelens.sources.store import Store
+from chargelens.streaming.counting import first_seen
 from tests.awkward import awkward_tables
 from tests.builders import (
     ALIASES,
@@ -157,6 +159,36 @@ def test_outages_with_copies_gaps_and_a_late_first_failure(spark, tmp_path):
     assert [row.down_polls for row in rows] == [1, 1]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_county_figures_count_copies_and_nulls_once(spark, request, tmp_path, is_large):
+    if is_large:
+        request.getfixturevalue("too_large_to_broadcast")
+    shown = [(1, "Pest", False), (1, None, False), (2, "", None), (None, "Nowhere", True)]
+    polls = [
+        delivery(n, station_id, n, works, address_info={"state_or_province": state})
+        for n, (station_id, state, works) in enumerate(shown * 2)
+    ]
+    write_tables(tmp_path, county_aliases=ALIASES)
+    data_dir = land(tmp_path, "poi_feed", polls[:4] * 2, [], polls * 2)
+    rows = streams.stream_daily_county_status(spark, data_dir).orderBy("county").collect()
+    day = FIRST_POLL.date()
+    assert rows == [(day, None, 6, 2, 2, 2, 3, 1), (day, "Pest", 2, 0, 2, 0, 1, 1)]
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_large_batch_meets_the_log_in_one_join(spark, tmp_path, output_dir):
+    def count_new(first, until):
+        facts = spark.range(first, until).withColumn("fetch_date", F.lit(FIRST_POLL.date()))
+        with Store(spark, output_dir).transaction() as transaction:
+            return first_seen(transaction, "seen", facts).count()
+
+    assert count_new(0, 1000) == 1000
+    with recording_tasks(spark, tmp_path / "events") as tasks:
+        assert count_new(900, 1900) == 900
+    # The batch is made distinct, joined and written by day, and the log is joined.
+    assert shuffled_rows(tasks) <= 4 * 1000
+
+
 def test_responses_that_land_later_are_appended_once(spark, tmp_path, output_dir):
     # The second body is cut off on purpose.
     for number, body in enumerate(['[{"ID": 1}, {}]', '[{"ID": 9}', '[{"ID": 1}, {"ID": 2}]']):
