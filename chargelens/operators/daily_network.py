backfill_daily_network: work out station states only once

Symptom: The job wrote 106 MB of shuffle and read 154 MB for 53 MB of input.
Evidence: The daily totals behind the market shares were a second branch of the plan, which read the 48 MB of polls again and repeated the station window and both aggregations.
Fix: Checkpoint the figures per day and operator, and take the totals from those. Broadcasts still hold one row per day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 354 s, shuffle 0.93 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1493 -> 1043 s, shuffle 5.36 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 373 -> 340 MB; with hot keys, at 1 GB of input CPU 418 -> 345 s, shuffle 0.80 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -18,6 +18,7 @@ from chargelens.functions.operator_names import operator_name
 from chargelens.operators.cleaning import parse_tariffs
 from chargelens.operators.history import POLL_ORDER
 from chargelens.schemas import DATE, INT, record
+from chargelens.sources.scratch import checkpoint
 from chargelens.sources.tables import small_table
 
 _COUNTS = ("station_count", "polled_count", "operational_count", "charging_points")
@@ -53,6 +54,8 @@ def daily_network(feed: DataFrame, days: Sequence[date]) -> DataFrame:
         .groupBy("day_no", "operator")
         .agg(*sums)
     )
+    # Unless the figures are stored, their totals would work out every station's states again.
+    figures = checkpoint(figures)
     totals = figures.groupBy("day_no").agg(F.sum("station_count").alias("all_stations"))
     return (
         figures.join(F.broadcast(totals), "day_no")
