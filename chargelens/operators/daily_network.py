backfill_daily_network: shuffle each day's last poll as a flat row

Symptom: Picking each station's last poll of the day was over half of the job's shuffle and its peak in memory.
Evidence: max_by carried the state and the poll order as two nested structs: 48 MB for 831,718 rows, and 55 MB in one task's sort.
Fix: Rank the polls and keep the first. Spark applies that limit before the shuffle, so a much-polled station still sends one row per day and task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 354 s, shuffle 0.93 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1493 -> 1043 s, shuffle 5.36 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 373 -> 340 MB; with hot keys, at 1 GB of input CPU 418 -> 345 s, shuffle 0.80 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -76,14 +76,15 @@ def _day() -> Column:
 
 def _daily_states(feed: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each station's last poll of each day. All days before the calendar are one, numbered null."""
-    state = F.struct(
-        "operator_info.title", "status_type.is_operational", "number_of_points", "usage_cost"
-    )
+    # Ranking shuffles flat rows, which are smaller than the structs that ``max_by`` would need.
+    # Spark applies the rank's limit before the shuffle, so a much-polled station stays light.
+    newest_first = Window.partitionBy("station_id", "day_no").orderBy(*map(F.desc, POLL_ORDER))
+    state = ("operator_info.title", "status_type.is_operational", "number_of_points", "usage_cost")
     last_polls = (
         feed.join(calendar, _day() == F.col("snapshot_date"), "left")
-        .groupBy("station_id", "day_no")
-        .agg(F.max_by(state, F.struct(*POLL_ORDER)).alias("state"))
-        .select("station_id", "day_no", "state.*")
+        .select("station_id", "day_no", *POLL_ORDER, *state)
+        .withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") == 1)
     )
     return parse_tariffs(last_polls).select(
         "station_id",

@@ -18,6 +18,15 @@ def test_market_shares_do_not_work_out_the_states_again(spark, tmp_path):
     assert_matches_sql(figures, history_sql.BACKFILL_DAILY_NETWORK, data_dir)
 
 
+def test_only_a_days_last_poll_is_shuffled_and_as_a_flat_row(spark, tmp_path):
+    polls = [delivery(n, 1, n / 100, True, number_of_points=n) for n in range(1000)]
+    with recording_tasks(spark, tmp_path / "events") as tasks:
+        figures = history.backfill_daily_network(spark, write_tables(tmp_path, poi_feed=polls))
+    assert [row.charging_points for row in figures.collect()] == [999]
+    assert shuffled_rows(tasks) < 20
+    assert "SortAggregate" not in (tmp_path / "events" / "tasks").read_text()
+
+
 def test_the_last_poll_wins_among_ties_copies_and_nulls(spark, tmp_path):
     stated = {"operator_info": {"title": "Volt"}, "usage_cost": "95 Ft/kWh", "number_of_points": 2}
     polls = [
